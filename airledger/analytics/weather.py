@@ -25,8 +25,11 @@ def severity() -> Column:
 
 def bucket_of(severity_column: str) -> Column:
     """The inverse of `severity`; `unknown` for null."""
-    named = F.element_at(F.lit(list(WEATHER_BUCKETS)), F.col(severity_column))
-    return F.coalesce(named, F.lit(UNKNOWN))
+    named = (
+        F.when(F.col(severity_column) == level, bucket)
+        for level, bucket in enumerate(WEATHER_BUCKETS, 1)
+    )
+    return F.coalesce(*named, F.lit(UNKNOWN))
 
 
 def worst_weather(staged_weather: DataFrame, airport: str = "airport_iata") -> DataFrame:

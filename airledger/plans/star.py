@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from airledger.functions.calendar import day_of_week, month_label
 from airledger.plans.staging import clean_code, int_flights_enriched, stg_airports, stg_flights
-from airledger.schemas import CODE_COLUMNS, DELAY_CAUSES
+from airledger.schemas import CARRIER_NAMES, CODE_COLUMNS, DELAY_CAUSES
+from airledger.sources.csv_files import read_lookup
+from airledger.sources.snapshot import read_table
 from airledger.warehouse import Warehouse
 
 ROUTE = ("origin_airport", "dest_airport")
@@ -98,6 +100,15 @@ def fct_flights(spark: SparkSession, snapshot: str, target: Warehouse | None = N
     return (target or Warehouse.scratch(spark)).publish_table("fct_flights", fact)
 
 
+def dim_carrier(spark: SparkSession, snapshot: str, names_csv: str | None = None) -> DataFrame:
+    """Every carrier seen in flights, with its name from a CSV lookup or else the snapshot's."""
+    if names_csv:
+        names = read_lookup(spark, names_csv, CARRIER_NAMES)
+    else:
+        names = read_table(spark, snapshot, "carrier_names")
+    return carrier_dimension(stg_flights(spark, snapshot), names)
+
+
 def dim_airport(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every airport seen as origin or destination, with its attributes."""
     return airport_dimension(stg_flights(spark, snapshot), stg_airports(spark, snapshot))

@@ -6,17 +6,19 @@ definitions that a file selects from.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    return set(_files())
+
+
 def portable_sql(name: str) -> str:
     """The definition called `name` as one statement, including everything that it uses."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL definition is called {name}")
-    return with_definitions(path.read_text(encoding="utf-8"))
+    return with_definitions(_files()[name].read_text(encoding="utf-8"))
 
 
 def with_definitions(statement: str) -> str:
@@ -26,3 +28,8 @@ def with_definitions(statement: str) -> str:
         return statement
     used = ",\n".join(f"{name} AS (\n{portable_sql(name)})" for name in names)
     return f"WITH {used}\nSELECT * FROM (\n{statement})\n"
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -1,7 +1,7 @@
 """Snapshots: folders that hold one Parquet export `<table>.parquet` for each table.
 
-Every report can be run straight on a snapshot, without a warehouse. Besides the raw tables, a
-snapshot may hold the deliveries that were waiting to be loaded when it was taken.
+Every report runs straight on a snapshot, and a warehouse's `raw` folder is one too. Besides the raw
+tables, an exported snapshot may hold the deliveries that were waiting to be loaded.
 """
 
 from datetime import UTC, datetime
@@ -29,4 +29,5 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     """One table of the snapshot, read with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{snapshot}/{name}.parquet")
+    schema = TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(f"{snapshot}/{name}.parquet").selectExpr(*schema.names)

@@ -246,7 +246,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes, created if absent."""
-        location = f"{self.root}/{spec.layer}/{spec.name}"
+        location = f"{self.root}/{spec.layer}/{spec.name}.parquet"
         with self._registering:
             return Table(self.spark, spec, self.full_name(spec.layer, spec.name), location)
 
