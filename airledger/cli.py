@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from airledger import schemas
 from airledger.errors import ConstraintError, DataError
@@ -18,6 +19,7 @@ from airledger.jobs.refresh import raw_freshness, refresh_warehouse
 from airledger.jobs.reset import reset_warehouse, restore_snapshot
 from airledger.jobs.validation import MONTHS, require_sources, source_coverage
 from airledger.jobs.weather import merge_weather, reload_weather_year
+from airledger.quality.freshness import require_fresh
 from airledger.reports import REPORTS
 from airledger.session import start_session
 from airledger.sources.landing import Landing, watch_folder
@@ -115,9 +117,11 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 def follow_landing(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load archives and weather files into the live tables as they land."""
     warehouse, landing = _open(spark, args), Landing(spark, args.landing)
-    start_archive_ingest(warehouse, landing, args.every)
-    start_weather_upsert(warehouse, landing, warehouse.table(WEATHER_DAILY).read(), args.every)
-    _await_streams(spark)
+    stored_weather = warehouse.table(WEATHER_DAILY).read()
+    _await_streams(
+        start_archive_ingest(warehouse, landing, args.every),
+        start_weather_upsert(warehouse, landing, stored_weather, args.every),
+    )
 
 
 def follow_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,10 +129,12 @@ def follow_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _open(spark, args)
     flights = watch_folder(spark, args.flights, schemas.FLIGHTS)
     weather = watch_folder(spark, args.weather, schemas.WEATHER_DAILY)
-    start_weather_impact(warehouse, flights, weather, args.every)
-    for start in (start_carrier_reliability, start_latest_flights, start_delay_episodes):
-        start(warehouse, flights, args.every)
-    _await_streams(spark)
+    _await_streams(
+        start_carrier_reliability(warehouse, flights, args.every),
+        start_weather_impact(warehouse, flights, weather, args.every),
+        start_latest_flights(warehouse, flights, args.every),
+        start_delay_episodes(warehouse, flights, args.every),
+    )
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -215,9 +221,11 @@ def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=False)
 
 
-def _await_streams(spark: SparkSession) -> None:
-    """Wait until every stream has ended, and raise as soon as one fails."""
-    while spark.streams.active:
-        for stream in spark.streams.active:
-            stream.awaitTermination(5)
-        spark.streams.awaitAnyTermination(1)
+def _await_streams(*streams: StreamingQuery) -> None:
+    """Wait until every stream has ended. If one fails, stop the others and raise."""
+    try:
+        while not all([stream.awaitTermination(5) for stream in streams]):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()

@@ -7,22 +7,27 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from airledger.schemas import FLIGHT_COLUMNS
+from airledger.schemas import FLIGHT_COLUMNS, text_fields
 from airledger.session import literal_rows
 from airledger.warehouse import INGESTION_RUNS, RAW, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
+_REJECTED_AT = StructField("rejected_at", TimestampType())
 
-def _rejections(name: str, text_columns: Sequence[str]) -> TableSpec:
-    texts = (StructField(column, StringType()) for column in text_columns)
-    return TableSpec(RAW, name, StructType([StructField("rejected_at", TimestampType()), *texts]))
-
-
-REJECTED_FILES = _rejections("rejected_files", ["source_name", "path", "fault", "detail"])
-REJECTED_RECORDS = _rejections("rejected_records", ["source_file", "fault", *FLIGHT_COLUMNS])
+REJECTED_FILES = TableSpec(
+    RAW,
+    "rejected_files",
+    StructType([_REJECTED_AT, *text_fields("source_name", "path", "fault", "detail")]),
+    defaults={"detail": "NULL"},
+)
+REJECTED_RECORDS = TableSpec(
+    RAW,
+    "rejected_records",
+    StructType([_REJECTED_AT, *text_fields("source_file", "fault", *FLIGHT_COLUMNS)]),
+)
 
 
 class Load(NamedTuple):
@@ -67,8 +72,6 @@ def record_loads(warehouse: Warehouse, loads: Sequence[Load], now: datetime) ->
 def reject_files(warehouse: Warehouse, source_name: str, verdicts: DataFrame, now: datetime) -> int:
     """Enter the files that have a `fault` in `rejected_files`, and return their number."""
     stamps = {"rejected_at": F.lit(now), "source_name": F.lit(source_name)}
-    if "detail" not in verdicts.columns:
-        stamps["detail"] = F.lit(None)
     return _set_aside(warehouse, REJECTED_FILES, verdicts.withColumns(stamps))
 
 

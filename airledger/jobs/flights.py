@@ -19,7 +19,7 @@ from airledger.sources import archives
 from airledger.sources.landing import Landing
 from airledger.sources.records import month_batch, record_fault
 from airledger.storage import checkpoint_counting
-from airledger.warehouse import FLIGHTS, INGESTION_RUNS, Warehouse
+from airledger.warehouse import FLIGHTS, INGESTION_RUNS, Warehouse, period
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def load_flight_year(
         if not group:
             continue
         flights = archives.read_flights(files.where(named_month.isin(*group)), now)
-        partitions = [(year, month) for month in group]
+        partitions = [period(year, month) for month in group]
         warehouse.table(FLIGHTS).replace_partitions(flights, partitions, rebalance=False)
         if on_written:
             on_written(group)
@@ -124,7 +124,7 @@ def restate_month(
     """
     set_aside = reject_records(warehouse, records, record_fault((year, month)), now)
     batch = month_batch(records, year, month, now)
-    loaded = warehouse.table(FLIGHTS).replace_partitions(batch, [(year, month)])
+    loaded = warehouse.table(FLIGHTS).replace_partitions(batch, [period(year, month)])
     record_loads(warehouse, [Load(FLIGHT_SOURCE, loaded, month_note(year, month))], now)
     return RecordLoad(loaded, set_aside)
 
@@ -147,14 +147,15 @@ def _decide(verdicts: DataFrame, year: int, months: Collection[int]) -> YearLoad
 def _finished_months(warehouse: Warehouse, year: int, now: datetime) -> dict[int, int]:
     """The months that the run `now` audited and that still hold just its rows, with their count."""
     audited = _audited(warehouse, year).where(F.col("started_at") == now)
-    intact = (
+    stored = (
         _stored(warehouse, year)
         .groupBy("month")
-        .agg(F.count("*").alias("row_count"), F.every(F.col("loaded_at") == now).alias("same_run"))
-        .where("same_run")
-        .join(audited, ["month", "row_count"], "left_semi")
+        .agg(F.count("*").alias("held"), F.count_if(F.col("loaded_at") != now).alias("strangers"))
     )
-    return {month.month: month.row_count for month in intact.collect()}
+    intact = audited.join(stored, "month", "left").where(
+        "row_count = coalesce(held, 0) AND coalesce(strangers, 0) = 0"
+    )
+    return dict(intact.select("month", "row_count").distinct().collect())
 
 
 def _audited(warehouse: Warehouse, year: int) -> DataFrame:
@@ -163,4 +164,4 @@ def _audited(warehouse: Warehouse, year: int) -> DataFrame:
 
 
 def _stored(warehouse: Warehouse, year: int) -> DataFrame:
-    return warehouse.table(FLIGHTS).read().where(F.col("year") == year)
+    return warehouse.table(FLIGHTS).read([period(year, month) for month in MONTHS])

@@ -1,4 +1,4 @@
-"""Bringing the fact and the marts up to date after a restatement, without a full rebuild."""
+"""Bringing the models up to date after a restatement, without a full rebuild."""
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
@@ -11,27 +11,56 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from airledger.functions.calendar import in_month, month_start
 from airledger.jobs.flights import restate_month
+from airledger.plans import staging, star
 from airledger.plans.marts import route_performance
 from airledger.plans.models import MARTS
-from airledger.plans.staging import STANDARD, Thresholds, attach_origin_weather, stage_flights, stage_weather
-from airledger.plans.star import ROUTE, as_legs, flight_fact
+from airledger.plans.staging import STANDARD, Thresholds
 from airledger.session import literal_rows, run_together
 from airledger.sources.records import month_batch
-from airledger.warehouse import ANALYTICS, FLIGHTS, WEATHER_DAILY, TableSpec, Warehouse
+from airledger.warehouse import (
+    AIRPORTS,
+    ANALYTICS,
+    CARRIER_NAMES,
+    FLIGHTS,
+    WEATHER_DAILY,
+    Table,
+    TableSpec,
+    Warehouse,
+    period,
+)
 
 # The months whose flights have changed, but whose marts have not been rewritten yet.
-STALE_MONTHS = TableSpec(ANALYTICS, "stale_months", StructType([StructField("month_start", DateType())]))
+STALE_MONTHS = TableSpec(
+    ANALYTICS, "stale_months", StructType([StructField("month_start", DateType())])
+)
 
+_ROUTE_MART = "mart_route_performance"
 
-def refresh_fact_and_marts(
+
+def refresh_models(
     warehouse: Warehouse, months: Collection[date], thresholds: Thresholds = STANDARD
 ) -> None:
-    """Rewrite `months` of the fact from the raw tables, and of all four marts from the fact."""
-    weather = stage_weather(warehouse.table(WEATHER_DAILY).read(), thresholds)
-    enriched = attach_origin_weather(_staged_months(warehouse, months, thresholds), weather)
-    fact = _rewrite(warehouse, "fct_flights", flight_fact(enriched), months)
-    rewrites = [partial(_rewrite, warehouse, mart.name, mart.function(fact), months) for mart in MARTS]
-    run_together(warehouse.spark, rewrites)
+    """Rewrite `months` of a built warehouse's fact and marts, and renew its dimensions.
+
+    The dimensions come from the marts and the fact's outer months, so no step reads all flights.
+    """
+    weather = staging.stage_weather(warehouse.table(WEATHER_DAILY).read(), thresholds)
+    flights = staging.stage_flights(_flights_of(warehouse, months), thresholds)
+    news = star.flight_fact(staging.attach_origin_weather(flights, weather))
+    fact = _rewrite(warehouse, "fct_flights", news, months)
+    rewrites = {
+        mart.name: partial(_rewrite, warehouse, mart.name, mart.function(fact.read(months)), months)
+        for mart in MARTS
+    }
+    marts = dict(zip(rewrites, run_together(warehouse.spark, [*rewrites.values()])))
+
+    carriers, routes = marts["mart_carrier_reliability"].read(), marts[_ROUTE_MART].read()
+    outer_months = carriers.agg(F.min("month_start"), F.max("month_start")).first()
+    airports = staging.stage_airports(warehouse.table(AIRPORTS).read())
+    names = warehouse.table(CARRIER_NAMES).read()
+    warehouse.publish_table("dim_date", star.date_dimension(fact.read(outer_months)))
+    warehouse.publish_table("dim_carrier", star.carrier_dimension(carriers, names))
+    warehouse.publish_table("dim_airport", star.airport_dimension(routes, airports))
 
 
 def restate_and_refresh(
@@ -40,14 +69,14 @@ def restate_and_refresh(
     year: int,
     month: int,
     now: datetime,
-    refresh: Callable[[Warehouse, Sequence[date]], None] = refresh_fact_and_marts,
+    refresh: Callable[[Warehouse, Sequence[date]], None] = refresh_models,
 ) -> list[date]:
     """Restate a reporting month, `refresh` the calendar months that this affects, and list them.
 
     Late reports are filed under another month than they flew in, so there may be several. They
     are noted before the old rows go, since a rerun after a stop could no longer tell them.
     """
-    old = warehouse.table(FLIGHTS).read([(year, month)])
+    old = warehouse.table(FLIGHTS).read([period(year, month)])
     changing = old.unionByName(month_batch(records, year, month, now))
     stale = warehouse.table(STALE_MONTHS)
     stale.append(changing.select(month_start()).distinct())
@@ -67,25 +96,25 @@ def restate_route_mart(
 
     Returns the whole stored mart, with `refreshed` true in the months that were rewritten.
     """
-    name = "mart_route_performance"
 
-    def refresh(warehouse: Warehouse, months: Sequence[date]) -> None:
-        _rewrite(warehouse, name, route_performance(as_legs(_staged_months(warehouse, months))), months)
+    def routes_of(months: Sequence[date]) -> DataFrame:
+        flights = staging.stage_flights(_flights_of(warehouse, months))
+        return route_performance(star.as_legs(flights))
+
+    def refresh(_: Warehouse, months: Sequence[date]) -> None:
+        mart.replace_partitions(routes_of(months), months)
 
-    months = restate_and_refresh(warehouse, records, year, month, now, refresh)
-    mart = warehouse.spark.table(warehouse.full_name(ANALYTICS, name))
-    keys = [*ROUTE, "month_start"]
-    refreshed = F.col("month_start").isin(months).alias("refreshed")
-    return mart.select(*keys, *mart.drop(*keys).columns, refreshed)
+    mart = warehouse.model_table(_ROUTE_MART, routes_of([]).schema)
+    refreshed = restate_and_refresh(warehouse, records, year, month, now, refresh)
+    return mart.read().withColumn("refreshed", F.col("month_start").isin(refreshed))
 
 
-def _staged_months(warehouse: Warehouse, months: Collection[date], thresholds: Thresholds = STANDARD) -> DataFrame:
+def _flights_of(warehouse: Warehouse, months: Collection[date]) -> DataFrame:
     """All flights of `months`, whichever load they came with. Files of other dates are skipped."""
-    flights = warehouse.table(FLIGHTS).read().where(reduce(or_, map(in_month, months)))
-    return stage_flights(flights, thresholds)
+    return warehouse.table(FLIGHTS).read().where(reduce(or_, map(in_month, months), F.lit(False)))
 
 
-def _rewrite(warehouse: Warehouse, name: str, rows: DataFrame, months: Collection[date]) -> DataFrame:
-    table, partitions = warehouse.model_table(name, rows.schema), [(month,) for month in months]
-    table.replace_partitions(rows, partitions)
-    return table.read(partitions)
+def _rewrite(warehouse: Warehouse, name: str, rows: DataFrame, months: Collection[date]) -> Table:
+    table = warehouse.model_table(name, rows.schema)
+    table.replace_partitions(rows, months)
+    return table

@@ -86,12 +86,9 @@ def published_marts(warehouse: Warehouse) -> DataFrame:
 
     `subject` is a mart's first key. `dest_airport` is empty text except for routes.
     """
-    spark = warehouse.spark
-    stacked = literal_rows(spark, [], _STACKED_MARTS)
+    stacked = literal_rows(warehouse.spark, [], _STACKED_MARTS)
     for model in MARTS:
-        name = warehouse.full_name(model.layer, model.name)
-        if spark.catalog.tableExists(name):
-            mart = spark.table(name)
+        if (mart := warehouse.published(model.name)) is not None:
             labels = {"mart": F.lit(model.name), "subject": F.col(mart.columns[0])}
             if "dest_airport" not in mart.columns:
                 labels["dest_airport"] = F.lit("")

@@ -54,7 +54,7 @@ def reload_weather_year(
         reject_files(warehouse, WEATHER_SOURCE, verdicts, now)
         return WeatherLoad("rejected")
 
-    warehouse.table(WEATHER_DAILY).upsert(checkpoint(_stamped_days(files, now)), discard=[(year,)])
+    warehouse.table(WEATHER_DAILY).upsert(checkpoint(_stamped_days(files, now)), discard=[year])
     record_loads(warehouse, [Load(WEATHER_SOURCE, days, str(year))], now)
     return WeatherLoad("loaded", days)
 

@@ -24,7 +24,7 @@ def exact_percentiles(
         rows.where(F.col(column).isNotNull())
         .groupBy(*keys, F.col(column).alias("value"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("band", F.rint(F.asinh("value") * _BANDS_PER_UNIT))
+        .withColumn("band", F.rint(F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_UNIT))
     )
     group = Window.partitionBy(*keys)
     wanted_bands = (

@@ -1,6 +1,7 @@
 """The star schema: the flight fact and its carrier, airport and date dimensions.
 
-Keys are the natural codes, and a dimension holds exactly the values that flights use.
+Keys are the natural codes, and a dimension holds exactly the values that flights use. It can be
+taken from staged flights, or from the fact or a mart that has its key.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,17 +59,17 @@ def flight_fact(enriched_flights: DataFrame) -> DataFrame:
     return as_legs(enriched_flights).select(*FACT_COLUMNS)
 
 
-def carrier_dimension(staged_flights: DataFrame, carrier_names: DataFrame) -> DataFrame:
+def carrier_dimension(flights: DataFrame, carrier_names: DataFrame) -> DataFrame:
     """Every carrier with flights. One that the lookup does not name goes by its code."""
-    carriers = as_legs(staged_flights).select("carrier_code").distinct()
+    carriers = as_legs(flights).select("carrier_code").distinct()
     return carriers.join(carrier_names, "carrier_code", "left").withColumn(
         "carrier_name", F.coalesce("carrier_name", "carrier_code")
     )
 
 
-def airport_dimension(staged_flights: DataFrame, staged_airports: DataFrame) -> DataFrame:
+def airport_dimension(flights: DataFrame, staged_airports: DataFrame) -> DataFrame:
     """Every airport at either end of a flight. An unlisted one goes by its code and is no hub."""
-    seen = staged_flights.select(F.explode(F.array("origin", "dest")).alias("iata_code")).distinct()
+    seen = as_legs(flights).select(F.explode(F.array(*ROUTE)).alias("iata_code")).distinct()
     return seen.join(staged_airports, "iata_code", "left").withColumns(
         {
             "airport_name": F.coalesce("airport_name", "iata_code"),
@@ -77,9 +78,9 @@ def airport_dimension(staged_flights: DataFrame, staged_airports: DataFrame) ->
     )
 
 
-def date_dimension(staged_flights: DataFrame) -> DataFrame:
+def date_dimension(flights: DataFrame) -> DataFrame:
     """Every day from the first flight date to the last, also those without flights."""
-    days = staged_flights.agg(F.sequence(F.min("fl_date"), F.max("fl_date")).alias("days"))
+    days = flights.agg(F.sequence(F.min("fl_date"), F.max("fl_date")).alias("days"))
     return days.select(F.explode("days").alias("date_day")).select(
         "date_day",
         F.year("date_day").alias("year"),

@@ -13,6 +13,16 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+
+def text_fields(*names: str) -> list[StructField]:
+    return [StructField(name, StringType()) for name in names]
+
+
+def required_columns(schema: StructType) -> list[str]:
+    """Names of the columns that may not be null."""
+    return [field.name for field in schema if not field.nullable]
+
+
 # What a carrier reports about one flight leg. Clock times are local hhmm; durations are minutes.
 REPORTED_FLIGHT = StructType(
     [
@@ -111,7 +121,7 @@ FLIGHT_RECORDS = StructType(
         StructField("record_id", LongType(), nullable=False),
         StructField("source_file", StringType(), nullable=False),
         StructField("received_at", TimestampType(), nullable=False),
-        *(StructField(name, StringType()) for name in FLIGHT_COLUMNS),
+        *text_fields(*FLIGHT_COLUMNS),
     ]
 )
 
@@ -123,8 +133,3 @@ DELIVERIES = StructType(
 )
 FLIGHT_ARCHIVES = StructType([*DELIVERIES, StructField("content", BinaryType(), nullable=False)])
 WEATHER_FILES = StructType([*DELIVERIES, StructField("body", StringType(), nullable=False)])
-
-
-def required_columns(schema: StructType) -> list[str]:
-    """Names of the columns that may not be null."""
-    return [field.name for field in schema if not field.nullable]

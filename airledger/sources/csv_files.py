@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.errors import ConstraintError
-from airledger.schemas import FLIGHT_COLUMNS
+from airledger.operators.joins import as_lookup
+from airledger.schemas import FLIGHT_COLUMNS, text_fields
 
 # RFC 4180: a header, doubled quotes, line breaks within quotes, and white space that counts.
 _DIALECT = {
@@ -15,6 +16,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -30,18 +32,51 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """The flight columns of the extracts under `path` as text, and each record's `source_file`.
 
-    Columns are found by their warehouse names, in any order. All files must share one header:
-    one that differs fails the read, rather than having its columns silently swapped.
+    Spark applies one header to all files, and silently swaps the columns of a file whose order
+    differs. So fields are read by position, and each file's own header says which is which.
     """
-    extracts = spark.read.options(**_DIALECT, enforceSchema=False, recursiveFileLookup=True).csv(path)
-    headers = {header.lower() for header in extracts.columns}
-    if missing := [name for name in FLIGHT_COLUMNS if name not in headers]:
-        raise ConstraintError(f"the extracts in {path} lack the columns {', '.join(missing)}")
+    layouts = as_lookup(_layouts(spark, path))
+    incomplete = F.when(F.array_contains("places", -1), F.struct("file", "places"))
+    width, faulty = layouts.agg(F.max("width"), F.min(incomplete)).first()
+    if faulty:
+        missing = (name for name, place in zip(FLIGHT_COLUMNS, faulty.places) if place < 0)
+        raise ConstraintError(f"{faulty.file} lacks the columns {', '.join(missing)}")
+
+    fields = [f"field_{place}" for place in range(width or 1)]
+    reader = spark.read.options(**_DIALECT, recursiveFileLookup=True)
+    records = reader.schema(StructType(text_fields(*fields))).csv(path)
     # Spark reports file names with URL escapes, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return extracts.select(*FLIGHT_COLUMNS, name.alias("source_file"))
+    picked = (f"fields[places[{index}]] AS {column}" for index, column in enumerate(FLIGHT_COLUMNS))
+    return (
+        records.select(F.array(*fields), "_metadata.file_path", name)
+        .toDF("fields", "file", "source_file")
+        .join(layouts, "file")
+        .selectExpr(*picked, "source_file")
+    )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` to the new folder `path`, in the dialect that the readers expect."""
     rows.write.options(**_DIALECT).csv(path)
+
+
+def _layouts(spark: SparkSession, path: str) -> DataFrame:
+    """Each `file` with its header's `width`, and the `places` of the flight columns or -1."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    place_in_file = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    names = F.transform(
+        F.split(F.lower(F.min_by("value", "place_in_file")), _COMMA_OUTSIDE_QUOTES),
+        lambda name: F.btrim(name, F.lit('"')),
+    )
+    places = F.transform(
+        F.lit(list(FLIGHT_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1
+    )
+    return (
+        lines.select("value", F.col("_metadata.file_path"), place_in_file)
+        .toDF("value", "file", "place_in_file")
+        .where("value != ''")
+        .groupBy("file")
+        .agg(names.alias("names"))
+        .select("file", F.array_size("names").alias("width"), places.alias("places"))
+    )

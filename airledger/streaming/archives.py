@@ -8,29 +8,28 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from airledger import schemas
 from airledger.operators.joins import broadcast_if_few
 from airledger.sources import archives
 from airledger.sources.landing import ARCHIVES, FILES_PER_BATCH, Landing
 from airledger.storage import checkpoint_counting
-from airledger.streaming.sinks import BATCH_ID, start_stream, store_batch
+from airledger.streaming.sinks import BATCH_ID, BY_BATCH, start_stream, store_batch
 from airledger.warehouse import LIVE, Table, TableSpec, Warehouse
 
 LIVE_FLIGHTS = TableSpec(
     LIVE,
     "flights",
-    StructType([*schemas.FLIGHTS, StructField("path", StringType()), BATCH_ID]),
-    partition_by=("year", "month", "batch_id"),
+    StructType([*schemas.FLIGHTS, *schemas.text_fields("path"), BATCH_ID]),
+    partitioning=BY_BATCH,
+    sort_by=("fl_date",),
 )
 ARCHIVE_OUTCOMES = TableSpec(
     LIVE,
     "archive_outcomes",
-    StructType(
-        [*(StructField(name, StringType()) for name in ("path", "outcome", "fault", "detail")), BATCH_ID]
-    ),
-    partition_by=("batch_id",),
+    StructType([*schemas.text_fields("path", "outcome", "fault", "detail"), BATCH_ID]),
+    partitioning=BY_BATCH,
 )
 
 

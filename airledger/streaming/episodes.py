@@ -15,7 +15,7 @@ from airledger.functions import measures
 from airledger.functions.calendar import departure_minute, local_time
 from airledger.plans.staging import stage_flights
 from airledger.streaming.sinks import BATCH_ID, fold_batch, start_stream
-from airledger.warehouse import LIVE, TableSpec, Warehouse
+from airledger.warehouse import LIVE, Partitioning, TableSpec, Warehouse
 
 # An episode can grow across any date, but never leaves its airport. So airports form partitions.
 DELAY_EPISODES = TableSpec(
@@ -32,8 +32,7 @@ DELAY_EPISODES = TableSpec(
         ]
     ),
     key=("airport_iata", "episode_start"),
-    partition_by=("airport_bucket",),
-    derived={"airport_bucket": "pmod(hash(airport_iata), 16)"},
+    partitioning=Partitioning("airport_bucket", "int", "pmod(hash(airport_iata), 16)"),
 )
 
 
@@ -72,9 +71,9 @@ def merge_episodes(episodes: DataFrame, gap_minutes: int) -> DataFrame:
     """Join each airport's episodes that overlap, or lie at most `gap_minutes` apart."""
     in_order = Window.partitionBy("airport_iata").orderBy("episode_start", "episode_end")
     reached = F.max("episode_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.timestamp_diff("MINUTE", reached, F.col("episode_start"))
+    open_until = F.timestamp_add("MINUTE", F.lit(gap_minutes), reached)
     return (
-        episodes.withColumn("is_new", pause > gap_minutes)
+        episodes.withColumn("is_new", F.col("episode_start") > open_until)
         .withColumn("episode", F.count_if("is_new").over(in_order))
         .groupBy("airport_iata", "episode")
         .agg(

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from airledger.operators.merging import last_per_key
 from airledger.plans.star import FLIGHT_KEY, SERVICE, with_flight_key
-from airledger.schemas import FLIGHTS
+from airledger.schemas import FLIGHTS, text_fields
 from airledger.streaming.sinks import BATCH_ID, fold_batch, start_stream
-from airledger.warehouse import FLIGHT_MONTH, LIVE, TableSpec, Warehouse
+from airledger.warehouse import BY_FLIGHT_MONTH, LIVE, TableSpec, Warehouse
 
 # The latest load wins. The other columns only make the choice within one load repeatable.
 _VERSION_ORDER = ("loaded_at", "arr_delay", "dep_delay", "cancelled")
@@ -20,15 +20,14 @@ LATEST_FLIGHTS = TableSpec(
     StructType(
         [
             FLIGHTS["fl_date"],
-            *(StructField(name, StringType()) for name in SERVICE),
+            *text_fields(*SERVICE),
             *(FLIGHTS[name] for name in ("dep_delay", "arr_delay", "cancelled", "loaded_at")),
             StructField("versions", LongType()),
             BATCH_ID,
         ]
     ),
     key=FLIGHT_KEY,
-    partition_by=tuple(FLIGHT_MONTH),
-    derived=FLIGHT_MONTH,
+    partitioning=BY_FLIGHT_MONTH,
 )
 
 

@@ -15,7 +15,7 @@ from airledger.plans.marts import carrier_reliability
 from airledger.plans.staging import stage_flights, stage_weather
 from airledger.plans.star import as_legs
 from airledger.streaming.sinks import start_stream, upsert_totals
-from airledger.warehouse import FLIGHT_MONTH, LIVE, TableSpec, Warehouse
+from airledger.warehouse import BY_FLIGHT_MONTH, LIVE, Partitioning, TableSpec, Warehouse
 
 CARRIER_RELIABILITY = TableSpec(
     LIVE,
@@ -32,8 +32,7 @@ CARRIER_RELIABILITY = TableSpec(
         ]
     ),
     key=("carrier_code", "month_start"),
-    partition_by=("year",),
-    derived={"year": "year(month_start)"},
+    partitioning=Partitioning("year", "int", "year(month_start)"),
 )
 AIRPORT_DAYS = TableSpec(
     LIVE,
@@ -49,8 +48,7 @@ AIRPORT_DAYS = TableSpec(
         ]
     ),
     key=tuple(AIRPORT_DAY),
-    partition_by=tuple(FLIGHT_MONTH),
-    derived=FLIGHT_MONTH,
+    partitioning=BY_FLIGHT_MONTH,
 )
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField
 
-from airledger.warehouse import Table, Warehouse
+from airledger.warehouse import Partitioning, Table, Warehouse
 
 BATCH_ID = StructField("batch_id", LongType())
+BY_BATCH = Partitioning("batch_id", "bigint", "batch_id")
 
 
 def start_stream(
@@ -59,12 +60,13 @@ def fold_batch(
         done = table.partitions_of(table.read(touched).where(F.col("batch_id") == batch_id))
         if pending := touched - done:
             stored = table.read(pending).drop("batch_id")
-            combined = combine(stored.unionByName(table.rows_within(news, pending)))
+            unmerged = news.where(table.partition_value().isin(*pending))
+            combined = combine(stored.unionByName(unmerged))
             table.replace_partitions(combined.withColumn("batch_id", F.lit(batch_id)))
 
 
 def store_batch(table: Table, rows: DataFrame, batch_id: int, rebalance: bool = True) -> None:
-    """Append `rows` to a table that is partitioned by `batch_id`. A replay overwrites itself."""
+    """Append `rows` to a table that is partitioned `BY_BATCH`. A replay overwrites itself."""
     table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), rebalance=rebalance)
 
 

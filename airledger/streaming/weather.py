@@ -12,7 +12,7 @@ from airledger.operators.merging import last_per_key
 from airledger.sources import weather
 from airledger.sources.landing import FILES_PER_BATCH, WEATHER, Landing
 from airledger.streaming.archives import new_empty_files
-from airledger.streaming.sinks import BATCH_ID, fold_batch, start_stream, store_batch
+from airledger.streaming.sinks import BATCH_ID, BY_BATCH, fold_batch, start_stream, store_batch
 from airledger.warehouse import LIVE, WEATHER_DAILY, TableSpec, Warehouse
 
 # Each row remembers which revision it is, so that an older file cannot overwrite it later. The
@@ -35,8 +35,8 @@ LIVE_WEATHER = replace(
 UNREADABLE_FILES = TableSpec(
     LIVE,
     "unreadable_weather_files",
-    StructType([StructField("path", StringType()), StructField("fault", StringType()), BATCH_ID]),
-    partition_by=("batch_id",),
+    StructType([*schemas.text_fields("path", "fault"), BATCH_ID]),
+    partitioning=BY_BATCH,
 )
 
 

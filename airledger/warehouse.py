@@ -1,46 +1,62 @@
 """The warehouse: Parquet tables under one root folder, registered in Spark's catalog.
 
-A partitioned table changes by whole partitions. Spark writes the new ones aside and swaps them in
-when every task has succeeded, so a failed job or a lost executor leaves the old rows as they were.
-Plain Parquet has no locks, so each table may have only one writer at a time.
+Tables change only through `INSERT` and `INSERT OVERWRITE`. For a partitioned table, Spark writes
+the new partitions aside and swaps them in when every task has succeeded, so a failed job or a lost
+executor leaves the old rows as they were. Plain Parquet has no locks: allow one writer per table.
 """
 
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from threading import Lock
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger import schemas, storage
 from airledger.operators.merging import overlay
-from airledger.session import literal_rows
 
 RAW, STAGING, ANALYTICS, LIVE = LAYERS = ("raw", "staging", "analytics", "live")
 
-# The values of a table's partition columns, which are whole numbers or dates.
-Partition = tuple
+Partition = int | date
 
-FLIGHT_MONTH = {"month_start": "trunc(fl_date, 'month')"}
 
+class Partitioning(NamedTuple):
+    """A partition column, its SQL type, and the SQL that gives each row's value, never null."""
 
-@dataclass(frozen=True)
-class TableSpec:
-    """What a table holds and how it is laid out.
+    column: str
+    sql_type: str
+    value: str
 
-    `derived` gives SQL for the partition columns that are not part of `schema`, and `defaults`
-    for the columns that a batch may leave out.
-    """
+
+# Like 202403. Flights without a valid reporting period share partition 0, which no load replaces.
+BY_REPORTING_PERIOD = Partitioning(
+    "period", "int", "if(year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12, year * 100 + month, 0)"
+)
+BY_FLIGHT_MONTH = Partitioning("month_start", "date", "trunc(fl_date, 'month')")
+BY_MONTH_START = Partitioning("month_start", "date", "month_start")
+
+
+def period(year: int, month: int) -> Partition:
+    """The partition of the raw flights that holds a reporting month."""
+    if not 1 <= month <= 12:
+        raise ValueError(f"there is no month {month}")
+    return year * 100 + month
+
+
+@dataclass(frozen=True, eq=False)
+class TableSpec:
+    """What a table holds and how it is laid out. `defaults` is SQL for columns that are left out."""
 
     layer: str
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    derived: Mapping[str, str] = field(default_factory=dict)
+    partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
 
@@ -49,7 +65,7 @@ FLIGHTS = TableSpec(
     RAW,
     "flights",
     schemas.FLIGHTS,
-    partition_by=("year", "month"),
+    partitioning=BY_REPORTING_PERIOD,
     sort_by=("fl_date",),
     defaults={"source_file": "NULL", "loaded_at": "current_timestamp()"},
 )
@@ -58,17 +74,16 @@ WEATHER_DAILY = TableSpec(
     "weather_daily",
     schemas.WEATHER_DAILY,
     key=schemas.WEATHER_KEY,
-    partition_by=("weather_year",),
-    derived={"weather_year": "year(weather_date)"},
+    partitioning=Partitioning("weather_year", "int", "year(weather_date)"),
     defaults={"loaded_at": "current_timestamp()"},
 )
+# Partitioned for safety rather than size: an upsert can then replace the rows that it reads.
 AIRPORTS = TableSpec(
     RAW,
     "airports",
     schemas.AIRPORTS,
     key=("iata_code",),
-    partition_by=("code_bucket",),
-    derived={"code_bucket": "pmod(hash(iata_code), 2)"},
+    partitioning=Partitioning("code_bucket", "int", "pmod(hash(iata_code), 2)"),
     defaults={"is_hub": "true"},
 )
 INGESTION_RUNS = TableSpec(RAW, "ingestion_runs", schemas.INGESTION_RUNS, key=("run_id",))
@@ -81,6 +96,8 @@ class Table:
 
     def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str) -> None:
         self.spark, self.spec, self.name, self.location = spark, spec, name, location
+        self._partition_by = [spec.partitioning.column] if spec.partitioning else []
+        self._data_columns = [name for name in spec.schema.names if name not in self._partition_by]
         if not spark.catalog.tableExists(name):
             self._register()
 
@@ -89,21 +106,21 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(self._any_of(partitions))
+            rows = rows.where(F.col(self.spec.partitioning.column).isin(*partitions))
         return rows.selectExpr(*self.spec.schema.names)
 
+    def partition_value(self) -> Column:
+        """The partition that a row belongs in."""
+        return F.expr(self.spec.partitioning.value)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong in."""
-        found = rows.selectExpr(*self._partition_values()).distinct()
-        return {tuple(partition) for partition in found.collect()}
-
-    def rows_within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        """Those of `rows` that belong in one of `partitions`."""
-        return self._with_derived(rows).where(self._any_of(partitions)).drop(*self.spec.derived)
+        return set(rows.agg(F.collect_set(self.partition_value())).first()[0])
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows`, and return their number. The key is not checked."""
-        return self._write(rows, overwrite=False, rebalance=True)[0]
+        count, _ = self._write(rows, overwrite=False, rebalance=True)
+        return count
 
     def replace_partitions(
         self, rows: DataFrame, also_clear: Collection[Partition] = (), rebalance: bool = True
@@ -114,22 +131,15 @@ class Table:
         rows that come grouped by partition already, which saves a shuffle.
         """
         count, written = self._write(rows, overwrite=True, rebalance=rebalance)
-        nulls = ", ".join("NULL" for name in self.spec.schema.names if name not in self.spec.partition_by)
         for partition in set(also_clear) - written:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({', '.join(self._terms(partition))}) "
-                f"SELECT {nulls} WHERE false"
-            )
+            target = f"{self.name} PARTITION ({self.spec.partitioning.column} = '{partition}')"
+            nulls = ", ".join("NULL" for _ in self._data_columns)
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
         return count
 
     def replace(self, rows: DataFrame, rebalance: bool = True) -> int:
-        """Replace the whole table, and return the number of rows. They must not be read from it."""
-        stored = self._stored_partitions()
-        if any(None in partition for partition in stored):
-            # Spark cannot address a null partition by itself.
-            self._truncate()
-            stored = set()
-        return self.replace_partitions(rows, stored, rebalance)
+        """Replace the whole table, and return the number of rows."""
+        return self.replace_partitions(rows, self._stored_partitions(), rebalance)
 
     def upsert(self, changes: DataFrame, discard: Collection[Partition] = ()) -> None:
         """Merge `changes`, which hold each key once, by rewriting the partitions that they touch.
@@ -140,81 +150,56 @@ class Table:
         stored = self.read(self.partitions_of(changes) - set(discard))
         self.replace_partitions(overlay(stored, changes, self.spec.key), discard)
 
-    def _write(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> tuple[int, set[Partition]]:
-        partition_by = self.spec.partition_by
+    def _write(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> tuple[int, set]:
+        """Returns the number of rows and the partitions that got any."""
         rows = self._conformed(rows)
         if rebalance:
             # Gives files of an even size: small partitions get one, and large ones are split.
-            rows = rows.hint("rebalance", *partition_by)
+            rows = rows.hint("rebalance", *self._partition_by)
         seen = Observation()
-        partitions = F.collect_set(F.struct(*partition_by)) if partition_by else F.lit(None)
-        rows = rows.observe(seen, F.count("*").alias("rows"), partitions.alias("partitions"))
+        partitions = (F.collect_set(column).alias("partitions") for column in self._partition_by)
+        rows = rows.observe(seen, F.count("*").alias("rows"), *partitions)
         if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
+            rows = rows.sortWithinPartitions(*self._partition_by, *self.spec.sort_by)
         rows.write.insertInto(self.name, overwrite=overwrite)
         written = seen.get
-        return written["rows"], {tuple(partition) for partition in written["partitions"] or ()}
+        return written["rows"], set(written.get("partitions", ()))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in their stored order. A forbidden null fails the whole write."""
-        given = dict(self.spec.defaults) | {name: name for name in rows.columns}
+        sources = dict(self.spec.defaults) | {name: name for name in rows.columns}
         values = []
         for column in self.spec.schema:
-            value = f"CAST({given.get(column.name, column.name)} AS {column.dataType.simpleString()})"
+            name = column.name
+            value = f"CAST({sources.get(name, name)} AS {column.dataType.simpleString()})"
             if not column.nullable:
-                value = f"coalesce({value}, raise_error('{self.spec.name}.{column.name} is null'))"
-            values.append(f"{value} AS {column.name}")
-        data = [name for name in self.spec.schema.names if name not in self.spec.partition_by]
-        return self._with_derived(rows.selectExpr(*values)).selectExpr(*data, *self.spec.partition_by)
-
-    def _with_derived(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.expr(value) for name, value in self.spec.derived.items()})
-
-    def _partition_values(self) -> list[str]:
-        return [self.spec.derived.get(name, name) for name in self.spec.partition_by]
-
-    def _terms(self, partition: Partition) -> list[str]:
-        return [f"{name} = '{value}'" for name, value in zip(self.spec.partition_by, partition)]
-
-    def _any_of(self, partitions: Collection[Partition]) -> str:
-        return " OR ".join(" AND ".join(self._terms(one)) for one in partitions) or "false"
+                value = f"coalesce({value}, raise_error('{self.spec.name}.{name} is null'))"
+            values.append(f"{value} AS {name}")
+        partition = (f"{self.spec.partitioning.value} AS {name}" for name in self._partition_by)
+        return rows.selectExpr(*values).selectExpr(*self._data_columns, *partition)
 
     def _stored_partitions(self) -> set[Partition]:
-        """Taken from the catalog, which lists them like year=2024/month=3."""
-        if not self.spec.partition_by:
+        """Taken from the catalog, which lists them like period=202403."""
+        if not self.spec.partitioning:
             return set()
-        types = dict(self.spark.table(self.name).dtypes)
-        values = (
-            f"try_cast(str_to_map(partition, '/', '=')['{name}'] AS {types[name]})"
-            for name in self.spec.partition_by
-        )
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").selectExpr(*values)
-        return {tuple(partition) for partition in listed.collect()}
-
-    def _no_rows(self) -> DataFrame:
-        return self._with_derived(literal_rows(self.spark, [], self.spec.schema))
+        parse = date.fromisoformat if self.spec.partitioning.sql_type == "date" else int
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {parse(entry.partition.split("=")[1]) for entry in listed}
 
     def _register(self) -> None:
         """Enter the table in the catalog, along with any files that an earlier session left."""
         has_files = storage.exists(self.spark, self.location)
         storage.make_folder(self.spark, self.location)
-        columns = ", ".join(f"{name} {kind}" for name, kind in self._no_rows().dtypes)
-        partition_by = ", ".join(self.spec.partition_by)
+        schema, by = self.spec.schema, self.spec.partitioning
+        columns = (f"{name} {schema[name].dataType.simpleString()}" for name in self._data_columns)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_quoted(self.location)} "
-            + (f"PARTITIONED BY ({partition_by})" if partition_by else "")
+            + (f"PARTITIONED BY ({by.column} {by.sql_type})" if by else "")
         )
-        if has_files and partition_by:
+        if has_files and by:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _truncate(self) -> None:
-        self._no_rows().write.saveAsTable(
-            self.name, "parquet", "overwrite", list(self.spec.partition_by), path=self.location
-        )
-        self.spark.sql(f"DROP TABLE {self.name}")
-        self._register()
-
 
 class Warehouse:
     """The namespaces `raw`, `staging`, `analytics` and `live` under `root`, created if absent.
@@ -252,15 +237,23 @@ class Warehouse:
 
     def model_table(self, name: str, schema: StructType) -> Table:
         """A table of the analytics layer. The fact and the marts are partitioned by month."""
-        derived = FLIGHT_MONTH if "fl_date" in schema.names else {}
-        by_month = ("month_start",) if derived or "month_start" in schema.names else ()
-        return self.table(TableSpec(ANALYTICS, name, schema, partition_by=by_month, derived=derived))
+        layouts = {"fl_date": BY_FLIGHT_MONTH, "month_start": BY_MONTH_START}
+        by_month = next((by for column, by in layouts.items() if column in schema.names), None)
+        return self.table(TableSpec(ANALYTICS, name, schema, partitioning=by_month))
+
+    def published(self, name: str) -> DataFrame | None:
+        """A table of the analytics layer, if the catalog has it."""
+        full_name = self.full_name(ANALYTICS, name)
+        return self.spark.table(full_name) if self.spark.catalog.tableExists(full_name) else None
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table of the analytics layer in full, and read it back."""
+        """Replace a table of the analytics layer in full, columns included, and read it back."""
+        previous = self.published(name)
+        if previous is not None and set(previous.dtypes) != set(rows.dtypes):
+            self.spark.sql(f"DROP TABLE {self.full_name(ANALYTICS, name)}")
         table = self.model_table(name, rows.schema)
         # Rows of single flights come month by month as it is, and are too many to shuffle.
-        table.replace(rows, rebalance="fl_date" not in rows.columns)
+        table.replace(rows, rebalance=table.spec.partitioning != BY_FLIGHT_MONTH)
         return table.read()
 
     def publish_view(self, name: str, query: str) -> DataFrame:
