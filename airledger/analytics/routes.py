@@ -1,4 +1,4 @@
-"""Delay, competition and change on directed routes."""
+"""Delay, scheduled time, competition and change on directed routes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,38 @@ def adjust_for_routes(legs: DataFrame) -> DataFrame:
     )
 
 
+def padding(legs: DataFrame, unimpeded_percent: int = 10) -> DataFrame:
+    """Per carrier and month, the minutes that it schedules beyond what its routes need.
+
+    A route needs the gate-to-gate time that the quickest `unimpeded_percent` of its flights keep
+    to, over all carriers and dates. Diverted flights, and those without both times, are left out.
+    """
+    scheduled, actual = F.col("crs_elapsed_time"), F.col("actual_elapsed_time")
+    completed = legs.where(measures.is_flown() & (F.col("diverted") == 0))
+    timed = completed.where((scheduled > 0) & (actual > 0))
+    needs = exact_percentiles(timed, ROUTE, "actual_elapsed_time", {"needed": unimpeded_percent})
+
+    def per_flight(total: str) -> Column:
+        return F.sum(F.expr(total)) / F.sum("flight_count")
+
+    return (
+        timed.groupBy("carrier_code", *ROUTE, month_start())
+        .agg(
+            measures.flight_count(),
+            F.sum(scheduled).alias("scheduled"),
+            F.count_if(actual <= scheduled).alias("within_schedule"),
+        )
+        .join(needs, list(ROUTE))
+        .groupBy("carrier_code", "month_start")
+        .agg(
+            measures.total("flight_count"),
+            per_flight("scheduled").alias("avg_scheduled_min"),
+            per_flight("scheduled - flight_count * needed").alias("avg_padding_min"),
+            per_flight("within_schedule").alias("within_schedule_rate"),
+        )
+    )
+
+
 def competition(legs: DataFrame) -> DataFrame:
     """Per route and month: its carriers, the leader's share and the sum of the squared shares."""
     flights = F.col("flight_count").cast("double")
@@ -105,6 +137,11 @@ def route_adjusted_reliability(spark: SparkSession, snapshot: str) -> DataFrame:
     return adjust_for_routes(read_legs(spark, snapshot))
 
 
+def schedule_padding(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The slack in each carrier's timetable, which buys punctuality without flying any faster."""
+    return padding(read_legs(spark, snapshot))
+
+
 def route_competition(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each route's monthly number of carriers, leading carrier and concentration."""
     return competition(read_legs(spark, snapshot))

@@ -7,7 +7,7 @@ from airledger.analytics.reliability import ALL
 from airledger.functions import measures
 from airledger.functions.calendar import month_label, month_start
 from airledger.plans.star import ROUTE, read_legs
-from airledger.storage import fresh_path
+from airledger.storage import fresh_path, write_through
 
 _DELAY_QUANTILES = {"p50_delay_min": 0.5, "p90_delay_min": 0.9, "p99_delay_min": 0.99}
 
@@ -91,8 +91,7 @@ def approx_distinct_services(
     """
     sketch_path = sketch_path or fresh_path(spark, "service-sketches")
     sketches = service_sketches(read_legs(spark, snapshot))
-    sketches.write.parquet(sketch_path)
-    return services_per_period(spark.read.schema(sketches.schema).parquet(sketch_path))
+    return services_per_period(write_through(sketches, sketch_path))
 
 
 def approx_busiest_routes(spark: SparkSession, snapshot: str) -> DataFrame:

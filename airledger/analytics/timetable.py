@@ -73,7 +73,8 @@ def carried_over_delay(legs: DataFrame) -> DataFrame:
 
     Repeated reports of a leg are merged first, and keep their largest delays.
     """
-    journey = Window.partitionBy("fl_date", "carrier_code", "flight_number").orderBy("minute", *ROUTE)
+    same_number = Window.partitionBy("fl_date", "carrier_code", "flight_number")
+    journey = same_number.orderBy("minute", *ROUTE)
     inbound = F.col("inbound")
     band = (
         F.when(inbound <= 0, "early")

@@ -11,10 +11,9 @@ from airledger.functions import measures, moments
 from airledger.operators.nearest import nearest_site
 from airledger.operators.ranking import run_label
 from airledger.plans.staging import UNKNOWN, WEATHER_BUCKETS, clean_code, stg_weather_daily
-from airledger.plans.star import per_origin_day, read_legs
+from airledger.plans.star import AIRPORT_DAY, ROUTE, per_origin_day, read_legs
 from airledger.sources.snapshot import read_table
 
-AIRPORT_DAY = ["airport_iata", "fl_date"]
 _SEVERE = len(WEATHER_BUCKETS)
 
 
@@ -78,8 +77,9 @@ def cross_both_ends(legs: DataFrame, staged_weather: DataFrame) -> DataFrame:
 
     After the first join the flights are summed per destination and day, so the second is small.
     """
+    at_origin, at_dest = (worst_weather(staged_weather, end) for end in ROUTE)
     return (
-        legs.join(worst_weather(staged_weather, "origin_airport"), ["origin_airport", "fl_date"], "left")
+        legs.join(at_origin, ["origin_airport", "fl_date"], "left")
         .groupBy(F.col("severity").alias("origin_severity"), "dest_airport", "fl_date")
         .agg(
             measures.flight_count(),
@@ -88,7 +88,7 @@ def cross_both_ends(legs: DataFrame, staged_weather: DataFrame) -> DataFrame:
             *measures.average_parts("arr_delay"),
             *measures.average_parts("is_on_time"),
         )
-        .join(worst_weather(staged_weather, "dest_airport"), ["dest_airport", "fl_date"], "left")
+        .join(at_dest, ["dest_airport", "fl_date"], "left")
         .groupBy(
             bucket_of("origin_severity").alias("origin_bucket"),
             bucket_of("severity").alias("dest_bucket"),

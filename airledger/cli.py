@@ -1,6 +1,7 @@
 """The command line. A command exits with 1 when the data needs someone's attention."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -11,42 +12,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger import schemas
 from airledger.errors import ConstraintError, DataError
-from airledger.jobs.build import build_models
-from airledger.jobs.database import DatabaseTable, export_flights
+from airledger.jobs.build import attach_models, build_models
+from airledger.jobs.database import DatabaseTable, export_rows
 from airledger.jobs.flights import load_flight_year
 from airledger.jobs.incremental import restate_and_refresh
+from airledger.jobs.inserts import insert_extracts
 from airledger.jobs.refresh import raw_freshness, refresh_warehouse
 from airledger.jobs.reset import reset_warehouse, restore_snapshot
 from airledger.jobs.validation import MONTHS, require_sources, source_coverage
 from airledger.jobs.weather import merge_weather, reload_weather_year
+from airledger.plans import panels
 from airledger.quality.freshness import require_fresh
+from airledger.quality.model_checks import check_models, require_passing
 from airledger.reports import REPORTS
 from airledger.session import start_session
 from airledger.sources.landing import Landing, watch_folder
+from airledger.storage import checkpoint
 from airledger.streaming.archives import start_archive_ingest
 from airledger.streaming.episodes import start_delay_episodes
 from airledger.streaming.latest_flights import start_latest_flights
 from airledger.streaming.marts import start_carrier_reliability, start_weather_impact
 from airledger.streaming.weather import start_weather_upsert
-from airledger.warehouse import FLIGHTS, WEATHER_DAILY, Warehouse
+from airledger.warehouse import RAW, RAW_TABLES, WEATHER_DAILY, Warehouse
 
 log = logging.getLogger(__name__)
 
 # Database credentials come from the environment, which keeps them out of the process list.
 _CREDENTIALS = {"user": "AIRLEDGER_DB_USER", "password": "AIRLEDGER_DB_PASSWORD"}
+_SHOWN_ROWS = 50
+
+
+def init(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the raw tables, and a landing folder with the standard lookups, if they are absent."""
+    _open(spark, args).raw_tables()
+    Landing(spark, args.landing).prepare()
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show which months of a year have a usable archive."""
     coverage = source_coverage(Landing(spark, args.landing), args.year, args.require_weather)
-    _show(coverage)
+    _present(coverage)
     require_sources(coverage)
 
 
 def load_flights(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the delivered months of a year in the raw flights."""
     warehouse, landing = _open(spark, args), Landing(spark, args.landing)
-    load = load_flight_year(warehouse, landing, args.year, args.now, [args.months], args.resume)
+    commits = [[month] for month in args.months] if args.month_by_month else [args.months]
+    load = load_flight_year(warehouse, landing, args.year, args.now, commits, args.resume)
     print(f"{load.total_rows} flights in months {list(load.loaded)}")
     if load.rejected:
         raise ConstraintError(f"months {load.rejected} were rejected; see raw.rejected_files")
@@ -55,15 +68,24 @@ def load_flights(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_weather(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the hubs and reload a year of weather."""
     warehouse, landing = _open(spark, args), Landing(spark, args.landing)
-    load = reload_weather_year(warehouse, landing, args.year, args.now)
-    if load.outcome != "loaded":
-        raise DataError(f"the weather of {args.year} is {load.outcome}")
+    delivery = reload_weather_year(warehouse, landing, args.year, args.now)
+    if not delivery.is_accepted:
+        raise DataError(f"the weather of {args.year} is {delivery.outcome}")
 
 
 def revise_weather(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge all landed weather files into the stored weather, deleting nothing."""
     files = Landing(spark, args.landing).weather_files()
-    _show(merge_weather(_open(spark, args), files, args.now).groupBy("action").count())
+    _present(merge_weather(_open(spark, args), files, args.now).groupBy("action").count())
+
+
+def insert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add each landed extract to the raw flights, whole or not at all."""
+    records = Landing(spark, args.landing).extracts()
+    verdicts = insert_extracts(_open(spark, args), records, args.now)
+    _present(verdicts.orderBy("accepted", "batch"))
+    if refused := verdicts.where("NOT accepted").count():
+        raise ConstraintError(f"{refused} extracts were rejected")
 
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,15 +97,22 @@ def restate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def freshness(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show whether flights and weather were loaded recently enough."""
-    ages = raw_freshness(_open(spark, args), args.now)
-    _show(ages)
+    ages = checkpoint(raw_freshness(_open(spark, args), args.now))
+    _present(ages)
     require_fresh(ages)
 
 
+def check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run all data tests on the models as they would be built, without building them."""
+    outcomes = checkpoint(check_models(_open(spark, args).raw_tables()))
+    _present(outcomes.orderBy("status", "model", "column_name"))
+    require_passing(outcomes)
+
+
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the carrier lookup, then build and test all models."""
     result = build_models(_open(spark, args), Landing(spark, args.landing).carrier_names())
-    _show(result.summary(spark))
+    _present(result.summary(spark))
     result.require_sound()
 
 
@@ -91,7 +120,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do the whole batch run: validate, load, check freshness and build."""
     warehouse, landing = _open(spark, args), Landing(spark, args.landing)
     result = refresh_warehouse(warehouse, landing, args.year, args.now, args.require_weather)
-    _show(result.build.summary(spark))
+    _present(result.build.summary(spark))
     result.build.require_sound()
 
 
@@ -99,7 +128,7 @@ def reset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Discard all flights, weather and audit rows, and reload from the landed extracts."""
     warehouse, landing = _open(spark, args), Landing(spark, args.landing)
     weather = spark.read.schema(schemas.WEATHER_DAILY).parquet(args.weather)
-    _show(reset_warehouse(warehouse, landing.extracts(), weather, landing.hub_list(), args.now))
+    _present(reset_warehouse(warehouse, landing.extracts(), weather, landing.hub_list(), args.now))
 
 
 def restore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,13 +136,6 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> None:
     restore_snapshot(_open(spark, args), args.snapshot)
 
 
-def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the raw flights into a database table."""
-    login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    flights = _open(spark, args).table(FLIGHTS).read()
-    export_flights(flights, DatabaseTable(args.url, args.table, login), args.replace)
-
-
 def follow_landing(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load archives and weather files into the live tables as they land."""
     warehouse, landing = _open(spark, args), Landing(spark, args.landing)
@@ -137,13 +159,35 @@ def follow_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the four dashboard panels from the built models."""
+    for title, panel in panels.dashboard(_attached(spark, args), args.year, args.month).items():
+        print(title)
+        _present(panel.orderBy(panel.columns[0]))
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a query on the raw tables, the staging views and the built models."""
+    _attached(spark, args)
+    _present(spark.sql(args.query), args.output)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a table or view into a relational database."""
+    rows = spark.table(_attached(spark, args).prefix + args.source)
+    declared = {f"{RAW}.{spec.name}": spec.schema for spec in RAW_TABLES}
+    login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    target = DatabaseTable(args.url, args.table, login)
+    count = export_rows(rows, declared.get(args.source, rows.schema), target, args.replace)
+    print(f"{count} rows in {args.table}")
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on a snapshot, or on the raw folder of a warehouse."""
-    rows = REPORTS[args.name](spark, args.snapshot)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    run = REPORTS[args.name]
+    accepted = inspect.signature(run).parameters.keys() & {"year", "month", "count", "now"}
+    given = {name: getattr(args, name) for name in accepted if getattr(args, name) is not None}
+    _present(run(spark, args.snapshot, **given), args.output)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -161,6 +205,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     options = {
         "name": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
+        "query": {"help": "Spark SQL, such as 'SELECT * FROM analytics.dim_carrier'"},
         "--warehouse": {"required": True, "help": "the warehouse's root folder"},
         "--prefix": {"default": "", "help": "goes before the names of the namespaces"},
         "--landing": {"required": True, "help": "the landing folder"},
@@ -171,39 +216,51 @@ def _parser() -> argparse.ArgumentParser:
         "--year": {"required": True, "type": int},
         "--month": {"required": True, "type": int, "choices": MONTHS},
         "--months": {"type": int, "choices": MONTHS, "nargs": "+", "default": MONTHS},
+        "--count": {"type": int, "help": "the length of a top list"},
         "--now": {"type": _instant, "default": datetime.now(UTC), "help": "the run's clock"},
+        "--month-by-month": {"action": "store_true", "help": "finish each month before the next"},
         "--resume": {"action": "store_true", "help": "skip months finished under the same --now"},
         "--require-weather": {"action": "store_true", "help": "fail without a weather file"},
+        "--source": {"default": "raw.flights", "help": "the table or view, by default %(default)s"},
         "--url": {"required": True, "help": "the JDBC address of the database"},
         "--table": {"required": True, "help": "the table in the database"},
         "--replace": {"action": "store_true", "help": "discard the rows that the table holds"},
-        "--every": {"help": "keep running at an interval like '1 minute'; by default catch up once"},
+        "--every": {"help": "keep running at an interval like '1 minute', not just to catch up"},
     }
     parser = argparse.ArgumentParser(prog="airledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, *names: str) -> None:
+    def add(command: Callable, *names: str, optional: Sequence[str] = ()) -> None:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         arguments = commands.add_parser(name, help=summary, description=summary)
         arguments.set_defaults(command=command)
         for option in names:
             arguments.add_argument(option, **options[option])
+        for option in optional:
+            arguments.add_argument(option, **options[option] | {"required": False})
 
     stored = ("--warehouse", "--prefix")
-    add(refresh, *stored, "--landing", "--year", "--now", "--require-weather")
+    load = (*stored, "--landing", "--now")
+    add(init, *stored, "--landing")
+    add(refresh, *load, "--year", "--require-weather")
     add(validate, "--landing", "--year", "--require-weather")
-    add(load_flights, *stored, "--landing", "--year", "--now", "--months", "--resume")
-    add(load_weather, *stored, "--landing", "--year", "--now")
-    add(revise_weather, *stored, "--landing", "--now")
-    add(restate, *stored, "--landing", "--year", "--month", "--now")
+    add(load_flights, *load, "--year", "--months", "--month-by-month", "--resume")
+    add(load_weather, *load, "--year")
+    add(revise_weather, *load)
+    add(insert, *load)
+    add(restate, *load, "--year", "--month")
     add(freshness, *stored, "--now")
+    add(check, *stored)
     add(build, *stored, "--landing")
-    add(reset, *stored, "--landing", "--weather", "--now")
+    add(reset, *load, "--weather")
     add(restore, *stored, "--snapshot")
-    add(export, *stored, "--url", "--table", "--replace")
     add(follow_landing, *stored, "--landing", "--every")
     add(follow_feeds, *stored, "--flights", "--weather", "--every")
-    add(report, "name", "--snapshot", "--output")
+    add(dashboard, *stored, "--year", "--month")
+    add(sql, "query", *stored, "--output")
+    add(export, *stored, "--source", "--url", "--table", "--replace")
+    overrides = ("--now", "--year", "--month", "--count")
+    add(report, "name", "--snapshot", "--output", optional=overrides)
     return parser
 
 
@@ -217,8 +274,17 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(50, truncate=False)
+def _attached(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    warehouse = _open(spark, args)
+    attach_models(warehouse)
+    return warehouse
+
+
+def _present(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
 
 
 def _await_streams(*streams: StreamingQuery) -> None:

@@ -38,10 +38,14 @@ def in_month(month: date, day: str = "fl_date") -> Column:
     return (F.col(day) >= first) & (F.col(day) < following)
 
 
+def is_clock_time(clock: str) -> Column:
+    """Whether a value is an hhmm time from 0 to 2400."""
+    return F.expr(f"{clock} >= 0 AND {clock} <= 2400 AND {clock} % 100 < 60")
+
+
 def minute_of_day(clock: str) -> Column:
-    """Minutes after midnight of an hhmm value from 0 to 2400; null for any other."""
-    hhmm = F.col(clock)
-    return F.when(hhmm.between(0, 2400) & (hhmm % 100 < 60), F.floor(hhmm / 100) * 60 + hhmm % 100)
+    """Minutes after midnight of an hhmm value; null if it is not a time."""
+    return F.when(is_clock_time(clock), F.expr(f"({clock} div 100) * 60 + {clock} % 100"))
 
 
 def departure_minute() -> Column:

@@ -11,12 +11,26 @@ from pyspark.sql import functions as F
 
 MISSING_CODE = "NAN"
 
-_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_NUMBER_CHARACTERS = r"\A[-+.0-9eE ]++\z"
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
-_ISO_DATE = rf"\A *+({_ISO_DAY})(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *+\z"
+_ISO_DATE = rf"\A *+{_ISO_DAY}(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *+\z"
 _US_DATE = rf"\A *+(\d\d?)/(\d\d?)/({_YEAR})(?: (?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M)? *+\z"
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+
+# The code points that have Unicode's White_Space property.
+_WHITE_SPACE = (
+    *range(0x0009, 0x000E),
+    0x0020,
+    0x0085,
+    0x00A0,
+    0x1680,
+    *range(0x2000, 0x200B),
+    0x2028,
+    0x2029,
+    0x202F,
+    0x205F,
+    0x3000,
+)
 
 
 def parse_text(text: Column) -> Column:
@@ -30,18 +44,24 @@ def parse_code(text: Column, missing: str = MISSING_CODE) -> Column:
     A code that was left out becomes `missing`, so that its flight still counts. One that holds
     only white space is damaged, and becomes null.
     """
-    bare = F.nullif(F.regexp_replace(text, _OUTER_WHITE_SPACE, ""), F.lit(""))
-    return F.when(text != "", F.upper(bare)).otherwise(missing)
+    bare = F.btrim(text, F.lit("".join(map(chr, _WHITE_SPACE))))
+    return F.when(text != "", F.upper(parse_text(bare))).otherwise(missing)
 
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number such as `-3`, `.5`, `15.` or `1.2e3`; outer spaces are allowed."""
-    return F.nullif(F.nullif(_number(text), F.lit(math.inf)), F.lit(-math.inf))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER_CHARACTERS) & (F.abs(number) < math.inf), number)
 
 
 def parse_integer(text: Column) -> Column:
-    """A number rounded half to even, so that `851.0` and `0851` give 851; null beyond 32 bits."""
-    return F.rint(_number(text)).try_cast("int")
+    """A number as a `whole_number`, so that `851.0` and `0851` give 851."""
+    return whole_number(parse_double(text))
+
+
+def whole_number(number: Column) -> Column:
+    """A double rounded half to even; null beyond 32 bits."""
+    return F.rint(number).try_cast("int")
 
 
 def parse_date(text: Column) -> Column:
@@ -56,7 +76,3 @@ def parse_date(text: Column) -> Column:
 def parse_iso_day(text: Column) -> Column:
     """A real date written exactly like `2024-11-05`."""
     return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text).try_cast("date")
-
-
-def _number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from airledger.schemas import FLIGHT_COLUMNS, text_fields
+from airledger.schemas import FLIGHT_COLUMNS, FLIGHT_SOURCE, WEATHER_SOURCE, text_fields
 from airledger.session import literal_rows
 from airledger.warehouse import INGESTION_RUNS, RAW, TableSpec, Warehouse
 
@@ -38,8 +38,12 @@ class Load(NamedTuple):
     notes: str
 
 
-def month_note(year: int, month: int) -> str:
-    return f"{year}-{month:02d}"
+def month_load(year: int, month: int, row_count: int) -> Load:
+    return Load(FLIGHT_SOURCE, row_count, f"{year}-{month:02d}")
+
+
+def weather_load(year: int, row_count: int) -> Load:
+    return Load(WEATHER_SOURCE, row_count, str(year))
 
 
 def last_run_id(warehouse: Warehouse) -> int:
@@ -48,7 +52,9 @@ def last_run_id(warehouse: Warehouse) -> int:
     return 0 if highest is None else highest
 
 
-def audit_rows(warehouse: Warehouse, loads: Sequence[Load], now: datetime, first_id: int) -> DataFrame:
+def audit_rows(
+    warehouse: Warehouse, loads: Sequence[Load], now: datetime, first_id: int
+) -> DataFrame:
     """The audit table's rows for `loads`, with run ids that count up in their order."""
     rows = [
         (run_id, load.source_name, now, now, "ok", load.row_count, load.notes)

@@ -2,23 +2,22 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.errors import FailedChecksError
-from airledger.plans.models import MODELS, STAGES, Model
+from airledger.plans.models import MODELS, STAGES, Model, define_models
 from airledger.plans.staging import STANDARD, Thresholds, view_queries
-from airledger.quality.model_checks import CHECKS, run_checks
+from airledger.quality.checks import row_counts
+from airledger.quality.model_checks import failed_checks
 from airledger.session import literal_rows, run_together
-from airledger.warehouse import CARRIER_NAMES, RAW_TABLES, Warehouse
+from airledger.warehouse import CARRIER_NAMES, RAW_TABLES, WEATHER_DAILY, Warehouse
 
 log = logging.getLogger(__name__)
 
-_SUMMARY = (
-    "model string, schema_name string, kind string, status string, row_count long, failed_checks int"
-)
+_OUTCOMES = "model string, schema_name string, kind string, status string, failed_checks int"
 
 
 @dataclass(frozen=True)
@@ -26,18 +25,13 @@ class ModelResult:
     """A model as it was read back, and its failed checks. A skipped one has no `rows`."""
 
     model: Model
-    rows: DataFrame | None = None
-    row_count: int | None = None
-    failed_checks: Sequence[str] = ()
+    rows: DataFrame | None
+    failed_checks: Sequence[str]
 
     @property
     def is_built(self) -> bool:
         return self.rows is not None
 
-    @property
-    def is_sound(self) -> bool:
-        return self.is_built and not self.failed_checks
-
 
 @dataclass(frozen=True)
 class Build:
@@ -47,24 +41,28 @@ class Build:
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per model with its `status`, `row_count` and number of `failed_checks`."""
-        rows = [
+        outcomes = [
             (
                 result.model.name,
                 result.model.layer,
                 result.model.kind,
                 "built" if result.is_built else "skipped",
-                result.row_count,
                 len(result.failed_checks) if result.is_built else None,
             )
             for result in self.results
         ]
-        return literal_rows(spark, rows, _SUMMARY)
+        built = {result.model.name: result.rows for result in self.results if result.is_built}
+        return (
+            literal_rows(spark, outcomes, _OUTCOMES)
+            .join(row_counts(built).withColumnRenamed("name", "model"), "model", "left")
+            .select("model", "schema_name", "kind", "status", "row_count", "failed_checks")
+        )
 
     def problems(self) -> list[str]:
         return [
             f"{result.model.name}: {', '.join(result.failed_checks) or 'skipped'}"
             for result in self.results
-            if not result.is_sound
+            if result.failed_checks or not result.is_built
         ]
 
     def require_sound(self) -> None:
@@ -78,55 +76,49 @@ def build_models(
 ) -> Build:
     """Publish the staging views, and replace the dimensions, the fact and the marts in full.
 
-    `carrier_names`, if given, first replace the stored lookup. Each model is checked once it is
-    published. A failure skips everything that is built from it, which keeps its earlier content.
-    The models of one stage run side by side, and the marts read the stored fact.
+    `carrier_names`, if given, first replace the stored lookup. The models of one stage are
+    published side by side and then checked. A failure skips everything that is built from the
+    model, which keeps its earlier content. The marts read the stored fact.
     """
     if carrier_names is not None:
         warehouse.table(CARRIER_NAMES).replace(carrier_names)
-    relations = {spec.name: warehouse.table(spec).read() for spec in RAW_TABLES}
-    layers = {relation.name: relation.layer for relation in (*RAW_TABLES, *MODELS)}
-    views = view_queries(lambda name: warehouse.full_name(layers[name], name), thresholds)
+    warehouse.table(WEATHER_DAILY).gather_statistics()
+    relations, views = warehouse.raw_tables(), _view_queries(warehouse, thresholds)
+    failures: dict[str, list[str]] = {}
+
+    def publish(model: Model) -> DataFrame:
+        if model.kind == "view":
+            return warehouse.publish_view(model.name, views[model.name])
+        return warehouse.publish_table(model.name, model.define(relations))
 
-    results: list[ModelResult] = []
     for stage in STAGES:
-        unsound = {result.model.name for result in results if not result.is_sound}
-        results += run_together(
-            warehouse.spark,
-            [
-                partial(_build, warehouse, model, views, relations)
-                if unsound.isdisjoint(model.inputs)
-                else partial(ModelResult, model)
-                for model in stage
-            ],
-        )
-        relations |= {result.model.name: result.rows for result in results if result.is_built}
+        sound = relations.keys() - failures.keys()
+        ready = {m.name: partial(publish, m) for m in stage if sound.issuperset(m.inputs)}
+        relations |= zip(ready, run_together(warehouse.spark, [*ready.values()]))
+        failures |= failed_checks(relations, ready.keys())
 
-    build = Build(results)
+    build = Build([ModelResult(m, relations.get(m.name), failures.get(m.name, [])) for m in MODELS])
     for problem in build.problems():
         log.warning(problem)
     return build
 
 
-def _build(
-    warehouse: Warehouse, model: Model, views: Mapping[str, str], relations: Mapping[str, DataFrame]
-) -> ModelResult:
-    if model.kind == "view":
-        rows = warehouse.publish_view(model.name, views[model.name])
-    else:
-        rows = warehouse.publish_table(model.name, model.define(relations))
-    failed = _failed_checks(model.name, {**relations, model.name: rows})
-    return ModelResult(model, rows, rows.count(), failed)
-
-
-def _failed_checks(name: str, relations: Mapping[str, DataFrame]) -> list[str]:
-    """A relationship to a skipped model cannot be tested, and is left out."""
-    if name not in CHECKS:
-        return []
-    links = CHECKS[name].relationships.items()
-    testable = {column: parent for column, parent in links if parent[0] in relations}
-    report = run_checks(relations, {name: replace(CHECKS[name], relationships=testable)})
-    return sorted(
-        f"{check.column_name} fails {check.check_name} ({check.failures})"
-        for check in report.where("status = 'fail'").collect()
-    )
+def attach_models(warehouse: Warehouse, thresholds: Thresholds = STANDARD) -> None:
+    """Enter the raw tables, the views and all built tables in the catalog, and write nothing.
+
+    A session without a metastore needs this before it can query what another session built.
+    """
+    definitions = define_models(warehouse.raw_tables())
+    views = _view_queries(warehouse, thresholds)
+    for model in MODELS:
+        if warehouse.spark.catalog.tableExists(warehouse.full_name(model.layer, model.name)):
+            continue
+        if model.kind == "view":
+            warehouse.publish_view(model.name, views[model.name])
+        elif warehouse.holds(model.layer, model.name):
+            warehouse.model_table(model.name, definitions[model.name].schema)
+
+
+def _view_queries(warehouse: Warehouse, thresholds: Thresholds) -> Mapping[str, str]:
+    layers = {relation.name: relation.layer for relation in (*RAW_TABLES, *MODELS)}
+    return view_queries(lambda name: warehouse.full_name(layers[name], name), thresholds)

@@ -1,7 +1,7 @@
 """Loading flights. A reporting month is always replaced as a whole, so a rerun doubles nothing."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -9,12 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.jobs.audit import Load, month_note, record_loads, reject_files, reject_records
+from airledger.jobs.audit import Load, month_load, record_loads, reject_files, reject_records
 from airledger.jobs.validation import MONTHS
 from airledger.plans.staging import stage_runs
 from airledger.quality.reconciliation import audited_months
 from airledger.schemas import FLIGHT_SOURCE
-from airledger.session import literal_rows
+from airledger.session import literal_rows, run_together
 from airledger.sources import archives
 from airledger.sources.landing import Landing
 from airledger.sources.records import month_batch, record_fault
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class YearLoad:
-    """What became of each month: `loaded` with its rows, `rejected`, or `missing`."""
+    """What becomes of each month: `loaded` with its rows, `rejected`, or `missing`."""
 
     year: int
     loaded: Mapping[int, int]
@@ -37,6 +37,9 @@ class YearLoad:
     def total_rows(self) -> int:
         return sum(self.loaded.values())
 
+    def audit_entries(self, months: Iterable[int]) -> list[Load]:
+        return [month_load(self.year, month, self.loaded[month]) for month in months]
+
 
 class RecordLoad(NamedTuple):
     """How many records went into the flights table, and how many into `rejected_records`."""
@@ -63,46 +66,59 @@ def load_flight_year(
     Smaller groups lose less work in a stop. `on_written` hears of each group before its audit.
     `now` identifies the run: with `resume`, months that were finished under it are skipped.
     """
-    months = [month for commit in commits for month in commit]
-    named_year, named_month = archives.named_period()
-    files = landing.archives(year).where((named_year == year) & named_month.isin(*months))
-    verdicts, faulty_files = checkpoint_counting(archives.assess(files), "fault IS NOT NULL")
-    outcome = _decide(verdicts, year, months)
-    if faulty_files:
+    landed = landing.archives(year)
+
+    def files_of(months: Iterable[int]) -> DataFrame:
+        return landed.where(F.col("name").isin([archives.file_name(year, m) for m in months]))
+
+    wanted = [month for commit in commits for month in commit]
+    verdicts, faulty = checkpoint_counting(archives.assess(files_of(wanted)), "fault IS NOT NULL")
+    load = decide_months(verdicts, year, wanted)
+    if faulty:
         reject_files(warehouse, FLIGHT_SOURCE, verdicts, now)
+    if load.rejected or load.missing:
+        log.warning("%d: rejected months %s, missing months %s", year, load.rejected, load.missing)
 
     finished = _finished_months(warehouse, year, now) if resume else {}
-    pending = [month for month, rows in outcome.loaded.items() if finished.get(month) != rows]
+    pending = [month for month, rows in load.loaded.items() if finished.get(month) != rows]
     for commit in commits:
-        group = [month for month in pending if month in commit]
-        if not group:
-            continue
-        flights = archives.read_flights(files.where(named_month.isin(*group)), now)
-        partitions = [period(year, month) for month in group]
-        warehouse.table(FLIGHTS).replace_partitions(flights, partitions, rebalance=False)
-        if on_written:
-            on_written(group)
-        loads = [Load(FLIGHT_SOURCE, outcome.loaded[month], month_note(year, month)) for month in group]
-        record_loads(warehouse, loads, now)
-
-    if outcome.rejected or outcome.missing:
-        log.warning("%d: rejected months %s, missing months %s", year, outcome.rejected, outcome.missing)
-    log.info("%d: %d flights loaded in all", year, outcome.total_rows)
-    return outcome
+        if group := [month for month in pending if month in commit]:
+            _write_months(warehouse, archives.read_flights(files_of(group), now), load, group)
+            if on_written:
+                on_written(group)
+            record_loads(warehouse, load.audit_entries(group), now)
+
+    log.info("%d: %d flights loaded in all", year, load.total_rows)
+    return load
+
+
+def decide_months(verdicts: DataFrame, year: int, months: Collection[int] = MONTHS) -> YearLoad:
+    """Turn the verdicts on a year's archives into an outcome for each of `months`."""
+    is_sound = F.every(F.col("verdict") == "accepted")
+    delivered = sorted(
+        verdicts.where("verdict != 'not_ready'")
+        .groupBy("month")
+        .agg(is_sound.alias("sound"), F.sum("records").alias("records"))
+        .collect()
+    )
+    return YearLoad(
+        year,
+        loaded={batch.month: batch.records for batch in delivered if batch.sound},
+        rejected=[batch.month for batch in delivered if not batch.sound],
+        missing=sorted(set(months) - {batch.month for batch in delivered}),
+    )
 
 
 def verify_load(warehouse: Warehouse, load: YearLoad, after_run_id: int = 0) -> DataFrame:
     """Each month's outcome beside its stored rows and the audit rows after `after_run_id`."""
-    outcomes = [
-        (month, outcome)
-        for outcome in ("loaded", "rejected", "missing")
-        for month in getattr(load, outcome)
-    ]
+    months_by_outcome = {"loaded": load.loaded, "rejected": load.rejected, "missing": load.missing}
+    outcomes = [(month, name) for name, months in months_by_outcome.items() for month in months]
+    latest_claim = F.max_by("row_count", "run_id")
     audits = (
         _audited(warehouse, load.year)
         .where(F.col("run_id") > after_run_id)
         .groupBy("month")
-        .agg(F.max_by("row_count", "run_id").alias("audited_rows"), F.count("*").alias("audit_entries"))
+        .agg(latest_claim.alias("audited_rows"), F.count("*").alias("audit_entries"))
     )
     stored = _stored(warehouse, load.year).groupBy("month").agg(F.count("*").alias("table_rows"))
     return (
@@ -122,26 +138,25 @@ def restate_month(
     Without any, the month is cleared. The other records are kept in `rejected_records`, and the
     files of the other months are not touched.
     """
-    set_aside = reject_records(warehouse, records, record_fault((year, month)), now)
-    batch = month_batch(records, year, month, now)
-    loaded = warehouse.table(FLIGHTS).replace_partitions(batch, [period(year, month)])
-    record_loads(warehouse, [Load(FLIGHT_SOURCE, loaded, month_note(year, month))], now)
+    flights, batch = warehouse.table(FLIGHTS), month_batch(records, year, month, now)
+    loaded, set_aside = run_together(
+        warehouse.spark,
+        [
+            lambda: flights.replace_partitions(batch, [period(year, month)]),
+            lambda: reject_records(warehouse, records, record_fault((year, month)), now),
+        ],
+    )
+    record_loads(warehouse, [month_load(year, month, loaded)], now)
     return RecordLoad(loaded, set_aside)
 
 
-def _decide(verdicts: DataFrame, year: int, months: Collection[int]) -> YearLoad:
-    delivered = sorted(
-        verdicts.where("verdict != 'not_ready'")
-        .groupBy("month")
-        .agg(F.every(F.col("verdict") == "accepted").alias("sound"), F.sum("records").alias("records"))
-        .collect()
-    )
-    return YearLoad(
-        year,
-        loaded={batch.month: batch.records for batch in delivered if batch.sound},
-        rejected=[batch.month for batch in delivered if not batch.sound],
-        missing=sorted(set(months) - {batch.month for batch in delivered}),
-    )
+def _write_months(
+    warehouse: Warehouse, flights: DataFrame, load: YearLoad, months: Sequence[int]
+) -> None:
+    partitions = [period(load.year, month) for month in months]
+    written = warehouse.table(FLIGHTS).replace_partitions(flights, partitions)
+    if written != sum(load.loaded[month] for month in months):
+        raise RuntimeError(f"archives of the months {months} changed during the load; run it again")
 
 
 def _finished_months(warehouse: Warehouse, year: int, now: datetime) -> dict[int, int]:

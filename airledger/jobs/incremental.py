@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from airledger.functions.calendar import in_month, month_start
+from airledger.jobs.build import build_models
 from airledger.jobs.flights import restate_month
 from airledger.plans import staging, star
 from airledger.plans.marts import route_performance
@@ -34,33 +35,42 @@ STALE_MONTHS = TableSpec(
     ANALYTICS, "stale_months", StructType([StructField("month_start", DateType())])
 )
 
-_ROUTE_MART = "mart_route_performance"
+FACT = "fct_flights"
+ROUTE_MART = "mart_route_performance"
 
 
 def refresh_models(
     warehouse: Warehouse, months: Collection[date], thresholds: Thresholds = STANDARD
 ) -> None:
-    """Rewrite `months` of a built warehouse's fact and marts, and renew its dimensions.
+    """Rewrite `months` of the fact and the marts, and renew the dimensions.
 
     The dimensions come from the marts and the fact's outer months, so no step reads all flights.
+    A warehouse whose models were never built gets a full build instead.
     """
-    weather = staging.stage_weather(warehouse.table(WEATHER_DAILY).read(), thresholds)
-    flights = staging.stage_flights(_flights_of(warehouse, months), thresholds)
-    news = star.flight_fact(staging.attach_origin_weather(flights, weather))
-    fact = _rewrite(warehouse, "fct_flights", news, months)
-    rewrites = {
-        mart.name: partial(_rewrite, warehouse, mart.name, mart.function(fact.read(months)), months)
-        for mart in MARTS
-    }
-    marts = dict(zip(rewrites, run_together(warehouse.spark, [*rewrites.values()])))
-
-    carriers, routes = marts["mart_carrier_reliability"].read(), marts[_ROUTE_MART].read()
+    if not warehouse.holds(ANALYTICS, FACT):
+        build_models(warehouse, thresholds=thresholds)
+        return
+
+    weather = warehouse.table(WEATHER_DAILY).read({month.year for month in months})
+    enriched = staging.attach_origin_weather(
+        staging.stage_flights(_flights_of(warehouse, months), thresholds),
+        staging.stage_weather(weather, thresholds),
+    )
+    fact = _rewrite(warehouse, FACT, star.flight_fact(enriched), months)
+    changed = fact.read(months)
+    rewrites = [partial(_rewrite, warehouse, m.name, m.function(changed), months) for m in MARTS]
+    marts = {table.spec.name: table.read() for table in run_together(warehouse.spark, rewrites)}
+
+    carriers, routes = marts["mart_carrier_reliability"], marts[ROUTE_MART]
     outer_months = carriers.agg(F.min("month_start"), F.max("month_start")).first()
     airports = staging.stage_airports(warehouse.table(AIRPORTS).read())
-    names = warehouse.table(CARRIER_NAMES).read()
-    warehouse.publish_table("dim_date", star.date_dimension(fact.read(outer_months)))
-    warehouse.publish_table("dim_carrier", star.carrier_dimension(carriers, names))
-    warehouse.publish_table("dim_airport", star.airport_dimension(routes, airports))
+    dimensions = {
+        "dim_date": star.date_dimension(fact.read(outer_months)),
+        "dim_carrier": star.carrier_dimension(carriers, warehouse.table(CARRIER_NAMES).read()),
+        "dim_airport": star.airport_dimension(routes, airports),
+    }
+    renewals = [partial(warehouse.publish_table, *dimension) for dimension in dimensions.items()]
+    run_together(warehouse.spark, renewals)
 
 
 def restate_and_refresh(
@@ -104,7 +114,7 @@ def restate_route_mart(
     def refresh(_: Warehouse, months: Sequence[date]) -> None:
         mart.replace_partitions(routes_of(months), months)
 
-    mart = warehouse.model_table(_ROUTE_MART, routes_of([]).schema)
+    mart = warehouse.model_table(ROUTE_MART, routes_of([]).schema)
     refreshed = restate_and_refresh(warehouse, records, year, month, now, refresh)
     return mart.read().withColumn("refreshed", F.col("month_start").isin(refreshed))
 

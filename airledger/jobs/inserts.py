@@ -61,7 +61,8 @@ def insert_hubs(warehouse: Warehouse, hub_list: DataFrame, batch: str = "hub_lis
     table, hubs = warehouse.table(AIRPORTS), hub_list.withColumn("batch", F.lit(batch))
     verdicts = _insert(table, hubs)
     accepted = hubs.join(verdicts.where("accepted"), "batch", "left_semi")
-    return _with_written_rows(table, verdicts, accepted.join(table.read(), "iata_code", "left_semi"))
+    found = accepted.join(table.read(), "iata_code", "left_semi")
+    return _with_written_rows(table, verdicts, found)
 
 
 def _insert(table: Table, rows: DataFrame) -> DataFrame:

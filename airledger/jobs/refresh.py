@@ -15,11 +15,12 @@ from airledger.errors import DataError
 from airledger.jobs.build import Build, build_models
 from airledger.jobs.flights import YearLoad, load_flight_year
 from airledger.jobs.validation import require_sources, source_coverage
-from airledger.jobs.weather import WeatherLoad, reload_weather_year
+from airledger.jobs.weather import reload_weather_year
 from airledger.plans.models import MARTS
 from airledger.quality.freshness import freshness, require_fresh
 from airledger.session import literal_rows
 from airledger.sources.landing import Landing
+from airledger.sources.weather import Delivery
 from airledger.warehouse import FLIGHTS, WEATHER_DAILY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ class Refresh:
     """What each stage of a run did."""
 
     flights: YearLoad
-    weather: WeatherLoad
+    weather: Delivery
     build: Build
 
 
@@ -78,7 +79,8 @@ def with_retries(action: Callable[[], Any], retries: int, delay: timedelta) -> A
 
 def raw_freshness(warehouse: Warehouse, now: datetime) -> DataFrame:
     """The freshness of the warehouse's flights and weather."""
-    return freshness({spec.name: warehouse.table(spec).read() for spec in (FLIGHTS, WEATHER_DAILY)}, now)
+    tables = {spec.name: warehouse.table(spec).read() for spec in (FLIGHTS, WEATHER_DAILY)}
+    return freshness(tables, now)
 
 
 def published_marts(warehouse: Warehouse) -> DataFrame:

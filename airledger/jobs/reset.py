@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from airledger.jobs.audit import Load, audit_rows, reject_records
 from airledger.jobs.weather import upsert_hubs
+from airledger.quality.checks import row_counts
 from airledger.schemas import FLIGHT_SOURCE, WEATHER_SOURCE
 from airledger.session import literal_rows, run_together
 from airledger.sources.records import record_fault, type_records
 from airledger.sources.snapshot import read_table
-from airledger.storage import checkpoint
 from airledger.warehouse import (
     AIRPORTS,
     FLIGHTS,
@@ -51,25 +51,29 @@ def reset_warehouse(
     `rejected_records`. Returns each table's rows before and after, and the rows that were audited.
     """
     before = _row_counts(warehouse)
-    # The weather may be read from the very table that is about to be replaced.
-    weather = checkpoint(weather.withColumn("loaded_at", F.lit(now)))
-    upsert_hubs(warehouse, hub_list)
-    reject_records(warehouse, records, record_fault(), now)
-
     flights = type_records(records.where(record_fault().isNull()), now)
-    loads = {
-        FLIGHTS.name: Load(FLIGHT_SOURCE, warehouse.table(FLIGHTS).replace(flights), RESET_NOTE),
-        WEATHER_DAILY.name: Load(WEATHER_SOURCE, warehouse.table(WEATHER_DAILY).replace(weather), RESET_NOTE),
-    }
-    warehouse.table(INGESTION_RUNS).replace(audit_rows(warehouse, [*loads.values()], now, first_id=1))
-
-    summary = [
-        (name, before[name], after, loads[name].row_count if name in loads else None)
-        for name, after in _row_counts(warehouse).items()
+    days = weather.withColumn("loaded_at", F.lit(now))
+    flight_rows, weather_rows, *_ = run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse.table(FLIGHTS).replace(flights),
+            lambda: warehouse.table(WEATHER_DAILY).replace(days),
+            lambda: reject_records(warehouse, records, record_fault(), now),
+            lambda: upsert_hubs(warehouse, hub_list),
+        ],
+    )
+    loads = [
+        Load(FLIGHT_SOURCE, flight_rows, RESET_NOTE),
+        Load(WEATHER_SOURCE, weather_rows, RESET_NOTE),
     ]
+    warehouse.table(INGESTION_RUNS).replace(audit_rows(warehouse, loads, now, first_id=1))
+
+    audited = {FLIGHTS.name: flight_rows, WEATHER_DAILY.name: weather_rows}
+    after = _row_counts(warehouse)
+    summary = [(name, before[name], after[name], audited.get(name)) for name in before]
     return literal_rows(warehouse.spark, summary, _SUMMARY)
 
 
 def _row_counts(warehouse: Warehouse) -> dict[str, int]:
-    counts = [warehouse.table(spec).read().count for spec in _RESET_TABLES]
-    return dict(zip((spec.name for spec in _RESET_TABLES), run_together(warehouse.spark, counts)))
+    tables = {spec.name: warehouse.table(spec).read() for spec in _RESET_TABLES}
+    return dict(row_counts(tables).collect())

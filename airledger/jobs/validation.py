@@ -43,5 +43,6 @@ def require_sources(coverage: DataFrame) -> None:
     """Raise unless the result of `source_coverage` passed."""
     months = coverage.collect()
     if not months[0].passed:
-        lacking = "weather file" if any(month.ready for month in months) else "usable flight archive"
+        has_flights = any(month.ready for month in months)
+        lacking = "weather file" if has_flights else "usable flight archive"
         raise MissingSourceError(f"no {lacking} has landed for {months[0].year}")

@@ -2,12 +2,11 @@
 
 import logging
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.jobs.audit import Load, record_loads, reject_files
+from airledger.jobs.audit import record_loads, reject_files, weather_load
 from airledger.operators.merging import last_per_key
 from airledger.schemas import WEATHER_KEY, WEATHER_SOURCE
 from airledger.sources import weather
@@ -18,13 +17,6 @@ from airledger.warehouse import AIRPORTS, WEATHER_DAILY, Warehouse
 log = logging.getLogger(__name__)
 
 
-class WeatherLoad(NamedTuple):
-    """An `outcome` of loaded, rejected or missing, and the delivered days, repeats included."""
-
-    outcome: str
-    row_count: int = 0
-
-
 def upsert_hubs(warehouse: Warehouse, hub_list: DataFrame) -> None:
     """Merge the listed airports into the stored ones as hubs; unlisted airports stay as they are.
 
@@ -36,7 +28,7 @@ def upsert_hubs(warehouse: Warehouse, hub_list: DataFrame) -> None:
 
 def reload_weather_year(
     warehouse: Warehouse, landing: Landing, year: int, now: datetime
-) -> WeatherLoad:
+) -> weather.Delivery:
     """Refresh the hubs, then replace a year of weather by the files named for it, and audit it.
 
     The year is dropped for every airport, also those not sent again. Delivered days outside it are
@@ -45,18 +37,14 @@ def reload_weather_year(
     upsert_hubs(warehouse, landing.hub_list())
 
     files = landing.weather_files(year)
-    verdicts = weather.assess(files)
-    landed, unreadable, days = verdicts.agg(F.count("*"), F.count("fault"), F.sum("day_count")).first()
-    if not landed:
-        log.warning("no weather file has landed for %d", year)
-        return WeatherLoad("missing")
-    if unreadable:
-        reject_files(warehouse, WEATHER_SOURCE, verdicts, now)
-        return WeatherLoad("rejected")
-
-    warehouse.table(WEATHER_DAILY).upsert(checkpoint(_stamped_days(files, now)), discard=[year])
-    record_loads(warehouse, [Load(WEATHER_SOURCE, days, str(year))], now)
-    return WeatherLoad("loaded", days)
+    delivery = weather.judge_year(files)
+    if delivery.is_accepted:
+        warehouse.table(WEATHER_DAILY).upsert(checkpoint(_stamped_days(files, now)), discard=[year])
+        record_loads(warehouse, [weather_load(year, delivery.row_count)], now)
+    else:
+        log.warning("the weather of %d is %s", year, delivery.outcome)
+        reject_files(warehouse, WEATHER_SOURCE, weather.assess(files), now)
+    return delivery
 
 
 def merge_weather(warehouse: Warehouse, files: DataFrame, now: datetime) -> DataFrame:
@@ -68,7 +56,9 @@ def merge_weather(warehouse: Warehouse, files: DataFrame, now: datetime) -> Data
     reject_files(warehouse, WEATHER_SOURCE, weather.assess(files), now)
     table, key = warehouse.table(WEATHER_DAILY), list(WEATHER_KEY)
     known = table.read().select(*key, F.lit("updated").alias("action"))
-    changes = checkpoint(_stamped_days(files, now).join(known, key, "left").fillna("inserted", ["action"]))
+    changes = checkpoint(
+        _stamped_days(files, now).join(known, key, "left").fillna("inserted", ["action"])
+    )
     table.upsert(changes)
     return table.read().join(changes.select(*key, "action"), key, "left").fillna("kept", ["action"])
 

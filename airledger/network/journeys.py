@@ -1,13 +1,14 @@
 """How far and how soon one can get from an airport, by default the busiest one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions import measures
 from airledger.functions.calendar import arrival_minute, departure_minute, local_time, month_start
 from airledger.operators.graph import spread_minimum
-from airledger.plans.star import read_legs
-from airledger.storage import checkpoint
+from airledger.operators.joins import broadcast_if_few
+from airledger.plans.star import ROUTE, read_legs
+from airledger.storage import checkpoint, checkpoint_counting
 
 
 def shortest_routes(legs: DataFrame, start: str | None = None) -> DataFrame:
@@ -17,25 +18,24 @@ def shortest_routes(legs: DataFrame, start: str | None = None) -> DataFrame:
     """
     routes = checkpoint(
         legs.where(measures.is_flown() & (F.col("distance") > 0))
-        .groupBy(F.col("origin_airport").alias("airport_iata"), "dest_airport")
+        .groupBy(*ROUTE)
         .agg(F.min("distance").alias("miles"), measures.flight_count())
     )
+    start = _busiest_origin(routes, F.sum("flight_count")) if start is None else start
 
     def fly_on(frontier: DataFrame) -> DataFrame:
-        return routes.join(frontier, "airport_iata").selectExpr(
+        return routes.join(frontier, F.expr("origin_airport = airport_iata")).selectExpr(
             "dest_airport AS airport_iata",
             "min_legs + 1 AS min_legs",
             "min_miles + miles AS min_miles",
         )
 
-    home = (
-        _leaving(routes, start)
-        .selectExpr("airport_iata", "0 AS min_legs", "0D AS min_miles")
-        .distinct()
+    airports = routes.select(F.explode(F.array(*ROUTE)).alias("airport_iata")).distinct()
+    home = airports.where(F.col("airport_iata") == start).selectExpr(
+        "airport_iata", "0 AS min_legs", "0D AS min_miles"
     )
     reached = spread_minimum(home, ["airport_iata"], ["min_legs", "min_miles"], fly_on)
-    airports = routes.selectExpr("explode(array(airport_iata, dest_airport)) AS airport_iata")
-    return airports.distinct().join(reached, "airport_iata", "left")
+    return airports.join(reached, "airport_iata", "left")
 
 
 def soonest_arrivals(
@@ -44,42 +44,40 @@ def soonest_arrivals(
     """Per month, the earliest scheduled arrival at each airport that its timetable reaches.
 
     A journey may change carriers, and needs `transfer_minutes` between legs. All months are
-    searched at once.
+    searched at once. A flight that lands no sooner than the first direct one cannot help, which
+    rules out most of the timetable before the search begins.
     """
-    timetable = checkpoint(
-        legs.withColumns({"departs": departure_minute(), "arrives": arrival_minute()})
-        .where(measures.is_flown() & F.col("arrives").isNotNull())
-        .withColumnRenamed("origin_airport", "airport_iata")
-        .groupBy(month_start(), "airport_iata", "dest_airport", "departs")
-        .agg(F.min("arrives").alias("arrives"), measures.flight_count())
+    flights = (
+        legs.where(measures.is_flown())
+        .select(month_start(), *ROUTE, departure_minute(), arrival_minute())
+        .toDF("month_start", "origin_airport", "airport_iata", "departs", "lands")
+        .where("lands IS NOT NULL")
     )
+    start = _busiest_origin(flights, F.count("*")) if start is None else start
     stop = ["month_start", "airport_iata"]
-
-    def landings(flights: DataFrame) -> DataFrame:
-        return flights.selectExpr("month_start", "dest_airport AS airport_iata", "arrives AS landed")
-
-    def fly_on(frontier: DataFrame) -> DataFrame:
-        in_time = F.col("departs") >= F.col("landed") + transfer_minutes
-        return landings(timetable.join(frontier, stop).where(in_time))
-
-    start = _busiest_origin(timetable) if start is None else start
-    direct = landings(_leaving(timetable, start)).groupBy(stop).agg(F.min("landed").alias("landed"))
-    return (
-        spread_minimum(direct, stop, ["landed"], fly_on)
-        .where(F.col("airport_iata") != start)
-        .select(*stop, local_time("landed").alias("arrival_time"))
+    away = flights.where(F.col("airport_iata") != start)
+    from_start = away.where(F.col("origin_airport") == start).groupBy(stop)
+    direct, reached = checkpoint_counting(from_start.agg(F.min("lands").alias("lands")))
+    timetable = checkpoint(
+        away.join(broadcast_if_few(direct.toDF(*stop, "to_beat"), reached), stop, "left")
+        .where("to_beat IS NULL OR lands < to_beat")
+        .drop("to_beat")
     )
 
+    def fly_on(frontier: DataFrame) -> DataFrame:
+        waiting = frontier.toDF("month_start", "origin_airport", "landed")
+        onward = timetable.join(waiting, ["month_start", "origin_airport"])
+        return onward.where(F.col("departs") >= F.col("landed") + transfer_minutes)
 
-def _leaving(routes: DataFrame, start: str | None) -> DataFrame:
-    return routes.where(F.col("airport_iata") == (_busiest_origin(routes) if start is None else start))
+    soonest = spread_minimum(direct, stop, ["lands"], fly_on)
+    return soonest.select(*stop, local_time("lands").alias("arrival_time"))
 
 
-def _busiest_origin(routes: DataFrame) -> str | None:
+def _busiest_origin(rows: DataFrame, flights: Column) -> str | None:
     """Ties go to the smaller code."""
-    origins = routes.groupBy("airport_iata").agg(measures.total("flight_count"))
-    busiest = origins.orderBy(F.desc("flight_count"), "airport_iata").first()
-    return busiest.airport_iata if busiest else None
+    origins = rows.groupBy("origin_airport").agg(flights.alias("flights"))
+    busiest = origins.orderBy(F.desc("flights"), "origin_airport").first()
+    return busiest.origin_airport if busiest else None
 
 
 def shortest_routes_from_hub(spark: SparkSession, snapshot: str) -> DataFrame:

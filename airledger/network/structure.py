@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions import measures
-from airledger.operators.graph import pagerank, spread_minimum
+from airledger.operators.graph import connected_components, pagerank
 from airledger.plans.star import read_legs
-from airledger.storage import checkpoint
 
 
 def rank_airports(legs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each airport, with routes weighted by their flown flights."""
     routes = (
-        legs.where(measures.is_flown())
-        .selectExpr("origin_airport AS source", "dest_airport AS target")
+        _flown_edges(legs)
         .where("source != target")
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
@@ -26,21 +24,19 @@ def carrier_networks(legs: DataFrame) -> DataFrame:
 
     Airports are in one network if the carrier's flown legs join them, in either direction.
     """
-    both_ways = "stack(2, origin_airport, dest_airport, dest_airport, origin_airport)"
-    links = checkpoint(
-        legs.where(measures.is_flown())
-        .selectExpr("carrier_code", f"{both_ways} AS (airport_iata, neighbour)")
-        .distinct()
+    members = connected_components(_flown_edges(legs), ["carrier_code"])
+    network = ["carrier_code", "component"]
+    networks = members.groupBy(network).agg(
+        F.min("node").alias("network_id"), F.count("*").alias("network_size")
+    )
+    return members.join(networks, network).selectExpr(
+        "carrier_code", "node AS airport_iata", "network_id", "network_size"
     )
-    node, network = ["carrier_code", "airport_iata"], ["carrier_code", "network_id"]
 
-    def pass_names_on(frontier: DataFrame) -> DataFrame:
-        return links.join(frontier, node).withColumn("airport_iata", F.col("neighbour"))
 
-    start = links.groupBy(node).agg(F.min(F.least("airport_iata", "neighbour")).alias("network_id"))
-    members = spread_minimum(start, node, ["network_id"], pass_names_on)
-    sizes = members.groupBy(network).agg(F.count("*").alias("network_size"))
-    return members.join(sizes, network).select(*node, "network_id", "network_size")
+def _flown_edges(legs: DataFrame) -> DataFrame:
+    flown = legs.where(measures.is_flown())
+    return flown.selectExpr("carrier_code", "origin_airport AS source", "dest_airport AS target")
 
 
 def airport_pagerank(spark: SparkSession, snapshot: str) -> DataFrame:

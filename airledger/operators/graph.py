@@ -7,8 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import broadcast_if_few
-from airledger.storage import checkpoint, checkpoint_counting
+from airledger.operators.joins import as_lookup, broadcast_if_few
+from airledger.storage import checkpoint, checkpoint_counting, fresh_path, write_through
 
 _STEPS_PER_CHECKPOINT = 7
 
@@ -42,6 +42,34 @@ def spread_minimum(
     return best.select(*keys, *costs)
 
 
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each `node` of the undirected edges `source`, `target`, with a label of its `component`.
+
+    Every value of the `scope` columns is a graph of its own. In each step, all nodes merge into
+    the neighbour with the lowest hash. The graph shrinks quickly, and even a long chain takes a
+    number of steps that is only logarithmic in its length.
+    """
+
+    def follow(rows: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
+        joined = rows.join(leaders.withColumnRenamed("source", end), [*scope, end], "left")
+        return joined.withColumn(end, F.coalesce("leader", end)).drop("leader")
+
+    def saved(links: DataFrame) -> DataFrame:
+        """Not a checkpoint: its size estimate would be cubed in each step, and stall planning."""
+        return write_through(links.distinct(), fresh_path(links.sparkSession, "links"))
+
+    both_ways = "stack(2, source, target, target, source) AS (source, target)"
+    lowest = "min(least((xxhash64(source), source AS node), (xxhash64(target), target AS node)))"
+    links = saved(edges.selectExpr(*scope, both_ways))
+    members = links.selectExpr(*scope, "source AS node", "source AS component").distinct()
+    while not links.isEmpty():
+        leaders = as_lookup(links.groupBy(*scope, "source").agg(F.expr(f"{lowest}.node AS leader")))
+        members = follow(members, "component", leaders)
+        merged = follow(follow(links, "source", leaders), "target", leaders)
+        links = saved(merged.where("source != target"))
+    return checkpoint(members.select(*scope, "node", "component"))
+
+
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """`node` and `score` for distinct weighted edges `source`, `target`, `weight`.
 

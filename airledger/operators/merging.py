@@ -16,7 +16,8 @@ def last_per_key(
     """
     others = [name for name in rows.columns if name not in {*keys, *order, *aggregates}]
     return (
-        rows.groupBy(*keys)
+        # Spark sorts for this aggregation, which is far quicker behind a well-spread number.
+        rows.groupBy(F.xxhash64(*keys), *keys)
         .agg(
             F.max(F.struct(*order, *others)).alias("_last"),
             *(value.alias(name) for name, value in aggregates.items()),

@@ -1,7 +1,6 @@
 """An exact nearest-neighbour join on the globe."""
 
 from functools import reduce
-from itertools import product
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,12 +30,12 @@ def nearest_site(
     that could beat a site that it already knows of. So it meets few sites, however dense they lie.
     """
     position = position_in_space(F.col("latitude"), F.col("longitude"))
-    sites = checkpoint(
-        sites.groupBy("latitude", "longitude").agg(F.min("site").alias("site")).withColumns(position)
-    )
-    width = float(reach_km)
-    around = F.array(*(_cube(width, shift) for shift in product((-1, 0, 1), repeat=3)))
-    searches = points.withColumns(position).withColumn("cube", F.explode(around))
+    places = sites.groupBy("latitude", "longitude").agg(F.min("site").alias("site"))
+    sites, width = checkpoint(places.withColumns(position)), float(reach_km)
+    searches = points.withColumns(position).withColumn("cube", _cube(width))
+    for axis in _AXES:
+        neighbours = (F.col("cube").withField(axis, F.col("cube")[axis] + by) for by in (-1, 0, 1))
+        searches = searches.withColumn("cube", F.explode(F.array(*neighbours)))
     while width > _SMALLEST_CUBE_KM and _is_crowded(sites, width, sites_per_cube):
         searches = _narrow(searches, sites, width, reach_km)
         width /= _SPLITS_PER_LEVEL
@@ -44,11 +43,11 @@ def nearest_site(
     placed = sites.select(
         _cube(width).alias("cube"), "site", F.struct("latitude", "longitude").alias("at")
     )
-    distance = great_circle_km(*map(F.col, ("latitude", "longitude", "at.latitude", "at.longitude")))
+    ends = map(F.col, ("latitude", "longitude", "at.latitude", "at.longitude"))
     closeness = F.struct(F.round("distance_km", _TIE_DECIMALS), "site", "distance_km")
     return (
         searches.join(placed, "cube")
-        .withColumn("distance_km", distance)
+        .withColumn("distance_km", great_circle_km(*ends))
         .where(F.col("distance_km") <= reach_km)
         .groupBy("point")
         .agg(F.min(closeness).alias("best"))
@@ -56,9 +55,8 @@ def nearest_site(
     )
 
 
-def _cube(width: float, shift: tuple[int, ...] = (0, 0, 0)) -> Column:
-    corners = (f"floor({axis} / {width!r}D) + {by} AS {axis}" for axis, by in zip(_AXES, shift))
-    return F.expr(f"struct({', '.join(corners)})")
+def _cube(width: float) -> Column:
+    return F.struct(*(F.floor(F.col(axis) / width).alias(axis) for axis in _AXES))
 
 
 def _is_crowded(sites: DataFrame, width: float, limit: int) -> bool:

@@ -15,16 +15,18 @@ def exact_percentiles(
     """Per group, the smallest values that have at least the given percents at or below them.
 
     Returns the keys, `value_count` and one column per entry of `percents`, which run from 1 to
-    100. Nulls are ignored; keys must not be null.
+    100. Rows with a null value or key are ignored.
 
     No group is ever sorted or collected whole. Equal values are counted first, a running total
     over narrow bands of values tells which band holds each percentile, and only those are sorted.
     """
+    band = F.rint(F.signum(column) * F.log1p(F.abs(column)) * _BANDS_PER_UNIT)
     counts = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(*keys, F.col(column).alias("value"))
+        rows.select(*keys, F.col(column).alias("value"), band.alias("band"))
+        # With the filters that the join below implies, both uses of the counts share one scan.
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "value", "band")))
+        .groupBy(*keys, "band", "value")
         .agg(F.count("*").alias("copies"))
-        .withColumn("band", F.rint(F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_UNIT))
     )
     group = Window.partitionBy(*keys)
     wanted_bands = (

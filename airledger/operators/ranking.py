@@ -26,7 +26,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
             {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    slices = ordered.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("end"))
+    slices = ordered.groupBy("_slice").agg(
+        F.count("*").alias("size"), F.max("_serial").alias("end")
+    )
     rows_so_far = F.sum("size").over(Window.orderBy("_slice"))
     shifts = slices.select("_slice", (rows_so_far - F.col("end")).alias("_shift"))
     position = (F.col("_serial") + F.col("_shift")).alias("position")

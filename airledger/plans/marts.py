@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from airledger.functions import measures
 from airledger.functions.calendar import month_start
-from airledger.plans.staging import int_flights_enriched
-from airledger.plans.star import ROUTE, flight_fact, read_legs
+from airledger.plans.staging import stg_weather_daily
+from airledger.plans.star import ROUTE, beside_weather, per_origin_day, read_legs
 
 
 def carrier_reliability(legs: DataFrame) -> DataFrame:
@@ -61,6 +61,28 @@ def weather_impact(fact: DataFrame) -> DataFrame:
     )
 
 
+def weather_impact_from_days(legs: DataFrame, staged_weather: DataFrame) -> DataFrame:
+    """The same rows as `weather_impact`, by way of daily totals, for when no fact is stored."""
+    averages = {
+        "arr_delay": "avg_arr_delay_min",
+        "dep_delay": "avg_dep_delay_min",
+        "is_on_time": "on_time_rate",
+        "weather_delay": "avg_weather_delay_min",
+    }
+    parts = (part for column in averages for part in measures.average_parts(column))
+    flights = F.col("flight_count")
+    return (
+        beside_weather(per_origin_day(legs, measures.flight_count(), *parts), staged_weather)
+        .groupBy("weather_bucket", month_start())
+        .agg(
+            measures.total("flight_count"),
+            *(measures.average_of_parts(column).alias(name) for column, name in averages.items()),
+            (F.sum(flights * F.col("precip_mm")) / F.sum(flights)).alias("avg_precip_mm"),
+            (F.sum(flights * F.col("wind_max_kmh")) / F.sum(flights)).alias("avg_wind_kmh"),
+        )
+    )
+
+
 def mart_carrier_reliability(spark: SparkSession, snapshot: str) -> DataFrame:
     """Monthly cancellations, arrival delay and on-time rate of each carrier."""
     return carrier_reliability(read_legs(spark, snapshot))
@@ -78,4 +100,4 @@ def mart_route_performance(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def mart_weather_impact(spark: SparkSession, snapshot: str) -> DataFrame:
     """Monthly delays by the weather at the origin: fair, adverse, severe or unknown."""
-    return weather_impact(flight_fact(int_flights_enriched(spark, snapshot)))
+    return weather_impact_from_days(read_legs(spark, snapshot), stg_weather_daily(spark, snapshot))

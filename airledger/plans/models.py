@@ -33,7 +33,7 @@ MARTS = (
     Model("mart_weather_impact", ANALYTICS, marts.weather_impact, ("fct_flights",)),
 )
 
-# The models of one stage, and their checks, need only those of earlier stages.
+# The models of one stage are built only from those of earlier stages.
 STAGES = (
     (
         Model("stg_flights", STAGING, staging.stage_flights, ("flights",)),
@@ -48,11 +48,13 @@ STAGES = (
             staging.attach_origin_weather,
             ("stg_flights", "stg_weather_daily"),
         ),
+    ),
+    (
         Model("dim_date", ANALYTICS, star.date_dimension, ("stg_flights",)),
         Model("dim_carrier", ANALYTICS, star.carrier_dimension, ("stg_flights", "carrier_names")),
         Model("dim_airport", ANALYTICS, star.airport_dimension, ("stg_flights", "stg_airports")),
+        Model("fct_flights", ANALYTICS, star.flight_fact, ("int_flights_enriched",)),
     ),
-    (Model("fct_flights", ANALYTICS, star.flight_fact, ("int_flights_enriched",)),),
     MARTS,
 )
 MODELS = tuple(model for stage in STAGES for model in stage)

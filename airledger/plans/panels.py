@@ -9,28 +9,52 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.errors import MissingSourceError
 from airledger.functions import measures
 from airledger.functions.calendar import in_month
 from airledger.operators.ranking import number_rows, top_rows
 from airledger.plans.marts import carrier_reliability
-from airledger.plans.staging import int_flights_enriched, stg_ingestion_runs
-from airledger.plans.star import ROUTE, flight_fact, read_legs
-from airledger.sources.snapshot import read_table
+from airledger.plans.staging import stg_ingestion_runs, stg_weather_daily
+from airledger.plans.star import ROUTE, beside_weather, per_origin_day, read_legs
+from airledger.sources.snapshot import REPORT_YEAR, read_table
+from airledger.warehouse import STAGING, Warehouse
+
+
+def dashboard(warehouse: Warehouse, year: int, month: int, count: int = 10) -> dict[str, DataFrame]:
+    """The four panels by their titles, from the published models of a warehouse."""
+    names = ("fct_flights", "mart_carrier_reliability", "mart_route_performance")
+    fact, carriers, routes = models = [warehouse.published(name) for name in names]
+    if any(model is None for model in models):
+        raise MissingSourceError("the warehouse's models have not been built")
+    weather = warehouse.spark.table(warehouse.full_name(STAGING, "stg_weather_daily"))
+    of_month = carriers.where(F.col("month_start") == date(year, month, 1))
+    of_year = fact.where(F.year("month_start") == year)
+    return {
+        f"Carrier reliability in {year}-{month:02d}": carriers_by_punctuality(of_month),
+        f"Weather impact in {year}": delay_by_weather(of_year, weather),
+        "Most delayed origins": most_delayed_airports(fact, count),
+        "Busiest routes": busiest_routes(routes, count),
+    }
 
 
 def carriers_by_punctuality(carrier_mart: DataFrame) -> DataFrame:
     """Each month's carriers, most punctual first; those without a rate come last."""
     best_first = Window.partitionBy("month_start").orderBy(F.desc("on_time_rate"), "carrier_code")
     position = F.row_number().over(best_first).alias("position")
-    return carrier_mart.select(position, "carrier_code", "month_start", "on_time_rate", "cancel_rate")
+    shown = ("carrier_code", "month_start", "on_time_rate", "cancel_rate")
+    return carrier_mart.select(position, *shown)
 
 
-def delay_by_weather(fact: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Flights and their average arrival delay per weather bucket, both days included."""
+def delay_by_weather(legs: DataFrame, staged_weather: DataFrame) -> DataFrame:
+    """Flights and their average arrival delay per bucket of the weather at their origin."""
+    days = per_origin_day(legs, measures.flight_count(), *measures.average_parts("arr_delay"))
     return (
-        fact.where(F.col("fl_date").between(first_day, last_day))
-        .groupBy(F.col("origin_weather_bucket").alias("weather_bucket"))
-        .agg(measures.flight_count(), measures.average_minutes("arr_delay"))
+        beside_weather(days, staged_weather)
+        .groupBy("weather_bucket")
+        .agg(
+            measures.total("flight_count"),
+            measures.average_of_parts("arr_delay").alias("avg_arr_delay_min"),
+        )
     )
 
 
@@ -43,9 +67,9 @@ def most_delayed_airports(legs: DataFrame, count: int) -> DataFrame:
     return top_rows(measured, [F.desc("avg_dep_delay_min"), "airport_iata"], count)
 
 
-def busiest_routes(legs: DataFrame, count: int) -> DataFrame:
-    """The directed routes with the most flights, cancelled ones included."""
-    routes = legs.groupBy(*ROUTE).agg(measures.flight_count())
+def busiest_routes(route_volumes: DataFrame, count: int) -> DataFrame:
+    """The directed routes with the highest total `flight_count`, cancelled flights included."""
+    routes = route_volumes.groupBy(*ROUTE).agg(measures.total("flight_count"))
     return top_rows(routes, [F.desc("flight_count"), *ROUTE], count)
 
 
@@ -65,17 +89,18 @@ def _newest_first() -> list[Column]:
 
 
 def panel_carrier_reliability(
-    spark: SparkSession, snapshot: str, month: date = date(2024, 7, 1)
+    spark: SparkSession, snapshot: str, year: int = REPORT_YEAR, month: int = 7
 ) -> DataFrame:
     """Carriers ordered by their on-time rate in one month, with their cancel rates."""
-    legs = read_legs(spark, snapshot).where(in_month(month))
+    legs = read_legs(spark, snapshot).where(in_month(date(year, month, 1)))
     return carriers_by_punctuality(carrier_reliability(legs))
 
 
-def panel_weather_impact(spark: SparkSession, snapshot: str, year: int = 2024) -> DataFrame:
+def panel_weather_impact(spark: SparkSession, snapshot: str, year: int = REPORT_YEAR) -> DataFrame:
     """Average arrival delay per weather bucket over one year."""
-    fact = flight_fact(int_flights_enriched(spark, snapshot))
-    return delay_by_weather(fact, date(year, 1, 1), date(year, 12, 31))
+    in_year = F.col("fl_date").between(date(year, 1, 1), date(year, 12, 31))
+    legs = read_legs(spark, snapshot).where(in_year)
+    return delay_by_weather(legs, stg_weather_daily(spark, snapshot))
 
 
 def panel_top_delay_airports(spark: SparkSession, snapshot: str, count: int = 10) -> DataFrame:
@@ -85,7 +110,7 @@ def panel_top_delay_airports(spark: SparkSession, snapshot: str, count: int = 10
 
 def panel_busiest_routes(spark: SparkSession, snapshot: str, count: int = 10) -> DataFrame:
     """The directed routes with the most flights."""
-    return busiest_routes(read_legs(spark, snapshot), count)
+    return busiest_routes(read_legs(spark, snapshot).withColumn("flight_count", F.lit(1)), count)
 
 
 def recent_loads(spark: SparkSession, snapshot: str, count: int = 10) -> DataFrame:

@@ -39,11 +39,16 @@ _SAME_AIRPORT_AND_DAY = "origin = airport_iata AND fl_date = weather_date"
 
 
 def stage_flights(flights: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
+    """`clean_flights`, without those that lack their date or one of their codes."""
+    return clean_flights(flights.where(_FLIGHT_IS_COMPLETE), thresholds)
+
+
+def clean_flights(flights: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Flights with clean codes, flags that default to 0 and `is_on_time`, without lineage.
 
     `is_on_time` is null for a cancelled flight and for one whose arrival delay is unknown.
     """
-    return flights.where(_FLIGHT_IS_COMPLETE).selectExpr(*_flight_columns(thresholds))
+    return flights.selectExpr(*_flight_columns(thresholds))
 
 
 def stage_weather(weather: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
@@ -79,7 +84,9 @@ def view_queries(locate: Callable[[str], str], thresholds: Thresholds = STANDARD
         return f"SELECT {', '.join(columns)} FROM {locate(source)} {rest}"
 
     return {
-        "stg_flights": select(_flight_columns(thresholds), "flights", f"WHERE {_FLIGHT_IS_COMPLETE}"),
+        "stg_flights": select(
+            _flight_columns(thresholds), "flights", f"WHERE {_FLIGHT_IS_COMPLETE}"
+        ),
         "stg_weather_daily": select(_weather_columns(thresholds), "weather_daily"),
         "stg_airports": select(_airport_columns(), "airports"),
         "stg_ingestion_runs": select(_run_columns(), "ingestion_runs", f"WHERE {_RUN_IS_COMPLETE}"),

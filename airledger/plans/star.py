@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.calendar import day_of_week, month_label
-from airledger.plans.staging import clean_code, int_flights_enriched, stg_airports, stg_flights
+from airledger.plans.staging import (
+    UNKNOWN,
+    clean_code,
+    clean_flights,
+    int_flights_enriched,
+    stg_airports,
+)
 from airledger.schemas import CARRIER_NAMES, CODE_COLUMNS, DELAY_CAUSES
 from airledger.sources.csv_files import read_lookup
 from airledger.sources.snapshot import read_table
@@ -17,6 +23,7 @@ from airledger.warehouse import Warehouse
 ROUTE = ("origin_airport", "dest_airport")
 SERVICE = ("carrier_code", "flight_number", *ROUTE)
 FLIGHT_KEY = ("fl_date", *SERVICE)
+AIRPORT_DAY = ["airport_iata", "fl_date"]
 
 _KEY_NAMES = dict(zip(("op_unique_carrier", "op_carrier_fl_num", "origin", "dest"), SERVICE))
 
@@ -46,7 +53,8 @@ def as_legs(staged_flights: DataFrame) -> DataFrame:
 
 def with_flight_key(raw_flights: DataFrame) -> DataFrame:
     """Raw flights with a clean `FLIGHT_KEY`, and all other columns as they are stored."""
-    return as_legs(raw_flights.withColumns({name: F.expr(clean_code(name)) for name in CODE_COLUMNS}))
+    codes = {name: F.expr(clean_code(name)) for name in CODE_COLUMNS}
+    return as_legs(raw_flights.withColumns(codes))
 
 
 def per_origin_day(legs: DataFrame, *aggregates: Column) -> DataFrame:
@@ -54,6 +62,16 @@ def per_origin_day(legs: DataFrame, *aggregates: Column) -> DataFrame:
     return legs.groupBy(F.col("origin_airport").alias("airport_iata"), "fl_date").agg(*aggregates)
 
 
+def beside_weather(origin_days: DataFrame, staged_weather: DataFrame) -> DataFrame:
+    """Totals `per_origin_day` once for each matching weather row, or else once as `unknown`.
+
+    All departures of a day share its weather, so a report that only adds them up can join their
+    totals. Then no flight is shuffled, however large the weather table is.
+    """
+    weather = staged_weather.withColumnRenamed("weather_date", "fl_date")
+    return origin_days.join(weather, AIRPORT_DAY, "left").fillna(UNKNOWN, ["weather_bucket"])
+
+
 def flight_fact(enriched_flights: DataFrame) -> DataFrame:
     """One row per flight with its keys, delays and origin weather."""
     return as_legs(enriched_flights).select(*FACT_COLUMNS)
@@ -91,8 +109,12 @@ def date_dimension(flights: DataFrame) -> DataFrame:
 
 
 def read_legs(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The legs of a snapshot."""
-    return as_legs(stg_flights(spark, snapshot))
+    """The legs of a snapshot.
+
+    The raw table admits no flight without a date or code. Not testing that again spares every
+    report the reading of those columns.
+    """
+    return as_legs(clean_flights(read_table(spark, snapshot, "flights")))
 
 
 def fct_flights(spark: SparkSession, snapshot: str, target: Warehouse | None = None) -> DataFrame:
@@ -107,14 +129,14 @@ def dim_carrier(spark: SparkSession, snapshot: str, names_csv: str | None = None
         names = read_lookup(spark, names_csv, CARRIER_NAMES)
     else:
         names = read_table(spark, snapshot, "carrier_names")
-    return carrier_dimension(stg_flights(spark, snapshot), names)
+    return carrier_dimension(read_legs(spark, snapshot), names)
 
 
 def dim_airport(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every airport seen as origin or destination, with its attributes."""
-    return airport_dimension(stg_flights(spark, snapshot), stg_airports(spark, snapshot))
+    return airport_dimension(read_legs(spark, snapshot), stg_airports(spark, snapshot))
 
 
 def dim_date(spark: SparkSession, snapshot: str) -> DataFrame:
     """A calendar without gaps that spans all flight dates."""
-    return date_dimension(stg_flights(spark, snapshot))
+    return date_dimension(read_legs(spark, snapshot))

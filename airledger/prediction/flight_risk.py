@@ -2,22 +2,25 @@
 
 Models are trained on the flights before a cut-off date and score those from it on, so no outcome
 of a scored flight can reach a prediction.
+
+Every input is a small whole number. One pass over the flights counts their combinations, and the
+many passes of the fit read only those counts, whose number does not grow with the flights.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions import measures
-from airledger.functions.calendar import day_of_week, minute_of_day
+from airledger.functions.calendar import minute_of_day
 from airledger.plans.staging import stg_weather_daily
 from airledger.plans.star import FLIGHT_KEY, ROUTE, per_origin_day, read_legs
 from airledger.prediction.relative_risk import fit_ratios, with_relative_risk
-from airledger.storage import checkpoint, fresh_path
+from airledger.storage import checkpoint, fresh_path, write_through
 
 SCORE_FROM = date(2024, 10, 1)
 
@@ -25,7 +28,17 @@ _LEVELS = (["carrier_code"], ["origin_airport"], ["dest_airport"])
 _SMALLEST_CHANCE = 1e-6
 # Wind matters from a stiff breeze on. Beyond the upper bounds, more adds nothing to the risk.
 _CALM_WIND_KMH, _STORM_WIND_KMH, _HEAVY_PRECIP_MM = 18, 70, 40
-_NOON_MINUTE = 720
+_WIND_STEP_KMH = 6
+
+# The SQL of each input. For all of them, 0 is a neutral value that stands in for a missing one.
+_FEATURES = {
+    "risk_of_codes": "rint(8 * ln(relative_risk))",
+    "time_from_noon": "rint((minute - 720) / 180)",
+    **{f"weekday_{day}": f"weekday(fl_date) = {day}" for day in range(6)},
+    **{f"{end}_rain": f"rint(sqrt({end}_precip_mm))" for end in ROUTE},
+    **{f"{end}_wind": f"rint({end}_wind_kmh / {_WIND_STEP_KMH})" for end in ROUTE},
+    **{f"{end}_unobserved": f"{end}_precip_mm IS NULL" for end in ROUTE},
+}
 
 
 @dataclass(frozen=True)
@@ -42,10 +55,15 @@ class RiskModel:
         return cls(ratios, LogisticRegressionModel.load(f"{path}/regression"))
 
     def score(self, legs: DataFrame, staged_weather: DataFrame) -> DataFrame:
-        """Add a `chance` strictly between 0 and 1 to every leg, whatever it lacks."""
-        scored = self.regression.transform(_with_features(legs, staged_weather, self.ratios))
-        chance = _clamp(vector_to_array("probability")[1], _SMALLEST_CHANCE, 1 - _SMALLEST_CHANCE)
-        return scored.select(*legs.columns, chance.alias("chance"))
+        """Add a `chance` strictly between 0 and 1 to every leg, whatever it lacks.
+
+        The model is applied as a plain expression, which spares building a vector for each row.
+        """
+        weights = zip(_FEATURES, self.regression.coefficients.toArray().tolist(), strict=True)
+        log_odds = self.regression.intercept + sum(F.col(name) * weight for name, weight in weights)
+        chance = _clamp(1 / (1 + F.exp(-log_odds)), _SMALLEST_CHANCE, 1 - _SMALLEST_CHANCE)
+        described = _with_features(legs, staged_weather, self.ratios)
+        return described.withColumn("chance", chance).selectExpr(*legs.columns, "chance")
 
 
 def train_risk_model(
@@ -54,24 +72,26 @@ def train_risk_model(
     """Learn the chance of `happened` from `legs`, and store the model in the new folder `path`."""
     spark = legs.sparkSession
     _, ratios = fit_ratios(legs, happened, _LEVELS)
-    ratios.write.parquet(f"{path}/ratios")
-    ratios = spark.read.schema(ratios.schema).parquet(f"{path}/ratios")
+    ratios = write_through(ratios, f"{path}/ratios")
 
-    examples = _with_features(legs, staged_weather, ratios).select(
-        happened.cast("double").alias("label"), "features"
+    combinations = (
+        _with_features(legs, staged_weather, ratios)
+        .groupBy(happened.cast("int").alias("label"), *_FEATURES)
+        .count()
     )
     # One neutral example of each outcome keeps the fit finite when the flights show only one
     # outcome, and gives even odds when there are no flights.
-    neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(_features())))
-    anchors = spark.range(2, numPartitions=1).select(F.col("id").cast("double"), neutral)
-    learner = LogisticRegression(regParam=1e-4, maxIter=30)
-    learner.fit(checkpoint(examples.union(anchors))).save(f"{path}/regression")
+    anchors = spark.range(2, numPartitions=1).selectExpr("id", *("0" for _ in _FEATURES), "1")
+    features = array_to_vector(F.array(*_FEATURES)).alias("features")
+    examples = checkpoint(combinations.union(anchors).select("label", "count", features))
+    learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30)
+    learner.fit(examples).save(f"{path}/regression")
 
 
 def predict_late_arrivals(
     legs: DataFrame, staged_weather: DataFrame, score_from: date, model_path: str
 ) -> DataFrame:
-    """Each arrived flight from `score_from` on, with its chance of being late and whether it was."""
+    """Each arrived flight from `score_from` on: its chance of being late, and whether it was."""
     arrived = legs.where(measures.has_arrived())
     scored = _backtest(arrived, staged_weather, measures.is_late(), score_from, model_path)
     return scored.select(
@@ -109,21 +129,10 @@ def _with_features(legs: DataFrame, staged_weather: DataFrame, ratios: DataFrame
     )
     rows = with_relative_risk(legs, ratios, _LEVELS)
     for end in ROUTE:
-        at_end = days.toDF(end, "fl_date", f"{end}_precip", f"{end}_wind")
+        at_end = days.toDF(end, "fl_date", f"{end}_precip_mm", f"{end}_wind_kmh")
         rows = rows.join(at_end, [end, "fl_date"], "left")
-    filled = (F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in _features())
-    return rows.withColumn("features", array_to_vector(F.array(*filled)))
-
-
-def _features() -> list[Column]:
-    """The model's inputs. For each, 0 is a neutral value that can stand in for a missing one."""
-    return [
-        F.log("relative_risk"),
-        minute_of_day("crs_dep_time") - _NOON_MINUTE,
-        *(day_of_week("fl_date") == weekday for weekday in range(6)),
-        *(F.col(f"{end}_{measure}") for end in ROUTE for measure in ("precip", "wind")),
-        *(F.isnull(f"{end}_precip") for end in ROUTE),
-    ]
+    features = (f"coalesce(int({value}), 0) AS {name}" for name, value in _FEATURES.items())
+    return rows.withColumn("minute", minute_of_day("crs_dep_time")).selectExpr("*", *features)
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

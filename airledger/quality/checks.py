@@ -19,10 +19,20 @@ def any_null(columns: Collection[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns) or "false")
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `name` and `row_count` of each table."""
+    counts = (
+        rows.agg(F.lit(name).alias("name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of `columns` that is null in it, led by that `column_name`."""
-    names = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in columns)))
-    return rows.where(any_null(columns)).select(F.explode(names).alias("column_name"), "*")
+    names = F.array(*(F.when(F.isnull(name), name) for name in columns))
+    offending = rows.where(any_null(columns)).select(F.explode(names).alias("column_name"), "*")
+    return offending.where("column_name IS NOT NULL")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -53,10 +63,8 @@ def orphan_values(
     `parents` maps each column to a DataFrame of just its known values. All columns are counted in
     one scan, and only their distinct values go into the join.
     """
-    known = reduce(
-        DataFrame.union,
-        (keys.toDF("value").withColumn("column_name", F.lit(name)) for name, keys in parents.items()),
-    )
+    labelled = (keys.select(F.lit(name), "*") for name, keys in parents.items())
+    known = reduce(DataFrame.union, labelled).toDF("column_name", "value")
     others = [name for name in rows.columns if name not in parents]
     return (
         rows.unpivot(others, list(parents), "_column", "_value")

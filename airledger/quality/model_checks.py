@@ -1,8 +1,9 @@
 """The data tests that the warehouse's models must pass."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from airledger.errors import FailedChecksError
 from airledger.plans.models import define_models
 from airledger.quality.checks import null_rows, orphan_values, repeated_keys, unaccepted_values
 from airledger.schemas import AUDIT_STATUSES
-from airledger.session import literal_rows
+from airledger.session import literal_rows, run_together
 from airledger.sources.snapshot import read_table
+from airledger.storage import checkpoint
 from airledger.warehouse import RAW_TABLES
 
 
@@ -50,13 +52,17 @@ CHECKS = {
     "mart_weather_impact": Checks(not_null=("weather_bucket",)),
 }
 
+_DIMENSIONS = ("dim_date", "dim_carrier", "dim_airport")
 _TALLY = "model string, column_name string, check_name string, failures long"
 
 
-def run_checks(relations: Mapping[str, DataFrame], checks: Mapping[str, Checks] = CHECKS) -> DataFrame:
+def run_checks(
+    relations: Mapping[str, DataFrame], checks: Mapping[str, Checks] = CHECKS
+) -> DataFrame:
     """One row per model, column and check, with its `failures` and a `status` of pass or fail.
 
-    `not_null` and `relationships` count rows; `unique` and `accepted_values` count values.
+    `not_null` and `relationships` count rows; `unique` and `accepted_values` count values. A
+    relationship to a model that is not among the `relations` cannot be tested, and finds nothing.
     """
     spark = next(iter(relations.values())).sparkSession
     nothing_found = [
@@ -78,33 +84,60 @@ def run_checks(relations: Mapping[str, DataFrame], checks: Mapping[str, Checks]
     )
 
 
+def failed_checks(
+    relations: Mapping[str, DataFrame], models: Iterable[str]
+) -> dict[str, list[str]]:
+    """Run the checks of some models in one query, and describe those that fail, by model."""
+    checks = {model: CHECKS[model] for model in models if model in CHECKS}
+    return _failures(run_checks(relations, checks)) if checks else {}
+
+
 def require_passing(report: DataFrame) -> None:
     """Raise if any check in the result of `run_checks` failed, so that publishing can stop."""
-    if failed := report.where("status = 'fail'").collect():
+    if failures := _failures(report):
         raise FailedChecksError(
-            "; ".join(f"{c.model}.{c.column_name} fails {c.check_name} ({c.failures})" for c in failed)
+            "; ".join(f"{model}: {', '.join(failed)}" for model, failed in failures.items())
         )
 
 
+def _failures(report: DataFrame) -> dict[str, list[str]]:
+    failures = defaultdict(list)
+    for model, column, check, count, _ in sorted(report.where("status = 'fail'").collect()):
+        failures[model].append(f"{column} fails {check} ({count})")
+    return dict(failures)
+
+
 def _offences(
     rows: DataFrame, checks: Checks, relations: Mapping[str, DataFrame]
 ) -> Iterator[tuple[str, DataFrame]]:
     """For each kind of check, rows of `column_name` and `failures`."""
-    once = F.lit(1).alias("failures")
+    once = ("column_name", "1 AS failures")
     if checks.not_null:
-        yield "not_null", null_rows(rows, checks.not_null).select("column_name", once)
+        yield "not_null", null_rows(rows, checks.not_null).selectExpr(*once)
     for name in checks.unique:
-        yield "unique", repeated_keys(rows, [name]).select(F.lit(name).alias("column_name"), once)
+        repeats = repeated_keys(rows, [name], F.lit(name).alias("column_name"))
+        yield "unique", repeats.selectExpr(*once)
     for name, accepted in checks.accepted_values.items():
-        yield "accepted_values", unaccepted_values(rows, [name], accepted).select("column_name", once)
-    if checks.relationships:
-        parents = {
-            name: relations[model].select(key) for name, (model, key) in checks.relationships.items()
-        }
-        yield "relationships", orphan_values(rows, parents).withColumnRenamed("occurrences", "failures")
+        yield "accepted_values", unaccepted_values(rows, [name], accepted).selectExpr(*once)
+    parents = {
+        name: relations[model].select(key)
+        for name, (model, key) in checks.relationships.items()
+        if model in relations
+    }
+    if parents:
+        orphans = orphan_values(rows, parents)
+        yield "relationships", orphans.withColumnRenamed("occurrences", "failures")
+
+
+def check_models(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`run_checks` on the models as they would be built from `raw_tables`; none is published."""
+    relations = define_models(raw_tables)
+    # Each dimension is small, is read by several checks, and takes a pass over the flights.
+    passes = [partial(checkpoint, relations[name]) for name in _DIMENSIONS]
+    relations |= zip(_DIMENSIONS, run_together(relations["flights"].sparkSession, passes))
+    return run_checks(relations)
 
 
 def quality_report(spark: SparkSession, snapshot: str) -> DataFrame:
-    """All data tests of the warehouse with their failures. None is skipped because another fails."""
-    raw_tables = {spec.name: read_table(spark, snapshot, spec.name) for spec in RAW_TABLES}
-    return run_checks(define_models(raw_tables))
+    """All data tests of the warehouse with their failures. No failure makes it skip another."""
+    return check_models({spec.name: read_table(spark, snapshot, spec.name) for spec in RAW_TABLES})

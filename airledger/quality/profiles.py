@@ -5,17 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions import measures
+from airledger.functions import measures, parsing
 from airledger.functions.calendar import month_start
-from airledger.functions.parsing import parse_text
 from airledger.plans.staging import stg_airports, stg_weather_daily
 from airledger.plans.star import per_origin_day, read_legs
-from airledger.schemas import MEASURE_COLUMNS, REPORTED_FLIGHT
-from airledger.sources.records import typed_value
+from airledger.schemas import INTEGER_COLUMNS, MEASURE_COLUMNS
 from airledger.sources.snapshot import read_table
 
-_COERCED_COLUMNS = [field.name for field in REPORTED_FLIGHT if field.dataType.typeName() != "string"]
-
 
 def monthly_profile(raw_flights: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
     """Per month and numeric column: rows, nulls, exact distinct values, extremes and mean.
@@ -46,27 +42,32 @@ def coercion_losses(records: DataFrame) -> DataFrame:
 
     Text of only spaces counts as given. Columns without a loss are left out.
     """
-    given = (
-        records.groupBy("source_file")
-        .agg(*(F.count(parse_text(F.col(name))).alias(name) for name in _COERCED_COLUMNS))
-        .unpivot("source_file", _COERCED_COLUMNS, "column_name", "given_count")
-    )
-    losses = (
-        F.when((F.col(name) != "") & typed_value(name).isNull(), F.col(name)).alias(name)
-        for name in _COERCED_COLUMNS
+    name, text = F.col("column_name"), F.col("text")
+    is_lost = (
+        F.when(name == "fl_date", parsing.parse_date(text).isNull())
+        .when(name.isin(*INTEGER_COLUMNS), parsing.parse_integer(text).isNull())
+        .otherwise(parsing.parse_double(text).isNull())
     )
-    # Finding the smallest text takes a sort, so that is left to the few lost values.
-    lost = (
-        records.select("source_file", *losses)
-        .unpivot("source_file", _COERCED_COLUMNS, "column_name", "text")
-        .where(F.isnotnull("text"))
-        .groupBy("source_file", "column_name")
-        .agg(F.count("*").alias("lost_count"), F.min("text").alias("example"))
+    coerced = ["fl_date", *INTEGER_COLUMNS, *MEASURE_COLUMNS]
+    return (
+        records.unpivot("source_file", coerced, "column_name", "text")
+        .where(text != "")
+        # Finding the smallest text takes a sort, so all sound values are folded into one row first.
+        .groupBy("source_file", name, F.when(is_lost, text).alias("lost_text"))
+        .count()
+        .groupBy("source_file", name)
+        .agg(
+            F.sum("count").alias("given_count"),
+            F.sum(F.when(F.isnotnull("lost_text"), F.col("count"))).alias("lost_count"),
+            F.min("lost_text").alias("example"),
+        )
+        .where("lost_count > 0")
     )
-    return given.join(lost, ["source_file", "column_name"])
 
 
-def missing_weather(legs: DataFrame, staged_weather: DataFrame, staged_airports: DataFrame) -> DataFrame:
+def missing_weather(
+    legs: DataFrame, staged_weather: DataFrame, staged_airports: DataFrame
+) -> DataFrame:
     """Each hub's runs of days without weather between the first and the last flight date.
 
     A gap ends on the eve of a day with weather, and is told apart by the last such day before it.
@@ -113,6 +114,5 @@ def coercion_loss_report(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def weather_gaps(spark: SparkSession, snapshot: str) -> DataFrame:
     """Runs of days on which a hub has no weather, and the flights that they leave unclassified."""
-    return missing_weather(
-        read_legs(spark, snapshot), stg_weather_daily(spark, snapshot), stg_airports(spark, snapshot)
-    )
+    weather, airports = stg_weather_daily(spark, snapshot), stg_airports(spark, snapshot)
+    return missing_weather(read_legs(spark, snapshot), weather, airports)

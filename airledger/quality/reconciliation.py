@@ -1,18 +1,12 @@
-"""Stored flights compared with what the audit claims, and with what a reload would bring."""
+"""Stored flights compared with what the audit claims was loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions import measures
 from airledger.operators.merging import last_per_key
 from airledger.plans.staging import stg_ingestion_runs
-from airledger.plans.star import FLIGHT_KEY, with_flight_key
 from airledger.schemas import FLIGHT_SOURCE
-from airledger.sources.records import month_batch
-from airledger.sources.snapshot import REPORT_TIME, read_table
-
-# A difference in any of these changes what the marts report.
-COMPARED_COLUMNS = ("dep_delay", "arr_delay", "cancelled", "diverted", "distance")
+from airledger.sources.snapshot import read_table
 
 
 def audited_months(staged_runs: DataFrame) -> DataFrame:
@@ -42,47 +36,6 @@ def reconcile(raw_flights: DataFrame, staged_runs: DataFrame) -> DataFrame:
     )
 
 
-def compare_flights(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The flights that are `added`, `removed` or `changed` between two sets of raw rows.
-
-    A flight's rows are compared as multisets, so another number of repeats is a change. Both sides
-    are counted in one aggregation; a join would pair every repeat with every other.
-    """
-
-    def side(flights: DataFrame, is_new: bool) -> DataFrame:
-        keyed = with_flight_key(flights).fillna("", ["flight_number"])
-        return keyed.select(*FLIGHT_KEY, *COMPARED_COLUMNS, F.lit(is_new).alias("is_new"))
-
-    change = (
-        F.when(F.col("old_rows") == 0, "added")
-        .when(F.col("new_rows") == 0, "removed")
-        .otherwise("changed")
-    )
-    return (
-        side(old, False)
-        .union(side(new, True))
-        .groupBy(*FLIGHT_KEY, *COMPARED_COLUMNS)
-        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
-        .groupBy(*FLIGHT_KEY)
-        .agg(
-            F.bool_or(F.col("old_rows") != F.col("new_rows")).alias("differs"),
-            measures.total("old_rows"),
-            measures.total("new_rows"),
-        )
-        .where("differs")
-        .select(*FLIGHT_KEY, "old_rows", "new_rows", change.alias("change"))
-    )
-
-
 def reconcile_audit_counts(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each month's stored flight count against what its latest successful load claimed."""
     return reconcile(read_table(spark, snapshot, "flights"), stg_ingestion_runs(spark, snapshot))
-
-
-def restatement_diff(
-    spark: SparkSession, snapshot: str, year: int = 2024, month: int = 11
-) -> DataFrame:
-    """The flights that a month's reload would add, remove or change, before it is applied."""
-    stored = read_table(spark, snapshot, "flights")
-    batch = month_batch(read_table(spark, snapshot, "flight_records"), year, month, REPORT_TIME)
-    return compare_flights(stored.where((F.col("year") == year) & (F.col("month") == month)), batch)

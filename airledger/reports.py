@@ -1,10 +1,19 @@
 """The reports that can be run by name. Each takes a session and a snapshot folder."""
 
 from airledger.analytics import reliability, routes, samples, sketches, timetable, weather
+from airledger.jobs import database, trials
 from airledger.network import journeys, structure
 from airledger.plans import marts, panels, staging, star
 from airledger.prediction import flight_risk, peer_groups, route_forecast, weather_regression
-from airledger.quality import checks, freshness, model_checks, profiles, reconciliation
+from airledger.quality import (
+    checks,
+    freshness,
+    model_checks,
+    plausibility,
+    previews,
+    profiles,
+    reconciliation,
+)
 from airledger.sources import archives, records
 from airledger.sources.weather import weather_file_verdicts
 
@@ -44,7 +53,16 @@ REPORTS = {
         profiles.coercion_loss_report,
         profiles.weather_gaps,
         reconciliation.reconcile_audit_counts,
-        reconciliation.restatement_diff,
+        plausibility.flight_plausibility_report,
+        previews.restatement_diff,
+        previews.weather_reload_diff,
+        trials.replace_month,
+        trials.incremental_mart_refresh,
+        trials.upsert_weather,
+        trials.upsert_airports,
+        trials.enforce_constraints,
+        trials.append_audit,
+        database.database_bulk_load,
         reliability.reliability_cube,
         reliability.carrier_monthly_ranking,
         reliability.airport_rolling_reliability,
@@ -53,6 +71,7 @@ REPORTS = {
         reliability.chronically_late_flights,
         routes.route_delay_percentiles,
         routes.route_adjusted_reliability,
+        routes.schedule_padding,
         routes.route_competition,
         routes.route_network_changes,
         weather.weather_delay_correlation,

@@ -57,6 +57,7 @@ REPORTED_FLIGHT = StructType(
 FLIGHT_COLUMNS = tuple(REPORTED_FLIGHT.names)
 CODE_COLUMNS = ("op_unique_carrier", "origin", "dest")
 FLAG_COLUMNS = ("cancelled", "diverted")
+INTEGER_COLUMNS = tuple(field.name for field in REPORTED_FLIGHT if field.dataType == IntegerType())
 MEASURE_COLUMNS = tuple(field.name for field in REPORTED_FLIGHT if field.dataType == DoubleType())
 DELAY_CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
 

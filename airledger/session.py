@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs, and helpers for working with one."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -14,23 +15,46 @@ from pyspark.sql.types import StructType
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Spark checks the weather against this size, and shuffles the flights only beyond it.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Weather that is too large to broadcast is hashed per partition, so the flights need no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The state of the live marts grows with airports and days, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` override the defaults."""
+    """Start or join a session. `settings`, and those of `spark-submit`, override the defaults."""
     conf = SparkConf().setAppName("airledger").setAll(list((settings or {}).items()))
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn a few Python rows into a DataFrame that needs no Python worker to be read."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airledger.schemas import FLIGHT_COLUMNS
 from airledger.sources import zipped_csv
-from airledger.sources.records import REQUIRED_COLUMNS, record_fault, type_records
+from airledger.sources.records import DECISIVE_COLUMNS, record_fault, type_records
 from airledger.sources.snapshot import read_table
 
 # Executors then need no copy of this package.
@@ -59,6 +59,15 @@ NOT_READY_FAULTS = ("bad_name", "too_small", "not_zip", "no_csv")
 
 _NAME = rf"(?:\A|/){NAME_PREFIX}(\d{{4}})_(0[1-9]|1[0-2])\.zip\z"
 
+# A month's archives are dealt out to this many writers, and a large one moves on to the next
+# writer after so many records. Spark merges or splits the writers' shares by their size.
+_WRITERS_PER_MONTH = 8
+_RECORDS_PER_WRITER = 100_000
+
+
+def file_name(year: int, month: int) -> str:
+    return f"{NAME_PREFIX}{year}_{month:02d}.zip"
+
 
 def named_period() -> tuple[Column, Column]:
     """The `year` and `month` in a file's name; null if it is not the name of an archive."""
@@ -97,8 +106,8 @@ def read_records(files: DataFrame) -> DataFrame:
 
     Headers are resolved per archive. `left_out` lists the files that give no records.
     """
-    records = _unpack(files, FLIGHT_COLUMNS).where("record_number > 0")
-    return records.select("path", "record_number", *FLIGHT_COLUMNS)
+    records = _unpack(files.where(F.length("content") >= MIN_BYTES), FLIGHT_COLUMNS)
+    return records.where("record_number > 0").drop("fault", "missing_columns")
 
 
 def left_out(files: DataFrame) -> DataFrame:
@@ -115,43 +124,46 @@ def scan(files: DataFrame, report_path: str) -> DataFrame:
 def read_flights(files: DataFrame, loaded_at: datetime) -> DataFrame:
     """The archives' records as raw flights with their `path`, grouped into months for writing.
 
-    They are rebalanced as text, so that typing and writing a large archive takes many tasks.
+    They are shuffled as text, so that many small archives give few files, and so that many tasks
+    share the typing and writing of a large one.
     """
-    records = read_records(files).withColumn("source_file", F.substring_index("path", "/", -1))
-    return type_records(records.drop("record_number").hint("rebalance", "source_file"), loaded_at)
+    first_writer = f"pmod(hash(path), {_WRITERS_PER_MONTH})"
+    records = read_records(files).selectExpr(
+        "* EXCEPT (record_number)",
+        "substring_index(path, '/', -1) AS source_file",
+        f"{first_writer} + record_number div {_RECORDS_PER_WRITER} AS writer",
+    )
+    dealt_out = records.hint("rebalance", "source_file", "writer").drop("writer")
+    return type_records(dealt_out, loaded_at)
 
 
 def assess(files: DataFrame) -> DataFrame:
     """Each file's period, `verdict`, `fault`, `detail` and number of `records`.
 
     The verdict is `not_ready`, `rejected` or `accepted`. One faulty record rejects an archive.
-    Only the columns that can make a record faulty leave the unpacking tasks.
+    Only the columns that can make a record faulty leave the unpacking tasks, and of a large
+    archive only the few records that bring a new value.
     """
-    is_record = F.col("record_number") > 0
-    faults = (
-        _unpack(files, (*REQUIRED_COLUMNS, "year", "month"))
-        .withColumn("fault", F.when(is_record, record_fault(named_period())).otherwise(F.col("fault")))
-        .groupBy("path", "fault", "missing_columns")
-        .agg(F.count_if(is_record).alias("records"), F.min("record_number").alias("first_record"))
-    )
-    first_fault = F.when(F.isnotnull("fault"), F.struct("first_record", "fault", "missing_columns"))
+    number = F.col("record_number")
+    fault = F.when(number > 0, record_fault(named_period())).otherwise(F.col("fault"))
+    detail = F.when(number > 0, F.format_string("record %d", number))
+    finding = F.struct(number, "fault", F.coalesce("missing_columns", detail).alias("detail"))
     verdict = (
         F.when(F.isnull("first.fault"), "accepted")
         .when(F.col("first.fault").isin(*NOT_READY_FAULTS), "not_ready")
         .otherwise("rejected")
+        .alias("verdict")
     )
-    place = F.when(F.col("first.first_record") > 0, F.format_string("record %d", "first.first_record"))
     return (
-        faults.groupBy("path")
-        .agg(F.min(first_fault).alias("first"), F.sum("records").alias("records"))
-        .select(
-            "path",
-            *named_period(),
-            verdict.alias("verdict"),
-            "first.fault",
-            F.coalesce("first.missing_columns", place).alias("detail"),
-            "records",
+        _unpack(files, DECISIVE_COLUMNS, thin_out=True)
+        .groupBy("path", fault.alias("fault"), "missing_columns")
+        .agg(F.min(number).alias("record_number"), F.max(number).alias("last_number"))
+        .groupBy("path")
+        .agg(
+            F.min(F.when(F.isnotnull("fault"), finding)).alias("first"),
+            F.max("last_number").alias("records"),
         )
+        .select("path", *named_period(), verdict, "first.fault", "first.detail", "records")
     )
 
 
@@ -164,11 +176,13 @@ def _screened(files: DataFrame, *kept: Column) -> DataFrame:
     return files.select("path", *kept, fault.alias("fault"), content.alias("content"))
 
 
-def _unpack(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _unpack(files: DataFrame, columns: Sequence[str], thin_out: bool = False) -> DataFrame:
+    unpack = partial(
+        zipped_csv.unpack_records, aliases=ACCEPTED_HEADERS, columns=columns, thin_out=thin_out
+    )
     texts = "".join(f", {name} string" for name in columns)
     return _screened(files).mapInArrow(
-        partial(zipped_csv.unpack_records, aliases=ACCEPTED_HEADERS, columns=columns),
-        f"path string, fault string, missing_columns string, record_number long{texts}",
+        unpack, f"path string, fault string, missing_columns string, record_number long{texts}"
     )
 
 

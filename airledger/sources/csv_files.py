@@ -17,6 +17,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+_QUOTES_IN_LINE = """octet_length(value) - octet_length(replace(value, '"'))"""
 
 
 def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -34,23 +35,23 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
 
     Spark applies one header to all files, and silently swaps the columns of a file whose order
     differs. So fields are read by position, and each file's own header says which is which.
+    Large files are split among tasks, unless a quoted line break shows that this is not safe.
     """
     layouts = as_lookup(_layouts(spark, path))
     incomplete = F.when(F.array_contains("places", -1), F.struct("file", "places"))
-    width, faulty = layouts.agg(F.max("width"), F.min(incomplete)).first()
+    width, has_breaks, faulty = layouts.agg(
+        F.max("width"), F.bool_or("has_breaks"), F.min(incomplete)
+    ).first()
     if faulty:
         missing = (name for name, place in zip(FLIGHT_COLUMNS, faulty.places) if place < 0)
         raise ConstraintError(f"{faulty.file} lacks the columns {', '.join(missing)}")
 
     fields = [f"field_{place}" for place in range(width or 1)]
-    reader = spark.read.options(**_DIALECT, recursiveFileLookup=True)
-    records = reader.schema(StructType(text_fields(*fields))).csv(path)
-    # Spark reports file names with URL escapes, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    picked = (f"fields[places[{index}]] AS {column}" for index, column in enumerate(FLIGHT_COLUMNS))
+    options = _DIALECT | {"multiLine": bool(has_breaks), "recursiveFileLookup": True}
+    records = spark.read.options(**options).schema(StructType(text_fields(*fields))).csv(path)
+    picked = (f"get(fields, get(places, {at})) AS {name}" for at, name in enumerate(FLIGHT_COLUMNS))
     return (
-        records.select(F.array(*fields), "_metadata.file_path", name)
-        .toDF("fields", "file", "source_file")
+        records.selectExpr(f"array({', '.join(fields)}) AS fields", "_metadata.file_path AS file")
         .join(layouts, "file")
         .selectExpr(*picked, "source_file")
     )
@@ -62,21 +63,31 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _layouts(spark: SparkSession, path: str) -> DataFrame:
-    """Each `file` with its header's `width`, and the `places` of the flight columns or -1."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    place_in_file = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    names = F.transform(
-        F.split(F.lower(F.min_by("value", "place_in_file")), _COMMA_OUTSIDE_QUOTES),
-        lambda name: F.btrim(name, F.lit('"')),
+    """Each `file` with its header's `width` and the `places` of the flight columns, or -1."""
+    # A header has underscores. Blanking all other lines lets each task fold them into one row.
+    lines = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where("value != ''")
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "if(contains(value, '_'), value, '') AS text",
+            "monotonically_increasing_id() AS line",
+            f"({_QUOTES_IN_LINE}) % 2 = 1 AS has_breaks",
+        )
+        .groupBy("file", "block", "text", "has_breaks")
+        .agg(F.min("line").alias("line"))
     )
+    header = F.lower(F.min_by("text", F.struct("block", "line")))
+    names = F.transform(F.split(header, _COMMA_OUTSIDE_QUOTES), lambda n: F.btrim(n, F.lit('"')))
     places = F.transform(
         F.lit(list(FLIGHT_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1
     )
+    # Spark reports paths with URL escapes, in which a plus sign stands for itself.
+    file_name = F.expr("url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))")
     return (
-        lines.select("value", F.col("_metadata.file_path"), place_in_file)
-        .toDF("value", "file", "place_in_file")
-        .where("value != ''")
-        .groupBy("file")
-        .agg(names.alias("names"))
-        .select("file", F.array_size("names").alias("width"), places.alias("places"))
+        lines.groupBy("file")
+        .agg(names.alias("names"), F.bool_or("has_breaks").alias("has_breaks"))
+        .withColumns({"source_file": file_name, "width": F.array_size("names"), "places": places})
+        .drop("names")
     )

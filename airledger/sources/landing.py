@@ -1,5 +1,6 @@
 """The landing folder, where deliveries wait to be loaded."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
@@ -9,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from airledger import schemas, storage
 from airledger.errors import MissingSourceError
-from airledger.session import literal_rows
-from airledger.sources import archives, weather
-from airledger.sources.csv_files import read_extracts, read_lookup
+from airledger.session import literal_rows, overridden
+from airledger.sources import archives, seeds, weather
+from airledger.sources.csv_files import read_extracts, read_lookup, write_csv
 
 ARCHIVES = "flights"
 WEATHER = "weather"
@@ -23,6 +24,7 @@ CARRIER_NAMES = "carrier_names.csv"
 FILES_PER_BATCH = 10_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LANDED_FILE = "path string, name string, landed_at timestamp, content binary"
 
 
 @dataclass(frozen=True)
@@ -43,20 +45,26 @@ class Landing:
     spark: SparkSession
     root: str
 
+    def prepare(self) -> None:
+        """Create the folders, and write the standard US lookups where there are none yet."""
+        for part in (ARCHIVES, WEATHER, EXTRACTS):
+            storage.make_folder(self.spark, self.path(part))
+        for part, seed in {HUB_LIST: seeds.hub_list, CARRIER_NAMES: seeds.carrier_names}.items():
+            if not self._has(part):
+                write_csv(seed(self.spark).coalesce(1), self.path(part))
+
     def archives(self, year: int | None = None) -> DataFrame:
-        """`path`, `landed_at` and `content` of all flight files, or of those named for a year."""
+        """All flight `files`, or those named for a year."""
         return self.files(ARCHIVES, "*" if year is None else f"{archives.NAME_PREFIX}{year}_*.zip")
 
     def weather_files(self, year: int | None = None) -> DataFrame:
         """`path`, `landed_at` and `body` of all weather files, or of those named for a year."""
-        names = "*" if year is None else weather.FILE_NAME.format(year=year)
+        names = "*" if year is None else weather.file_name(year)
         return self.as_weather_files(self.files(WEATHER, names))
 
     def has_weather(self, year: int) -> bool:
         """Whether a file with the name of the year's weather has landed, whatever it holds."""
-        return storage.exists(self.spark, self.path(WEATHER)) and bool(
-            self._scan(WEATHER, weather.FILE_NAME.format(year=year)).inputFiles()
-        )
+        return self._has(WEATHER) and any(self._scan(WEATHER, weather.file_name(year)).inputFiles())
 
     def as_weather_files(self, files: DataFrame) -> DataFrame:
         """Decode files from the weather folder, and settle when each one landed.
@@ -64,13 +72,13 @@ class Landing:
         That decides which revision of a day wins. Copying a file resets its modification time, so
         the delivery log takes precedence where it lists the file.
         """
-        if storage.exists(self.spark, self.path(WEATHER_DELIVERIES)):
+        if self._has(WEATHER_DELIVERIES):
             log = self.spark.read.schema(schemas.DELIVERIES).parquet(self.path(WEATHER_DELIVERIES))
             logged = log.groupBy("path").agg(F.max("landed_at").alias("logged_at"))
             files = files.join(logged, "path", "left").withColumn(
                 "landed_at", F.coalesce("logged_at", "landed_at")
             )
-        return files.select("path", "landed_at", F.col("content").cast("string").alias("body"))
+        return files.selectExpr("path", "landed_at", "string(content) AS body")
 
     def extracts(self) -> DataFrame:
         return read_extracts(self.spark, self._required(EXTRACTS))
@@ -85,9 +93,12 @@ class Landing:
         return f"{self.root.rstrip('/')}/{part}"
 
     def files(self, part: str, names: str = "*") -> DataFrame:
-        """`path`, `landed_at` and `content` of the files whose name matches a glob, empty or not."""
-        if not storage.exists(self.spark, self.path(part)):
-            return literal_rows(self.spark, [], schemas.FLIGHT_ARCHIVES)
+        """`path`, `name`, `landed_at` and `content` of the files whose name matches a glob.
+
+        The folder is listed once, now. A filter on `name` spares reading the other files.
+        """
+        if not self._has(part):
+            return literal_rows(self.spark, [], _LANDED_FILE)
         scan = self._scan(part, names)
         return self._relative(scan, part).unionByName(self._passed_over(scan, part))
 
@@ -97,23 +108,29 @@ class Landing:
 
     def stream_files(self, part: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A stream of the files that land, with the columns of `files`."""
-        files = watch_folder(self.spark, self.path(part), _BINARY_FILE, files_per_batch, "binaryFile")
+        folder = self.path(part)
+        files = watch_folder(self.spark, folder, _BINARY_FILE, files_per_batch, "binaryFile")
         return self._relative(files, part)
 
+    def _has(self, part: str) -> bool:
+        return storage.exists(self.spark, self.path(part))
+
     def _required(self, part: str) -> str:
-        if not storage.exists(self.spark, self.path(part)):
+        if not self._has(part):
             raise MissingSourceError(f"{self.path(part)} has not landed")
         return self.path(part)
 
     def _scan(self, part: str, names: str) -> DataFrame:
         reader = self.spark.read.format("binaryFile")
-        return reader.options(recursiveFileLookup=True, pathGlobFilter=names).load(self.path(part))
+        with listing_in_bulk(self.spark):
+            return reader.load(self.path(part), recursiveFileLookup=True, pathGlobFilter=names)
 
     def _relative(self, scan: DataFrame, part: str) -> DataFrame:
         folder = storage.full_path(self.spark, self.path(part))
-        return scan.select(
-            F.substr("path", F.lit(len(folder) + 2)).alias("path"),
-            F.col("modificationTime").alias("landed_at"),
+        return scan.selectExpr(
+            f"substr(path, {len(folder) + 2}) AS path",
+            "_metadata.file_name AS name",
+            "modificationTime AS landed_at",
             "content",
         )
 
@@ -123,10 +140,22 @@ class Landing:
         paths = ([unquote(urlsplit(uri).path)[len(folder) + 1 :]] for uri in scan.inputFiles())
         listed = literal_rows(self.spark, paths, "path string")
         return listed.join(self._relative(scan, part), "path", "left_anti").selectExpr(
-            "path", "timestamp(NULL) AS landed_at", "X'' AS content"
+            "path",
+            "substring_index(path, '/', -1) AS name",
+            "timestamp(NULL) AS landed_at",
+            "X'' AS content",
         )
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark lists folders with one task per core instead of one per folder.
+
+    Each delivery tends to have a folder of its own, and a task costs more than listing that.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def watch_folder(
     spark: SparkSession,
     folder: str,

@@ -5,33 +5,33 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger import schemas
 from airledger.functions import parsing
-from airledger.schemas import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHTS, REPORTED_FLIGHT, required_columns
 from airledger.sources.snapshot import REPORT_TIME, read_table
 
-REQUIRED_COLUMNS = tuple(required_columns(REPORTED_FLIGHT))
-
-_PARSERS = {
-    "date": parsing.parse_date,
-    "integer": parsing.parse_integer,
-    "double": parsing.parse_double,
-    "string": parsing.parse_text,
-}
-
-
-def typed_value(name: str, missing_code: str = parsing.MISSING_CODE) -> Column:
-    """The text column `name` of a flight record in its raw type; null if it cannot be read."""
-    if name in CODE_COLUMNS:
-        return parsing.parse_code(F.col(name), missing_code)
-    return _PARSERS[REPORTED_FLIGHT[name].dataType.typeName()](F.col(name))
+# The only columns that `record_fault` looks at, each by itself.
+DECISIVE_COLUMNS = ("fl_date", *schemas.CODE_COLUMNS, "year", "month")
 
 
 def type_records(
     records: DataFrame, loaded_at: datetime, missing_code: str = parsing.MISSING_CODE
 ) -> DataFrame:
-    """Type the flight columns and stamp `loaded_at`. Other columns pass through; nothing fails."""
-    typed = {name: typed_value(name, missing_code) for name in FLIGHT_COLUMNS}
-    return records.withColumns(typed | {"loaded_at": F.lit(loaded_at)})
+    """Type the flight columns and stamp `loaded_at`. Other columns pass through; nothing fails.
+
+    The numbers are parsed in one loop. With an expression for each, Spark would generate a method
+    that is too long for the JVM to compile, and typing would take twice as long.
+    """
+    numeric = (*schemas.INTEGER_COLUMNS, *schemas.MEASURE_COLUMNS)
+    parsed = {
+        "fl_date": parsing.parse_date(F.col("fl_date")),
+        "op_carrier_fl_num": parsing.parse_text(F.col("op_carrier_fl_num")),
+        **{name: parsing.parse_code(F.col(name), missing_code) for name in schemas.CODE_COLUMNS},
+        "loaded_at": F.lit(loaded_at),
+        "_numbers": F.transform(F.array(*numeric), parsing.parse_double),
+    }
+    numbers = {name: F.expr(f"get(_numbers, {place})") for place, name in enumerate(numeric)}
+    numbers |= {name: parsing.whole_number(numbers[name]) for name in schemas.INTEGER_COLUMNS}
+    return records.withColumns(parsed).withColumns(numbers).drop("_numbers")
 
 
 def record_fault(period: tuple[Column | int, Column | int] | None = None) -> Column:
@@ -39,10 +39,12 @@ def record_fault(period: tuple[Column | int, Column | int] | None = None) -> Col
 
     A record of another period would escape its month's next reload and be doubled by it.
     """
-    faults = [F.when(typed_value(name).isNull(), f"invalid_{name}") for name in REQUIRED_COLUMNS]
+    required = {"fl_date": parsing.parse_date(F.col("fl_date"))}
+    required |= {name: parsing.parse_code(F.col(name)) for name in schemas.CODE_COLUMNS}
+    faults = [F.when(value.isNull(), f"invalid_{name}") for name, value in required.items()]
     if period is not None:
-        year, month = period
-        belongs = typed_value("year").eqNullSafe(year) & typed_value("month").eqNullSafe(month)
+        year, month = (parsing.parse_integer(F.col(name)) for name in ("year", "month"))
+        belongs = year.eqNullSafe(period[0]) & month.eqNullSafe(period[1])
         faults.append(F.when(~belongs, "other_period"))
     return F.coalesce(*faults)
 
@@ -50,12 +52,12 @@ def record_fault(period: tuple[Column | int, Column | int] | None = None) -> Col
 def month_batch(records: DataFrame, year: int, month: int, loaded_at: datetime) -> DataFrame:
     """The raw flights that text `records` report for one month."""
     sound = records.where(record_fault((year, month)).isNull())
-    return type_records(sound, loaded_at).select(*FLIGHTS.names)
+    return type_records(sound, loaded_at).selectExpr(*schemas.FLIGHTS.names)
 
 
 def type_flight_records(
-    spark: SparkSession, snapshot: str, loaded_at: datetime = REPORT_TIME
+    spark: SparkSession, snapshot: str, now: datetime = REPORT_TIME
 ) -> DataFrame:
     """Each delivered record with its date parsed, codes cleaned, numbers read and lineage set."""
-    typed = type_records(read_table(spark, snapshot, "flight_records"), loaded_at)
-    return typed.select("record_id", *FLIGHTS.names)
+    typed = type_records(read_table(spark, snapshot, "flight_records"), now)
+    return typed.selectExpr("record_id", *schemas.FLIGHTS.names)

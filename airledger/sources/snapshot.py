@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger import schemas
 
-# The clock of reports on a snapshot unless the caller gives another. It is fixed, so that the
-# same snapshot always gives the same report.
+# The clock and the period of reports on a snapshot unless the caller gives others. They are fixed,
+# so that the same snapshot always gives the same report.
 REPORT_TIME = datetime(2025, 1, 21, tzinfo=UTC)
+REPORT_YEAR = 2024
+RESTATED_MONTH = 11
 
 TABLE_SCHEMAS = {
     "flights": schemas.FLIGHTS,

@@ -4,6 +4,8 @@ The functions take `files`, a DataFrame with `path`, `landed_at` and `body`. A f
 or not at all, and all parsing stays in the JVM.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,7 @@ from airledger.operators.merging import last_per_key
 from airledger.schemas import WEATHER_KEY
 from airledger.sources.snapshot import read_table
 
-# The name of a year's file, and the array in `daily` that holds each measure.
-FILE_NAME = "hubs_daily_{year}.json"
+# The array in `daily` that holds each measure.
 MEASURE_ARRAYS = {
     "temp_max_c": "temperature_2m_max",
     "temp_min_c": "temperature_2m_min",
@@ -35,6 +36,26 @@ _STRICT_JSON = {
 }
 
 
+class Delivery(NamedTuple):
+    """A year's `outcome` of loaded, rejected or missing, and its days, repeats included."""
+
+    outcome: str
+    row_count: int = 0
+
+    @property
+    def is_accepted(self) -> bool:
+        return self.outcome == "loaded"
+
+
+def file_name(year: int) -> str:
+    return f"hubs_daily_{year}.json"
+
+
+def of_year(files: DataFrame, year: int) -> DataFrame:
+    """The files that are named for `year`. Their days may still lie outside it."""
+    return files.where(F.substring_index("path", "/", -1) == file_name(year))
+
+
 def flatten(files: DataFrame) -> DataFrame:
     """One row per day of each block of each readable file, with its `REVISION_ORDER` columns.
 
@@ -47,7 +68,8 @@ def flatten(files: DataFrame) -> DataFrame:
         F.posexplode(F.when(F.isnull("fault"), F.col("blocks"))).alias("block_pos", "block"),
     )
     values = {
-        name: F.get(f"block.daily.{array}", F.col("day_pos")) for name, array in MEASURE_ARRAYS.items()
+        name: F.get(f"block.daily.{array}", F.col("day_pos"))
+        for name, array in MEASURE_ARRAYS.items()
     }
     values["weather_code"] = F.round(values["weather_code"]).try_cast("int")
     return blocks.select("*", F.posexplode("block.daily.time").alias("day_pos", "day")).select(
@@ -67,7 +89,7 @@ def current_days(files: DataFrame) -> DataFrame:
 
 
 def assess(files: DataFrame) -> DataFrame:
-    """Each file's `fault`, null if it is readable, and the `block_count` and `day_count` it gives."""
+    """Each file's `fault`, null if it is readable, and its `block_count` and `day_count`."""
     days = F.aggregate(
         "blocks",
         F.lit(0).cast("long"),
@@ -82,6 +104,15 @@ def assess(files: DataFrame) -> DataFrame:
     )
 
 
+def judge_year(files: DataFrame) -> Delivery:
+    """Whether `files` may replace a year: there must be some, and all must be readable."""
+    totals = assess(files).agg(F.count("*"), F.count("fault"), F.sum("day_count"))
+    landed, unreadable, days = totals.first()
+    if not landed:
+        return Delivery("missing")
+    return Delivery("rejected") if unreadable else Delivery("loaded", days)
+
+
 def scan(files: DataFrame, report_path: str) -> DataFrame:
     """Write the unreadable files to the new folder `report_path`, and flatten the others."""
     unreadable = assess(files).where("fault IS NOT NULL").select("path", "fault")

@@ -70,11 +70,16 @@ def match_headers(files: Batches, aliases: Aliases) -> Batches:
             )
 
 
-def unpack_records(files: Batches, aliases: Aliases, columns: Sequence[str]) -> Batches:
+def unpack_records(
+    files: Batches, aliases: Aliases, columns: Sequence[str], thin_out: bool = False
+) -> Batches:
     """Rows of `path`, `fault`, `missing_columns`, `record_number` and the text of `columns`.
 
     Every file gives a row numbered 0, which carries its fault if it has one. Only a file that can
     be read to its end, and has all columns of `aliases`, goes on to give its records.
+
+    `thin_out` is for checks that look at each value by itself. It may leave out a record if
+    earlier ones have shown each of its values, but never the last record.
     """
     names = ["path", "fault", "missing_columns", "record_number", *columns]
     for archive in _archives(files):
@@ -89,13 +94,14 @@ def unpack_records(files: Batches, aliases: Aliases, columns: Sequence[str]) ->
                 fault, missing = "missing_columns", ", ".join(absent)
             elif columns:
                 chunks = archive.chunks(len(header), [places[name] for name in columns])
-        for numbers, values in chunks:
-            labels = (pa.repeat(label, len(numbers)) for label in _text([archive.path, fault, missing]))
-            yield pa.record_batch([*labels, pa.array(numbers, pa.int64()), *values], names=names)
+        labels = _text([archive.path, fault, missing])
+        for numbers, values in map(_first_sightings, chunks) if thin_out else chunks:
+            repeated = (pa.repeat(label, len(numbers)) for label in labels)
+            yield pa.record_batch([*repeated, pa.array(numbers, pa.int64()), *values], names=names)
 
 
 def find_column(header: Sequence[str], spellings: Sequence[str]) -> int | None:
-    """The place of the first spelling found: its leftmost exact match, else its rightmost loose one."""
+    """Where the first spelling found is: its leftmost exact match, else its rightmost loose one."""
     ignoring_case = {name.lower(): at for at, name in enumerate(header)}
     for spelling in spellings:
         if spelling.lower() in ignoring_case:
@@ -115,7 +121,8 @@ class _Archive:
         except _DAMAGE:
             self.fault = "not_zip"
             return
-        tables = [entry for entry in self._zip.infolist() if entry.filename.lower().endswith(".csv")]
+        members = self._zip.infolist()
+        tables = [member for member in members if member.filename.lower().endswith(".csv")]
         if tables:
             self._member, self.member_name = tables[0], tables[0].filename
         else:
@@ -203,7 +210,22 @@ def _pick(records: Iterable[tuple[int, list[str]]], places: Sequence[int]) -> It
     """Numbered records as columns, in which empty and absent fields are null."""
     for group in batched(records, _ROWS_PER_BATCH):
         numbers, rows = zip(*group)
-        yield numbers, [_text((row[at] if at < len(row) else "") or None for row in rows) for at in places]
+        fields = ([row[at] if at < len(row) else "" for row in rows] for at in places)
+        yield numbers, [_text(text or None for text in column) for column in fields]
+
+
+def _first_sightings(chunk: Chunk) -> Chunk:
+    """The outer records, and those in which some column shows a value for the first time.
+
+    The first may be the header, so its values do not count as seen.
+    """
+    numbers, columns = chunk
+    if len(numbers) <= 2:
+        return chunk
+    codes = (column[1:].dictionary_encode(null_encoding="encode").indices for column in columns)
+    firsts = (np.unique(code, return_index=True)[1] + 1 for code in codes)
+    kept = np.unique(np.concatenate([[0, len(numbers) - 1], *firsts]))
+    return np.take(numbers, kept), [column.take(kept) for column in columns]
 
 
 def _text(values: Iterable[str | None]) -> pa.Array:

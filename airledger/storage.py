@@ -43,6 +43,15 @@ def checkpoint_counting(rows: DataFrame, where: str = "true") -> tuple[DataFrame
     return saved, seen.get["matches"]
 
 
+def write_through(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to the new folder `path` as Parquet, and go on from there.
+
+    Spark then knows their true size, whereas a checkpoint keeps the estimate that it had before.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """`path` as Spark reports it: absolute, with its scheme and without a closing slash."""
     file_system, location = _resolve(spark, path)

@@ -15,7 +15,8 @@ from airledger.operators.joins import broadcast_if_few
 from airledger.sources import archives
 from airledger.sources.landing import ARCHIVES, FILES_PER_BATCH, Landing
 from airledger.storage import checkpoint_counting
-from airledger.streaming.sinks import BATCH_ID, BY_BATCH, start_stream, store_batch
+from airledger.streaming import sinks
+from airledger.streaming.sinks import BATCH_ID, BY_BATCH
 from airledger.warehouse import LIVE, Table, TableSpec, Warehouse
 
 LIVE_FLIGHTS = TableSpec(
@@ -24,6 +25,7 @@ LIVE_FLIGHTS = TableSpec(
     StructType([*schemas.FLIGHTS, *schemas.text_fields("path"), BATCH_ID]),
     partitioning=BY_BATCH,
     sort_by=("fl_date",),
+    rebalance=False,
 )
 ARCHIVE_OUTCOMES = TableSpec(
     LIVE,
@@ -42,28 +44,31 @@ def start_archive_ingest(
     """Append each sound archive to `live.flights`, and every file to `live.archive_outcomes`."""
     flights, outcomes = warehouse.table(LIVE_FLIGHTS), warehouse.table(ARCHIVE_OUTCOMES)
 
+    def enter_empty_files() -> None:
+        sinks.enter_empty_files(outcomes, landing, ARCHIVES, _outcomes)
+
     def write_batch(files: DataFrame, batch_id: int) -> None:
-        landed = files.unionByName(new_empty_files(landing, ARCHIVES, outcomes, batch_id))
-        verdicts, accepted = checkpoint_counting(archives.assess(landed), "fault IS NULL")
+        verdicts, accepted = checkpoint_counting(_outcomes(files), "fault IS NULL")
         if accepted:
             sound = broadcast_if_few(verdicts.where("fault IS NULL").select("path"), accepted)
             rows = archives.read_flights(files.join(sound, "path", "left_semi"), datetime.now(UTC))
-            store_batch(flights, rows, batch_id, rebalance=False)
-        outcome = F.when(F.isnull("fault"), "loaded").otherwise(F.col("verdict"))
-        store_batch(outcomes, verdicts.withColumn("outcome", outcome), batch_id)
+            sinks.store_batch(flights, rows, batch_id)
+        sinks.store_batch(outcomes, verdicts, batch_id)
+        if every:
+            enter_empty_files()
 
     stream = landing.stream_files(ARCHIVES, files_per_batch)
-    return start_stream(stream, warehouse, LIVE_FLIGHTS.name, write_batch, every)
+    enter_empty_files()
+    return sinks.start_stream(stream, warehouse, LIVE_FLIGHTS.name, write_batch, every)
 
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:
     """Each file's `outcome`, and the number of its rows that the table holds."""
-    stored = warehouse.table(LIVE_FLIGHTS).read().groupBy("path").agg(F.count("*").alias("table_rows"))
-    outcomes = warehouse.table(ARCHIVE_OUTCOMES).read().select("path", "outcome")
-    return outcomes.join(stored, "path", "left").fillna(0, ["table_rows"])
+    stored = warehouse.table(LIVE_FLIGHTS).read().groupBy("path").count()
+    outcomes = warehouse.table(ARCHIVE_OUTCOMES).read().join(stored, "path", "left")
+    return outcomes.selectExpr("path", "outcome", "coalesce(count, 0) AS table_rows")
 
 
-def new_empty_files(landing: Landing, part: str, ledger: Table, batch_id: int) -> DataFrame:
-    """The empty files that no earlier batch entered in `ledger`. A stream never delivers these."""
-    entered = ledger.read().where(F.col("batch_id") < batch_id)
-    return landing.empty_files(part).join(entered, "path", "left_anti")
+def _outcomes(files: DataFrame) -> DataFrame:
+    outcome = F.when(F.isnull("fault"), "loaded").otherwise(F.col("verdict"))
+    return archives.assess(files).withColumn("outcome", outcome)

@@ -9,7 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from airledger.functions import measures
 from airledger.functions.calendar import departure_minute, local_time
@@ -58,7 +65,7 @@ def start_delay_episodes(
 
     def write_batch(news: DataFrame, batch_id: int) -> None:
         merge = partial(merge_episodes, gap_minutes=gap_minutes)
-        fold_batch(table, _one_minute_episodes(news), batch_id, merge)
+        fold_batch(table, _short_episodes(news, gap_minutes), batch_id, merge)
 
     return start_stream(events, warehouse, DELAY_EPISODES.name, write_batch, every)
 
@@ -86,9 +93,19 @@ def merge_episodes(episodes: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def _one_minute_episodes(events: DataFrame) -> DataFrame:
-    """However busy an airport is, it thus brings at most one row per minute into the merge."""
-    time = local_time("minute")
-    return events.groupBy(
-        F.col("origin").alias("airport_iata"), time.alias("episode_start"), time.alias("episode_end")
-    ).agg(F.count("*").alias("delayed_flights"), F.sum("dep_delay").alias("total_delay_min"))
+def _short_episodes(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """Cut time into slots that are too short to hold a gap, and make one episode of each.
+
+    However busy an airport is, it thus brings only about one row per hour into the merge.
+    """
+    slot = F.floor(F.col("minute") / (gap_minutes + 1)).alias("slot")
+    return (
+        events.groupBy(F.col("origin").alias("airport_iata"), slot)
+        .agg(
+            F.min(local_time("minute")).alias("episode_start"),
+            F.max(local_time("minute")).alias("episode_end"),
+            F.count("*").alias("delayed_flights"),
+            F.sum("dep_delay").alias("total_delay_min"),
+        )
+        .drop("slot")
+    )

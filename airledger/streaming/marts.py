@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from airledger.analytics.weather import AIRPORT_DAY, bucket_of, severity
+from airledger.analytics.weather import bucket_of, severity
 from airledger.functions import measures
 from airledger.plans.marts import carrier_reliability
 from airledger.plans.staging import stage_flights, stage_weather
-from airledger.plans.star import as_legs
+from airledger.plans.star import AIRPORT_DAY, as_legs
 from airledger.streaming.sinks import start_stream, upsert_totals
 from airledger.warehouse import BY_FLIGHT_MONTH, LIVE, Partitioning, TableSpec, Warehouse
 
@@ -89,7 +89,9 @@ def start_weather_impact(
     return _maintain(warehouse, AIRPORT_DAYS, days, every)
 
 
-def _maintain(warehouse: Warehouse, spec: TableSpec, totals: DataFrame, every: str | None) -> StreamingQuery:
+def _maintain(
+    warehouse: Warehouse, spec: TableSpec, totals: DataFrame, every: str | None
+) -> StreamingQuery:
     table = warehouse.table(spec)
     return start_stream(
         totals, warehouse, spec.name, lambda changed, _: upsert_totals(table, changed), every

@@ -4,18 +4,20 @@ After a stop, Spark runs the unfinished batch again, with the same id and the sa
 uses a watermark, since a month may be reported at any time and nothing may be dropped as late.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField
 
+from airledger.sources.landing import Landing
+from airledger.storage import checkpoint_counting
 from airledger.warehouse import Partitioning, Table, Warehouse
 
 BATCH_ID = StructField("batch_id", LongType())
 BY_BATCH = Partitioning("batch_id", "bigint", "batch_id")
+NO_BATCH = -1
 
 
 def start_stream(
@@ -42,8 +44,11 @@ def start_stream(
 
 def upsert_totals(table: Table, totals: DataFrame) -> None:
     """Store the changed groups of a streaming aggregation. They are totals, so a replay is safe."""
-    with _computed_once(totals):
+    totals.persist()
+    try:
         table.upsert(totals)
+    finally:
+        totals.unpersist()
 
 
 def fold_batch(
@@ -55,25 +60,28 @@ def fold_batch(
     state. Rows carry the id of the last batch that went into their partition, and a replay passes
     over the partitions that have it already.
     """
-    with _computed_once(news):
-        touched = table.partitions_of(news)
-        done = table.partitions_of(table.read(touched).where(F.col("batch_id") == batch_id))
-        if pending := touched - done:
-            stored = table.read(pending).drop("batch_id")
-            unmerged = news.where(table.partition_value().isin(*pending))
-            combined = combine(stored.unionByName(unmerged))
-            table.replace_partitions(combined.withColumn("batch_id", F.lit(batch_id)))
+    touched = table.partitions_of(news)
+    done = table.partitions_of(table.read(touched).where(F.col("batch_id") == batch_id))
+    if pending := touched - done:
+        stored = table.read(pending).drop("batch_id")
+        unmerged = news.where(table.partition_value().isin(*pending))
+        combined = combine(stored.unionByName(unmerged))
+        table.replace_partitions(combined.withColumn("batch_id", F.lit(batch_id)))
 
 
-def store_batch(table: Table, rows: DataFrame, batch_id: int, rebalance: bool = True) -> None:
+def store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append `rows` to a table that is partitioned `BY_BATCH`. A replay overwrites itself."""
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), rebalance=rebalance)
+    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
 
-@contextmanager
-def _computed_once(rows: DataFrame) -> Iterator[None]:
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
+def enter_empty_files(
+    ledger: Table, landing: Landing, part: str, entries: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append the `entries` for those files without bytes whose `path` is not in `ledger` yet.
+
+    They are failed deliveries that must be reported, but Spark leaves them out of every batch.
+    """
+    unseen = landing.empty_files(part).join(ledger.read(), "path", "left_anti")
+    files, count = checkpoint_counting(unseen)
+    if count:
+        ledger.append(entries(files).withColumn("batch_id", F.lit(NO_BATCH)))

@@ -11,8 +11,8 @@ from airledger import schemas
 from airledger.operators.merging import last_per_key
 from airledger.sources import weather
 from airledger.sources.landing import FILES_PER_BATCH, WEATHER, Landing
-from airledger.streaming.archives import new_empty_files
-from airledger.streaming.sinks import BATCH_ID, BY_BATCH, fold_batch, start_stream, store_batch
+from airledger.streaming import sinks
+from airledger.streaming.sinks import BATCH_ID, BY_BATCH
 from airledger.warehouse import LIVE, WEATHER_DAILY, TableSpec, Warehouse
 
 # Each row remembers which revision it is, so that an older file cannot overwrite it later. The
@@ -56,14 +56,21 @@ def start_weather_upsert(
         days.replace(initial)
     latest = partial(last_per_key, keys=schemas.WEATHER_KEY, order=weather.REVISION_ORDER)
 
+    def faults(landed: DataFrame) -> DataFrame:
+        return weather.assess(landing.as_weather_files(landed)).where("fault IS NOT NULL")
+
+    def enter_empty_files() -> None:
+        sinks.enter_empty_files(unreadable, landing, WEATHER, faults)
+
     def write_batch(landed: DataFrame, batch_id: int) -> None:
-        empty = new_empty_files(landing, WEATHER, unreadable, batch_id)
-        verdicts = weather.assess(landing.as_weather_files(landed.unionByName(empty)))
-        store_batch(unreadable, verdicts.where("fault IS NOT NULL"), batch_id)
-        fold_batch(days, weather.flatten(landing.as_weather_files(landed)), batch_id, latest)
+        sinks.store_batch(unreadable, faults(landed), batch_id)
+        sinks.fold_batch(days, weather.flatten(landing.as_weather_files(landed)), batch_id, latest)
+        if every:
+            enter_empty_files()
 
     stream = landing.stream_files(WEATHER, files_per_batch)
-    return start_stream(stream, warehouse, LIVE_WEATHER.name, write_batch, every)
+    enter_empty_files()
+    return sinks.start_stream(stream, warehouse, LIVE_WEATHER.name, write_batch, every)
 
 
 def current_weather(warehouse: Warehouse) -> DataFrame:

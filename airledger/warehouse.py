@@ -50,7 +50,11 @@ def period(year: int, month: int) -> Partition:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """What a table holds and how it is laid out. `defaults` is SQL for columns that are left out."""
+    """What a table holds and how it is laid out.
+
+    `defaults` is SQL for columns that a write leaves out. `rebalance` shuffles the rows into files
+    of an even size. Tables of single flights do without: they are large, and come month by month.
+    """
 
     layer: str
     name: str
@@ -59,6 +63,7 @@ class TableSpec:
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    rebalance: bool = True
 
 
 FLIGHTS = TableSpec(
@@ -68,6 +73,7 @@ FLIGHTS = TableSpec(
     partitioning=BY_REPORTING_PERIOD,
     sort_by=("fl_date",),
     defaults={"source_file": "NULL", "loaded_at": "current_timestamp()"},
+    rebalance=False,
 )
 WEATHER_DAILY = TableSpec(
     RAW,
@@ -117,29 +123,30 @@ class Table:
         """The partitions that `rows` belong in."""
         return set(rows.agg(F.collect_set(self.partition_value())).first()[0])
 
+    def gather_statistics(self) -> None:
+        """Note the table's size in the catalog, without which Spark would never broadcast it."""
+        self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
+
     def append(self, rows: DataFrame) -> int:
         """Add `rows`, and return their number. The key is not checked."""
-        count, _ = self._write(rows, overwrite=False, rebalance=True)
+        count, _ = self._write(rows, overwrite=False)
         return count
 
-    def replace_partitions(
-        self, rows: DataFrame, also_clear: Collection[Partition] = (), rebalance: bool = True
-    ) -> int:
+    def replace_partitions(self, rows: DataFrame, also_clear: Collection[Partition] = ()) -> int:
         """Replace the partitions that `rows` belong in, and return the number of rows.
 
-        The partitions in `also_clear` are emptied if they get no rows. Pass `rebalance=False` for
-        rows that come grouped by partition already, which saves a shuffle.
+        The partitions in `also_clear` are emptied if they get no rows.
         """
-        count, written = self._write(rows, overwrite=True, rebalance=rebalance)
+        count, written = self._write(rows, overwrite=True)
         for partition in set(also_clear) - written:
             target = f"{self.name} PARTITION ({self.spec.partitioning.column} = '{partition}')"
             nulls = ", ".join("NULL" for _ in self._data_columns)
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
         return count
 
-    def replace(self, rows: DataFrame, rebalance: bool = True) -> int:
+    def replace(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows."""
-        return self.replace_partitions(rows, self._stored_partitions(), rebalance)
+        return self.replace_partitions(rows, self._stored_partitions())
 
     def upsert(self, changes: DataFrame, discard: Collection[Partition] = ()) -> None:
         """Merge `changes`, which hold each key once, by rewriting the partitions that they touch.
@@ -150,11 +157,13 @@ class Table:
         stored = self.read(self.partitions_of(changes) - set(discard))
         self.replace_partitions(overlay(stored, changes, self.spec.key), discard)
 
-    def _write(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> tuple[int, set]:
-        """Returns the number of rows and the partitions that got any."""
+    def _write(self, rows: DataFrame, overwrite: bool) -> tuple[int, set[Partition]]:
+        """Returns the number of rows and the partitions that got any.
+
+        Both are observed in the last stage, where Spark counts a repeated task only once.
+        """
         rows = self._conformed(rows)
-        if rebalance:
-            # Gives files of an even size: small partitions get one, and large ones are split.
+        if self.spec.rebalance:
             rows = rows.hint("rebalance", *self._partition_by)
         seen = Observation()
         partitions = (F.collect_set(column).alias("partitions") for column in self._partition_by)
@@ -229,17 +238,28 @@ class Warehouse:
     def full_name(self, layer: str, name: str) -> str:
         return f"{self.prefix}{layer}.{name}"
 
+    def holds(self, layer: str, name: str) -> bool:
+        """Whether this or an earlier session created the table."""
+        return storage.exists(self.spark, self._location(layer, name))
+
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes, created if absent."""
-        location = f"{self.root}/{spec.layer}/{spec.name}.parquet"
+        place = spec.layer, spec.name
         with self._registering:
-            return Table(self.spark, spec, self.full_name(spec.layer, spec.name), location)
+            return Table(self.spark, spec, self.full_name(*place), self._location(*place))
+
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The rows of the tables that the models are built from, which are created if absent."""
+        return {spec.name: self.table(spec).read() for spec in RAW_TABLES}
 
     def model_table(self, name: str, schema: StructType) -> Table:
         """A table of the analytics layer. The fact and the marts are partitioned by month."""
-        layouts = {"fl_date": BY_FLIGHT_MONTH, "month_start": BY_MONTH_START}
-        by_month = next((by for column, by in layouts.items() if column in schema.names), None)
-        return self.table(TableSpec(ANALYTICS, name, schema, partitioning=by_month))
+        layout = {}
+        if "fl_date" in schema.names:
+            layout = {"partitioning": BY_FLIGHT_MONTH, "rebalance": False}
+        elif "month_start" in schema.names:
+            layout = {"partitioning": BY_MONTH_START}
+        return self.table(TableSpec(ANALYTICS, name, schema, **layout))
 
     def published(self, name: str) -> DataFrame | None:
         """A table of the analytics layer, if the catalog has it."""
@@ -249,11 +269,10 @@ class Warehouse:
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of the analytics layer in full, columns included, and read it back."""
         previous = self.published(name)
-        if previous is not None and set(previous.dtypes) != set(rows.dtypes):
+        if previous is not None and _stored_columns(previous) != _stored_columns(rows):
             self.spark.sql(f"DROP TABLE {self.full_name(ANALYTICS, name)}")
         table = self.model_table(name, rows.schema)
-        # Rows of single flights come month by month as it is, and are too many to shuffle.
-        table.replace(rows, rebalance=table.spec.partitioning != BY_FLIGHT_MONTH)
+        table.replace(rows)
         return table.read()
 
     def publish_view(self, name: str, query: str) -> DataFrame:
@@ -261,6 +280,14 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(STAGING, name)} AS {query}")
         return self.spark.table(self.full_name(STAGING, name))
 
+    def _location(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}.parquet"
+
+
+def _stored_columns(model: DataFrame) -> list[tuple[str, str]]:
+    """The names and types in a model's files. Its month is in the names of their folders."""
+    return model.drop(BY_MONTH_START.column).dtypes
+
 
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

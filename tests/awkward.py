@@ -7,6 +7,7 @@ keys that coincide once cleaned occur throughout. Its damaged files are damaged
 import json
 import random
 from datetime import date, timedelta
+from itertools import pairwise
 
 from airledger.schemas import DELAY_CAUSES, FLIGHT_COLUMNS
 from tests import made_up
@@ -17,8 +18,12 @@ AIRPORTS = ["AAA", "AAA", "AAA", " aaa", "BBB", "bbb ", "CCC", "DDD", "ÉEE", "
 CLOCKS = [0, 5, 30, 100, 145, 400, 900, 930, 931, 1000, 1045, 1300, 2300, 2330, 2359, 2400]
 BAD_CLOCKS = [None, -5, 1275, 2401]
 DELAYS = [None, -20.0, -0.0, 0.0, 0.5, 14.5, 15.0, 15.5, 16.0, 30.0, 60.0, 61.0, 150.0, 2000.0]
+DURATIONS = [None, 0.0, 60.0, 61.0, 75.0, 90.0]
+RAIN = [None, 0, 1.5, 12]
 FLAGS = [0.0] * 9 + [None, 1.0, 1.0, 2.0, 0.5]
-NUMBERS = [None, "", " ", "0851", "850.5", "851.5", "1.2e3", "+16", " -3 ", "1d", "NaN", "1e999", "3e9"]
+NUMBERS = [None, "", " ", "0851", "850.5", "851.5", "1.2e3", "+16", " -3 "]
+NUMBERS += ["1d", "NaN", "1e999", "3e9"]
+NOTES = ["2024-03", "2024-05", "2024-11", "2024-3", "2024-07\n", "2024", None]
 
 # Two turns of a month, a leap day, both changes of summer time, and months without any flight.
 FIRST_DAYS = [(2023, 11, 27), (2024, 2, 26), (2024, 3, 6), (2024, 7, 1), (2024, 11, 1)]
@@ -29,7 +34,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     flights = _flights(chance)
     return {
-        "flights": flights,
+        "flights": _with_durations(random.Random(seed), flights),
         "flight_records": _records(chance, flights),
         "flight_archives": _archives(chance),
         "weather_daily": _weather(chance),
@@ -87,20 +92,29 @@ def _flights(chance: random.Random) -> list[dict]:
     ]
     outposts = [
         made_up.flight(date(2024, 7, 8 + step), origin=origin, dest=dest, arr_delay=None)
-        for step, (origin, dest) in enumerate([("BBB", "X1"), ("X1", "X2"), ("X2", "X3"), ("Y1", "Y2")])
+        for step, (origin, dest) in enumerate([*pairwise(["BBB", "X1", "X2", "X3"]), ("Y1", "Y2")])
     ]
     filed_late = made_up.flight(date(2024, 10, 30), month=11)
     return [*flights, *chance.choices(flights, k=200), *outposts, filed_late]
 
 
+def _with_durations(chance: random.Random, flights: list[dict]) -> list[dict]:
+    """Copies of a flight get the same durations, and so stay copies."""
+    names = ("crs_elapsed_time", "actual_elapsed_time", "air_time", "taxi_in")
+    drawn = {id(flight): {name: chance.choice(DURATIONS) for name in names} for flight in flights}
+    return [flight | drawn[id(flight)] for flight in flights]
+
+
 def _records(chance: random.Random, flights: list[dict]) -> list[dict]:
     pick = chance.choice
-    dates = ["11/2/2024", "11/02/2024 12:00:00 AM", " 2024-11-03 23:59:59", "2024-02-30", "2024", ""]
+    dates = ["11/2/2024", "11/02/2024 12:00:00 AM", " 2024-11-03 23:59:59"]
+    dates += ["2024-02-30", "2024", ""]
     codes = [None, "", " ", "\u00a0aaa\t", "bbb"]
     records = []
     for flight in flights:
         if flight["fl_date"].month in (2, 11) and chance.random() < 0.9:
-            texts = {name: str(flight[name]) for name in FLIGHT_COLUMNS if flight.get(name) is not None}
+            given = (name for name in FLIGHT_COLUMNS if flight.get(name) is not None)
+            texts = {name: str(flight[name]) for name in given}
             change = pick(
                 [{}] * 9
                 + [{"fl_date": pick(dates)}, {"dest": pick(codes)}]
@@ -164,7 +178,7 @@ def _weather_files(chance: random.Random) -> list[dict]:
                 "daily": {
                     "time": [str(day) for day in chance.choices(DAYS, k=12)],
                     "temperature_2m_max": None,
-                    "precipitation_sum": chance.choices([None, 0, 1.5, 12], k=chance.randint(8, 14)),
+                    "precipitation_sum": chance.choices(RAIN, k=chance.randint(8, 14)),
                     "weather_code": chance.choices([None, 61.0, 2.5, -2.5], k=12),
                 },
             }
@@ -175,7 +189,7 @@ def _weather_files(chance: random.Random) -> list[dict]:
     files = {f"d{number}/hubs_daily_2024.json": body() for number in range(5)}
     files |= {"d0/other.json": body(), "d1/hubs_daily_2023.json": body()[:-9], "d2/empty.json": ""}
     return [
-        {"path": path, "landed_at": NOW - timedelta(microseconds=chance.randint(0, 2)), "body": text}
+        {"path": path, "landed_at": NOW - chance.randint(0, 2) * timedelta.resolution, "body": text}
         for path, text in files.items()
     ]
 
@@ -188,7 +202,7 @@ def _runs(chance: random.Random) -> list[dict]:
             finished_at=chance.choice([None, NOW - timedelta(days=chance.randint(1, 3))]),
             status=chance.choice(["ok", "ok", " OK", "Error ", "", "ok\t", "running"]),
             row_count=chance.choice([None, 0, 500]),
-            notes=chance.choice(["2024-03", "2024-05", "2024-11", "2024-3", "2024-07\n", "2024", None]),
+            notes=chance.choice(NOTES),
         )
         for run_id in chance.sample(range(1, 500), 120)
     ]

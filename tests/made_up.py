@@ -123,12 +123,8 @@ def archive_path(month: int, drop: str = "a", year: int = 2024) -> str:
 
 def weather_body(*blocks: tuple[str, dict[str, float | None]]) -> str:
     """A weather file, from each airport's precipitation by day."""
-    return json.dumps(
-        [
-            {"airport_iata": code, "daily": {"time": [*rain], "precipitation_sum": [*rain.values()]}}
-            for code, rain in blocks
-        ]
-    )
+    daily = ({"time": [*rain], "precipitation_sum": [*rain.values()]} for _, rain in blocks)
+    return json.dumps([{"airport_iata": code, "daily": next(daily)} for code, _ in blocks])
 
 
 def land(landing, path: str, content: str | bytes, at: datetime | None = None) -> None:

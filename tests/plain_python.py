@@ -62,11 +62,13 @@ class Archive:
         if self.member is None:
             return "no_csv"
         text = packed.read(self.member).decode("utf-8-sig", errors="replace")
-        self.header, *lines = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
+        self.header, *lines = list(filter(None, csv.reader(io.StringIO(text, newline="")))) or [[]]
         places = {column: self.place(column) for column in ACCEPTED_HEADERS}
         if None not in places.values() and "\ufffd" not in text:
             padded = (line + [""] * len(self.header) for line in lines)
-            self.records = [{name: line[at] or None for name, at in places.items()} for line in padded]
+            self.records = [
+                {name: line[at] or None for name, at in places.items()} for line in padded
+            ]
         return "ok"
 
 

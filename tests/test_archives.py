@@ -19,7 +19,7 @@ from tests.plain_python import Archive, table_rows
 
 
 def files_of(spark, contents: dict[str, bytes]):
-    rows = [{"path": archive_path(3, drop), "content": content} for drop, content in contents.items()]
+    rows = [{"path": archive_path(3, drop), "content": data} for drop, data in contents.items()]
     return table(spark, "flight_archives", rows)
 
 
@@ -29,7 +29,8 @@ def by_drop(frame, *columns) -> dict:
 
 def unpack(content: bytes) -> list[dict]:
     file = {"path": ["p"], "content": [content], "fault": pa.nulls(1, pa.string())}
-    batches = zipped_csv.unpack_records([pa.record_batch(file)], {"x": ["X"], "z": ["Z"]}, ["z", "x"])
+    aliases = {"x": ["X"], "z": ["Z"]}
+    batches = zipped_csv.unpack_records([pa.record_batch(file)], aliases, ["z", "x"])
     rows = [row for batch in batches for row in batch.to_pylist()]
     return sorted(rows, key=lambda row: row["record_number"])
 
@@ -94,6 +95,18 @@ def test_a_verdict_points_at_the_first_faulty_record(spark):
     }
 
 
+def test_one_faulty_record_is_found_among_many_copies(spark):
+    sound = archive_text([record()] * 500)
+    contents = {
+        "joined": zipped({"a.csv": sound + sound}),
+        "blank": archive([record()] * 300 + [record(dest=" ")] + [record()] * 300),
+    }
+    assert by_drop(archives.assess(files_of(spark, contents)), "fault", "detail", "records") == {
+        "joined": ("invalid_fl_date", "record 501", 1001),
+        "blank": ("invalid_dest", "record 301", 601),
+    }
+
+
 @pytest.mark.parametrize(
     ("header", "place"),
     [
@@ -139,4 +152,5 @@ def test_a_damaged_archive_gives_all_of_its_records_or_none(compression, damage)
     for place, byte in damage.items():
         content[place] = byte
     first, *records = unpack(bytes(content))
-    assert [(row["x"], row["z"]) for row in records] == ([] if first["fault"] else [("1", "2")] * 20)
+    expected = [] if first["fault"] else [("1", "2")] * 20
+    assert [(row["x"], row["z"]) for row in records] == expected

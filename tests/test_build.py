@@ -22,12 +22,14 @@ def test_published_models_match_their_definitions(warehouse, typical_snapshot):
     restore_snapshot(warehouse, typical_snapshot)
     build = build_models(warehouse)
     assert [result.model for result in build.results] == list(MODELS)
+    counts = dict(rows_of(build.summary(warehouse.spark), "model", "row_count"))
     for result in build.results:
         model = result.model
         assert_matches_sql(result.rows, portable_sql(model.name), typical_snapshot)
         name = warehouse.full_name(model.layer, model.name)
-        assert result.row_count == warehouse.spark.table(name).count()
-        assert (warehouse.spark.catalog.getTable(name).tableType == "VIEW") == (model.kind == "view")
+        assert counts[model.name] == warehouse.spark.table(name).count()
+        is_view = warehouse.spark.catalog.getTable(name).tableType == "VIEW"
+        assert is_view == (model.kind == "view")
 
 
 def test_a_failed_check_skips_what_is_built_from_the_model(spark, warehouse):
@@ -80,7 +82,8 @@ def test_an_interrupted_incremental_refresh_still_ends_equal_to_a_rebuild(spark,
 def test_the_route_mart_keeps_the_files_of_unaffected_months(spark, warehouse):
     stored = [flight(MARCH), flight(APRIL)]
     warehouse.table(FLIGHTS).append(table(spark, "flights", stored))
-    routes = warehouse.publish_table("mart_route_performance", route_performance(legs(spark, stored)))
+    routes = route_performance(legs(spark, stored))
+    warehouse.publish_table("mart_route_performance", routes)
     mart = warehouse.model_table("mart_route_performance", routes.schema)
     april = {name for name in data_files(mart) if str(APRIL) in name}
 

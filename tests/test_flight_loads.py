@@ -7,7 +7,17 @@ from airledger.jobs.flights import load_flight_year, restate_month, verify_load
 from airledger.schemas import FLIGHT_COLUMNS
 from airledger.warehouse import FLIGHTS, INGESTION_RUNS, period
 from tests.comparing import rows_of
-from tests.made_up import NOW, archive_path, data_files, flight, land, land_archive, record, run, table
+from tests.made_up import (
+    NOW,
+    archive_path,
+    data_files,
+    flight,
+    land,
+    land_archive,
+    record,
+    run,
+    table,
+)
 
 
 def first_of(month: int) -> date:
@@ -68,7 +78,8 @@ def test_a_stopped_load_resumes_without_redoing_finished_months(warehouse, landi
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        load_flight_year(warehouse, landing, 2024, NOW, [[1, 2], [3], [4]], on_written=stop_in_march)
+        commits = [[1, 2], [3], [4]]
+        load_flight_year(warehouse, landing, 2024, NOW, commits, on_written=stop_in_march)
     assert new_audit(warehouse) == [(41, "2024-01", 2), (42, "2024-02", 0)]
     january = {name for name in data_files(flights) if "period=202401" in name}
 
@@ -84,6 +95,18 @@ def test_a_stopped_load_resumes_without_redoing_finished_months(warehouse, landi
     ]
 
 
+def test_an_archive_that_changes_after_its_check_is_not_audited(warehouse, landing, flights):
+    for month in (1, 2):
+        land_archive(landing, month, [record(first_of(month))])
+
+    def break_february(_):
+        land(landing, f"flights/{archive_path(2)}", bytes(2000))
+
+    with pytest.raises(RuntimeError, match="changed during the load"):
+        load_flight_year(warehouse, landing, 2024, NOW, [[1], [2]], on_written=break_february)
+    assert new_audit(warehouse) == [(41, "2024-01", 1)]
+
+
 def test_resuming_does_not_trust_the_work_of_another_run(warehouse, landing, flights):
     land_archive(landing, 1, [record(first_of(1))])
     load_flight_year(warehouse, landing, 2024, NOW)

@@ -1,10 +1,12 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.errors import ConstraintError, MissingSourceError
 from airledger.jobs.validation import require_sources, source_coverage
 from airledger.schemas import FLIGHT_COLUMNS
+from airledger.session import overridden
 from tests.comparing import rows_of
 from tests.made_up import EARLIER, NOW, archive_path, csv_text, land, land_archive, record
 
@@ -28,7 +30,8 @@ def test_the_delivery_log_overrides_modification_times(landing):
 
 def test_a_lookup_keeps_quotes_spaces_and_empty_text(landing):
     land(landing, "carrier_names.csv", 'carrier_code,carrier_name\nA," x, ""é"" "\nB,\nC,""\n, y\n')
-    assert rows_of(landing.carrier_names()) == [(None, " y"), ("A", ' x, "é" '), ("B", None), ("C", "")]
+    expected = [(None, " y"), ("A", ' x, "é" '), ("B", None), ("C", "")]
+    assert rows_of(landing.carrier_names()) == expected
 
 
 def test_a_lookup_that_has_not_landed_is_an_error(landing):
@@ -45,6 +48,15 @@ def test_extracts_are_read_by_column_name(landing):
     ]
 
 
+@pytest.mark.parametrize(("origin", "is_split"), [('say "A", or B', True), ("A\nB", False)])
+def test_a_large_extract_is_split_unless_a_field_holds_a_line_break(landing, origin, is_split):
+    land(landing, "extracts/a.csv", "\ufeff\n" + csv_text([record(origin=origin)] * 300))
+    with overridden(landing.spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        records = landing.extracts()
+        assert (records.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert rows_of(records.groupBy("origin").count()) == [(origin, 300)]
+
+
 def test_an_extract_without_a_column_is_an_error(landing):
     land(landing, "extracts/a.csv", csv_text([record()], FLIGHT_COLUMNS[1:]))
     with pytest.raises(ConstraintError, match="fl_date"):

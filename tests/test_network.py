@@ -1,14 +1,16 @@
 from datetime import date, datetime
 from itertools import pairwise
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.network.journeys import shortest_routes, soonest_arrivals
 from airledger.network.structure import carrier_networks, rank_airports
-from airledger.operators import joins
+from airledger.operators import graph, joins
+from airledger.session import overridden
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import flight, legs
-from tests.settings import settings
 
 
 @pytest.fixture(params=["broadcast", "shuffled"], autouse=True)
@@ -17,7 +19,7 @@ def join_strategy(request, spark, monkeypatch):
     if request.param == "shuffled":
         monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", -1)
         changes["spark.sql.autoBroadcastJoinThreshold"] = "-1"
-    with settings(spark, changes):
+    with overridden(spark, changes):
         yield
 
 
@@ -44,6 +46,15 @@ def test_networks_follow_long_chains_within_one_carrier(spark):
     assert_rows(carrier_networks(legs(spark, flights)), expected)
 
 
+def test_a_very_long_chain_is_joined_up_in_few_steps(spark):
+    chains = spark.range(3000).where("id != 999").selectExpr("id AS source", "id + 1 AS target")
+    with mock.patch.object(graph, "as_lookup", wraps=graph.as_lookup) as step:
+        members = graph.connected_components(chains)
+    spans = members.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    assert rows_of(spans.drop("component")) == [(0, 999, 1000), (1000, 3000, 2001)]
+    assert step.call_count < 25
+
+
 def test_fewest_legs_and_fewest_miles_may_take_different_paths(spark):
     miles = [("AD", 900), ("AD", 800), ("AB", 100), ("BC", 100), ("CD", 100), ("EA", 5), ("AF", 0)]
     flights = legs(spark, [flight(origin=a, dest=b, distance=length) for (a, b), length in miles])

@@ -13,14 +13,13 @@ from airledger.operators.nearest import nearest_site
 from airledger.operators.percentiles import exact_percentiles
 from airledger.operators.ranking import number_rows
 from airledger.operators.sampling import stratified_sample
-from airledger.session import literal_rows
+from airledger.session import literal_rows, overridden
 from tests.comparing import assert_rows, rows_of
-from tests.settings import settings
 
 
 def test_numbering_runs_on_across_slices(spark):
     rows = spark.range(3000).selectExpr("if(id < 1000, NULL, id * 7 % 50) AS tied", "id")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(rows, ["tied", "id"])
         assert numbered.select(F.spark_partition_id()).distinct().count() > 4
     assert rows_of(numbered) == [(place, *row) for place, row in enumerate(rows_of(rows), 1)]
@@ -37,7 +36,8 @@ def test_percentiles_are_exact_for_any_values(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     percents = {f"p{percent}": percent for percent in (1, 7, 20, 30, 40, 50, 90, 99, 100)}
-    found = exact_percentiles(literal_rows(spark, rows, "name string, x double"), ["name"], "x", percents)
+    frame = literal_rows(spark, rows, "name string, x double")
+    found = exact_percentiles(frame, ["name"], "x", percents)
     expected = []
     for name, values in groups.items():
         ranks = [-(-len(values) * percent // 100) for percent in percents.values()]
@@ -51,7 +51,10 @@ def test_the_nearest_site_is_found_in_dense_clusters_and_at_the_globes_seams(spa
     def scatter(count: int, degrees: float) -> list[tuple[float, float]]:
         centres = [(40, -100), (0, 180), (89.9, 0)]
         return [
-            (min(lat + chance.gauss(0, degrees), 90), (lon + chance.gauss(180, degrees)) % 360 - 180)
+            (
+                min(lat + chance.gauss(0, degrees), 90),
+                (lon + chance.gauss(180, degrees)) % 360 - 180,
+            )
             for lat, lon in chance.choices(centres, k=count)
         ]
 

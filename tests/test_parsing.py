@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from airledger.functions import parsing
 from airledger.functions.calendar import minute_of_day
-from airledger.session import literal_rows
+from airledger.session import literal_rows, overridden
 from airledger.sources.records import record_fault
 from tests.made_up import record, table
-from tests.settings import settings
 
 FIFTH = date(2024, 11, 5)
-JUNK = [None, "", " ", "1d", "1f", "NaN", "inf", "1,204", "0x1F", "١٢", "--", ".", "1e", "5\n", "\t5"]
+JUNK = [None, "", " ", "1d", "1f", "NaN", "inf", "1,204", "0x1F", "0x1p3", "١٢", "5\n", "\t5"]
+JUNK += ["--", ".", "1e", "e5", "1 2", "- 3", "1.2.3", "1e1.5"]
 
 CASES = {
     parsing.parse_double: {
@@ -60,7 +60,7 @@ CASES = {
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("parse", CASES, ids=lambda parse: parse.__name__)
 def test_parsers(spark, parse, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         texts = literal_rows(spark, [[text] for text in CASES[parse]], "text string").repartition(2)
         assert dict(texts.select("text", parse(F.col("text"))).collect()) == CASES[parse]
 

@@ -53,7 +53,8 @@ def test_cancellations_are_told_better_than_by_the_base_rate(spark, large_snapsh
 def test_the_route_forecast_beats_the_overall_rate(spark, large_snapshot):
     routes = route_forecast.route_on_time_forecast(spark, large_snapshot).toPandas()
     (month,) = routes.month_start.unique()
-    overall = share_before(read_legs(spark, large_snapshot).where(ARRIVED), month, "arr_delay <= 15")
+    arrived = read_legs(spark, large_snapshot).where(ARRIVED)
+    overall = share_before(arrived, month, "arr_delay <= 15")
 
     def error(forecast) -> float:
         return np.sum(routes.flight_count * (routes.on_time_rate - forecast) ** 2)
@@ -72,7 +73,8 @@ def test_no_prediction_depends_on_the_outcomes_that_it_predicts(spark, awkward_s
             changed = F.expr(f"if(fl_date >= '{since}', {value}, {name})")
             return as_legs(stage_flights(stored.withColumn(name, changed)))
 
-        delayed, dropped = with_outcome("arr_delay", arr_delay), with_outcome("cancelled", cancelled)
+        delayed = with_outcome("arr_delay", arr_delay)
+        dropped = with_outcome("cancelled", cancelled)
         late = flight_risk.predict_late_arrivals(delayed, weather, SCORE_FROM, f"{folder}/late")
         days = flight_risk.predict_cancellations(dropped, weather, SCORE_FROM, f"{folder}/days")
         routes = route_forecast.forecast_latest_month(with_outcome("arr_delay", arr_delay, latest))
@@ -144,5 +146,6 @@ def test_peer_groups_are_tight_and_settled(spark, request, data):
 def test_peer_groups_with_equal_profiles_and_constant_features(spark, delays, groups):
     rows = [(code, 0.1, delay, 10.0, 0.8) for code, delay in zip("ABCDEFG", delays)]
     columns = ", ".join(f"{name} double" for name in peer_groups.FEATURES)
-    grouped = peer_groups.group_profiles(literal_rows(spark, rows, f"airport_iata string, {columns}"))
+    profiles = literal_rows(spark, rows, f"airport_iata string, {columns}")
+    grouped = peer_groups.group_profiles(profiles)
     assert "".join(group for _, group in rows_of(grouped, "airport_iata", "cluster_id")) == groups

@@ -17,7 +17,8 @@ AT_ONCE = timedelta(0)
 
 def test_a_run_goes_from_landed_files_to_marts_despite_a_rejected_month(warehouse, landing):
     land_lookups(landing)
-    land_archive(landing, 3, [record(arr_delay="15"), record(arr_delay="45"), record(cancelled="1")])
+    march = [record(arr_delay="15"), record(arr_delay="45"), record(cancelled="1")]
+    land_archive(landing, 3, march)
     land_archive(landing, 4, [record()])
     land(landing, "weather/hubs_daily_2024.json", made_up.weather_body(("AAA", {"2024-03-05": 10})))
 

@@ -7,7 +7,7 @@ import pytest
 
 from airledger.analytics import sketches
 from airledger.analytics.samples import stratified_flight_sample
-from airledger.plans.star import ROUTE, read_legs
+from airledger.plans.star import FLIGHT_KEY, ROUTE, read_legs
 from airledger.schemas import FLIGHT_COLUMNS, REPORTED_FLIGHT
 from airledger.sources.csv_files import read_lookup
 from airledger.sources.snapshot import read_table
@@ -39,7 +39,7 @@ def test_quantiles_stay_within_their_rank_error(spark, snapshot):
 def test_distinct_services_come_from_stored_sketches(spark, snapshot, tmp_path):
     numbered = read_legs(spark, snapshot).where("flight_number IS NOT NULL")
     services = defaultdict(Counter)
-    for carrier, day, *service in rows_of(numbered, "carrier_code", "fl_date", "flight_number", *ROUTE):
+    for day, carrier, *service in rows_of(numbered, *FLIGHT_KEY):
         for period in (f"{day:%Y-%m}", f"{day:%Y}", "ALL"):
             services[carrier, period][tuple(service)] += 1
 
@@ -63,16 +63,17 @@ def test_heavy_routes_are_those_of_an_exact_count(spark, snapshot):
 
 def test_a_route_exactly_on_the_share_is_found_among_many_rare_ones(spark):
     flights = spark.range(100_000).selectExpr(
-        "CASE WHEN id < 200 THEN 'ON' WHEN id < 399 THEN 'UNDER' ELSE string(id) END origin_airport",
+        "if(id < 200, 'ON', if(id < 399, 'UNDER', string(id))) AS origin_airport",
         "'X' AS dest_airport",
     )
     assert rows_of(sketches.heavy_routes(flights.repartition(7))) == [("ON", "X", 200, 100_000)]
 
 
-def test_the_sample_covers_every_stratum_and_its_extract_holds_stored_rows(spark, snapshot, tmp_path):
+def test_the_sample_covers_every_stratum_and_holds_stored_rows(spark, snapshot, tmp_path):
     drawn = stratified_flight_sample(spark, snapshot, str(tmp_path / "extract"))
     months = read_legs(spark, snapshot).selectExpr("carrier_code", "trunc(fl_date, 'month')")
-    expected = [(*stratum, size, -(-size // 100)) for stratum, size in Counter(rows_of(months)).items()]
+    sizes = Counter(rows_of(months))
+    expected = [(*stratum, size, -(-size // 100)) for stratum, size in sizes.items()]
     assert rows_of(drawn.groupBy("carrier_code", "month_start", "stratum_rows").count()) == expected
 
     written = Counter(rows_of(read_lookup(spark, str(tmp_path / "extract"), REPORTED_FLIGHT)))

@@ -24,12 +24,14 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, flights):
     others = {name for name in data_files(flights) if "period=202403" not in name}
     assert flights.replace_partitions(table(spark, "flights", [flight(dest="NEW")] * 2)) == 2
     assert others < data_files(flights)
-    assert rows_of(flights.read(), "month", "dest") == [(None, "BBB"), (3, "NEW"), (3, "NEW"), (4, "BBB")]
+    expected = [(None, "BBB"), (3, "NEW"), (3, "NEW"), (4, "BBB")]
+    assert rows_of(flights.read(), "month", "dest") == expected
 
 
 def test_a_write_that_fails_changes_nothing(spark, flights):
     before = rows_of(flights.read())
-    broken = table(spark, "flights", [flight(dest="NEW"), flight(APRIL, origin=None)]).repartition(2)
+    rows = [flight(dest="NEW"), flight(APRIL, origin=None)]
+    broken = table(spark, "flights", rows).repartition(2)
     for write in (flights.append, flights.replace_partitions, flights.replace):
         with pytest.raises(Exception, match="flights.origin is null"):
             write(broken)
@@ -66,7 +68,8 @@ def test_two_warehouses_cannot_share_namespaces(spark, warehouse, tmp_path):
 def test_publishing_drops_months_that_are_gone_and_follows_new_columns(spark, warehouse):
     rows = table(spark, "flights", [flight(), flight(APRIL)])
     warehouse.publish_table("model", rows.select("fl_date", "origin"))
-    republished = warehouse.publish_table("model", rows.where("month = 4").select("fl_date", "distance"))
+    april = rows.where("month = 4").select("fl_date", "distance")
+    republished = warehouse.publish_table("model", april)
     assert rows_of(republished) == [(APRIL, 500.0)]
 
 

@@ -23,7 +23,8 @@ def block(**daily) -> str:
 @pytest.mark.parametrize("data", ["typical_snapshot", "awkward_snapshot"])
 def test_readers_agree_with_plain_python(spark, request, data):
     snapshot = request.getfixturevalue(data)
-    files, plain = read_table(spark, snapshot, "weather_files"), table_rows(snapshot, "weather_files")
+    files = read_table(spark, snapshot, "weather_files")
+    plain = table_rows(snapshot, "weather_files")
     days = {file["path"]: weather_days(file["body"]) for file in plain}
 
     flat = [(path, *day) for path, found in days.items() for day in found or []]
@@ -33,8 +34,9 @@ def test_readers_agree_with_plain_python(spark, request, data):
         current.select("airport_iata", "weather_date", *weather.MEASURE_ARRAYS, "path"),
         [key + values for key, values in latest_weather(plain).items()],
     )
+    verdicts = weather.weather_file_verdicts(spark, snapshot)
     assert_rows(
-        weather.weather_file_verdicts(spark, snapshot).selectExpr("path", "isnull(fault)", "day_count"),
+        verdicts.selectExpr("path", "isnull(fault)", "day_count"),
         [(path, found is not None, len(found or [])) for path, found in days.items()],
     )
 

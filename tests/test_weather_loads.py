@@ -6,7 +6,17 @@ from airledger.jobs.audit import REJECTED_FILES
 from airledger.jobs.weather import merge_weather, reload_weather_year, upsert_hubs
 from airledger.warehouse import AIRPORTS, INGESTION_RUNS, WEATHER_DAILY
 from tests.comparing import rows_of
-from tests.made_up import DAY, EARLIER, NOW, airport, land, land_lookups, table, weather_body, weather_day
+from tests.made_up import (
+    DAY,
+    EARLIER,
+    NOW,
+    airport,
+    land,
+    land_lookups,
+    table,
+    weather_body,
+    weather_day,
+)
 
 LAST_YEAR = date(2023, 12, 31)
 STORED = [("AAA", LAST_YEAR, 1.0, EARLIER), ("AAA", DAY, 1.0, EARLIER), ("BBB", DAY, 1.0, EARLIER)]
@@ -25,13 +35,15 @@ def held(warehouse) -> list[tuple]:
 
 
 def audit(warehouse) -> list[tuple]:
-    return rows_of(warehouse.table(INGESTION_RUNS).read(), "run_id", "source_name", "row_count", "notes")
+    runs = warehouse.table(INGESTION_RUNS).read()
+    return rows_of(runs, "run_id", "source_name", "row_count", "notes")
 
 
 def test_a_reload_drops_the_year_and_upserts_the_latest_revisions(warehouse, landing):
     newer = weather_body(("AAA", {"2024-03-05": 7}), ("AAA", {"2024-03-05": None, "2025-01-01": 3}))
     land(landing, "weather/a/hubs_daily_2024.json", newer, at=NOW)
-    land(landing, "weather/b/hubs_daily_2024.json", weather_body(("AAA", {"2024-03-05": 9})), EARLIER)
+    older = weather_body(("AAA", {"2024-03-05": 9}))
+    land(landing, "weather/b/hubs_daily_2024.json", older, at=EARLIER)
     land(landing, "weather/b/hubs_daily_2023.json", "not for this year")
     expected = [STORED[0], ("AAA", DAY, None, NOW), ("AAA", date(2025, 1, 1), 3.0, NOW)]
 
@@ -61,7 +73,8 @@ def test_a_missing_or_unreadable_file_changes_only_the_hubs(warehouse, landing):
 
 
 def test_a_merge_deletes_nothing_and_passes_over_unreadable_files(warehouse, landing):
-    land(landing, "weather/x.json", weather_body(("AAA", {"2024-03-05": 1}), ("aaa", {"2024-03-05": 2})))
+    body = weather_body(("AAA", {"2024-03-05": 1}), ("aaa", {"2024-03-05": 2}))
+    land(landing, "weather/x.json", body)
     land(landing, "weather/y.json", "[{")
     merged = merge_weather(warehouse, landing.weather_files(), NOW)
     assert rows_of(merged, "airport_iata", "weather_date", "loaded_at", "action") == [
@@ -70,12 +83,17 @@ def test_a_merge_deletes_nothing_and_passes_over_unreadable_files(warehouse, lan
         ("BBB", DAY, EARLIER, "kept"),
         ("aaa", DAY, NOW, "inserted"),
     ]
-    assert rows_of(warehouse.table(REJECTED_FILES).read(), "path", "fault") == [("y.json", "malformed")]
+    rejected = warehouse.table(REJECTED_FILES).read()
+    assert rows_of(rejected, "path", "fault") == [("y.json", "malformed")]
 
 
 def test_listed_airports_become_hubs_and_the_last_entry_wins(spark, warehouse):
     airports = warehouse.table(AIRPORTS)
-    stored = [airport("AAA", is_hub=False, city="Old"), airport("BBB", is_hub=False), airport("CCC")]
+    stored = [
+        airport("AAA", is_hub=False, city="Old"),
+        airport("BBB", is_hub=False),
+        airport("CCC"),
+    ]
     airports.append(table(spark, "airports", stored))
     listed = [airport("AAA", list_pos=9), airport("AAA", list_pos=2, city="New"), airport("bbb")]
     for _ in range(2):
