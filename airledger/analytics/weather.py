@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions import measures, moments
+from airledger.operators.joins import left_lookup
 from airledger.operators.nearest import nearest_site
 from airledger.operators.ranking import run_label
 from airledger.plans.staging import UNKNOWN, WEATHER_BUCKETS, clean_code, stg_weather_daily
 from airledger.plans.star import AIRPORT_DAY, ROUTE, per_origin_day, read_legs
 from airledger.sources.snapshot import read_table
+from airledger.storage import checkpoint
 
 _SEVERE = len(WEATHER_BUCKETS)
 
@@ -77,9 +79,10 @@ def cross_both_ends(legs: DataFrame, staged_weather: DataFrame) -> DataFrame:
 
     After the first join the flights are summed per destination and day, so the second is small.
     """
-    at_origin, at_dest = (worst_weather(staged_weather, end) for end in ROUTE)
+    days = checkpoint(worst_weather(staged_weather))
+    at_origin, at_dest = (days.withColumnRenamed("airport_iata", end) for end in ROUTE)
     return (
-        legs.join(at_origin, ["origin_airport", "fl_date"], "left")
+        left_lookup(legs, at_origin, ["origin_airport", "fl_date"])
         .groupBy(F.col("severity").alias("origin_severity"), "dest_airport", "fl_date")
         .agg(
             measures.flight_count(),

@@ -108,7 +108,8 @@ def attach_models(warehouse: Warehouse, thresholds: Thresholds = STANDARD) -> No
 
     A session without a metastore needs this before it can query what another session built.
     """
-    definitions = define_models(warehouse.raw_tables())
+    blanks = define_models({name: rows.limit(0) for name, rows in warehouse.raw_tables().items()})
+    warehouse.table(WEATHER_DAILY).gather_statistics()
     views = _view_queries(warehouse, thresholds)
     for model in MODELS:
         if warehouse.spark.catalog.tableExists(warehouse.full_name(model.layer, model.name)):
@@ -116,7 +117,7 @@ def attach_models(warehouse: Warehouse, thresholds: Thresholds = STANDARD) -> No
         if model.kind == "view":
             warehouse.publish_view(model.name, views[model.name])
         elif warehouse.holds(model.layer, model.name):
-            warehouse.model_table(model.name, definitions[model.name].schema)
+            warehouse.model_table(model.name, blanks[model.name].schema)
 
 
 def _view_queries(warehouse: Warehouse, thresholds: Thresholds) -> Mapping[str, str]:

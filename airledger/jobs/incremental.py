@@ -52,11 +52,11 @@ def refresh_models(
         return
 
     weather = warehouse.table(WEATHER_DAILY).read({month.year for month in months})
-    enriched = staging.attach_origin_weather(
+    news = star.flight_fact(
         staging.stage_flights(_flights_of(warehouse, months), thresholds),
         staging.stage_weather(weather, thresholds),
     )
-    fact = _rewrite(warehouse, FACT, star.flight_fact(enriched), months)
+    fact = _rewrite(warehouse, FACT, news, months)
     changed = fact.read(months)
     rewrites = [partial(_rewrite, warehouse, m.name, m.function(changed), months) for m in MARTS]
     marts = {table.spec.name: table.read() for table in run_together(warehouse.spark, rewrites)}

@@ -1,16 +1,20 @@
-"""Broadcasts that stand behind a count of the rows.
+"""Joins to tables that are small today but grow. Every broadcast stands behind a count of its rows.
 
-Spark judges an aggregate by the size of its input. It would shuffle all flights before finding out
-that the other side of a join has a few hundred rows; counting that side first avoids the shuffle.
+Spark judges an aggregate by the size of its input. It would shuffle the large side of a join before
+finding out that the other has a few hundred rows; counting that side first avoids the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.storage import checkpoint_counting
 
-# For rows of a short key and a few numbers, this is some tens of megabytes.
-BROADCAST_ROW_LIMIT = 500_000
+# For rows of a short key and a few numbers, this is about a hundred megabytes.
+BROADCAST_ROW_LIMIT = 1_000_000
+# A value is hot if it has at least this share of the rows, so at most 200 values are.
+HOT_SHARE = 0.005
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -21,3 +25,30 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute the narrow side of a join once, and broadcast it if it turns out to be small."""
     return broadcast_if_few(*checkpoint_counting(rows))
+
+
+def left_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], traffic: DataFrame | None = None
+) -> DataFrame:
+    """A left join of many `rows` to a narrow `lookup`, in which no hot key is ever shuffled.
+
+    A lookup of few rows is broadcast. Of a larger one, only the part for the hot values of the
+    first key is, and the other rows meet the rest in a shuffle. `traffic` may name a cheaper
+    source than `rows` for finding those values.
+    """
+    keys = list(keys)
+    if lookup.count() <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(lookup), keys, "left")
+    hot = hot_values(rows if traffic is None else traffic, keys[0])
+    if not hot:
+        return rows.join(lookup, keys, "left")
+    is_hot = F.col(keys[0]).isin(hot).eqNullSafe(True)
+    in_place = rows.where(is_hot).join(as_lookup(lookup.where(is_hot)), keys, "left")
+    return in_place.unionByName(rows.where(~is_hot).join(lookup.where(~is_hot), keys, "left"))
+
+
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The values of `column` that have at least `HOT_SHARE` of the rows."""
+    counts = rows.groupBy(column).count()
+    hot = counts.where(F.col("count") >= HOT_SHARE * counts.select(F.sum("count")).scalar())
+    return [value for value, _ in hot.collect()]

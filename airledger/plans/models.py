@@ -48,12 +48,10 @@ STAGES = (
             staging.attach_origin_weather,
             ("stg_flights", "stg_weather_daily"),
         ),
-    ),
-    (
         Model("dim_date", ANALYTICS, star.date_dimension, ("stg_flights",)),
         Model("dim_carrier", ANALYTICS, star.carrier_dimension, ("stg_flights", "carrier_names")),
         Model("dim_airport", ANALYTICS, star.airport_dimension, ("stg_flights", "stg_airports")),
-        Model("fct_flights", ANALYTICS, star.flight_fact, ("int_flights_enriched",)),
+        Model("fct_flights", ANALYTICS, star.flight_fact, ("stg_flights", "stg_weather_daily")),
     ),
     MARTS,
 )
@@ -61,7 +59,7 @@ MODELS = tuple(model for stage in STAGES for model in stage)
 
 
 def define_models(raw_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The raw tables and every model over them by name, without computing or storing anything."""
+    """The raw tables and every model over them by name. None of them is published."""
     relations = dict(raw_tables)
     for model in MODELS:
         relations[model.name] = model.define(relations)

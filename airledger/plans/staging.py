@@ -8,9 +8,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger import schemas
+from airledger.operators.joins import left_lookup
 from airledger.sources.snapshot import read_table
 
 # From best to worst.
@@ -35,7 +35,8 @@ _FLIGHT_IS_COMPLETE = " AND ".join(
     f"{name} IS NOT NULL" for name in schemas.required_columns(schemas.REPORTED_FLIGHT)
 )
 _RUN_IS_COMPLETE = "source_name IS NOT NULL AND status IS NOT NULL"
-_SAME_AIRPORT_AND_DAY = "origin = airport_iata AND fl_date = weather_date"
+# The flight column that each key of the weather is matched with.
+_WEATHER_MATCH = {"airport_iata": "origin", "weather_date": "fl_date"}
 
 
 def stage_flights(flights: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
@@ -70,10 +71,10 @@ def attach_origin_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Staged flights beside the staged weather of their origin and day.
 
     Without a weather row the bucket is `unknown` and the measures are null, whereas a row without
-    measures is `fair`. The weather grows with the network, so there is no broadcast hint: Spark
-    broadcasts it while it is small, and otherwise shuffles and splits hot airport-days.
+    measures is `fair`. However large the weather grows, the flights of busy origins stay in place.
     """
-    joined = flights.join(weather, F.expr(_SAME_AIRPORT_AND_DAY), "left")
+    at_origin = weather.withColumnsRenamed(_WEATHER_MATCH)
+    joined = left_lookup(flights, at_origin, [*_WEATHER_MATCH.values()])
     return joined.selectExpr(*_enriched_columns())
 
 
@@ -83,6 +84,7 @@ def view_queries(locate: Callable[[str], str], thresholds: Thresholds = STANDARD
     def select(columns: Sequence[str], source: str, rest: str = "") -> str:
         return f"SELECT {', '.join(columns)} FROM {locate(source)} {rest}"
 
+    same_day = " AND ".join(f"{key} = {column}" for key, column in _WEATHER_MATCH.items())
     return {
         "stg_flights": select(
             _flight_columns(thresholds), "flights", f"WHERE {_FLIGHT_IS_COMPLETE}"
@@ -93,7 +95,7 @@ def view_queries(locate: Callable[[str], str], thresholds: Thresholds = STANDARD
         "int_flights_enriched": select(
             _enriched_columns(),
             "stg_flights",
-            f"LEFT JOIN {locate('stg_weather_daily')} ON {_SAME_AIRPORT_AND_DAY}",
+            f"LEFT JOIN {locate('stg_weather_daily')} ON {same_day}",
         ),
     }
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from airledger.functions.calendar import day_of_week, month_label
 from airledger.plans.staging import (
     UNKNOWN,
+    attach_origin_weather,
     clean_code,
     clean_flights,
-    int_flights_enriched,
     stg_airports,
+    stg_flights,
+    stg_weather_daily,
 )
 from airledger.schemas import CARRIER_NAMES, CODE_COLUMNS, DELAY_CAUSES
 from airledger.sources.csv_files import read_lookup
@@ -72,9 +74,9 @@ def beside_weather(origin_days: DataFrame, staged_weather: DataFrame) -> DataFra
     return origin_days.join(weather, AIRPORT_DAY, "left").fillna(UNKNOWN, ["weather_bucket"])
 
 
-def flight_fact(enriched_flights: DataFrame) -> DataFrame:
-    """One row per flight with its keys, delays and origin weather."""
-    return as_legs(enriched_flights).select(*FACT_COLUMNS)
+def flight_fact(staged_flights: DataFrame, staged_weather: DataFrame) -> DataFrame:
+    """One row per enriched flight with its keys, delays and origin weather."""
+    return as_legs(attach_origin_weather(staged_flights, staged_weather)).selectExpr(*FACT_COLUMNS)
 
 
 def carrier_dimension(flights: DataFrame, carrier_names: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def read_legs(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def fct_flights(spark: SparkSession, snapshot: str, target: Warehouse | None = None) -> DataFrame:
     """The flight fact, written as a table that replaces the previous one, and read back."""
-    fact = flight_fact(int_flights_enriched(spark, snapshot))
+    fact = flight_fact(stg_flights(spark, snapshot), stg_weather_daily(spark, snapshot))
     return (target or Warehouse.scratch(spark)).publish_table("fct_flights", fact)
 
 

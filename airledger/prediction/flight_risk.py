@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions import measures
 from airledger.functions.calendar import minute_of_day
+from airledger.operators.joins import left_lookup
 from airledger.plans.staging import stg_weather_daily
 from airledger.plans.star import FLIGHT_KEY, ROUTE, per_origin_day, read_legs
 from airledger.prediction.relative_risk import fit_ratios, with_relative_risk
@@ -123,14 +124,13 @@ def _backtest(
 
 
 def _with_features(legs: DataFrame, staged_weather: DataFrame, ratios: DataFrame) -> DataFrame:
-    days = staged_weather.groupBy("airport_iata", "weather_date").agg(
-        _clamp(F.max("precip_mm"), 0, _HEAVY_PRECIP_MM),
-        _clamp(F.max("wind_max_kmh"), _CALM_WIND_KMH, _STORM_WIND_KMH) - _CALM_WIND_KMH,
-    )
+    rain = _clamp(F.max("precip_mm"), 0, _HEAVY_PRECIP_MM)
+    wind = _clamp(F.max("wind_max_kmh"), _CALM_WIND_KMH, _STORM_WIND_KMH) - _CALM_WIND_KMH
+    days = checkpoint(staged_weather.groupBy("airport_iata", "weather_date").agg(rain, wind))
     rows = with_relative_risk(legs, ratios, _LEVELS)
     for end in ROUTE:
         at_end = days.toDF(end, "fl_date", f"{end}_precip_mm", f"{end}_wind_kmh")
-        rows = rows.join(at_end, [end, "fl_date"], "left")
+        rows = left_lookup(rows, at_end, [end, "fl_date"], traffic=legs)
     features = (f"coalesce(int({value}), 0) AS {name}" for name, value in _FEATURES.items())
     return rows.withColumn("minute", minute_of_day("crs_dep_time")).selectExpr("*", *features)
 

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import as_lookup
+from airledger.operators.joins import as_lookup, left_lookup
 from airledger.storage import checkpoint
 
 Levels = Sequence[Sequence[str]]
@@ -48,12 +48,12 @@ def fit_ratios(
 
 def with_relative_risk(rows: DataFrame, ratios: DataFrame, levels: Levels) -> DataFrame:
     """Add `relative_risk`, the product of a row's ratios. Codes that were never seen count as 1."""
-    rows = rows.withColumn("relative_risk", F.lit(1.0))
+    rated = rows.withColumn("relative_risk", F.lit(1.0))
     for number, level in enumerate(levels):
         of_level = ratios.where(F.col("level") == number).select(*level, "ratio")
-        rows = (
-            rows.join(of_level, list(level), "left")
+        rated = (
+            left_lookup(rated, of_level, level, traffic=rows)
             .withColumn("relative_risk", F.col("relative_risk") * F.coalesce("ratio", F.lit(1.0)))
             .drop("ratio")
         )
-    return rows
+    return rated

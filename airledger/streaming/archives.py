@@ -32,6 +32,7 @@ ARCHIVE_OUTCOMES = TableSpec(
     "archive_outcomes",
     StructType([*schemas.text_fields("path", "outcome", "fault", "detail"), BATCH_ID]),
     partitioning=BY_BATCH,
+    rebalance=False,
 )
 
 

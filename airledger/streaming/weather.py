@@ -37,6 +37,7 @@ UNREADABLE_FILES = TableSpec(
     "unreadable_weather_files",
     StructType([*schemas.text_fields("path", "fault"), BATCH_ID]),
     partitioning=BY_BATCH,
+    rebalance=False,
 )
 
 

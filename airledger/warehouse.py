@@ -53,7 +53,7 @@ class TableSpec:
     """What a table holds and how it is laid out.
 
     `defaults` is SQL for columns that a write leaves out. `rebalance` shuffles the rows into files
-    of an even size. Tables of single flights do without: they are large, and come month by month.
+    of an even size. A table does without if each task's rows fall into few partitions anyway.
     """
 
     layer: str
@@ -82,6 +82,7 @@ WEATHER_DAILY = TableSpec(
     key=schemas.WEATHER_KEY,
     partitioning=Partitioning("weather_year", "int", "year(weather_date)"),
     defaults={"loaded_at": "current_timestamp()"},
+    rebalance=False,
 )
 # Partitioned for safety rather than size: an upsert can then replace the rows that it reads.
 AIRPORTS = TableSpec(
@@ -91,6 +92,7 @@ AIRPORTS = TableSpec(
     key=("iata_code",),
     partitioning=Partitioning("code_bucket", "int", "pmod(hash(iata_code), 2)"),
     defaults={"is_hub": "true"},
+    rebalance=False,
 )
 INGESTION_RUNS = TableSpec(RAW, "ingestion_runs", schemas.INGESTION_RUNS, key=("run_id",))
 CARRIER_NAMES = TableSpec(RAW, "carrier_names", schemas.CARRIER_NAMES)

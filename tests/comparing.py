@@ -1,6 +1,7 @@
 """Comparing results as multisets of rows, with a tolerance for floating point sums."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -14,6 +15,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(_tuples((frame.select(*columns) if columns else frame).toArrow()))
 
 
+def counted_rows(frame: DataFrame, *columns: str) -> Counter:
+    """How often each row occurs. This spares the sorting of `rows_of`."""
+    return Counter(_tuples(frame.select(*columns).toArrow()))
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def rank(value):
         return value is not None, round(value, 6) if isinstance(value, float) else value

@@ -6,7 +6,7 @@ import pytest
 
 from airledger.errors import FailedChecksError, StaleSourceError
 from airledger.plans import marts, star
-from airledger.plans.staging import attach_origin_weather, stage_flights
+from airledger.plans.staging import stage_flights
 from airledger.quality.freshness import freshness, require_fresh
 from airledger.quality.model_checks import Checks, require_passing, run_checks
 from airledger.session import literal_rows
@@ -40,12 +40,12 @@ def test_rain_or_wind_alone_sets_the_bucket(spark):
 def test_an_empty_weather_row_is_fair_and_a_missing_one_unknown(spark):
     flights = [flight(arr_delay=20.0), flight(origin="BBB")]
     weather = staged_weather(spark, [weather_day(" aaa")])
-    enriched = attach_origin_weather(stage_flights(table(spark, "flights", flights)), weather)
+    fact = star.flight_fact(stage_flights(table(spark, "flights", flights)), weather)
     expected = [
         ("fair", MARCH, 1, 20.0, 0.0, 0.0, None, 0.0, 0.0),
         ("unknown", MARCH, 1, 0.0, 0.0, 1.0, None, None, None),
     ]
-    assert rows_of(marts.weather_impact(star.flight_fact(enriched))) == expected
+    assert rows_of(marts.weather_impact(fact)) == expected
     assert rows_of(marts.weather_impact_from_days(legs(spark, flights), weather)) == expected
 
 

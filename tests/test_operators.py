@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.functions.geo import EARTH_RADIUS_KM
-from airledger.operators import sampling
+from airledger.operators import joins, sampling
 from airledger.operators.nearest import nearest_site
 from airledger.operators.percentiles import exact_percentiles
 from airledger.operators.ranking import number_rows
@@ -17,6 +17,19 @@ from airledger.session import literal_rows, overridden
 from tests.comparing import assert_rows, rows_of
 
 
+@pytest.mark.parametrize("limit", [0, 10, 10_000], ids=["none fits", "hot part fits", "all fits"])
+def test_a_lookup_equals_a_left_join_and_gathers_no_hot_key(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", limit)
+    code = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 != 0 THEN id END AS code"
+    rows = spark.range(3000, numPartitions=8).selectExpr(code, "1 AS day")
+    lookup = spark.range(2000).selectExpr("nullif(id div 2, 0) AS code", "1 AS day", "id AS value")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.left_lookup(rows, lookup, ["code", "day"])
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("code = 7")
+        assert tasks.select("task").distinct().count() == (8 if limit else 1)
+    assert rows_of(joined) == rows_of(rows.join(lookup, ["code", "day"], "left"))
+
+
 def test_numbering_runs_on_across_slices(spark):
     rows = spark.range(3000).selectExpr("if(id < 1000, NULL, id * 7 % 50) AS tied", "id")
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.plans.models import define_models
+from airledger.jobs.build import attach_models
+from airledger.operators import joins
+from airledger.portable_sql import portable_sql
 from airledger.reports import REPORTS
 from airledger.session import overridden
 from airledger.sources import archives
-from airledger.warehouse import FLIGHTS, WEATHER_DAILY, period
-from tests.comparing import rows_of
+from airledger.warehouse import FLIGHTS, STAGING, WEATHER_DAILY, period
+from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import NOW, flight, land_archive, record, table, weather_day
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -85,14 +87,23 @@ def test_a_month_of_the_raw_flights_is_read_from_its_own_files(spark, warehouse)
     assert "period=202404" in file
 
 
-def test_stored_weather_is_broadcast_only_while_it_is_small(spark, warehouse):
+def test_the_enriched_view_broadcasts_the_weather_only_while_it_is_small(spark, warehouse):
     warehouse.table(FLIGHTS).append(table(spark, "flights", [flight()]))
     warehouse.table(WEATHER_DAILY).append(table(spark, "weather_daily", [weather_day()]))
-    warehouse.table(WEATHER_DAILY).gather_statistics()
+    attach_models(warehouse)
     for limit, is_broadcast in {"1m": True, "100": False}.items():
         with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-            fact = define_models(warehouse.raw_tables())["fct_flights"]
-            assert ("BroadcastExchange" in steps_of(fact)) == is_broadcast
+            enriched = spark.table(warehouse.full_name(STAGING, "int_flights_enriched"))
+            assert ("BroadcastExchange" in steps_of(enriched)) == is_broadcast
+
+
+@pytest.mark.parametrize("name", ["fct_flights", "both_ends_weather_impact"])
+def test_weather_that_is_too_large_to_broadcast_gives_the_same_rows(
+    spark, awkward_snapshot, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 70)
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.25)
+    assert_matches_sql(REPORTS[name](spark, awkward_snapshot), portable_sql(name), awkward_snapshot)
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from airledger.plans.star import FLIGHT_KEY, ROUTE, read_legs
 from airledger.schemas import FLIGHT_COLUMNS, REPORTED_FLIGHT
 from airledger.sources.csv_files import read_lookup
 from airledger.sources.snapshot import read_table
-from tests.comparing import rows_of
+from tests.comparing import counted_rows, rows_of
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -55,7 +55,7 @@ def test_distinct_services_come_from_stored_sketches(spark, snapshot, tmp_path):
 
 
 def test_heavy_routes_are_those_of_an_exact_count(spark, snapshot):
-    routes = Counter(rows_of(read_legs(spark, snapshot), *ROUTE))
+    routes = counted_rows(read_legs(spark, snapshot), *ROUTE)
     total = routes.total()
     expected = [(*route, count, total) for route, count in routes.items() if count * 500 >= total]
     assert rows_of(sketches.approx_busiest_routes(spark, snapshot)) == sorted(expected)
@@ -72,13 +72,13 @@ def test_a_route_exactly_on_the_share_is_found_among_many_rare_ones(spark):
 def test_the_sample_covers_every_stratum_and_holds_stored_rows(spark, snapshot, tmp_path):
     drawn = stratified_flight_sample(spark, snapshot, str(tmp_path / "extract"))
     months = read_legs(spark, snapshot).selectExpr("carrier_code", "trunc(fl_date, 'month')")
-    sizes = Counter(rows_of(months))
+    sizes = counted_rows(months, "*")
     expected = [(*stratum, size, -(-size // 100)) for stratum, size in sizes.items()]
     assert rows_of(drawn.groupBy("carrier_code", "month_start", "stratum_rows").count()) == expected
 
-    written = Counter(rows_of(read_lookup(spark, str(tmp_path / "extract"), REPORTED_FLIGHT)))
+    written = counted_rows(read_lookup(spark, str(tmp_path / "extract"), REPORTED_FLIGHT), "*")
     assert written.total() == drawn.count()
-    assert written <= Counter(rows_of(read_table(spark, snapshot, "flights"), *FLIGHT_COLUMNS))
+    assert written <= counted_rows(read_table(spark, snapshot, "flights"), *FLIGHT_COLUMNS)
 
 
 def test_the_sample_is_representative(spark, large_snapshot):
