@@ -1,6 +1,6 @@
 """Approximate answers in bounded memory, from the mergeable summaries that Spark provides."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.analytics.reliability import ALL
@@ -63,17 +63,16 @@ def heavy_routes(legs: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The routes with at least `min_share` of all flights, without a counter for every route.
 
     A frequent-items summary names at most 2 / `min_share` candidates and misses no such route. A
-    second pass counts just those, and all other flights as one group.
+    second pass counts just those.
     """
     hashed = legs.select(*ROUTE, F.xxhash64(*ROUTE).alias("route"))
     candidates = hashed.freqItems(["route"], support=min_share / 2).first()[0]
-    is_candidate = F.expr(f"route IN ({', '.join(map(str, candidates)) or 'NULL'})")
     return (
-        hashed.groupBy(*(F.when(is_candidate, F.col(end)).alias(end) for end in ROUTE))
+        hashed.where(f"route IN ({', '.join(map(str, candidates)) or 'NULL'})")
+        .groupBy(*ROUTE)
         .agg(F.count("*").alias("approx_flights"))
-        .withColumn("total_flights", F.sum("approx_flights").over(Window.partitionBy()))
-        .where(F.col("origin_airport").isNotNull())
-        .where(F.col("approx_flights") / F.col("total_flights") >= min_share)
+        .withColumn("total_flights", F.lit(legs.count()).cast("long"))
+        .where(F.try_divide("approx_flights", "total_flights") >= min_share)
     )
 
 

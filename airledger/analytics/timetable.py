@@ -108,8 +108,9 @@ def count_connections(
     A connection leaves `shortest_gap` to `longest_gap` minutes after the scheduled arrival. It is
     missed if the inbound flight is cancelled, or so late that under `transfer_minutes` remain.
 
-    The departures in a span are the running total at its end less that before its start. So each
-    arrival puts three signed readings on the airport's time line, and one running sum serves all.
+    Arrivals and departures are put on one time line per airport, carrier and day. An arrival's
+    connections are the departures in a sliding window. Those that it misses are the running total
+    of departures at the last minute that is too soon, less that before the first that is offered.
     """
     arrives = F.col("arrives")
     opens, closes = arrives + shortest_gap - 1, arrives + longest_gap
@@ -118,9 +119,9 @@ def count_connections(
         F.ceil(F.least(F.greatest(last_too_soon, opens), closes))
     )
 
-    def reading(minute: Column, offered: int, missed: int) -> Column:
-        signs = F.lit(offered).alias("offered"), F.lit(missed).alias("missed")
-        return F.struct(minute.alias("minute"), *signs)
+    def reading(minute: Column, arrivals: int, sign: int) -> Column:
+        weights = F.lit(arrivals).alias("arrivals"), F.lit(sign).alias("sign")
+        return F.struct(minute.alias("minute"), *weights)
 
     readings = (
         legs.withColumn("arrives", arrival_minute())
@@ -130,9 +131,7 @@ def count_connections(
             "carrier_code",
             day_of_minute(arrives).alias("day"),
             month_start(),
-            F.inline(
-                F.array(reading(opens, -1, -1), reading(closes, 1, 0), reading(last_missed, 0, 1))
-            ),
+            F.inline(F.array(reading(opens, 1, -1), reading(last_missed, 0, 1))),
         )
     )
     minute = F.col("minute")
@@ -147,16 +146,20 @@ def count_connections(
             F.lit(1).alias("departures"),
         )
     )
-    line = ("airport_iata", "carrier_code", "day")
+    line = ("day", "airport_iata", "carrier_code")
+    in_order = Window.partitionBy(*line).orderBy(minute)
+    offered = in_order.rangeBetween(1, longest_gap - shortest_gap + 1)
+    departed = F.sum("departures")
     return (
         readings.unionByName(departures, allowMissingColumns=True)
         .groupBy(*line, "minute", "month_start")
-        .agg(*map(measures.total, ("departures", "offered", "missed")))
-        .withColumn("so_far", F.sum("departures").over(Window.partitionBy(*line).orderBy(minute)))
+        .agg(*map(measures.total, ("departures", "arrivals", "sign")))
+        .withColumns({"offered": departed.over(offered), "so_far": departed.over(in_order)})
+        .where("month_start IS NOT NULL")
         .groupBy("airport_iata", "carrier_code", "month_start")
         .agg(
-            F.sum(F.col("offered") * F.col("so_far")).alias("connection_count"),
-            F.sum(F.col("missed") * F.col("so_far")).alias("missed_count"),
+            F.sum(F.col("arrivals") * F.col("offered")).alias("connection_count"),
+            F.sum(F.col("sign") * F.col("so_far")).alias("missed_count"),
         )
         .where("connection_count > 0")
     )

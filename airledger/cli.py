@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger import schemas
 from airledger.errors import ConstraintError, DataError
+from airledger.jobs.audit import REJECTED_FILES, REJECTED_RECORDS
 from airledger.jobs.build import attach_models, build_models
 from airledger.jobs.database import DatabaseTable, export_rows
 from airledger.jobs.flights import load_flight_year
@@ -28,11 +29,7 @@ from airledger.reports import REPORTS
 from airledger.session import start_session
 from airledger.sources.landing import Landing, watch_folder
 from airledger.storage import checkpoint
-from airledger.streaming.archives import start_archive_ingest
-from airledger.streaming.episodes import start_delay_episodes
-from airledger.streaming.latest_flights import start_latest_flights
-from airledger.streaming.marts import start_carrier_reliability, start_weather_impact
-from airledger.streaming.weather import start_weather_upsert
+from airledger.streaming import archives, episodes, latest_flights, marts, weather
 from airledger.warehouse import RAW, RAW_TABLES, WEATHER_DAILY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,23 +38,37 @@ log = logging.getLogger(__name__)
 _CREDENTIALS = {"user": "AIRLEDGER_DB_USER", "password": "AIRLEDGER_DB_PASSWORD"}
 _SHOWN_ROWS = 50
 
+# These exist only once some job has had something to put in them.
+_OPTIONAL_TABLES = (
+    REJECTED_FILES,
+    REJECTED_RECORDS,
+    archives.LIVE_FLIGHTS,
+    archives.ARCHIVE_OUTCOMES,
+    weather.LIVE_WEATHER,
+    weather.UNREADABLE_FILES,
+    marts.CARRIER_RELIABILITY,
+    marts.AIRPORT_DAYS,
+    latest_flights.LATEST_FLIGHTS,
+    episodes.DELAY_EPISODES,
+)
+
 
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the raw tables, and a landing folder with the standard lookups, if they are absent."""
     _open(spark, args).raw_tables()
-    Landing(spark, args.landing).prepare()
+    _landing(spark, args).prepare()
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show which months of a year have a usable archive."""
-    coverage = source_coverage(Landing(spark, args.landing), args.year, args.require_weather)
+    coverage = source_coverage(_landing(spark, args), args.year, args.require_weather)
     _present(coverage)
     require_sources(coverage)
 
 
 def load_flights(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the delivered months of a year in the raw flights."""
-    warehouse, landing = _open(spark, args), Landing(spark, args.landing)
+    warehouse, landing = _open(spark, args), _landing(spark, args)
     commits = [[month] for month in args.months] if args.month_by_month else [args.months]
     load = load_flight_year(warehouse, landing, args.year, args.now, commits, args.resume)
     print(f"{load.total_rows} flights in months {list(load.loaded)}")
@@ -67,7 +78,7 @@ def load_flights(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_weather(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the hubs and reload a year of weather."""
-    warehouse, landing = _open(spark, args), Landing(spark, args.landing)
+    warehouse, landing = _open(spark, args), _landing(spark, args)
     delivery = reload_weather_year(warehouse, landing, args.year, args.now)
     if not delivery.is_accepted:
         raise DataError(f"the weather of {args.year} is {delivery.outcome}")
@@ -75,13 +86,13 @@ def load_weather(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def revise_weather(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge all landed weather files into the stored weather, deleting nothing."""
-    files = Landing(spark, args.landing).weather_files()
+    files = _landing(spark, args).weather_files()
     _present(merge_weather(_open(spark, args), files, args.now).groupBy("action").count())
 
 
 def insert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add each landed extract to the raw flights, whole or not at all."""
-    records = Landing(spark, args.landing).extracts()
+    records = _landing(spark, args).extracts()
     verdicts = insert_extracts(_open(spark, args), records, args.now)
     _present(verdicts.orderBy("accepted", "batch"))
     if refused := verdicts.where("NOT accepted").count():
@@ -90,7 +101,7 @@ def insert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one month by the landed extracts, and update the models that this affects."""
-    records = Landing(spark, args.landing).extracts()
+    records = _landing(spark, args).extracts()
     months = restate_and_refresh(_open(spark, args), records, args.year, args.month, args.now)
     print("refreshed", *(f"{month:%Y-%m}" for month in months))
 
@@ -111,14 +122,14 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the carrier lookup, then build and test all models."""
-    result = build_models(_open(spark, args), Landing(spark, args.landing).carrier_names())
+    result = build_models(_open(spark, args), _landing(spark, args).carrier_names())
     _present(result.summary(spark))
     result.require_sound()
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do the whole batch run: validate, load, check freshness and build."""
-    warehouse, landing = _open(spark, args), Landing(spark, args.landing)
+    warehouse, landing = _open(spark, args), _landing(spark, args)
     result = refresh_warehouse(warehouse, landing, args.year, args.now, args.require_weather)
     _present(result.build.summary(spark))
     result.build.require_sound()
@@ -126,9 +137,9 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def reset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Discard all flights, weather and audit rows, and reload from the landed extracts."""
-    warehouse, landing = _open(spark, args), Landing(spark, args.landing)
-    weather = spark.read.schema(schemas.WEATHER_DAILY).parquet(args.weather)
-    _present(reset_warehouse(warehouse, landing.extracts(), weather, landing.hub_list(), args.now))
+    warehouse, landing = _open(spark, args), _landing(spark, args)
+    days = spark.read.schema(schemas.WEATHER_DAILY).parquet(args.weather)
+    _present(reset_warehouse(warehouse, landing.extracts(), days, landing.hub_list(), args.now))
 
 
 def restore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,11 +149,11 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow_landing(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load archives and weather files into the live tables as they land."""
-    warehouse, landing = _open(spark, args), Landing(spark, args.landing)
+    warehouse, landing = _open(spark, args), _landing(spark, args)
     stored_weather = warehouse.table(WEATHER_DAILY).read()
     _await_streams(
-        start_archive_ingest(warehouse, landing, args.every),
-        start_weather_upsert(warehouse, landing, stored_weather, args.every),
+        archives.start_archive_ingest(warehouse, landing, args.every),
+        weather.start_weather_upsert(warehouse, landing, stored_weather, args.every),
     )
 
 
@@ -150,12 +161,12 @@ def follow_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the live marts current from folders in which Parquet flights and weather arrive."""
     warehouse = _open(spark, args)
     flights = watch_folder(spark, args.flights, schemas.FLIGHTS)
-    weather = watch_folder(spark, args.weather, schemas.WEATHER_DAILY)
+    days = watch_folder(spark, args.weather, schemas.WEATHER_DAILY)
     _await_streams(
-        start_carrier_reliability(warehouse, flights, args.every),
-        start_weather_impact(warehouse, flights, weather, args.every),
-        start_latest_flights(warehouse, flights, args.every),
-        start_delay_episodes(warehouse, flights, args.every),
+        marts.start_carrier_reliability(warehouse, flights, args.every),
+        marts.start_weather_impact(warehouse, flights, days, args.every),
+        latest_flights.start_latest_flights(warehouse, flights, args.every),
+        episodes.start_delay_episodes(warehouse, flights, args.every),
     )
 
 
@@ -167,7 +178,7 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a query on the raw tables, the staging views and the built models."""
+    """Run a query on the warehouse's tables and views."""
     _attached(spark, args)
     _present(spark.sql(args.query), args.output)
 
@@ -209,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "the warehouse's root folder"},
         "--prefix": {"default": "", "help": "goes before the names of the namespaces"},
         "--landing": {"required": True, "help": "the landing folder"},
+        "--through-spark": {"action": "store_true", "help": "let Spark fetch archives, whole"},
         "--snapshot": {"required": True, "help": "a folder of <table>.parquet"},
         "--flights": {"required": True, "help": "a folder of Parquet flight rows"},
         "--weather": {"required": True, "help": "a folder of Parquet weather rows"},
@@ -239,11 +251,11 @@ def _parser() -> argparse.ArgumentParser:
         for option in optional:
             arguments.add_argument(option, **options[option] | {"required": False})
 
-    stored = ("--warehouse", "--prefix")
-    load = (*stored, "--landing", "--now")
-    add(init, *stored, "--landing")
+    stored, landed = ("--warehouse", "--prefix"), ("--landing", "--through-spark")
+    load = (*stored, *landed, "--now")
+    add(init, *stored, *landed)
     add(refresh, *load, "--year", "--require-weather")
-    add(validate, "--landing", "--year", "--require-weather")
+    add(validate, *landed, "--year", "--require-weather")
     add(load_flights, *load, "--year", "--months", "--month-by-month", "--resume")
     add(load_weather, *load, "--year")
     add(revise_weather, *load)
@@ -251,10 +263,10 @@ def _parser() -> argparse.ArgumentParser:
     add(restate, *load, "--year", "--month")
     add(freshness, *stored, "--now")
     add(check, *stored)
-    add(build, *stored, "--landing")
+    add(build, *stored, *landed)
     add(reset, *load, "--weather")
     add(restore, *stored, "--snapshot")
-    add(follow_landing, *stored, "--landing", "--every")
+    add(follow_landing, *stored, *landed, "--every")
     add(follow_feeds, *stored, "--flights", "--weather", "--every")
     add(dashboard, *stored, "--year", "--month")
     add(sql, "query", *stored, "--output")
@@ -274,9 +286,16 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix)
 
 
+def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
+    return Landing(spark, args.landing, args.through_spark)
+
+
 def _attached(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     warehouse = _open(spark, args)
     attach_models(warehouse)
+    for spec in _OPTIONAL_TABLES:
+        if warehouse.holds(spec.layer, spec.name):
+            warehouse.table(spec)
     return warehouse
 
 

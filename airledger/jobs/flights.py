@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -64,30 +64,34 @@ def load_flight_year(
 
     `commits` lists the months to load, in groups that are written by one job and then audited.
     Smaller groups lose less work in a stop. `on_written` hears of each group before its audit.
-    `now` identifies the run: with `resume`, months that were finished under it are skipped.
+    `now` identifies the run: with `resume`, months finished under it are not read again.
     """
+    log.info("%d: loading flights under the clock %s", year, now.isoformat())
     landed = landing.archives(year)
 
     def files_of(months: Iterable[int]) -> DataFrame:
         return landed.where(F.col("name").isin([archives.file_name(year, m) for m in months]))
 
-    wanted = [month for commit in commits for month in commit]
-    verdicts, faulty = checkpoint_counting(archives.assess(files_of(wanted)), "fault IS NOT NULL")
-    load = decide_months(verdicts, year, wanted)
+    wanted = {month for commit in commits for month in commit}
+    finished = _finished_months(warehouse, year, now) if resume else {}
+    pending = wanted - finished.keys()
+    verdicts, faulty = checkpoint_counting(archives.assess(files_of(pending)), "fault IS NOT NULL")
+    load = decide_months(verdicts, year, pending)
     if faulty:
         reject_files(warehouse, FLIGHT_SOURCE, verdicts, now)
     if load.rejected or load.missing:
         log.warning("%d: rejected months %s, missing months %s", year, load.rejected, load.missing)
 
-    finished = _finished_months(warehouse, year, now) if resume else {}
-    pending = [month for month, rows in load.loaded.items() if finished.get(month) != rows]
     for commit in commits:
-        if group := [month for month in pending if month in commit]:
-            _write_months(warehouse, archives.read_flights(files_of(group), now), load, group)
+        if group := [month for month in load.loaded if month in commit]:
+            sound = archives.without_faulty(files_of(group), verdicts, faulty)
+            _write_months(warehouse, archives.read_flights(sound, now), load, group)
             if on_written:
                 on_written(group)
             record_loads(warehouse, load.audit_entries(group), now)
 
+    earlier = {month: rows for month, rows in finished.items() if month in wanted}
+    load = replace(load, loaded=dict(sorted((earlier | load.loaded).items())))
     log.info("%d: %d flights loaded in all", year, load.total_rows)
     return load
 

@@ -1,7 +1,7 @@
 """Joins to tables that are small today but grow. Every broadcast stands behind a count of its rows.
 
-Spark judges an aggregate by the size of its input. It would shuffle the large side of a join before
-finding out that the other has a few hundred rows; counting that side first avoids the shuffle.
+Spark takes an aggregate to be as large as its input. It would shuffle the large side of a join
+before finding out that the other has a few hundred rows; counting that side first avoids this.
 """
 
 from collections.abc import Sequence

@@ -1,7 +1,8 @@
 """Monthly flight archives: which can be loaded, how their columns map, and what they hold.
 
-The functions take `files`, a DataFrame with `path` and `content`. A ZIP member cannot be split, so
-one task unpacks it; archives are unpacked side by side, and all later work is spread freely.
+The functions take `files`, a DataFrame with each file's `path` and either its `content` or its
+`address` and `size_bytes`. A ZIP member cannot be split, so one task unpacks it; archives are
+unpacked side by side, and all later work is spread freely.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.operators.joins import broadcast_if_few
 from airledger.schemas import FLIGHT_COLUMNS
 from airledger.sources import zipped_csv
 from airledger.sources.records import DECISIVE_COLUMNS, record_fault, type_records
@@ -80,7 +82,7 @@ def manifest(files: DataFrame) -> DataFrame:
 
     The member's text is not examined, and no broken file fails the job.
     """
-    listed = _screened(files, F.length("content").cast("long").alias("size_bytes")).mapInArrow(
+    listed = _screened(files).mapInArrow(
         zipped_csv.list_members, "path string, size_bytes long, fault string, csv_member string"
     )
     return listed.select(
@@ -106,13 +108,13 @@ def read_records(files: DataFrame) -> DataFrame:
 
     Headers are resolved per archive. `left_out` lists the files that give no records.
     """
-    records = _unpack(files.where(F.length("content") >= MIN_BYTES), FLIGHT_COLUMNS)
+    records = _unpack(_screened(files).where("size_bytes > 0"), FLIGHT_COLUMNS)
     return records.where("record_number > 0").drop("fault", "missing_columns")
 
 
 def left_out(files: DataFrame) -> DataFrame:
     """`path`, `fault` and any `missing_columns` of the files that `read_records` passes over."""
-    return _unpack(files, ()).where("fault IS NOT NULL").drop("record_number")
+    return _unpack(_screened(files), ()).where("fault IS NOT NULL").drop("record_number")
 
 
 def scan(files: DataFrame, report_path: str) -> DataFrame:
@@ -121,15 +123,24 @@ def scan(files: DataFrame, report_path: str) -> DataFrame:
     return read_records(files)
 
 
+def without_faulty(files: DataFrame, verdicts: DataFrame, faulty: int) -> DataFrame:
+    """Leave out those of `files`, `faulty` in number, whose verdict by `assess` has a fault."""
+    paths = broadcast_if_few(verdicts.where("fault IS NOT NULL").select("path"), faulty)
+    return files.join(paths, "path", "left_anti") if faulty else files
+
+
 def read_flights(files: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The archives' records as raw flights with their `path`, grouped into months for writing.
+    """The records of sound archives as raw flights with their `path`, grouped into months.
 
-    They are shuffled as text, so that many small archives give few files, and so that many tasks
-    share the typing and writing of a large one.
+    If an archive has been damaged since it was assessed, reading fails rather than lose its rows.
+    The records are shuffled as text, so that many small archives give few files, and so that many
+    tasks share the typing and writing of a large one.
     """
+    unpacked = _unpack(_screened(files).where("size_bytes > 0"), FLIGHT_COLUMNS)
+    damaged = "raise_error(concat(path, ' changed during the load: ', fault))"
     first_writer = f"pmod(hash(path), {_WRITERS_PER_MONTH})"
-    records = read_records(files).selectExpr(
-        "* EXCEPT (record_number)",
+    records = unpacked.where(f"if(fault IS NULL, record_number > 0, {damaged})").selectExpr(
+        "* EXCEPT (record_number, fault, missing_columns)",
         "substring_index(path, '/', -1) AS source_file",
         f"{first_writer} + record_number div {_RECORDS_PER_WRITER} AS writer",
     )
@@ -155,7 +166,7 @@ def assess(files: DataFrame) -> DataFrame:
         .alias("verdict")
     )
     return (
-        _unpack(files, DECISIVE_COLUMNS, thin_out=True)
+        _unpack(_screened(files), DECISIVE_COLUMNS, thin_out=True)
         .groupBy("path", fault.alias("fault"), "missing_columns")
         .agg(F.min(number).alias("record_number"), F.max(number).alias("last_number"))
         .groupBy("path")
@@ -167,21 +178,23 @@ def assess(files: DataFrame) -> DataFrame:
     )
 
 
-def _screened(files: DataFrame, *kept: Column) -> DataFrame:
-    """Find the faults that need no unpacking, and keep the bytes of those files out of Python."""
-    fault = F.when(~F.col("path").rlike(_NAME), "bad_name").when(
-        F.length("content") < MIN_BYTES, "too_small"
-    )
-    content = F.when(fault.isNull(), F.col("content"))
-    return files.select("path", *kept, fault.alias("fault"), content.alias("content"))
+def _screened(files: DataFrame) -> DataFrame:
+    """The faults that need no unpacking, and the `source` that each other file is read from."""
+    if "content" in files.columns:
+        size, source = F.length("content").cast("long"), F.col("content")
+    else:
+        size, source = F.col("size_bytes"), F.col("address")
+    fault = F.when(~F.col("path").rlike(_NAME), "bad_name").when(size < MIN_BYTES, "too_small")
+    screened = files.select("path", size, fault, F.when(fault.isNull(), source))
+    return screened.toDF("path", "size_bytes", "fault", "source")
 
 
-def _unpack(files: DataFrame, columns: Sequence[str], thin_out: bool = False) -> DataFrame:
+def _unpack(screened: DataFrame, columns: Sequence[str], thin_out: bool = False) -> DataFrame:
     unpack = partial(
         zipped_csv.unpack_records, aliases=ACCEPTED_HEADERS, columns=columns, thin_out=thin_out
     )
     texts = "".join(f", {name} string" for name in columns)
-    return _screened(files).mapInArrow(
+    return screened.mapInArrow(
         unpack, f"path string, fault string, missing_columns string, record_number long{texts}"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from airledger import schemas, storage
 from airledger.errors import MissingSourceError
 from airledger.session import literal_rows, overridden
-from airledger.sources import archives, seeds, weather
+from airledger.sources import archives, seeds, weather, zipped_csv
 from airledger.sources.csv_files import read_extracts, read_lookup, write_csv
 
 ARCHIVES = "flights"
@@ -24,7 +24,9 @@ CARRIER_NAMES = "carrier_names.csv"
 FILES_PER_BATCH = 10_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_LANDED_FILE = "path string, name string, landed_at timestamp, content binary"
+_LANDED_FILE = (
+    "path string, name string, landed_at timestamp, size_bytes long, address string, content binary"
+)
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,15 @@ class Landing:
 
     Paths are reported relative to `flights/` and `weather/`. As everywhere in Spark, names that
     begin with a dot or an underscore are uploads in progress, and are not seen.
+
+    Tasks stream archives straight from a shared disk, HDFS, S3 or GCS, with the credentials of
+    their environment. On other storage, and with `through_spark`, Spark fetches each archive with
+    the session's credentials instead. It then needs memory for several copies, up to 2 GiB each.
     """
 
     spark: SparkSession
     root: str
+    through_spark: bool = False
 
     def prepare(self) -> None:
         """Create the folders, and write the standard US lookups where there are none yet."""
@@ -54,8 +61,15 @@ class Landing:
                 write_csv(seed(self.spark).coalesce(1), self.path(part))
 
     def archives(self, year: int | None = None) -> DataFrame:
-        """All flight `files`, or those named for a year."""
-        return self.files(ARCHIVES, "*" if year is None else f"{archives.NAME_PREFIX}{year}_*.zip")
+        """All flight files, or those named for a year."""
+        names = "*" if year is None else f"{archives.NAME_PREFIX}{year}_*.zip"
+        return self.as_archives(self.files(ARCHIVES, names))
+
+    def as_archives(self, files: DataFrame) -> DataFrame:
+        """Leave files from the flights folder with either their `address` or their `content`."""
+        scheme = urlsplit(storage.full_path(self.spark, self.root)).scheme
+        is_direct = scheme in zipped_csv.STORAGE_SCHEMES and not self.through_spark
+        return files.drop("content" if is_direct else "address")
 
     def weather_files(self, year: int | None = None) -> DataFrame:
         """`path`, `landed_at` and `body` of all weather files, or of those named for a year."""
@@ -93,9 +107,10 @@ class Landing:
         return f"{self.root.rstrip('/')}/{part}"
 
     def files(self, part: str, names: str = "*") -> DataFrame:
-        """`path`, `name`, `landed_at` and `content` of the files whose name matches a glob.
+        """`path`, `name`, `landed_at`, `size_bytes`, `address` and `content` of some files.
 
-        The folder is listed once, now. A filter on `name` spares reading the other files.
+        The folder is listed once, now, for names that match the glob `names`. Bytes are read only
+        if `content` is used, and a filter on `name` spares those of the other files.
         """
         if not self._has(part):
             return literal_rows(self.spark, [], _LANDED_FILE)
@@ -131,6 +146,8 @@ class Landing:
             f"substr(path, {len(folder) + 2}) AS path",
             "_metadata.file_name AS name",
             "modificationTime AS landed_at",
+            "length AS size_bytes",
+            "path AS address",
             "content",
         )
 
@@ -143,6 +160,8 @@ class Landing:
             "path",
             "substring_index(path, '/', -1) AS name",
             "timestamp(NULL) AS landed_at",
+            "0L AS size_bytes",
+            "string(NULL) AS address",
             "X'' AS content",
         )
 

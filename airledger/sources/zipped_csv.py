@@ -1,9 +1,9 @@
 """Unpacking the first CSV member of ZIP archives, which Spark's own CSV source cannot do.
 
-The three public functions run inside `mapInArrow` tasks, on batches of `path`, `content` and
-`fault`. A file that already has a fault is passed on unopened. Members are streamed in blocks, so
-the unpacked text is never held whole. This module imports nothing from the package, because it is
-sent to the executors along with the tasks.
+The three public functions run inside `mapInArrow` tasks, on batches of `path`, `source` and
+`fault`. A source is either the file's bytes or its address in storage, and a file that already has
+a fault is passed on unopened. Members are streamed in blocks, so their size costs no memory. This
+module imports nothing from the package, because it is sent to the executors along with the tasks.
 """
 
 import codecs
@@ -13,17 +13,23 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import batched, islice
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
+from pyarrow.fs import FileSystem
 
 BLOCK_BYTES = 4 << 20
+# The kinds of storage that a task can open by itself: Hadoop's name for each, and Arrow's.
+STORAGE_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+
 _ROWS_PER_BATCH = 10_000
 _LONGEST_FIELD = 2**31 - 1
 
-# Whatever a damaged archive raises. The bytes are in memory, so none of these is a passing fault.
+# Whatever a damaged archive raises.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -41,14 +47,18 @@ Batches = Iterator[pa.RecordBatch]
 Chunk = tuple[Sequence[int], list[pa.Array]]
 
 
+class StorageFailure(Exception):
+    """Storage did not answer. That says nothing about the archive, so the task fails and reruns."""
+
+
 def list_members(files: Batches) -> Batches:
-    """Replace `content` by `csv_member`, and add the faults that the member directory shows."""
+    """Replace `source` by `csv_member`, and add the faults that the member directory shows."""
     for batch in files:
-        archives = list(_archives([batch]))
+        found = [(archive.fault, archive.member_name) for archive in _archives([batch])]
         yield (
-            batch.drop_columns(["content", "fault"])
-            .append_column("fault", _text(archive.fault for archive in archives))
-            .append_column("csv_member", _text(archive.member_name for archive in archives))
+            batch.drop_columns(["source", "fault"])
+            .append_column("fault", _text(fault for fault, _ in found))
+            .append_column("csv_member", _text(member for _, member in found))
         )
 
 
@@ -109,15 +119,37 @@ def find_column(header: Sequence[str], spellings: Sequence[str]) -> int | None:
     return None
 
 
+class _StoredFile(io.RawIOBase):
+    """A file in storage, of which only the ranges that are asked for are read."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file = file
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._file.size() - self._file.tell()
+        if left <= 0:
+            return b""
+        try:
+            return self._file.read(left if size < 0 else min(size, left))
+        except OSError as failure:
+            raise StorageFailure(failure) from failure
+
+
 class _Archive:
     """One landed file, opened as far as its member directory."""
 
-    def __init__(self, path: str, content: pa.Buffer | None, fault: str | None) -> None:
+    def __init__(self, path: str, file: io.IOBase, fault: str | None) -> None:
         self.path, self.fault, self.member_name = path, fault, None
         if fault is not None:
             return
         try:
-            self._zip = zipfile.ZipFile(io.BytesIO(content))
+            self._zip = zipfile.ZipFile(file)
         except _DAMAGE:
             self.fault = "not_zip"
             return
@@ -202,8 +234,20 @@ class _Archive:
 
 def _archives(files: Iterable[pa.RecordBatch]) -> Iterator[_Archive]:
     for batch in files:
-        for path, content, fault in zip(batch["path"], batch["content"], batch["fault"]):
-            yield _Archive(path.as_py(), content.as_buffer(), fault.as_py())
+        for path, source, fault in zip(batch["path"], batch["source"], batch["fault"]):
+            with _opened(source.as_py() or b"") as file:
+                yield _Archive(path.as_py(), file, fault.as_py())
+
+
+@contextmanager
+def _opened(source: bytes | str) -> Iterator[io.IOBase]:
+    if isinstance(source, bytes):
+        yield io.BytesIO(source)
+        return
+    scheme, _, place = source.partition(":")
+    storage, path = FileSystem.from_uri(f"{STORAGE_SCHEMES[scheme]}:{quote(place, safe='/:')}")
+    with storage.open_input_file(path) as file:
+        yield _StoredFile(file)
 
 
 def _pick(records: Iterable[tuple[int, list[str]]], places: Sequence[int]) -> Iterator[Chunk]:

@@ -11,13 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airledger import schemas
-from airledger.operators.joins import broadcast_if_few
 from airledger.sources import archives
 from airledger.sources.landing import ARCHIVES, FILES_PER_BATCH, Landing
 from airledger.storage import checkpoint_counting
 from airledger.streaming import sinks
 from airledger.streaming.sinks import BATCH_ID, BY_BATCH
-from airledger.warehouse import LIVE, Table, TableSpec, Warehouse
+from airledger.warehouse import LIVE, TableSpec, Warehouse
 
 LIVE_FLIGHTS = TableSpec(
     LIVE,
@@ -49,16 +48,14 @@ def start_archive_ingest(
         sinks.enter_empty_files(outcomes, landing, ARCHIVES, _outcomes)
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
-        verdicts, accepted = checkpoint_counting(_outcomes(files), "fault IS NULL")
-        if accepted:
-            sound = broadcast_if_few(verdicts.where("fault IS NULL").select("path"), accepted)
-            rows = archives.read_flights(files.join(sound, "path", "left_semi"), datetime.now(UTC))
-            sinks.store_batch(flights, rows, batch_id)
+        verdicts, faulty = checkpoint_counting(_outcomes(files), "fault IS NOT NULL")
+        sound = archives.without_faulty(files, verdicts, faulty)
+        sinks.store_batch(flights, archives.read_flights(sound, datetime.now(UTC)), batch_id)
         sinks.store_batch(outcomes, verdicts, batch_id)
         if every:
             enter_empty_files()
 
-    stream = landing.stream_files(ARCHIVES, files_per_batch)
+    stream = landing.as_archives(landing.stream_files(ARCHIVES, files_per_batch))
     enter_empty_files()
     return sinks.start_stream(stream, warehouse, LIVE_FLIGHTS.name, write_batch, every)
 

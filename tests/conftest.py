@@ -16,8 +16,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = start_session(
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",

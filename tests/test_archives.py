@@ -3,6 +3,7 @@
 import csv
 import io
 import zipfile
+from contextlib import nullcontext
 from unittest import mock
 
 import pyarrow as pa
@@ -27,8 +28,8 @@ def by_drop(frame, *columns) -> dict:
     return {path.split("/")[0]: tuple(rest) for path, *rest in rows_of(frame, "path", *columns)}
 
 
-def unpack(content: bytes) -> list[dict]:
-    file = {"path": ["p"], "content": [content], "fault": pa.nulls(1, pa.string())}
+def unpack(source: bytes | str) -> list[dict]:
+    file = {"path": ["p"], "source": [source], "fault": pa.nulls(1, pa.string())}
     aliases = {"x": ["X"], "z": ["Z"]}
     batches = zipped_csv.unpack_records([pa.record_batch(file)], aliases, ["z", "x"])
     rows = [row for batch in batches for row in batch.to_pylist()]
@@ -121,6 +122,17 @@ def test_header_priority(header, place):
     assert zipped_csv.find_column(header, archives.ACCEPTED_HEADERS["fl_date"]) == place
 
 
+def test_a_failure_of_storage_is_not_taken_for_damage():
+    file = mock.Mock(**{"size.return_value": 5000, "tell.return_value": 0, "seek.return_value": 0})
+    file.read.side_effect = OSError("connection reset")
+    storage = mock.Mock(**{"open_input_file.return_value": nullcontext(file)})
+    with mock.patch.object(zipped_csv, "FileSystem") as file_systems:
+        file_systems.from_uri.return_value = storage, "bucket/a b.zip"
+        with pytest.raises(zipped_csv.StorageFailure):
+            unpack("s3a://bucket/a b.zip")
+    file_systems.from_uri.assert_called_once_with("s3://bucket/a%20b.zip")
+
+
 FIELDS = st.text(st.sampled_from('ab é,"\n'), max_size=5) | st.just("long " * 40)
 
 
@@ -147,10 +159,13 @@ def test_any_records_survive_a_round_trip(rows, line_end, quoting, lead, block_b
     damage=st.dictionaries(st.integers(0, 200), st.integers(0, 255), min_size=1, max_size=4),
 )
 @settings(max_examples=1500, deadline=None, database=None)
-def test_a_damaged_archive_gives_all_of_its_records_or_none(compression, damage):
+def test_a_damaged_archive_gives_all_of_its_records_or_none(tmp_path_factory, compression, damage):
     content = bytearray(zipped({"a.csv": "X,Z\n" + "1,2\n" * 20}, compression))
     for place, byte in damage.items():
         content[place] = byte
+    stored = tmp_path_factory.getbasetemp() / "damaged.zip"
+    stored.write_bytes(content)
     first, *records = unpack(bytes(content))
+    assert unpack(f"file:{stored}") == [first, *records]
     expected = [] if first["fault"] else [("1", "2")] * 20
     assert [(row["x"], row["z"]) for row in records] == expected

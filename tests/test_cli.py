@@ -60,6 +60,7 @@ def test_trouble_with_the_data_gives_exit_code_one(landing, run):
 
     assert run("load-flights", *landed, "--year", "2024", "--months", "3")[0] == 0
     assert run("load-flights", *landed, "--year", "2024", "--month-by-month")[0] == 1
+    assert "|other_period|" in run("sql", "SELECT fault FROM PREFIX_raw.rejected_files")[1]
     assert run("load-weather", *landed, "--year", "2024")[0] == 1
     assert run("insert", *landed)[0] == 1
     assert run("freshness")[0] == 1

@@ -9,6 +9,7 @@ from airledger.warehouse import FLIGHTS, INGESTION_RUNS, period
 from tests.comparing import rows_of
 from tests.made_up import (
     NOW,
+    archive,
     archive_path,
     data_files,
     flight,
@@ -95,16 +96,24 @@ def test_a_stopped_load_resumes_without_redoing_finished_months(warehouse, landi
     ]
 
 
-def test_an_archive_that_changes_after_its_check_is_not_audited(warehouse, landing, flights):
+@pytest.mark.parametrize(
+    ("content", "february"),
+    [(bytes(2000), "OLD"), (archive([record(first_of(2))] * 2), "BBB")],
+    ids=["damaged", "replaced"],
+)
+def test_an_archive_that_changes_after_its_check_is_not_audited(
+    warehouse, landing, flights, content, february
+):
     for month in (1, 2):
         land_archive(landing, month, [record(first_of(month))])
 
-    def break_february(_):
-        land(landing, f"flights/{archive_path(2)}", bytes(2000))
+    def change_february(_):
+        land(landing, f"flights/{archive_path(2)}", content)
 
-    with pytest.raises(RuntimeError, match="changed during the load"):
-        load_flight_year(warehouse, landing, 2024, NOW, [[1], [2]], on_written=break_february)
+    with pytest.raises(Exception, match="changed during the load"):
+        load_flight_year(warehouse, landing, 2024, NOW, [[1], [2]], on_written=change_february)
     assert new_audit(warehouse) == [(41, "2024-01", 1)]
+    assert (2, february) in held(flights)
 
 
 def test_resuming_does_not_trust_the_work_of_another_run(warehouse, landing, flights):

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,7 @@ from airledger.errors import ConstraintError, MissingSourceError
 from airledger.jobs.validation import require_sources, source_coverage
 from airledger.schemas import FLIGHT_COLUMNS
 from airledger.session import overridden
+from airledger.sources.archives import read_records
 from tests.comparing import rows_of
 from tests.made_up import EARLIER, NOW, archive_path, csv_text, land, land_archive, record
 
@@ -16,7 +19,15 @@ def test_files_are_found_at_any_depth_also_empty_ones(landing):
     for path, content in files.items():
         land(landing, f"flights/{path}", content)
     land(landing, "flights/.upload.zip", b"333")
-    assert dict(rows_of(landing.archives(), "path", "content")) == files
+    assert dict(rows_of(landing.files("flights"), "path", "content")) == files
+
+
+@pytest.mark.parametrize("through_spark", [False, True])
+def test_archives_are_read_from_storage_or_through_spark(landing, through_spark):
+    land_archive(landing, 3, [record()], "a b/100%+é #1?")
+    files = replace(landing, through_spark=through_spark).archives()
+    assert ("content" in files.columns) == through_spark
+    assert rows_of(read_records(files), "record_number", "origin") == [(1, "AAA")]
 
 
 def test_the_delivery_log_overrides_modification_times(landing):

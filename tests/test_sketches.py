@@ -11,7 +11,7 @@ from airledger.plans.star import FLIGHT_KEY, ROUTE, read_legs
 from airledger.schemas import FLIGHT_COLUMNS, REPORTED_FLIGHT
 from airledger.sources.csv_files import read_lookup
 from airledger.sources.snapshot import read_table
-from tests.comparing import counted_rows, rows_of
+from tests.comparing import assert_rows, counted_rows, rows_of
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -74,7 +74,7 @@ def test_the_sample_covers_every_stratum_and_holds_stored_rows(spark, snapshot,
     months = read_legs(spark, snapshot).selectExpr("carrier_code", "trunc(fl_date, 'month')")
     sizes = counted_rows(months, "*")
     expected = [(*stratum, size, -(-size // 100)) for stratum, size in sizes.items()]
-    assert rows_of(drawn.groupBy("carrier_code", "month_start", "stratum_rows").count()) == expected
+    assert_rows(drawn.groupBy("carrier_code", "month_start", "stratum_rows").count(), expected)
 
     written = counted_rows(read_lookup(spark, str(tmp_path / "extract"), REPORTED_FLIGHT), "*")
     assert written.total() == drawn.count()

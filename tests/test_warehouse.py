@@ -2,13 +2,14 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from airledger.jobs.inserts import insert_extracts, insert_hubs
 from airledger.sources.snapshot import read_table
 from airledger.storage import SHARED_FOLDER_SETTING, shared_folder
-from airledger.warehouse import AIRPORTS, FLIGHTS, Warehouse
+from airledger.warehouse import AIRPORTS, FLIGHTS, WEATHER_DAILY, Warehouse
 from tests.comparing import rows_of
-from tests.made_up import NOW, airport, data_files, flight, record, table
+from tests.made_up import NOW, airport, data_files, flight, record, table, weather_day
 
 APRIL = date(2024, 4, 1)
 
@@ -38,6 +39,21 @@ def test_a_write_that_fails_changes_nothing(spark, flights):
         assert rows_of(flights.read()) == before
 
 
+def test_tasks_that_die_midway_leave_and_count_no_rows_twice(spark, warehouse):
+    def die_at_first(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor is lost")
+
+    days = [weather_day(f"A{number}", date(2023 + number % 2, 1, 1)) for number in range(40)]
+    rows = table(spark, "weather_daily", days)
+    stored, flaky = warehouse.table(WEATHER_DAILY), rows.mapInArrow(die_at_first, rows.schema)
+    for write in (stored.append, stored.replace_partitions):
+        assert write(flaky) == len(days)
+        assert rows_of(stored.read()) == rows_of(rows)
+
+
 def test_replacing_the_table_also_clears_flights_without_a_period(spark, flights):
     flights.replace(table(spark, "flights", [flight(APRIL, dest="NEW")]))
     flights.replace_partitions(table(spark, "flights", [flight()]))
