@@ -1,5 +1,6 @@
 """Bringing the models up to date after a restatement, without a full rebuild."""
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from functools import partial, reduce
@@ -16,6 +17,7 @@ from airledger.plans import staging, star
 from airledger.plans.marts import route_performance
 from airledger.plans.models import MARTS
 from airledger.plans.staging import STANDARD, Thresholds
+from airledger.quality.model_checks import failed_checks
 from airledger.session import literal_rows, run_together
 from airledger.sources.records import month_batch
 from airledger.warehouse import (
@@ -30,6 +32,8 @@ from airledger.warehouse import (
     period,
 )
 
+log = logging.getLogger(__name__)
+
 # The months whose flights have changed, but whose marts have not been rewritten yet.
 STALE_MONTHS = TableSpec(
     ANALYTICS, "stale_months", StructType([StructField("month_start", DateType())])
@@ -67,8 +71,11 @@ def refresh_models(
     dimensions = {
         "dim_date": star.date_dimension(fact.read(outer_months)),
         "dim_carrier": star.carrier_dimension(carriers, warehouse.table(CARRIER_NAMES).read()),
-        "dim_airport": star.airport_dimension(routes, airports),
     }
+    if failures := failed_checks({"stg_airports": airports}, ["stg_airports"]):
+        log.warning("dim_airport is skipped, as in a full build: %s", failures)
+    else:
+        dimensions["dim_airport"] = star.airport_dimension(routes, airports)
     renewals = [partial(warehouse.publish_table, *dimension) for dimension in dimensions.items()]
     run_together(warehouse.spark, renewals)
 

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import as_lookup, broadcast_if_few
+from airledger.operators.joins import broadcast_if_few
 from airledger.storage import checkpoint, checkpoint_counting, fresh_path, write_through
 
 _STEPS_PER_CHECKPOINT = 7
@@ -62,12 +62,15 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     lowest = "min(least((xxhash64(source), source AS node), (xxhash64(target), target AS node)))"
     links = saved(edges.selectExpr(*scope, both_ways))
     members = links.selectExpr(*scope, "source AS node", "source AS component").distinct()
-    while not links.isEmpty():
-        leaders = as_lookup(links.groupBy(*scope, "source").agg(F.expr(f"{lowest}.node AS leader")))
+    while True:
+        choices = links.groupBy(*scope, "source").agg(F.expr(f"{lowest}.node AS leader"))
+        leaders, unsettled = checkpoint_counting(choices)
+        if not unsettled:
+            return checkpoint(members.select(*scope, "node", "component"))
+        leaders = broadcast_if_few(leaders, unsettled)
         members = follow(members, "component", leaders)
         merged = follow(follow(links, "source", leaders), "target", leaders)
         links = saved(merged.where("source != target"))
-    return checkpoint(members.select(*scope, "node", "component"))
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

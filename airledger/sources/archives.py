@@ -64,7 +64,7 @@ _NAME = rf"(?:\A|/){NAME_PREFIX}(\d{{4}})_(0[1-9]|1[0-2])\.zip\z"
 # A month's archives are dealt out to this many writers, and a large one moves on to the next
 # writer after so many records. Spark merges or splits the writers' shares by their size.
 _WRITERS_PER_MONTH = 8
-_RECORDS_PER_WRITER = 100_000
+_RECORDS_PER_WRITER = 25_000
 
 
 def file_name(year: int, month: int) -> str:

@@ -153,8 +153,11 @@ class Landing:
 
     def _passed_over(self, scan: DataFrame, part: str) -> DataFrame:
         """Spark lists empty files but gives no row for them. Here they are failed deliveries."""
+        addresses = scan.inputFiles()
+        if len(addresses) == scan.count():
+            return literal_rows(self.spark, [], _LANDED_FILE)
         folder = urlsplit(storage.full_path(self.spark, self.path(part))).path
-        paths = ([unquote(urlsplit(uri).path)[len(folder) + 1 :]] for uri in scan.inputFiles())
+        paths = ([unquote(urlsplit(address).path)[len(folder) + 1 :]] for address in addresses)
         listed = literal_rows(self.spark, paths, "path string")
         return listed.join(self._relative(scan, part), "path", "left_anti").selectExpr(
             "path",

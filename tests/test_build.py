@@ -4,7 +4,7 @@ import pytest
 
 from airledger.errors import FailedChecksError
 from airledger.jobs.build import build_models
-from airledger.jobs.incremental import restate_and_refresh, restate_route_mart
+from airledger.jobs.incremental import refresh_models, restate_and_refresh, restate_route_mart
 from airledger.jobs.reset import restore_snapshot
 from airledger.plans.marts import route_performance
 from airledger.plans.models import MODELS, define_models
@@ -50,6 +50,9 @@ def test_a_failed_check_skips_what_is_built_from_the_model(spark, warehouse):
     with pytest.raises(FailedChecksError, match="stg_airports: iata_code fails unique"):
         build.require_sound()
 
+    refresh_models(warehouse, [MARCH])
+    assert warehouse.published("dim_airport") is None
+
 
 def test_the_fact_replaces_its_previous_version(spark, warehouse, awkward_snapshot, empty_snapshot):
     assert not fct_flights(spark, awkward_snapshot, warehouse).isEmpty()

@@ -48,7 +48,7 @@ def test_networks_follow_long_chains_within_one_carrier(spark):
 
 def test_a_very_long_chain_is_joined_up_in_few_steps(spark):
     chains = spark.range(3000).where("id != 999").selectExpr("id AS source", "id + 1 AS target")
-    with mock.patch.object(graph, "as_lookup", wraps=graph.as_lookup) as step:
+    with mock.patch.object(graph, "write_through", wraps=graph.write_through) as step:
         members = graph.connected_components(chains)
     spans = members.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert rows_of(spans.drop("component")) == [(0, 999, 1000), (1000, 3000, 2001)]
