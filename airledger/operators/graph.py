@@ -79,40 +79,41 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Scores start out equal and always add up to 1. A node without outgoing edges passes its score
     to all nodes evenly.
     """
-    moves = checkpoint(_moves_with_pool(checkpoint(edges), damping))
+    edges = checkpoint(edges)
+    ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (node, weight)")
+    nodes, count = checkpoint_counting(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    moves = checkpoint(_moves_with_pool(edges, nodes, count, damping))
     scores = moves.where(F.col("source").isNull()).selectExpr("target AS node", "share AS score")
     for done in range(1, iterations + 1):
         scores = (
-            scores.join(moves, F.col("node").eqNullSafe(F.col("source")))
+            moves.join(broadcast_if_few(scores, count), F.expr("source <=> node"))
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+            .agg(F.expr("sum(score * share) AS score"))
         )
         if done % _STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
     return scores.where(F.col("node").isNotNull())
 
 
-def _moves_with_pool(edges: DataFrame, damping: float) -> DataFrame:
+def _moves_with_pool(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
     """The `share` of its score that each `source` hands to each `target` in one iteration.
 
     Whatever is spread evenly goes through a pool, the null node. Every move also pays into the
     pool what its target will spread next time. An iteration is thus a single join and sum, and
     never waits for a total over all nodes.
     """
-    ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (node, weight)")
-    nodes, node_count = checkpoint_counting(
-        ends.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    )
-    along_edges = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+
+    def with_outgoing(rows: DataFrame, end: str) -> DataFrame:
+        return rows.join(broadcast_if_few(nodes.withColumnRenamed("node", end), count), end)
+
+    along_edges = with_outgoing(edges, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    from_pool = nodes.select(
-        F.col("node").alias("target"), F.lit(1 / max(node_count, 1)).alias("share")
-    )
+    from_pool = nodes.select(F.col("node").alias("target"), F.lit(1 / max(count, 1)).alias("share"))
     moves = along_edges.unionByName(from_pool, allowMissingColumns=True)
     spread_next = F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)
     into_pool = (
-        moves.join(nodes.withColumnRenamed("node", "target"), "target")
+        with_outgoing(moves, "target")
         .groupBy("source")
         .agg(F.sum(F.col("share") * spread_next).alias("share"))
     )

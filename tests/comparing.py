@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airledger.sources.snapshot import TABLE_SCHEMAS
@@ -28,14 +29,11 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
-    found, expected = rows_of(frame), in_order(expected)
-    for row, wanted in zip(found, expected):
-        assert len(row) == len(wanted) and all(map(_same, row, wanted)), f"{row} != {wanted}"
-    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
+    _assert_same_rows(_tuples(frame.toArrow()), expected)
 
 
-def run_sql(statement: str, snapshot: str):
-    """The result of `statement` in DuckDB over a snapshot, as an Arrow table."""
+def run_sql(statement: str, snapshot: str) -> pa.Table:
+    """The result of `statement` in DuckDB over a snapshot."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
@@ -44,12 +42,23 @@ def run_sql(statement: str, snapshot: str):
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, snapshot: str) -> None:
-    expected = run_sql(statement, snapshot)
-    assert frame.columns == expected.column_names, f"{frame.columns} != {expected.column_names}"
-    assert_rows(frame, _tuples(expected))
+    assert_same_table(frame.toArrow(), run_sql(statement, snapshot))
+
+
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
+    names = found.column_names
+    assert names == expected.column_names, f"{names} != {expected.column_names}"
+    _assert_same_rows(_tuples(found), _tuples(expected))
+
+
+def _assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    found, expected = in_order(found), in_order(expected)
+    for row, wanted in zip(found, expected):
+        assert len(row) == len(wanted) and all(map(_same, row, wanted)), f"{row} != {wanted}"
+    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def _tuples(table) -> Iterable[tuple]:
+def _tuples(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 
 

@@ -33,6 +33,7 @@ def test_from_an_empty_folder_to_the_dashboard_and_a_database(spark, landing, ru
     assert main(["validate", *of_year]) == 1
     assert run("dashboard", "--year", "2024", "--month", "3")[0] == 1
 
+    # Made-up flights and weather, under real codes so that the standard lookups name them.
     delta = {"op_unique_carrier": "DL", "origin": "ATL"}
     land_archive(landing, 3, [record(**delta), record(**delta, arr_delay="50")])
     land(landing, "weather/hubs_daily_2024.json", weather_body(("ATL", {"2024-03-05": 12})))

@@ -1,3 +1,5 @@
+"""Loading and restating months. The broken archives are made up for the tests."""
+
 from datetime import date, timedelta
 
 import pytest

@@ -1,25 +1,41 @@
 """Every report that has a plain SQL definition gives the same rows as DuckDB does for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airledger.portable_sql import defined_names, portable_sql
 from airledger.reports import REPORTS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_table, run_sql
 
 WITH_SQL = [name for name in REPORTS if name in defined_names()]
 ROWS_WITHOUT_DATA = {"quality_report": 33, "source_freshness": 2}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_typical_data(spark, typical_snapshot, name):
-    assert_matches_sql(REPORTS[name](spark, typical_snapshot), portable_sql(name), typical_snapshot)
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases, started side by side: on so little data one report uses just one core."""
+
+    def run(name: str, snapshot: str):
+        return REPORTS[name](spark, snapshot).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (name, data): pool.submit(run, name, request.getfixturevalue(f"{data}_snapshot"))
+            for name, data in ((case["name"], case["data"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["typical", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_data(spark, awkward_snapshot, name):
-    assert_matches_sql(REPORTS[name](spark, awkward_snapshot), portable_sql(name), awkward_snapshot)
+def test_against_sql(outcomes, request, name, data):
+    expected = run_sql(portable_sql(name), request.getfixturevalue(f"{data}_snapshot"))
+    assert_same_table(outcomes[name, data].result(), expected)
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_tables(spark, empty_snapshot, name):
-    assert len(REPORTS[name](spark, empty_snapshot).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_without_rows(outcomes, name, data):
+    assert len(outcomes[name, data].result()) == ROWS_WITHOUT_DATA.get(name, 0)
