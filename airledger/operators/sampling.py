@@ -1,4 +1,9 @@
-"""Repeatable stratified samples of an exact size."""
+"""Repeatable stratified samples of an exact size.
+
+Each row, and each copy of a repeated row, gets a ticket between 0 and 1 from a hash of its values,
+and the lowest tickets win. So all rows are equally likely, and neither their order nor a retried
+task changes the sample. Only the few rows that may win are shuffled whole.
+"""
 
 from collections.abc import Sequence
 
@@ -8,21 +13,20 @@ from pyspark.sql import functions as F
 from airledger.operators.joins import as_lookup
 from airledger.storage import checkpoint
 
+_FEW_COPIES = 4
 _COPIES_PER_CHUNK = 65_536
 _TICKETS_PER_BLOCK = 65_536
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0, margin: float = 8.0
+    rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0, margin: float = 6.0
 ) -> DataFrame:
     """Draw one in `one_in` rows of each stratum, rounded up, without replacement.
 
     Adds `sample_pos`, from 1 within the stratum, and `stratum_rows`. Strata must not be null.
 
-    Each row, and each copy of a repeated row, gets a ticket between 0 and 1 from a hash of its
-    values, and the lowest tickets win. So all rows are equally likely, and neither their order nor
-    a retried task changes the sample. Only tickets under a cut-off are ranked. It lies `margin`
-    standard deviations above the expected last winner, and is raised if a stratum falls short.
+    Only tickets under a cut-off are ranked. It lies `margin` standard deviations above the expected
+    last winner, and is raised if a stratum falls short, so it has no effect on the sample.
     """
     if one_in < 1 or margin <= 0:
         raise ValueError("one_in must be at least 1 and margin above 0")
@@ -32,8 +36,10 @@ def stratified_sample(
         .agg(F.count("*").alias("stratum_rows"))
         .withColumn("_quota", F.expr(f"(stratum_rows + {one_in - 1}) div {one_in}"))
     )
+    entrants = _fingerprinted(rows, seed).join(quotas, strata)
     while True:
-        tickets = checkpoint(_low_tickets(rows, strata, quotas, seed, margin))
+        cut_off = (F.col("_quota") + margin * (F.sqrt("_quota") + 3)) / F.col("stratum_rows")
+        tickets = checkpoint(_low_tickets(entrants.withColumn("_cut_off", cut_off)))
         filled = tickets.groupBy(*strata, "_quota").count().where("count >= _quota")
         if quotas.join(filled, strata, "left_anti").isEmpty():
             break
@@ -42,31 +48,40 @@ def stratified_sample(
     return winners.select(*rows.columns, "sample_pos", "stratum_rows")
 
 
-def _low_tickets(
-    rows: DataFrame, strata: list[str], quotas: DataFrame, seed: int, margin: float
-) -> DataFrame:
-    """One row per ticket under its stratum's cut-off."""
+def _fingerprinted(rows: DataFrame, seed: int) -> DataFrame:
+    """Add a `_fingerprint` of each row's values, and `_many` if more than a few rows share it."""
     # Spark's hash passes over nulls, so their places are hashed as well.
     fingerprint = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
-    cut_off = (F.col("_quota") + margin * (F.sqrt("_quota") + 3)) / F.col("stratum_rows")
-    last_copy = F.col("_copies") - 1
+    marked = rows.withColumn("_fingerprint", fingerprint)
+    counted = marked.groupBy("_fingerprint").agg((F.count("*") > _FEW_COPIES).alias("_many"))
+    return marked.join(as_lookup(counted.where("_many")), "_fingerprint", "left")
+
+
+def _low_tickets(entrants: DataFrame) -> DataFrame:
+    """One row per ticket under the cut-off.
+
+    The lowest ticket of a row's copies is drawn first, and the others evenly above it. It is at
+    least the first draw divided by the number of copies, which rules most rows out on the spot.
+    """
+    first_draw, lowest, last_copy = _draw(F.lit(0)), F.col("_lowest"), F.col("_copies") - 1
     last_of_chunk = F.least(F.col("_chunk") + _COPIES_PER_CHUNK - 1, last_copy)
+    above_lowest = F.when(F.col("_copy") > 0, (1 - lowest) * _draw(F.col("_copy"))).otherwise(0)
     return (
-        rows.groupBy(*rows.columns)
+        entrants.where(F.col("_many") | (first_draw < _FEW_COPIES * F.col("_cut_off")))
+        .groupBy(*entrants.columns)
         .agg(F.count("*").alias("_copies"))
-        .join(quotas, strata)
-        .withColumns({"_fingerprint": fingerprint, "_cut_off": cut_off})
-        .where((F.col("_copies") > 1) | (_ticket(F.lit(0)) < F.col("_cut_off")))
+        .withColumn("_lowest", -F.expm1(F.log1p(-first_draw) / F.col("_copies")))
+        .where("_lowest < _cut_off")
         # The copies of a much repeated row draw their tickets in many tasks.
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_CHUNK))))
         .repartition("_fingerprint", "_chunk")
         .withColumn("_copy", F.explode(F.sequence("_chunk", last_of_chunk)))
-        .withColumn("_ticket", _ticket(F.col("_copy")))
+        .withColumn("_ticket", lowest + above_lowest)
         .where("_ticket < _cut_off")
     )
 
 
-def _ticket(copy: Column) -> Column:
+def _draw(copy: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64("_fingerprint", copy.cast("long")), 11) / 2.0**53
 
 

@@ -121,3 +121,10 @@ def test_a_sample_depends_only_on_the_rows_and_the_seed(population, monkeypatch)
     monkeypatch.setattr(sampling, "_TICKETS_PER_BLOCK", 16)
     shuffled = population.repartition(5).sortWithinPartitions(F.desc("value"))
     assert rows_of(stratified_sample(shuffled, ["stratum"], 100, margin=0.05)) == drawn
+
+
+def test_each_copy_is_as_likely_as_a_single_row_even_in_tiny_strata(spark):
+    values = ["once"] + ["twice"] * 2 + ["often"] * 7
+    rows = spark.range(20_000).withColumn("value", F.explode(F.lit(values)))
+    drawn = dict(rows_of(stratified_sample(rows, ["id"], 10).groupBy("value").count()))
+    assert drawn == pytest.approx({"once": 2_000, "twice": 4_000, "often": 14_000}, abs=200)
