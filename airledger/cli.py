@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from airledger.jobs.reset import reset_warehouse, restore_snapshot
 from airledger.jobs.validation import MONTHS, require_sources, source_coverage
 from airledger.jobs.weather import merge_weather, reload_weather_year
 from airledger.plans import panels
+from airledger.quality import previews
 from airledger.quality.freshness import require_fresh
 from airledger.quality.model_checks import check_models, require_passing
 from airledger.reports import REPORTS
@@ -66,6 +67,22 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     require_sources(coverage)
 
 
+def preview_flights(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what load-flights would make of each archive, and which headers it would use."""
+    _present_all(previews.of_flight_load(_landing(spark, args), args.year))
+
+
+def preview_weather(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what load-weather would make of each file, and which days would change bucket."""
+    _present_all(previews.of_weather_load(_open(spark, args), _landing(spark, args), args.year))
+
+
+def preview_restatement(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show which values restate would lose, and how many flights it would change."""
+    warehouse, landing = _open(spark, args), _landing(spark, args)
+    _present_all(previews.of_restatement(warehouse, landing, args.year, args.month))
+
+
 def load_flights(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the delivered months of a year in the raw flights."""
     warehouse, landing = _open(spark, args), _landing(spark, args)
@@ -172,9 +189,8 @@ def follow_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the four dashboard panels from the built models."""
-    for title, panel in panels.dashboard(_attached(spark, args), args.year, args.month).items():
-        print(title)
-        _present(panel.orderBy(panel.columns[0]))
+    board = panels.dashboard(_attached(spark, args), args.year, args.month)
+    _present_all({title: panel.orderBy(panel.columns[0]) for title, panel in board.items()})
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -256,6 +272,9 @@ def _parser() -> argparse.ArgumentParser:
     add(init, *stored, *landed)
     add(refresh, *load, "--year", "--require-weather")
     add(validate, *landed, "--year", "--require-weather")
+    add(preview_flights, *landed, "--year")
+    add(preview_weather, *stored, *landed, "--year")
+    add(preview_restatement, *stored, *landed, "--year", "--month")
     add(load_flights, *load, "--year", "--months", "--month-by-month", "--resume")
     add(load_weather, *load, "--year")
     add(revise_weather, *load)
@@ -306,6 +325,12 @@ def _present(rows: DataFrame, output: str | None = None) -> None:
         rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _present_all(tables: Mapping[str, DataFrame]) -> None:
+    for title, rows in tables.items():
+        print(title)
+        _present(rows)
+
+
 def _await_streams(*streams: StreamingQuery) -> None:
     """Wait until every stream has ended. If one fails, stop the others and raise."""
     try:

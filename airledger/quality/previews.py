@@ -6,12 +6,22 @@ from pyspark.sql import functions as F
 from airledger.analytics.weather import bucket_of, worst_weather
 from airledger.functions import measures
 from airledger.operators.merging import overlay
-from airledger.plans.staging import stage_weather
-from airledger.plans.star import AIRPORT_DAY, FLIGHT_KEY, per_origin_day, read_legs, with_flight_key
+from airledger.plans.staging import clean_flights, stage_weather
+from airledger.plans.star import (
+    AIRPORT_DAY,
+    FLIGHT_KEY,
+    as_legs,
+    per_origin_day,
+    read_legs,
+    with_flight_key,
+)
+from airledger.quality.profiles import coercion_losses
 from airledger.schemas import WEATHER_KEY
-from airledger.sources import weather
+from airledger.sources import archives, weather
+from airledger.sources.landing import Landing
 from airledger.sources.records import month_batch
 from airledger.sources.snapshot import REPORT_TIME, REPORT_YEAR, RESTATED_MONTH, read_table
+from airledger.warehouse import FLIGHTS, WEATHER_DAILY, Warehouse, period
 
 # A difference in any of these changes what the marts report.
 COMPARED_COLUMNS = ("dep_delay", "arr_delay", "cancelled", "diverted", "distance")
@@ -82,6 +92,39 @@ def weather_after_reload(stored: DataFrame, files: DataFrame, year: int) -> Data
     return overlay(other_years, weather.current_days(files), WEATHER_KEY)
 
 
+def of_flight_load(landing: Landing, year: int) -> dict[str, DataFrame]:
+    """What to know before a year's landed archives are loaded, by title."""
+    files = landing.archives(year)
+    headers = archives.resolve_headers(files).groupBy("target_column", "source_header").count()
+    return {
+        "Archives": archives.assess(files).orderBy(F.desc("verdict"), "path"),
+        "Headers in use": headers.orderBy("count", "target_column"),
+    }
+
+
+def of_weather_load(warehouse: Warehouse, landing: Landing, year: int) -> dict[str, DataFrame]:
+    """What to know before a year's landed weather is loaded, by title."""
+    files, stored = landing.weather_files(year), warehouse.table(WEATHER_DAILY).read()
+    legs = as_legs(clean_flights(warehouse.table(FLIGHTS).read()))
+    moves = compare_weather(stored, weather_after_reload(stored, files, year), legs)
+    return {
+        "Files": weather.assess(files).orderBy(F.desc("fault"), "path"),
+        "Days that would change bucket": moves.orderBy(F.desc("flight_count"), "airport_iata"),
+    }
+
+
+def of_restatement(
+    warehouse: Warehouse, landing: Landing, year: int, month: int
+) -> dict[str, DataFrame]:
+    """What to know before a month is restated from the landed extracts, by title."""
+    records, stored = landing.extracts(), warehouse.table(FLIGHTS).read([period(year, month)])
+    changes = compare_flights(stored, month_batch(records, year, month, REPORT_TIME))
+    return {
+        "Values that would be lost": coercion_losses(records).orderBy(F.desc("lost_count")),
+        "Flights that would change": changes.groupBy("change").count().orderBy("change"),
+    }
+
+
 def restatement_diff(
     spark: SparkSession, snapshot: str, year: int = REPORT_YEAR, month: int = RESTATED_MONTH
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """A Spark session with the settings that suit these jobs, and helpers for working with one."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,7 +15,6 @@ from pyspark.sql.types import StructType
 # No result depends on these; they only make the jobs faster or tidier.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.driver.memory": "4g",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -28,11 +28,17 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark's own default of 1g is too little when one machine runs all tasks.
+DEFAULT_MEMORY = "4g"
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings`, and those of `spark-submit`, override the defaults."""
-    conf = SparkConf().setAppName("airledger").setAll(list((settings or {}).items()))
+    """Start or join a session. `settings`, and those of the installation, override the defaults."""
+    given = SparkConf().setAll(list((settings or {}).items()))
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", DEFAULT_MEMORY)
+    # Only once the JVM is up does a SparkConf know what spark-submit and spark-defaults.conf set.
+    SparkContext._ensure_initialized(conf=given)
+    conf = SparkConf().setAppName("airledger").setAll(given.getAll())
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

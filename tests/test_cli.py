@@ -67,6 +67,20 @@ def test_trouble_with_the_data_gives_exit_code_one(landing, run):
     assert run("freshness")[0] == 1
 
 
+def test_previews_read_the_landing_folder_and_write_nothing(landing, run, tmp_path, capsys):
+    of_year = ["--landing", landing.root, "--year", "2024"]
+    land_archive(landing, 4, [record()])
+    land(landing, "weather/hubs_daily_2024.json", weather_body(("AAA", {"2024-03-05": 12})))
+    land(landing, "extracts/a.csv", csv_text([record(distance="1,204")]))
+
+    assert main(["preview-flights", *of_year]) == 0
+    assert "|rejected|other_period|record 1|" in capsys.readouterr().out
+    assert "|AAA|unknown|severe|1|" in run("preview-weather", *of_year)[1]
+    _, restatement = run("preview-restatement", *of_year, "--month", "3")
+    assert "|a.csv|distance|1|1|1,204|" in restatement and "|added|1|" in restatement
+    assert not list((tmp_path / "warehouse").rglob("part-*"))
+
+
 def test_a_restored_snapshot_can_be_checked_without_a_build(run, awkward_snapshot):
     assert run("restore", "--snapshot", awkward_snapshot)[0] == 0
     code, outcomes = run("check")
