@@ -141,6 +141,22 @@ class _StoredFile(io.RawIOBase):
             raise StorageFailure(failure) from failure
 
 
+class _WholeLineBreaks(io.RawIOBase):
+    """Blocks that never part a CR from its LF. Arrow would drop that LF, even within quotes."""
+
+    def __init__(self, member: zipfile.ZipExtFile) -> None:
+        self._member = member
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int) -> bytes:
+        block = self._member.read(size - 1)
+        if block.endswith(b"\r") and self._member.peek(1).startswith(b"\n"):
+            block += self._member.read(1)
+        return block
+
+
 class _Archive:
     """One landed file, opened as far as its member directory."""
 
@@ -209,7 +225,7 @@ class _Archive:
     def _open_with_arrow(self, width: int, places: Sequence[int], on_uneven) -> Batches:
         wanted = [str(at) for at in places]
         return arrow_csv.open_csv(
-            self._zip.open(self._member),
+            _WholeLineBreaks(self._zip.open(self._member)),
             arrow_csv.ReadOptions(
                 column_names=[str(at) for at in range(width)],
                 block_size=min(BLOCK_BYTES, self._member.file_size + 1),

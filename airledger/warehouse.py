@@ -198,7 +198,11 @@ class Table:
         return {parse(entry.partition.split("=")[1]) for entry in listed}
 
     def _register(self) -> None:
-        """Enter the table in the catalog, along with any files that an earlier session left."""
+        """Enter the table in the catalog, along with any files that an earlier session left.
+
+        The overwrite mode must be an option of the table. `insertInto` ignores it as an option of
+        the writer, and would then empty every partition that a write does not mention.
+        """
         has_files = storage.exists(self.spark, self.location)
         storage.make_folder(self.spark, self.location)
         schema, by = self.spec.schema, self.spec.partitioning

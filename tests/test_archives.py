@@ -133,7 +133,7 @@ def test_a_failure_of_storage_is_not_taken_for_damage():
     file_systems.from_uri.assert_called_once_with("s3://bucket/a%20b.zip")
 
 
-FIELDS = st.text(st.sampled_from('ab é,"\n'), max_size=5) | st.just("long " * 40)
+FIELDS = st.text(st.sampled_from('ab é,"\r\n'), max_size=5) | st.just("long " * 40)
 
 
 @given(
@@ -154,6 +154,14 @@ def test_any_records_survive_a_round_trip(rows, line_end, quoting, lead, block_b
     assert [(row["record_number"], row["x"], row["z"]) for row in found] == expected
 
 
+def test_a_quoted_line_break_survives_wherever_a_block_ends():
+    for padding in range(20):
+        text = f"X,Z\r\n{'a' * padding},b\r\n" + '"c\r\nd","\r\r\n"\r\n' * 10
+        with mock.patch.object(zipped_csv, "BLOCK_BYTES", 64):
+            _, _, *found = unpack(zipped({"a.csv": text}))
+        assert [(row["x"], row["z"]) for row in found] == [("c\r\nd", "\r\r\n")] * 10
+
+
 @given(
     compression=st.sampled_from([zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]),
     damage=st.dictionaries(st.integers(0, 200), st.integers(0, 255), min_size=1, max_size=4),
