@@ -27,6 +27,10 @@ def last_per_key(
 
 
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`changes`, plus the stored rows whose key they do not mention."""
+    """`changes`, plus the stored rows whose key they do not mention.
+
+    The result belongs to the session of `stored`. A stream's batch comes from a session without
+    adaptive execution, in which a write would not be rebalanced.
+    """
     untouched = stored.join(changes.select(*keys), list(keys), "left_anti")
-    return changes.select(*stored.columns).unionByName(untouched)
+    return untouched.unionByName(changes.select(*stored.columns))

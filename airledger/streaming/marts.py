@@ -1,7 +1,8 @@
 """Marts that follow a stream of raw flights, including very late ones.
 
 Spark's state store holds one small entry per group, and each batch rewrites only the partitions in
-which a group changed.
+which a group changed. Every batch also commits each of the `state_partitions`, however little it
+holds. Their number is fixed when a stream first starts.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from airledger.functions import measures
 from airledger.plans.marts import carrier_reliability
 from airledger.plans.staging import stage_flights, stage_weather
 from airledger.plans.star import AIRPORT_DAY, as_legs
+from airledger.session import overridden
 from airledger.streaming.sinks import start_stream, upsert_totals
 from airledger.warehouse import BY_FLIGHT_MONTH, LIVE, Partitioning, TableSpec, Warehouse
 
@@ -53,20 +55,25 @@ AIRPORT_DAYS = TableSpec(
 
 
 def start_carrier_reliability(
-    warehouse: Warehouse, flights: DataFrame, every: str | None = None
+    warehouse: Warehouse, flights: DataFrame, every: str | None = None, state_partitions: int = 8
 ) -> StreamingQuery:
     """Keep `live.carrier_reliability` equal to the batch mart of all flights so far."""
     mart = carrier_reliability(as_legs(stage_flights(flights)))
-    return _maintain(warehouse, CARRIER_RELIABILITY, mart, every)
+    return _maintain(warehouse, CARRIER_RELIABILITY, mart, every, state_partitions)
 
 
 def start_weather_impact(
-    warehouse: Warehouse, flights: DataFrame, weather: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    flights: DataFrame,
+    weather: DataFrame,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each origin's days in `live.airport_days`, beside the worst weather reported for them.
 
     Both streams feed one aggregation, so either may come first. A join would have to hold every
     flight in its state for good, and could not take back an `unknown` once the weather arrives.
+    The state grows with the network, so by default it has the session's shuffle partitions.
     """
     departures = stage_flights(flights).selectExpr(
         "origin AS airport_iata", "fl_date", "cancelled", "arr_delay"
@@ -86,13 +93,19 @@ def start_weather_impact(
         .where("flight_count > 0")
         .withColumn("weather_bucket", bucket_of("worst"))
     )
-    return _maintain(warehouse, AIRPORT_DAYS, days, every)
+    return _maintain(warehouse, AIRPORT_DAYS, days, every, state_partitions)
 
 
 def _maintain(
-    warehouse: Warehouse, spec: TableSpec, totals: DataFrame, every: str | None
+    warehouse: Warehouse,
+    spec: TableSpec,
+    totals: DataFrame,
+    every: str | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     table = warehouse.table(spec)
-    return start_stream(
-        totals, warehouse, spec.name, lambda changed, _: upsert_totals(table, changed), every
-    )
+    layout = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with overridden(totals.sparkSession, layout):
+        return start_stream(
+            totals, warehouse, spec.name, lambda changed, _: upsert_totals(table, changed), every
+        )

@@ -112,6 +112,12 @@ def test_the_live_carrier_mart_equals_the_batch_mart(spark, warehouse, flights,
         assert_rows(warehouse.table(marts.CARRIER_RELIABILITY).read(), expected)
 
 
+def test_a_small_batch_leaves_one_file_however_its_state_is_spread(warehouse, flights):
+    flights.deliver(*(flight(op_unique_carrier=f"C{number}") for number in range(40)))
+    marts.start_carrier_reliability(warehouse, flights.stream).awaitTermination()
+    assert len(made_up.data_files(warehouse.table(marts.CARRIER_RELIABILITY))) == 1
+
+
 def test_weather_may_come_before_or_after_its_flights(
     spark, tmp_path, warehouse, flights, run_with_crash
 ):
