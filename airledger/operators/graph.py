@@ -7,8 +7,15 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import broadcast_if_few
-from airledger.storage import checkpoint, checkpoint_counting, fresh_path, write_through
+from airledger.operators.joins import broadcast_if_few, counted_join
+from airledger.storage import (
+    checkpoint,
+    checkpoint_counting,
+    scratch_folder,
+    store,
+    write_counting,
+    write_through,
+)
 
 _STEPS_PER_CHECKPOINT = 7
 
@@ -50,27 +57,33 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     number of steps that is only logarithmic in its length.
     """
 
-    def follow(rows: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-        joined = rows.join(leaders.withColumnRenamed("source", end), [*scope, end], "left")
+    def follow(rows: DataFrame, end: str, other: str, merge: DataFrame, count: int) -> DataFrame:
+        """Replace the node in the column `end` by the one that it has merged into."""
+        moves = merge.selectExpr(*scope, f"node AS {end}", "component AS leader")
+        joined = counted_join(rows, moves, count, [*scope, end], other)
         return joined.withColumn(end, F.coalesce("leader", end)).drop("leader")
 
-    def saved(links: DataFrame) -> DataFrame:
-        """Not a checkpoint: its size estimate would be cubed in each step, and stall planning."""
-        return write_through(links.distinct(), fresh_path(links.sparkSession, "links"))
-
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
     lowest = "min(least((xxhash64(source), source AS node), (xxhash64(target), target AS node)))"
-    links = saved(edges.selectExpr(*scope, both_ways))
-    members = links.selectExpr(*scope, "source AS node", "source AS component").distinct()
-    while True:
-        choices = links.groupBy(*scope, "source").agg(F.expr(f"{lowest}.node AS leader"))
-        leaders, unsettled = checkpoint_counting(choices)
-        if not unsettled:
-            return checkpoint(members.select(*scope, "node", "component"))
-        leaders = broadcast_if_few(leaders, unsettled)
-        members = follow(members, "component", leaders)
-        merged = follow(follow(links, "source", leaders), "target", leaders)
-        links = saved(merged.where("source != target"))
+    merges: list[tuple[DataFrame, int]] = []
+    # Tables, since a checkpoint's size estimate would be cubed in each step, and stall planning.
+    with scratch_folder(edges.sparkSession, "components") as folder:
+        links = write_through(edges.selectExpr(*scope, both_ways), f"{folder}/links-0")
+        while True:
+            choices = links.groupBy(*scope, F.col("source").alias("node")).agg(
+                F.expr(f"{lowest}.node AS component")
+            )
+            merges.append(merge := write_counting(choices, f"{folder}/merges-{len(merges)}"))
+            merged = follow(follow(links, "source", "target", *merge), "target", "source", *merge)
+            links, remaining = write_counting(
+                merged.where("source != target").distinct(), f"{folder}/links-{len(merges)}"
+            )
+            if not remaining:
+                break
+        members, count = merges.pop()
+        for earlier, earlier_count in reversed(merges):
+            members, count = follow(earlier, "component", "node", members, count), earlier_count
+        return store(members.select(*scope, "node", "component"), "members")
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -27,6 +27,35 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_few(*checkpoint_counting(rows))
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join `rows`, any number of which may share a key, to a `table` with few rows per key.
+
+    The rows of a key are dealt over all partitions by their value of `spread_by`, and a row of the
+    table is copied only to the partitions that ask for it. Nothing is broadcast, and no key has to
+    be known as hot. The keys of `rows` are read twice.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(partitions)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def counted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    count: int,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+) -> DataFrame:
+    """A broadcast join if the `count` of the narrow `table` allows it, else a `salted_join`."""
+    if count <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
 def left_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], traffic: DataFrame | None = None
 ) -> DataFrame:

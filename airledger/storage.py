@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,18 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder within the shared one, which is removed when the block ends."""
+    folder = fresh_path(spark, purpose)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and go on from there."""
     shared_folder(rows.sparkSession)
@@ -52,6 +66,23 @@ def write_through(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_counting(rows: DataFrame, path: str, where: str = "true") -> tuple[DataFrame, int]:
+    """`write_through` all `rows`, and count in the same pass those that meet a condition."""
+    seen = Observation()
+    saved = write_through(rows.observe(seen, F.count_if(F.expr(where)).alias("matches")), path)
+    return saved, seen.get["matches"]
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a new table in the shared folder, and go on from there."""
+    return write_through(rows, fresh_path(rows.sparkSession, purpose))
+
+
+def store_counting(rows: DataFrame, purpose: str, where: str = "true") -> tuple[DataFrame, int]:
+    """`store` all `rows`, and count in the same pass those that meet a condition."""
+    return write_counting(rows, fresh_path(rows.sparkSession, purpose), where)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """`path` as Spark reports it: absolute, with its scheme and without a closing slash."""
     file_system, location = _resolve(spark, path)
