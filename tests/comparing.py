@@ -3,13 +3,12 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airledger.sources.snapshot import TABLE_SCHEMAS
-
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first. Timestamps keep their zone."""
@@ -36,8 +35,8 @@ def run_sql(statement: str, snapshot: str) -> pa.Table:
     """The result of `statement` in DuckDB over a snapshot."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
-            database.read_parquet(f"{snapshot}/{name}.parquet").create_view(name)
+        for table in Path(snapshot).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
