@@ -4,17 +4,23 @@ Spark takes an aggregate to be as large as its input. It would shuffle the large
 before finding out that the other has a few hundred rows; counting that side first avoids this.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.storage import checkpoint_counting
+from airledger.session import shuffle_partitions
+from airledger.storage import checkpoint, checkpoint_counting
 
 # For rows of a short key and a few numbers, this is about a hundred megabytes.
 BROADCAST_ROW_LIMIT = 1_000_000
 # A value is hot if it has at least this share of the rows, so at most 200 values are.
 HOT_SHARE = 0.005
+# The rows of a key with a hot value are dealt into this many shares.
+HOT_SALTS = 64
+
+_SLICES_PER_TASK = 3
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -36,8 +42,8 @@ def salted_join(
     table is copied only to the partitions that ask for it. Nothing is broadcast, and no key has to
     be known as hot. The keys of `rows` are read twice.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(partitions)))
+    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -57,27 +63,60 @@ def counted_join(
 
 
 def left_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], traffic: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    find_hot: Callable[[], list] | None = None,
+    cluster_by: Column | None = None,
 ) -> DataFrame:
-    """A left join of many `rows` to a narrow `lookup`, in which no hot key is ever shuffled.
+    """A left join of many `rows`, which are read once, to a narrow `lookup`.
 
-    A lookup of few rows is broadcast. Of a larger one, only the part for the hot values of the
-    first key is, and the other rows meet the rest in a shuffle. `traffic` may name a cheaper
-    source than `rows` for finding those values.
+    A lookup of few rows is broadcast. Otherwise both sides are shuffled: the rows with a hot value
+    in the first key are spread by their `spread_by` columns, and only the lookup's rows for those
+    values are copied. `find_hot` can spare the pass over that key which finds them.
+
+    `cluster_by` is a function of the keys, such as the month by which the result will be stored.
+    The shuffle then leaves each task with few of its values, so that the task writes few files.
     """
-    keys = list(keys)
-    if lookup.count() <= BROADCAST_ROW_LIMIT:
-        return rows.join(F.broadcast(lookup), keys, "left")
-    hot = hot_values(rows if traffic is None else traffic, keys[0])
-    if not hot:
-        return rows.join(lookup, keys, "left")
-    is_hot = F.col(keys[0]).isin(hot).eqNullSafe(True)
-    in_place = rows.where(is_hot).join(as_lookup(lookup.where(is_hot)), keys, "left")
-    return in_place.unionByName(rows.where(~is_hot).join(lookup.where(~is_hot), keys, "left"))
-
-
-def hot_values(rows: DataFrame, column: str) -> list:
-    """The values of `column` that have at least `HOT_SHARE` of the rows."""
-    counts = rows.groupBy(column).count()
+    clusters = F.lit(1) if cluster_by is None else F.approx_count_distinct(cluster_by)
+    count, clusters = lookup.agg(F.count("*"), clusters).first()
+    if count <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    is_hot = F.col(keys[0]).isin(find_hot() if find_hot else hot_values(rows, keys[0]))
+    salts = F.when(is_hot, HOT_SALTS).otherwise(1)
+    rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if cluster_by is None:
+        return rows.join(lookup, [*keys, "_salt"], "left").drop("_salt")
+    return _clustered_lookup(rows, lookup, [*keys, "_salt"], cluster_by, clusters).drop("_salt")
+
+
+def hot_values(rows: DataFrame, *columns: str) -> list:
+    """The values that make up at least `HOT_SHARE` of all those in `columns`."""
+    counts = checkpoint(rows.select(F.explode(F.array(*columns))).groupBy("col").count())
     hot = counts.where(F.col("count") >= HOT_SHARE * counts.select(F.sum("count")).scalar())
     return [value for value, _ in hot.collect()]
+
+
+def _clustered_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], cluster_by: Column, clusters: int
+) -> DataFrame:
+    """A left join within slices of the clusters.
+
+    Spark's own join insists on a shuffle by all keys, which gives every task some of every cluster.
+    A window accepts any coarser partitioning, so both sides meet in one instead.
+    """
+    values = [name for name in lookup.columns if name not in keys]
+    slices = math.ceil(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession) / max(clusters, 1))
+    matches = lookup.dropna(subset=keys).select(*keys, F.struct(*values).alias("_match"))
+    same_key = Window.partitionBy("_key", "_cluster", "_slice", *keys)
+    return (
+        rows.unionByName(matches, allowMissingColumns=True)
+        .withColumn("_key", F.xxhash64(*keys))
+        .withColumns({"_cluster": cluster_by, "_slice": F.pmod("_key", F.lit(slices))})
+        .repartition("_cluster", "_slice")
+        .withColumn("_matches", F.collect_list("_match").over(same_key))
+        .where(F.isnull("_match"))
+        .select(*keys, *rows.drop(*keys).columns, F.inline_outer("_matches"))
+    )

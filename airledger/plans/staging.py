@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger import schemas
+from airledger.functions.calendar import month_start
 from airledger.operators.joins import left_lookup
 from airledger.sources.snapshot import read_table
 
@@ -71,11 +72,18 @@ def attach_origin_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Staged flights beside the staged weather of their origin and day.
 
     Without a weather row the bucket is `unknown` and the measures are null, whereas a row without
-    measures is `fair`. However large the weather grows, the flights of busy origins stay in place.
+    measures is `fair`. Further columns of the flights come last. If the weather is too large to
+    broadcast, one shuffle both joins it and gathers the flights into months.
     """
-    at_origin = weather.withColumnsRenamed(_WEATHER_MATCH)
-    joined = left_lookup(flights, at_origin, [*_WEATHER_MATCH.values()])
-    return joined.selectExpr(*_enriched_columns())
+    at_origin, keys = weather.withColumnsRenamed(_WEATHER_MATCH), [*_WEATHER_MATCH.values()]
+    spread_by = ["dest", "op_carrier_fl_num", "arr_delay"]
+    joined = left_lookup(flights, at_origin, keys, spread_by, cluster_by=month_start())
+    return joined.selectExpr(*_enriched_columns(), *further_columns(flights))
+
+
+def further_columns(staged_flights: DataFrame) -> list[str]:
+    """The columns that a caller has added to staged flights."""
+    return staged_flights.drop(*schemas.FLIGHT_COLUMNS, "is_on_time").columns
 
 
 def view_queries(locate: Callable[[str], str], thresholds: Thresholds = STANDARD) -> dict[str, str]:

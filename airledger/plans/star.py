@@ -13,6 +13,7 @@ from airledger.plans.staging import (
     attach_origin_weather,
     clean_code,
     clean_flights,
+    further_columns,
     stg_airports,
     stg_flights,
     stg_weather_daily,
@@ -76,7 +77,8 @@ def beside_weather(origin_days: DataFrame, staged_weather: DataFrame) -> DataFra
 
 def flight_fact(staged_flights: DataFrame, staged_weather: DataFrame) -> DataFrame:
     """One row per enriched flight with its keys, delays and origin weather."""
-    return as_legs(attach_origin_weather(staged_flights, staged_weather)).selectExpr(*FACT_COLUMNS)
+    enriched = as_legs(attach_origin_weather(staged_flights, staged_weather))
+    return enriched.selectExpr(*FACT_COLUMNS, *further_columns(staged_flights))
 
 
 def carrier_dimension(flights: DataFrame, carrier_names: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ many passes of the fit read only those counts, whose number does not grow with t
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions import measures
 from airledger.functions.calendar import minute_of_day
-from airledger.operators.joins import left_lookup
+from airledger.operators.joins import hot_values, left_lookup
 from airledger.plans.staging import stg_weather_daily
 from airledger.plans.star import FLIGHT_KEY, ROUTE, per_origin_day, read_legs
 from airledger.prediction.relative_risk import fit_ratios, with_relative_risk
@@ -118,9 +119,10 @@ def predict_cancellations(
 def _backtest(
     legs: DataFrame, staged_weather: DataFrame, happened: Column, score_from: date, path: str
 ) -> DataFrame:
-    train_risk_model(legs.where(F.col("fl_date") < score_from), staged_weather, happened, path)
+    is_past, is_past_weather = (F.col(day) < score_from for day in ("fl_date", "weather_date"))
+    train_risk_model(legs.where(is_past), staged_weather.where(is_past_weather), happened, path)
     model = RiskModel.load(legs.sparkSession, path)
-    return model.score(legs.where(F.col("fl_date") >= score_from), staged_weather)
+    return model.score(legs.where(~is_past), staged_weather.where(~is_past_weather))
 
 
 def _with_features(legs: DataFrame, staged_weather: DataFrame, ratios: DataFrame) -> DataFrame:
@@ -128,9 +130,10 @@ def _with_features(legs: DataFrame, staged_weather: DataFrame, ratios: DataFrame
     wind = _clamp(F.max("wind_max_kmh"), _CALM_WIND_KMH, _STORM_WIND_KMH) - _CALM_WIND_KMH
     days = checkpoint(staged_weather.groupBy("airport_iata", "weather_date").agg(rain, wind))
     rows = with_relative_risk(legs, ratios, _LEVELS)
+    busy_airports = cache(lambda: hot_values(legs, *ROUTE))
     for end in ROUTE:
         at_end = days.toDF(end, "fl_date", f"{end}_precip_mm", f"{end}_wind_kmh")
-        rows = left_lookup(rows, at_end, [end, "fl_date"], traffic=legs)
+        rows = left_lookup(rows, at_end, [end, "fl_date"], [*ROUTE, "crs_dep_time"], busy_airports)
     features = (f"coalesce(int({value}), 0) AS {name}" for name, value in _FEATURES.items())
     return rows.withColumn("minute", minute_of_day("crs_dep_time")).selectExpr("*", *features)
 

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import as_lookup, left_lookup
+from airledger.operators.joins import as_lookup, hot_values, left_lookup
 from airledger.storage import checkpoint
 
 Levels = Sequence[Sequence[str]]
@@ -51,8 +51,9 @@ def with_relative_risk(rows: DataFrame, ratios: DataFrame, levels: Levels) -> Da
     rated = rows.withColumn("relative_risk", F.lit(1.0))
     for number, level in enumerate(levels):
         of_level = ratios.where(F.col("level") == number).select(*level, "ratio")
+        find_hot = partial(hot_values, rows, level[0])
         rated = (
-            left_lookup(rated, of_level, level, traffic=rows)
+            left_lookup(rated, of_level, level, sorted(set().union(*levels)), find_hot)
             .withColumn("relative_risk", F.col("relative_risk") * F.coalesce("ratio", F.lit(1.0)))
             .drop("ratio")
         )

@@ -117,6 +117,14 @@ class Table:
             rows = rows.where(F.col(self.spec.partitioning.column).isin(*partitions))
         return rows.selectExpr(*self.spec.schema.names)
 
+    def partitions(self) -> set[Partition]:
+        """Taken from the catalog, which lists them like period=202403. Some may be empty."""
+        if not self.spec.partitioning:
+            return set()
+        parse = date.fromisoformat if self.spec.partitioning.sql_type == "date" else int
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {parse(entry.partition.split("=")[1]) for entry in listed}
+
     def partition_value(self) -> Column:
         """The partition that a row belongs in."""
         return F.expr(self.spec.partitioning.value)
@@ -141,14 +149,18 @@ class Table:
         """
         count, written = self._write(rows, overwrite=True)
         for partition in set(also_clear) - written:
-            target = f"{self.name} PARTITION ({self.spec.partitioning.column} = '{partition}')"
-            nulls = ", ".join("NULL" for _ in self._data_columns)
-            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+            self._clear(partition)
         return count
 
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
+        """Empty some partitions, and take them out of the catalog."""
+        for partition in partitions:
+            self._clear(partition)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._clause(partition)}")
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows."""
-        return self.replace_partitions(rows, self._stored_partitions())
+        return self.replace_partitions(rows, self.partitions())
 
     def upsert(self, changes: DataFrame, discard: Collection[Partition] = ()) -> None:
         """Merge `changes`, which hold each key once, by rewriting the partitions that they touch.
@@ -189,13 +201,12 @@ class Table:
         partition = (f"{self.spec.partitioning.value} AS {name}" for name in self._partition_by)
         return rows.selectExpr(*values).selectExpr(*self._data_columns, *partition)
 
-    def _stored_partitions(self) -> set[Partition]:
-        """Taken from the catalog, which lists them like period=202403."""
-        if not self.spec.partitioning:
-            return set()
-        parse = date.fromisoformat if self.spec.partitioning.sql_type == "date" else int
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {parse(entry.partition.split("=")[1]) for entry in listed}
+    def _clause(self, partition: Partition) -> str:
+        return f"PARTITION ({self.spec.partitioning.column} = '{partition}')"
+
+    def _clear(self, partition: Partition) -> None:
+        nothing = f"SELECT {', '.join('NULL' for _ in self._data_columns)} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._clause(partition)} {nothing}")
 
     def _register(self) -> None:
         """Enter the table in the catalog, along with any files that an earlier session left.
@@ -262,7 +273,7 @@ class Warehouse:
         """A table of the analytics layer. The fact and the marts are partitioned by month."""
         layout = {}
         if "fl_date" in schema.names:
-            layout = {"partitioning": BY_FLIGHT_MONTH, "rebalance": False}
+            layout = {"partitioning": BY_FLIGHT_MONTH, "sort_by": ("fl_date",), "rebalance": False}
         elif "month_start" in schema.names:
             layout = {"partitioning": BY_MONTH_START}
         return self.table(TableSpec(ANALYTICS, name, schema, **layout))

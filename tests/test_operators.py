@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from airledger import storage
 from airledger.functions.geo import EARTH_RADIUS_KM
 from airledger.operators import joins, sampling
+from airledger.operators.graph import connected_components
 from airledger.operators.nearest import nearest_site
 from airledger.operators.percentiles import exact_percentiles
 from airledger.operators.ranking import number_rows
@@ -16,20 +18,55 @@ from airledger.operators.sampling import stratified_sample
 from airledger.session import literal_rows, overridden
 from tests.comparing import assert_rows, rows_of
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
-@pytest.mark.parametrize("limit", [0, 10, 10_000], ids=["none fits", "hot part fits", "all fits"])
-def test_a_lookup_equals_a_left_join_and_gathers_no_hot_key(spark, monkeypatch, limit):
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", limit)
+
+def rows_and_lookup(spark):
+    """A third of the rows have the code 7. Codes may be null, unknown or listed twice."""
     code = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 != 0 THEN id END AS code"
-    rows = spark.range(3000, numPartitions=8).selectExpr(code, "1 AS day")
+    rows = spark.range(3000, numPartitions=8).selectExpr(code, "1 AS day", "id")
     lookup = spark.range(2000).selectExpr("nullif(id div 2, 0) AS code", "1 AS day", "id AS value")
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = joins.left_lookup(rows, lookup, ["code", "day"])
-        tasks = joined.withColumn("task", F.spark_partition_id()).where("code = 7")
-        assert tasks.select("task").distinct().count() == (8 if limit else 1)
+    return rows, lookup
+
+
+def tasks_with_hot_key(joined) -> int:
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("code = 7")
+    return tasks.select("task").distinct().count()
+
+
+@pytest.mark.parametrize("cluster", [None, "day"])
+@pytest.mark.parametrize("limit", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_a_lookup_equals_a_left_join_and_gathers_no_hot_key(spark, monkeypatch, limit, cluster):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", limit)
+    rows, lookup = rows_and_lookup(spark)
+    with overridden(spark, AS_IF_LARGE):
+        cluster_by = cluster and F.col(cluster)
+        joined = joins.left_lookup(rows, lookup, ["code", "day"], ["id"], cluster_by=cluster_by)
+        assert tasks_with_hot_key(joined) >= 7
     assert rows_of(joined) == rows_of(rows.join(lookup, ["code", "day"], "left"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_join_equals_a_plain_one_and_gathers_no_hot_key(spark, how):
+    rows, lookup = rows_and_lookup(spark)
+    with overridden(spark, AS_IF_LARGE):
+        joined = joins.salted_join(rows, lookup, ["code", "day"], "id", how)
+        assert tasks_with_hot_key(joined) >= 4
+    assert rows_of(joined) == rows_of(rows.join(lookup, ["code", "day"], how))
+
+
+def test_components_of_a_chain_and_a_star_leave_only_their_result(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 40)
+    edges = spark.range(1, 200).selectExpr("id AS source", "if(id < 100, id - 1, 100) AS target")
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    sizes = connected_components(edges).groupBy("component").agg(F.min("node"), F.count("*"))
+    assert rows_of(sizes.drop("component")) == [(0, 100), (100, 100)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_numbering_runs_on_across_slices(spark):
     rows = spark.range(3000).selectExpr("if(id < 1000, NULL, id * 7 % 50) AS tied", "id")
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
