@@ -42,13 +42,16 @@ def worst_weather(staged_weather: DataFrame, airport: str = "airport_iata") -> D
 
 
 def delays_beside_weather(legs: DataFrame, staged_weather: DataFrame, *by: str) -> DataFrame:
-    """A summary of the arrival delays per origin, day and `by`, for each matching weather row."""
-    return (
+    """The moments of arrival delay and weather per origin and `by`, over all matching rows."""
+    weather = staged_weather.select(
+        "airport_iata", F.col("weather_date").alias("fl_date"), *moments.weather_summary()
+    )
+    days = (
         legs.where(measures.has_arrived())
         .groupBy(*by, F.col("origin_airport").alias("airport_iata"), "fl_date")
         .agg(*moments.delay_summary())
-        .join(staged_weather.withColumnRenamed("weather_date", "fl_date"), AIRPORT_DAY)
     )
+    return moments.pooled(days.join(weather, AIRPORT_DAY), *by, "airport_iata")
 
 
 def correlate_with_delay(legs: DataFrame, staged_weather: DataFrame) -> DataFrame:
@@ -57,20 +60,16 @@ def correlate_with_delay(legs: DataFrame, staged_weather: DataFrame) -> DataFram
     Flights are weighed, not days. A correlation is null when either variable is constant.
     """
 
-    def correlation(measure: str) -> Column:
-        spread = F.sqrt(F.abs(moments.covariance(measure, measure) * moments.delay_variance()))
-        ratio = F.try_divide(moments.covariance_with_delay(measure), spread)
+    def correlation(name: str) -> Column:
+        ratio = F.expr(f"try_divide({name}_delay, sqrt({name}_{name} * delay_delay))")
         within_range = ratio / F.greatest(F.abs(ratio), F.lit(1.0))
-        return F.when(moments.delay_varies() & moments.varies(measure), within_range)
+        return F.when(moments.varies("delay") & moments.varies(name), within_range)
 
-    return (
-        delays_beside_weather(legs, staged_weather)
-        .groupBy("airport_iata")
-        .agg(
-            moments.observations().alias("observations"),
-            correlation("precip_mm").alias("precip_correlation"),
-            correlation("wind_max_kmh").alias("wind_correlation"),
-        )
+    return delays_beside_weather(legs, staged_weather).select(
+        "airport_iata",
+        "observations",
+        correlation("rain").alias("precip_correlation"),
+        correlation("wind").alias("wind_correlation"),
     )
 
 
@@ -82,7 +81,7 @@ def cross_both_ends(legs: DataFrame, staged_weather: DataFrame) -> DataFrame:
     days = checkpoint(worst_weather(staged_weather))
     at_origin, at_dest = (days.withColumnRenamed("airport_iata", end) for end in ROUTE)
     return (
-        left_lookup(legs, at_origin, ["origin_airport", "fl_date"])
+        left_lookup(legs, at_origin, ["origin_airport", "fl_date"], ["dest_airport", "arr_delay"])
         .groupBy(F.col("severity").alias("origin_severity"), "dest_airport", "fl_date")
         .agg(
             measures.flight_count(),

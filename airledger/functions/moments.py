@@ -1,55 +1,67 @@
 """Means and co-moments of arrival delay and weather, over flights that are grouped by day.
 
-All departures of an airport-day share its weather. Their count, sum and sum of squares therefore
-carry all that a correlation or a least-squares fit needs, and only those go into the weather join.
+All departures of an airport-day share its weather. Their count, mean and variance therefore carry
+all that a correlation or a least-squares fit needs, and only those go into the weather join.
+
+A summary has the number of `observations`, the mean of each variable under its name, its extremes
+like `rain_min`, and the covariance of each pair like `rain_delay`.
 """
 
-from pyspark.sql import Column
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+VARIABLES = ("rain", "wind", "delay")
+
+_PAIRS = tuple(combinations_with_replacement(VARIABLES, 2))
+
 
 def delay_summary() -> list[Column]:
-    """What to keep of one day's arrival delays. The other functions aggregate these columns."""
+    """The part of a day's summary that its flights give."""
     delay = F.col("arr_delay")
     return [
-        F.count(delay).alias("flights"),
-        F.sum(delay).alias("delay_sum"),
-        F.sum(delay * delay).alias("delay_squares"),
+        F.count(delay).alias("observations"),
+        F.avg(delay).alias("delay"),
+        F.var_pop(delay).alias("delay_delay"),
         F.min(delay).alias("delay_min"),
         F.max(delay).alias("delay_max"),
     ]
 
 
-def observations() -> Column:
-    return F.sum("flights")
-
-
-def delay_varies() -> Column:
-    """Told from the extremes, because rounding keeps a computed variance from being exactly 0."""
-    return F.min("delay_min") < F.max("delay_max")
-
-
-def varies(measure: str) -> Column:
-    return F.min(measure) < F.max(measure)
+def weather_summary() -> list[Column]:
+    """The rest of it: the weather is the same all day."""
+    measured = {"rain": F.col("precip_mm"), "wind": F.col("wind_max_kmh")}
+    values = [measured[name].alias(name + end) for name in measured for end in ("", "_min", "_max")]
+    return values + [F.lit(0.0).alias(f"{a}_{b}") for a, b in _PAIRS if a in measured]
 
 
-def delay_mean() -> Column:
-    return F.sum("delay_sum") / observations()
+def pooled(summaries: DataFrame, *keys: str) -> DataFrame:
+    """One summary for each key.
 
+    The means are centred before they are multiplied, so that a large offset costs no precision.
+    """
+    weight, group = F.col("observations"), Window.partitionBy(*keys)
 
-def mean(measure: str) -> Column:
-    return F.sum(F.col("flights") * F.col(measure)) / observations()
+    def mean(value: str) -> Column:
+        return F.sum(weight * F.expr(value)) / F.sum(weight)
 
+    def centred(name: str) -> Column:
+        return F.col(name) - F.sum(weight * F.col(name)).over(group) / F.sum(weight).over(group)
 
-def delay_variance() -> Column:
-    return F.sum("delay_squares") / observations() - delay_mean() ** 2
+    return (
+        summaries.withColumns({f"{name}_off": centred(name) for name in VARIABLES})
+        .groupBy(*keys)
+        .agg(
+            F.sum(weight).alias("observations"),
+            *(mean(name).alias(name) for name in VARIABLES),
+            *(mean(f"{a}_{b} + {a}_off * {b}_off").alias(f"{a}_{b}") for a, b in _PAIRS),
+            *(F.min(f"{name}_min").alias(f"{name}_min") for name in VARIABLES),
+            *(F.max(f"{name}_max").alias(f"{name}_max") for name in VARIABLES),
+        )
+    )
 
 
-def covariance(first: str, second: str) -> Column:
-    products = F.sum(F.col("flights") * F.col(first) * F.col(second))
-    return products / observations() - mean(first) * mean(second)
-
-
-def covariance_with_delay(measure: str) -> Column:
-    products = F.sum(F.col("delay_sum") * F.col(measure))
-    return products / observations() - delay_mean() * mean(measure)
+def varies(name: str) -> Column:
+    """Told from the extremes, because rounding keeps a computed variance from being exactly 0."""
+    return F.col(f"{name}_min") < F.col(f"{name}_max")

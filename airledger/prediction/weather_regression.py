@@ -17,33 +17,16 @@ def fit_weather_effects(
 ) -> DataFrame:
     """Ordinary least squares of arrival delay on the origin's precipitation and wind.
 
-    With two inputs the normal equations have a closed form, so one aggregation fits all carriers.
+    With two inputs the normal equations have a closed form, so one pass fits all carriers.
     The results are null with too few flights, a constant delay, or no unique solution.
     """
-    rain, wind = "precip_mm", "wind_max_kmh"
-    carriers = (
-        delays_beside_weather(legs, staged_weather, "carrier_code")
-        .groupBy("carrier_code")
-        .agg(
-            moments.observations().alias("observations"),
-            (moments.delay_varies() & moments.varies(rain) & moments.varies(wind)).alias("varied"),
-            moments.delay_mean().alias("delay"),
-            moments.mean(rain).alias("rain"),
-            moments.mean(wind).alias("wind"),
-            moments.delay_variance().alias("delay_delay"),
-            moments.covariance(rain, rain).alias("rain_rain"),
-            moments.covariance(rain, wind).alias("rain_wind"),
-            moments.covariance(wind, wind).alias("wind_wind"),
-            moments.covariance_with_delay(rain).alias("rain_delay"),
-            moments.covariance_with_delay(wind).alias("wind_delay"),
-        )
-    )
+    per_origin = delays_beside_weather(legs, staged_weather, "carrier_code")
+    carriers = moments.pooled(per_origin, "carrier_code")
+    varied = moments.varies("rain") & moments.varies("wind") & moments.varies("delay")
     determinant = F.expr("rain_rain * wind_wind - rain_wind * rain_wind")
     # When rain and wind lie on a line, rounding leaves a determinant of up to this size.
-    noise = _ROUNDING * F.expr(
-        "(rain_rain + rain * rain) * wind_wind + (wind_wind + wind * wind) * rain_rain"
-    )
-    solvable = F.col("varied") & (F.col("observations") >= min_observations) & (determinant > noise)
+    noise = _ROUNDING * F.expr("rain_rain * wind_wind")
+    solvable = varied & (F.col("observations") >= min_observations) & (determinant > noise)
     per_mm = "try_divide(rain_delay * wind_wind - wind_delay * rain_wind, determinant)"
     per_kmh = "try_divide(wind_delay * rain_rain - rain_delay * rain_wind, determinant)"
     explained = "minutes_per_mm * rain_delay + minutes_per_kmh * wind_delay"
