@@ -9,6 +9,10 @@ class MissingSourceError(DataError):
     """A file that the job needs has not landed."""
 
 
+class UnreadableSourceError(DataError):
+    """A file has landed, but cannot be read to its end."""
+
+
 class StaleSourceError(DataError):
     """A raw table was last loaded too long ago to build on."""
 
@@ -17,5 +21,9 @@ class ConstraintError(DataError):
     """Rows break a rule of the table that they were to be written to."""
 
 
+class MissingColumnError(ConstraintError):
+    """A file lacks a column of the table that it was to be loaded into."""
+
+
 class FailedChecksError(DataError):
     """A model failed one of its data tests."""

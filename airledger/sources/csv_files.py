@@ -1,23 +1,25 @@
-"""Plain CSV files: hand-kept lookups and flight extracts."""
+"""Plain CSV files: hand-kept lookups and flight extracts.
 
-from pyspark.sql import DataFrame, SparkSession
+Outside quotes a record ends at LF, CRLF or CR, in any mix; within quotes these stay as written. A
+quote opens a quoted field only at the start of a field, so `12"` is plain text. What a file holds
+never depends on the files beside it.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airledger.errors import ConstraintError
-from airledger.operators.joins import as_lookup
+from airledger.errors import MissingColumnError, MissingSourceError, UnreadableSourceError
+from airledger.operators.joins import broadcast_if_few
 from airledger.schemas import FLIGHT_COLUMNS, text_fields
+from airledger.storage import checkpoint_counting, store
+
+# RFC 4180: doubled quotes, and white space that counts.
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# RFC 4180: a header, doubled quotes, line breaks within quotes, and white space that counts.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-_QUOTES_IN_LINE = """octet_length(value) - octet_length(replace(value, '"'))"""
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_LINE = rf"\A{_FIELD}(?:[,\r]{_FIELD})*+\z"
 
 
 def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -26,68 +28,156 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     An empty field is null, and a quoted empty field is empty text.
     """
     # Spark tells the two apart only if its marker for null is something other than empty text.
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", nullValue="\0")
-    return reader.schema(schema).csv(path)
+    options = _DIALECT | {"mode": "FAILFAST", "nullValue": "\0"}
+    is_misnamed = F.col("is_header") & (_names("text") != F.lit(schema.names))
+    fault = F.when(F.col("is_cut_off"), " ends inside a quoted field").when(
+        is_misnamed, f" is not headed {','.join(schema.names)}"
+    )
+    is_data = F.when(fault.isNull(), ~F.col("is_header"))
+    records = _records(_lines(spark, path))
+    return records.where(is_data.otherwise(F.raise_error(F.concat("file", fault)))).select(
+        F.inline(F.array(F.from_csv("text", schema.toNullable().toDDL(), options)))
+    )
 
 
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """The flight columns of the extracts under `path` as text, and each record's `source_file`.
 
+    All files are judged first. This raises if there is none, or if one is not UTF-8, ends inside a
+    quoted field or lacks a column.
+
     Spark applies one header to all files, and silently swaps the columns of a file whose order
-    differs. So fields are read by position, and each file's own header says which is which.
-    Large files are split among tasks, unless a quoted line break shows that this is not safe.
+    differs. So fields are read by position, and each file's own header says which is which. A file
+    is split among tasks unless it has a quoted line break, in which case one task joins its lines.
     """
-    layouts = as_lookup(_layouts(spark, path))
-    incomplete = F.when(F.array_contains("places", -1), F.struct("file", "places"))
-    width, has_breaks, faulty = layouts.agg(
-        F.max("width"), F.bool_or("has_breaks"), F.min(incomplete)
-    ).first()
-    if faulty:
-        missing = (name for name, place in zip(FLIGHT_COLUMNS, faulty.places) if place < 0)
-        raise ConstraintError(f"{faulty.file} lacks the columns {', '.join(missing)}")
+    lines, joined = _lines(spark, path), None
+    files, wrapped = checkpoint_counting(_survey(lines), "is_wrapped")
+    if wrapped:
+        names = broadcast_if_few(files.where("is_wrapped"), wrapped)
+        joined = store(_records(lines.join(names, "file", "left_semi")), "csv-records")
+        found = joined.groupBy("file").agg(
+            F.expr("max(if(is_header, text, '')) AS header"),
+            F.bool_or("is_cut_off").alias("is_cut_off"),
+        )
+        files = files.where("NOT is_wrapped").unionByName(
+            files.drop("header", "is_cut_off").join(found, "file")
+        )
+    layouts, width = _sound_layouts(files, path)
 
-    fields = [f"field_{place}" for place in range(width or 1)]
-    options = _DIALECT | {"multiLine": bool(has_breaks), "recursiveFileLookup": True}
-    records = spark.read.options(**options).schema(StructType(text_fields(*fields))).csv(path)
+    fields = StructType(text_fields(*(f"field_{place}" for place in range(width))))
+    reader = spark.read.options(**_DIALECT, header=True, recursiveFileLookup=True).schema(fields)
+    records = reader.csv(path).selectExpr("_metadata.file_path AS file", "false AS is_wrapped", "*")
+    if wrapped:
+        parsed = F.inline(F.array(F.from_csv("text", fields.toDDL(), _DIALECT)))
+        records = records.union(joined.where("NOT is_header").select("file", F.lit(True), parsed))
     picked = (f"get(fields, get(places, {at})) AS {name}" for at, name in enumerate(FLIGHT_COLUMNS))
     return (
-        records.selectExpr(f"array({', '.join(fields)}) AS fields", "_metadata.file_path AS file")
-        .join(layouts, "file")
+        records.select("file", "is_wrapped", F.array(*fields.names).alias("fields"))
+        .join(layouts, ["file", "is_wrapped"])
         .selectExpr(*picked, "source_file")
     )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` to the new folder `path`, in the dialect that the readers expect."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT, header=True).csv(path)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `value` up to an LF, with its `file` and its `place` in it."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
+        "value",
+    )
+
+
+def _ends_in_quotes(line: Column) -> Column:
+    return line.contains('"') & ~line.rlike(_CLOSED_LINE)
+
+
+def _names(header: str) -> Column:
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.lower(header)), F.lit(f",({_FIELD})"))
+    return F.transform(fields, lambda name: F.btrim(name, F.lit('"')))
+
 
+def _survey(lines: DataFrame) -> DataFrame:
+    """Each `file` with its first line as `header`, and whether it `is_utf8` and `is_wrapped`.
 
-def _layouts(spark: SparkSession, path: str) -> DataFrame:
-    """Each `file` with its header's `width` and the `places` of the flight columns, or -1."""
+    In a wrapped file, some line is not exactly one record.
+    """
+    line = F.rtrim("value", F.lit("\r"))
+    is_wrapped = line.contains("\r") | _ends_in_quotes(line)
     # A header has underscores. Blanking all other lines lets each task fold them into one row.
-    lines = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where("value != ''")
-        .selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "if(contains(value, '_'), value, '') AS text",
-            "monotonically_increasing_id() AS line",
-            f"({_QUOTES_IN_LINE}) % 2 = 1 AS has_breaks",
+    text = F.when(line.contains("_"), line).when(line != "", "")
+    return (
+        lines.groupBy("file", "place.block", text.alias("text"))
+        .agg(
+            F.min("place.line").alias("line"),
+            F.bool_or(is_wrapped).alias("is_wrapped"),
+            F.every(F.is_valid_utf8("value")).alias("is_utf8"),
         )
-        .groupBy("file", "block", "text", "has_breaks")
-        .agg(F.min("line").alias("line"))
+        .groupBy("file")
+        .agg(
+            F.expr("nvl(min_by(text, nvl2(text, (block, line), NULL)), '') AS header"),
+            F.bool_or("is_wrapped").alias("is_wrapped"),
+            F.every("is_utf8").alias("is_utf8"),
+            F.lit(False).alias("is_cut_off"),
+        )
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The `text` of each record of each `file`, whether it `is_header`, and if it `is_cut_off`.
+
+    Whether a line ends inside quotes may depend on whether it began there. So a line keeps that
+    state, flips it, or sets it, and the state is the last one set, flipped as often as since.
+    """
+    in_order = Window.partitionBy("file").orderBy("place")
+    flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_order) % 2 == 1
+    last_set = F.expr("last(if(from_outside = from_inside, from_inside != flipped, NULL), true)")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    own_lines = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    texts = F.when(F.col("is_cut_off"), F.array("lines")).otherwise(
+        F.regexp_extract_all("lines", F.lit(_RECORD), 0)
     )
-    header = F.lower(F.min_by("text", F.struct("block", "line")))
-    names = F.transform(F.split(header, _COMMA_OUTSIDE_QUOTES), lambda n: F.btrim(n, F.lit('"')))
+    return (
+        lines.withColumn("from_outside", _ends_in_quotes(F.col("value")))
+        .withColumn("from_inside", _ends_in_quotes(F.concat(F.lit('"'), "value")))
+        .withColumn("flipped", flipped)
+        .withColumn("is_open", last_set.over(in_order).eqNullSafe(True) != F.col("flipped"))
+        .withColumn("number", F.count_if(~F.col("is_open")).over(earlier))
+        .groupBy("file", "number")
+        .agg(F.array_join(own_lines, "\n").alias("lines"), F.every("is_open").alias("is_cut_off"))
+        .select("file", "number", "is_cut_off", F.posexplode(texts).alias("part", "text"))
+        .withColumn("is_header", F.row_number().over(in_order.orderBy("number", "part")) == 1)
+        .select("file", "text", "is_header", "is_cut_off")
+    )
+
+
+def _sound_layouts(files: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Each `file` with the `places` of the flight columns, and the width of the widest header."""
     places = F.transform(
         F.lit(list(FLIGHT_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1
     )
+    layouts = files.withColumn("names", _names("header")).withColumn("places", places)
+    count, width, not_text, cut_off, narrow = layouts.selectExpr(
+        "count(*)",
+        "max(size(names))",
+        "min(if(is_utf8, NULL, file))",
+        "min(if(is_cut_off, file, NULL))",
+        "min(if(array_contains(places, -1), (file, places), NULL))",
+    ).first()
+    if not count:
+        raise MissingSourceError(f"no extract has landed in {path}")
+    if not_text:
+        raise UnreadableSourceError(f"{not_text} is not UTF-8")
+    if cut_off:
+        raise UnreadableSourceError(f"{cut_off} ends inside a quoted field")
+    if narrow:
+        missing = (name for name, place in zip(FLIGHT_COLUMNS, narrow.places) if place < 0)
+        raise MissingColumnError(f"{narrow.file} lacks the columns {', '.join(missing)}")
+
     # Spark reports paths with URL escapes, in which a plus sign stands for itself.
-    file_name = F.expr("url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))")
-    return (
-        lines.groupBy("file")
-        .agg(names.alias("names"), F.bool_or("has_breaks").alias("has_breaks"))
-        .withColumns({"source_file": file_name, "width": F.array_size("names"), "places": places})
-        .drop("names")
-    )
+    name = "url_decode(replace(substring_index(file, '/', -1), '+', '%2B')) AS source_file"
+    return broadcast_if_few(layouts.selectExpr("file", "is_wrapped", "places", name), count), width

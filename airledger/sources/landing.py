@@ -2,17 +2,17 @@
 
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger import schemas, storage
-from airledger.errors import MissingSourceError
+from airledger.errors import MissingSourceError, UnreadableSourceError
 from airledger.session import literal_rows, overridden
-from airledger.sources import archives, seeds, weather, zipped_csv
+from airledger.sources import archives, listing, seeds, weather
 from airledger.sources.csv_files import read_extracts, read_lookup, write_csv
+from airledger.task_storage import tasks_can_open
 
 ARCHIVES = "flights"
 WEATHER = "weather"
@@ -24,9 +24,7 @@ CARRIER_NAMES = "carrier_names.csv"
 FILES_PER_BATCH = 10_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_LANDED_FILE = (
-    "path string, name string, landed_at timestamp, size_bytes long, address string, content binary"
-)
+_LANDED_FILE = f"{listing.LISTED_FILE}, content binary"
 
 
 @dataclass(frozen=True)
@@ -43,9 +41,9 @@ class Landing:
     Paths are reported relative to `flights/` and `weather/`. As everywhere in Spark, names that
     begin with a dot or an underscore are uploads in progress, and are not seen.
 
-    Tasks stream archives straight from a shared disk, HDFS, S3 or GCS, with the credentials of
-    their environment. On other storage, and with `through_spark`, Spark fetches each archive with
-    the session's credentials instead. It then needs memory for several copies, up to 2 GiB each.
+    Tasks list folders and stream archives straight from a shared disk, HDFS, S3 or GCS, with the
+    credentials of their environment. On other storage, and with `through_spark`, Spark does both
+    with the session's credentials. It then needs memory for several archives, up to 2 GiB each.
     """
 
     spark: SparkSession
@@ -63,13 +61,13 @@ class Landing:
     def archives(self, year: int | None = None) -> DataFrame:
         """All flight files, or those named for a year."""
         names = "*" if year is None else f"{archives.NAME_PREFIX}{year}_*.zip"
+        if self._is_direct() and self._has(ARCHIVES):
+            return listing.dealt_by_size(self._list(ARCHIVES, names))
         return self.as_archives(self.files(ARCHIVES, names))
 
     def as_archives(self, files: DataFrame) -> DataFrame:
         """Leave files from the flights folder with either their `address` or their `content`."""
-        scheme = urlsplit(storage.full_path(self.spark, self.root)).scheme
-        is_direct = scheme in zipped_csv.STORAGE_SCHEMES and not self.through_spark
-        return files.drop("content" if is_direct else "address")
+        return files.drop("content" if self._is_direct() else "address")
 
     def weather_files(self, year: int | None = None) -> DataFrame:
         """`path`, `landed_at` and `body` of all weather files, or of those named for a year."""
@@ -78,7 +76,7 @@ class Landing:
 
     def has_weather(self, year: int) -> bool:
         """Whether a file with the name of the year's weather has landed, whatever it holds."""
-        return self._has(WEATHER) and any(self._scan(WEATHER, weather.file_name(year)).inputFiles())
+        return not self.files(WEATHER, weather.file_name(year)).isEmpty()
 
     def as_weather_files(self, files: DataFrame) -> DataFrame:
         """Decode files from the weather folder, and settle when each one landed.
@@ -95,7 +93,11 @@ class Landing:
         return files.selectExpr("path", "landed_at", "string(content) AS body")
 
     def extracts(self) -> DataFrame:
-        return read_extracts(self.spark, self._required(EXTRACTS))
+        """The records of all extracts. This raises unless there are some, and all are sound."""
+        folder = self._required(EXTRACTS)
+        if empty := self.empty_files(EXTRACTS).agg(F.min("path")).first()[0]:
+            raise UnreadableSourceError(f"{folder}/{empty} is empty")
+        return read_extracts(self.spark, folder)
 
     def hub_list(self) -> DataFrame:
         return read_lookup(self.spark, self._required(HUB_LIST), schemas.HUB_LIST)
@@ -109,17 +111,22 @@ class Landing:
     def files(self, part: str, names: str = "*") -> DataFrame:
         """`path`, `name`, `landed_at`, `size_bytes`, `address` and `content` of some files.
 
-        The folder is listed once, now, for names that match the glob `names`. Bytes are read only
-        if `content` is used, and a filter on `name` spares those of the other files.
+        The folder is listed now, for names that match the glob `names`. Bytes are read only if
+        `content` is used, and a filter on `name` spares those of the other files.
         """
         if not self._has(part):
             return literal_rows(self.spark, [], _LANDED_FILE)
-        scan = self._scan(part, names)
-        return self._relative(scan, part).unionByName(self._passed_over(scan, part))
-
-    def empty_files(self, part: str) -> DataFrame:
-        """Those of `files` that have no bytes, which `stream_files` never delivers."""
-        return self._passed_over(self._scan(part, "*"), part)
+        scan = self._relative(self._scan(part, names), part)
+        empty, count = storage.checkpoint_counting(self.empty_files(part, names))
+        return scan.unionByName(empty) if count else scan
+
+    def empty_files(self, part: str, names: str = "*") -> DataFrame:
+        """Those of `files` that have no bytes. Spark's sources skip these failed deliveries."""
+        if self._is_direct():
+            empty = self._list(part, names).where("size_bytes = 0")
+        else:
+            empty = listing.skipped_by(self._scan(part, names), self._full_path(part))
+        return empty.withColumn("content", F.lit(b""))
 
     def stream_files(self, part: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A stream of the files that land, with the columns of `files`."""
@@ -135,15 +142,23 @@ class Landing:
             raise MissingSourceError(f"{self.path(part)} has not landed")
         return self.path(part)
 
+    def _full_path(self, part: str) -> str:
+        return storage.full_path(self.spark, self.path(part))
+
+    def _is_direct(self) -> bool:
+        return tasks_can_open(self._full_path("")) and not self.through_spark
+
+    def _list(self, part: str, names: str) -> DataFrame:
+        return listing.list_files(self.spark, self._full_path(part), names)
+
     def _scan(self, part: str, names: str) -> DataFrame:
         reader = self.spark.read.format("binaryFile")
         with listing_in_bulk(self.spark):
             return reader.load(self.path(part), recursiveFileLookup=True, pathGlobFilter=names)
 
     def _relative(self, scan: DataFrame, part: str) -> DataFrame:
-        folder = storage.full_path(self.spark, self.path(part))
         return scan.selectExpr(
-            f"substr(path, {len(folder) + 2}) AS path",
+            f"substr(path, {len(self._full_path(part)) + 2}) AS path",
             "_metadata.file_name AS name",
             "modificationTime AS landed_at",
             "length AS size_bytes",
@@ -151,23 +166,6 @@ class Landing:
             "content",
         )
 
-    def _passed_over(self, scan: DataFrame, part: str) -> DataFrame:
-        """Spark lists empty files but gives no row for them. Here they are failed deliveries."""
-        addresses = scan.inputFiles()
-        if len(addresses) == scan.count():
-            return literal_rows(self.spark, [], _LANDED_FILE)
-        folder = urlsplit(storage.full_path(self.spark, self.path(part))).path
-        paths = ([unquote(urlsplit(address).path)[len(folder) + 1 :]] for address in addresses)
-        listed = literal_rows(self.spark, paths, "path string")
-        return listed.join(self._relative(scan, part), "path", "left_anti").selectExpr(
-            "path",
-            "substring_index(path, '/', -1) AS name",
-            "timestamp(NULL) AS landed_at",
-            "0L AS size_bytes",
-            "string(NULL) AS address",
-            "X'' AS content",
-        )
-
 
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, Spark lists folders with one task per core instead of one per folder.

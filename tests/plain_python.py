@@ -21,6 +21,18 @@ def table_rows(snapshot: str, name: str) -> list[dict]:
     return pq.read_table(f"{snapshot}/{name}.parquet").to_pylist()
 
 
+def ends_in_quotes(text: str) -> bool:
+    state = "start"
+    for sign in text:
+        if state == "quoted":
+            state = "start" if sign == '"' else state
+        elif sign in ",\r\n":
+            state = "start"
+        else:
+            state = "quoted" if (state, sign) == ("start", '"') else "plain"
+    return state == "quoted"
+
+
 class Archive:
     def __init__(self, path: str, content: bytes, **_) -> None:
         self.path, self.name, self.size = path, path.split("/")[-1], len(content)
@@ -64,7 +76,7 @@ class Archive:
         text = packed.read(self.member).decode("utf-8-sig", errors="replace")
         self.header, *lines = list(filter(None, csv.reader(io.StringIO(text, newline="")))) or [[]]
         places = {column: self.place(column) for column in ACCEPTED_HEADERS}
-        if None not in places.values() and "\ufffd" not in text:
+        if None not in places.values() and "\ufffd" not in text and not ends_in_quotes(text):
             padded = (line + [""] * len(self.header) for line in lines)
             self.records = [
                 {name: line[at] or None for name, at in places.items()} for line in padded

@@ -1,3 +1,6 @@
+import csv
+import io
+import random
 from dataclasses import replace
 
 import pyarrow as pa
@@ -5,21 +8,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.errors import ConstraintError, MissingSourceError
+from airledger.errors import ConstraintError, MissingSourceError, UnreadableSourceError
 from airledger.jobs.validation import require_sources, source_coverage
 from airledger.schemas import FLIGHT_COLUMNS
 from airledger.session import overridden
-from airledger.sources.archives import read_records
-from tests.comparing import rows_of
+from airledger.sources.archives import scan
+from tests.comparing import assert_rows, rows_of
 from tests.made_up import EARLIER, NOW, archive_path, csv_text, land, land_archive, record
+from tests.plain_python import ends_in_quotes
 
 
-def test_files_are_found_at_any_depth_also_empty_ones(landing):
+@pytest.mark.parametrize("through_spark", [False, True])
+def test_files_are_found_at_any_depth_also_empty_ones(landing, through_spark):
+    landing = replace(landing, through_spark=through_spark)
     files = {"top.zip": b"1", "a b/100%+é/deep.zip": b"22", "a b/100%+é/empty #1?.zip": b""}
     for path, content in files.items():
         land(landing, f"flights/{path}", content)
     land(landing, "flights/.upload.zip", b"333")
     assert dict(rows_of(landing.files("flights"), "path", "content")) == files
+    land(landing, "flights/a b/_partial/hidden.zip", b"")
+    sizes = {path: len(content) for path, content in files.items()}
+    assert dict(rows_of(landing.archives(), "path", "size_bytes")) == sizes
 
 
 @pytest.mark.parametrize("through_spark", [False, True])
@@ -27,7 +36,7 @@ def test_archives_are_read_from_storage_or_through_spark(landing, through_spark)
     land_archive(landing, 3, [record()], "a b/100%+é #1?")
     files = replace(landing, through_spark=through_spark).archives()
     assert ("content" in files.columns) == through_spark
-    assert rows_of(read_records(files), "record_number", "origin") == [(1, "AAA")]
+    assert rows_of(scan(files), "record_number", "origin") == [(1, "AAA")]
 
 
 def test_the_delivery_log_overrides_modification_times(landing):
@@ -45,6 +54,25 @@ def test_a_lookup_keeps_quotes_spaces_and_empty_text(landing):
     assert rows_of(landing.carrier_names()) == expected
 
 
+def test_a_lookup_may_mix_line_ends(landing):
+    land(landing, "carrier_names.csv", 'carrier_code,carrier_name\nA,One\r\n\r\nB,"x\r\ny"\r\nC,z')
+    assert rows_of(landing.carrier_names()) == [("A", "One"), ("B", "x\r\ny"), ("C", "z")]
+
+
+@pytest.mark.parametrize(
+    ("text", "fault"),
+    [
+        ('carrier_code,carrier_name\nA,"One\nB,Two\n', "ends inside a quoted field"),
+        ("carrier_name,carrier_code\nOne,A\n", "is not headed"),
+        ("carrier_code,carrier_name\nA,One,more\n", "MALFORMED"),
+    ],
+)
+def test_a_malformed_lookup_fails_the_read(landing, text, fault):
+    land(landing, "carrier_names.csv", text)
+    with pytest.raises(Exception, match=fault):
+        landing.carrier_names().collect()
+
+
 def test_a_lookup_that_has_not_landed_is_an_error(landing):
     with pytest.raises(MissingSourceError, match="hub_list.csv"):
         landing.hub_list()
@@ -68,6 +96,58 @@ def test_a_large_extract_is_split_unless_a_field_holds_a_line_break(landing, ori
         assert rows_of(records.groupBy("origin").count()) == [(origin, 300)]
 
 
+def test_an_extract_does_not_depend_on_its_line_ends_or_its_neighbours(landing):
+    lines = csv_text([record(distance="X")] * 1000).replace("X", '12"').splitlines()
+    land(landing, "extracts/a.csv", "".join(x + ["\r\n", "\n"][n % 2] for n, x in enumerate(lines)))
+    land(landing, "extracts/b.csv", csv_text([record(origin="A\r\nB")]))
+    with overridden(landing.spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        records = landing.extracts().withColumn("task", F.spark_partition_id())
+        kinds = records.groupBy("source_file", "origin", "distance", "late_aircraft_delay")
+        assert rows_of(kinds.agg(F.count("*"), F.count_distinct("task") > 1)) == [
+            ("a.csv", "AAA", '12"', None, 1000, True),
+            ("b.csv", "A\r\nB", "500.0", None, 1, False),
+        ]
+
+
+def test_extracts_with_any_quoting_agree_with_plain_python(landing):
+    dice, expected = random.Random(3), []
+    for number in range(30):
+        text = io.StringIO(csv_text([]))
+        text.seek(0, io.SEEK_END)
+        for _ in range(12):
+            fields = ["".join(dice.choices('ab ,"\r\n', k=dice.randrange(4))) for _ in range(3)]
+            end = dice.choice(["\n", "\r\n", "\r", "\r\n\r\n"])
+            csv.writer(text, lineterminator=end, quoting=number % 2).writerow(fields)
+            expected.append((f"{number}.csv", *(field or None for field in fields)))
+        assert not ends_in_quotes(text.getvalue())
+        land(landing, f"extracts/{number}.csv", text.getvalue())
+    assert_rows(landing.extracts().select("source_file", *FLIGHT_COLUMNS[:3]), expected)
+
+
+@pytest.mark.parametrize(
+    ("content", "fault"),
+    [
+        (csv_text([record()] * 50).replace("500.0", '"12', 1), "b.csv ends inside a quoted field"),
+        (csv_text([record(dest="É")]).encode("latin-1"), "b.csv is not UTF-8"),
+        ("", "b.csv is empty"),
+    ],
+    ids=["unclosed", "latin", "empty"],
+)
+def test_one_unreadable_extract_refuses_the_delivery(landing, content, fault):
+    land(landing, "extracts/a.csv", csv_text([record()]))
+    land(landing, "extracts/b.csv", content)
+    with pytest.raises(UnreadableSourceError, match=fault):
+        landing.extracts()
+
+
+def test_a_folder_without_extracts_is_an_error_but_a_bare_header_is_not(landing):
+    landing.prepare()
+    with pytest.raises(MissingSourceError, match="no extract has landed"):
+        landing.extracts()
+    land(landing, "extracts/a.csv", csv_text([]))
+    assert landing.extracts().isEmpty()
+
+
 def test_an_extract_without_a_column_is_an_error(landing):
     land(landing, "extracts/a.csv", csv_text([record()], FLIGHT_COLUMNS[1:]))
     with pytest.raises(ConstraintError, match="fl_date"):
