@@ -76,9 +76,16 @@ def record_loads(warehouse: Warehouse, loads: Sequence[Load], now: datetime) ->
 
 
 def reject_files(warehouse: Warehouse, source_name: str, verdicts: DataFrame, now: datetime) -> int:
-    """Enter the files that have a `fault` in `rejected_files`, and return their number."""
+    """Enter the files that have a `fault` in `rejected_files`, and return how many are new.
+
+    A run, which `now` identifies, enters each file once, however often it is tried.
+    """
     stamps = {"rejected_at": F.lit(now), "source_name": F.lit(source_name)}
-    return _set_aside(warehouse, REJECTED_FILES, verdicts.withColumns(stamps))
+    entries = verdicts.withColumns(stamps)
+    if warehouse.holds(REJECTED_FILES.layer, REJECTED_FILES.name):
+        known = warehouse.table(REJECTED_FILES).read().where(F.col("rejected_at") == now)
+        entries = entries.join(known, ["source_name", "path", "fault"], "left_anti")
+    return _set_aside(warehouse, REJECTED_FILES, entries)
 
 
 def reject_records(warehouse: Warehouse, records: DataFrame, fault: Column, now: datetime) -> int:

@@ -1,12 +1,12 @@
 """Loading flights. A reporting month is always replaced as a whole, so a rerun doubles nothing."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.jobs.audit import Load, month_load, record_loads, reject_files, reject_records
@@ -18,11 +18,13 @@ from airledger.session import literal_rows, run_together
 from airledger.sources import archives
 from airledger.sources.landing import Landing
 from airledger.sources.records import month_batch, record_fault
-from airledger.storage import checkpoint_counting
 from airledger.warehouse import FLIGHTS, INGESTION_RUNS, Warehouse, period
 
 log = logging.getLogger(__name__)
 
+# Months are written together until they reach this many rows, which bounds what a stop can cost.
+ROWS_PER_COMMIT = 5_000_000
+
 
 @dataclass(frozen=True)
 class YearLoad:
@@ -62,30 +64,28 @@ def load_flight_year(
     A month is rejected, and stays as it is, if any of its ready archives is. Such archives are
     entered in `rejected_files`. Every month is checked before the first is written.
 
-    `commits` lists the months to load, in groups that are written by one job and then audited.
-    Smaller groups lose less work in a stop. `on_written` hears of each group before its audit.
+    `commits` lists the months to load, in groups that are written by one job and then audited; a
+    group of many rows is split further. `on_written` hears of each group before its audit.
     `now` identifies the run: with `resume`, months finished under it are not read again.
     """
     log.info("%d: loading flights under the clock %s", year, now.isoformat())
-    landed = landing.archives(year)
-
-    def files_of(months: Iterable[int]) -> DataFrame:
-        return landed.where(F.col("name").isin([archives.file_name(year, m) for m in months]))
-
     wanted = {month for commit in commits for month in commit}
     finished = _finished_months(warehouse, year, now) if resume else {}
     pending = wanted - finished.keys()
-    verdicts, faulty = checkpoint_counting(archives.assess(files_of(pending)), "fault IS NOT NULL")
-    load = decide_months(verdicts, year, pending)
-    if faulty:
-        reject_files(warehouse, FLIGHT_SOURCE, verdicts, now)
-    if load.rejected or load.missing:
-        log.warning("%d: rejected months %s, missing months %s", year, load.rejected, load.missing)
 
-    for commit in commits:
-        if group := [month for month in load.loaded if month in commit]:
-            sound = archives.without_faulty(files_of(group), verdicts, faulty)
-            _write_months(warehouse, archives.read_flights(sound, now), load, group)
+    def named_for(months: Iterable[int], column: str) -> Column:
+        return F.col(column).isin([archives.file_name(year, month) for month in months])
+
+    with archives.unpacked(landing.archives(year).where(named_for(pending, "name")), now) as batch:
+        load = decide_months(batch.verdicts, year, pending)
+        if batch.faulty:
+            reject_files(warehouse, FLIGHT_SOURCE, batch.verdicts, now)
+        if load.rejected or load.missing:
+            log.warning("%d: months %s are rejected, %s missing", year, load.rejected, load.missing)
+
+        for group in _commit_groups(load, commits):
+            flights = batch.flights.where(named_for(group, "source_file"))
+            warehouse.table(FLIGHTS).replace_partitions(flights, [period(year, m) for m in group])
             if on_written:
                 on_written(group)
             record_loads(warehouse, load.audit_entries(group), now)
@@ -154,13 +154,16 @@ def restate_month(
     return RecordLoad(loaded, set_aside)
 
 
-def _write_months(
-    warehouse: Warehouse, flights: DataFrame, load: YearLoad, months: Sequence[int]
-) -> None:
-    partitions = [period(load.year, month) for month in months]
-    written = warehouse.table(FLIGHTS).replace_partitions(flights, partitions)
-    if written != sum(load.loaded[month] for month in months):
-        raise RuntimeError(f"archives of the months {months} changed during the load; run it again")
+def _commit_groups(load: YearLoad, commits: Sequence[Collection[int]]) -> Iterator[list[int]]:
+    for commit in commits:
+        group = []
+        for month in (month for month in load.loaded if month in commit):
+            group.append(month)
+            if sum(map(load.loaded.get, group)) >= ROWS_PER_COMMIT:
+                yield group
+                group = []
+        if group:
+            yield group
 
 
 def _finished_months(warehouse: Warehouse, year: int, now: datetime) -> dict[int, int]:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import chain, repeat
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -53,11 +54,13 @@ def refresh_warehouse(
 
     Without a ready month, or with a stale source, this raises and publishes nothing. A rejected
     month or weather load is reported, and the run goes on. Every stage can be repeated safely, so
-    one that fails for a reason other than the data is tried again, and so can a whole run be.
+    one that fails for a reason other than the data is tried again, and so can a whole run be. A
+    second try of the flight load skips the months that the first has finished.
     """
     stage = partial(with_retries, retries=retries, delay=retry_delay)
     stage(lambda: require_sources(source_coverage(landing, year, require_weather)))
-    flights = stage(lambda: load_flight_year(warehouse, landing, year, now))
+    is_retry = chain([False], repeat(True))
+    flights = stage(lambda: load_flight_year(warehouse, landing, year, now, resume=next(is_retry)))
     weather = stage(lambda: reload_weather_year(warehouse, landing, year, now))
     stage(lambda: require_fresh(raw_freshness(warehouse, now)))
     build = stage(lambda: build_models(warehouse, landing.carrier_names()))

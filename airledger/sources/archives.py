@@ -1,13 +1,15 @@
 """Monthly flight archives: which can be loaded, how their columns map, and what they hold.
 
 The functions take `files`, a DataFrame with each file's `path` and either its `content` or its
-`address` and `size_bytes`. A ZIP member cannot be split, so one task unpacks it; archives are
-unpacked side by side, and all later work is spread freely.
+`address` and `size_bytes`. A ZIP member cannot be split, so one task unpacks it, once; archives
+are unpacked side by side, and all later work is spread freely.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from airledger.operators.joins import broadcast_if_few
 from airledger.schemas import FLIGHT_COLUMNS
 from airledger.sources import zipped_csv
-from airledger.sources.records import DECISIVE_COLUMNS, record_fault, type_records
+from airledger.sources.records import DECISIVE_COLUMNS, flight_fault, record_fault, type_records
 from airledger.sources.snapshot import read_table
+from airledger.storage import checkpoint_counting, scratch_folder, store_counting, write_through
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(zipped_csv)
@@ -67,6 +70,14 @@ _WRITERS_PER_MONTH = 8
 _RECORDS_PER_WRITER = 25_000
 
 
+class Unpacked(NamedTuple):
+    """The `verdicts` of `assess`, how many are `faulty`, and the raw `flights` of the others."""
+
+    verdicts: DataFrame
+    faulty: int
+    flights: DataFrame
+
+
 def file_name(year: int, month: int) -> str:
     return f"{NAME_PREFIX}{year}_{month:02d}.zip"
 
@@ -103,49 +114,42 @@ def resolve_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame) -> DataFrame:
+def scan(files: DataFrame, report_path: str | None = None) -> DataFrame:
     """`path`, `record_number` from 1, and the flight columns as untouched text.
 
-    Headers are resolved per archive. `left_out` lists the files that give no records.
+    Headers are resolved per archive. One with a fault gives no records at all; its `path`, `fault`
+    and any `missing_columns` are written to the new folder `report_path`. A fault may show only at
+    an archive's end, so the records pass through a table in the shared folder.
     """
-    records = _unpack(_screened(files).where("size_bytes > 0"), FLIGHT_COLUMNS)
-    return records.where("record_number > 0").drop("fault", "missing_columns")
-
-
-def left_out(files: DataFrame) -> DataFrame:
-    """`path`, `fault` and any `missing_columns` of the files that `read_records` passes over."""
-    return _unpack(_screened(files), ()).where("fault IS NOT NULL").drop("record_number")
-
-
-def scan(files: DataFrame, report_path: str) -> DataFrame:
-    """Write the files that are `left_out` to the new folder `report_path`, and read the others."""
-    left_out(files).hint("rebalance").write.json(report_path)
-    return read_records(files)
-
+    is_fault = "record_number = 0 AND fault IS NOT NULL"
+    rows, faulty = store_counting(_unpack(files, FLIGHT_COLUMNS), "records", is_fault)
+    left_out = rows.where(is_fault).select("path", "fault", "missing_columns")
+    if report_path:
+        left_out.hint("rebalance").write.json(report_path)
+    return _sound_records(rows, left_out, faulty).select("path", "record_number", *FLIGHT_COLUMNS)
 
-def without_faulty(files: DataFrame, verdicts: DataFrame, faulty: int) -> DataFrame:
-    """Leave out those of `files`, `faulty` in number, whose verdict by `assess` has a fault."""
-    paths = broadcast_if_few(verdicts.where("fault IS NOT NULL").select("path"), faulty)
-    return files.join(paths, "path", "left_anti") if faulty else files
 
+@contextmanager
+def unpacked(files: DataFrame, loaded_at: datetime) -> Iterator[Unpacked]:
+    """Unpack and type all records into a scratch table, and judge the archives from that.
 
-def read_flights(files: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The records of sound archives as raw flights with their `path`, grouped into months.
-
-    If an archive has been damaged since it was assessed, reading fails rather than lose its rows.
-    The records are shuffled as text, so that many small archives give few files, and so that many
-    tasks share the typing and writing of a large one.
+    What is loaded is thus exactly what was checked. The records are shuffled as text, so that many
+    small archives give few files, and so that many tasks share the typing of a large one.
     """
-    unpacked = _unpack(_screened(files).where("size_bytes > 0"), FLIGHT_COLUMNS)
-    damaged = "raise_error(concat(path, ' changed during the load: ', fault))"
     first_writer = f"pmod(hash(path), {_WRITERS_PER_MONTH})"
-    records = unpacked.where(f"if(fault IS NULL, record_number > 0, {damaged})").selectExpr(
-        "* EXCEPT (record_number, fault, missing_columns)",
+    records = _unpack(files, FLIGHT_COLUMNS).selectExpr(
+        "*",
         "substring_index(path, '/', -1) AS source_file",
         f"{first_writer} + record_number div {_RECORDS_PER_WRITER} AS writer",
     )
-    dealt_out = records.hint("rebalance", "source_file", "writer").drop("writer")
-    return type_records(dealt_out, loaded_at)
+    typed = type_records(records.hint("rebalance", "source_file", "writer"), loaded_at)
+    with scratch_folder(files.sparkSession, "archives") as folder:
+        rows = write_through(typed.drop("writer"), f"{folder}/records")
+        verdicts, faulty = checkpoint_counting(
+            _verdicts(rows, flight_fault(named_period())), "fault IS NOT NULL"
+        )
+        flights = _sound_records(rows, verdicts.where("fault IS NOT NULL"), faulty)
+        yield Unpacked(verdicts, faulty, flights.drop("record_number", "fault", "missing_columns"))
 
 
 def assess(files: DataFrame) -> DataFrame:
@@ -155,8 +159,12 @@ def assess(files: DataFrame) -> DataFrame:
     Only the columns that can make a record faulty leave the unpacking tasks, and of a large
     archive only the few records that bring a new value.
     """
+    return _verdicts(_unpack(files, DECISIVE_COLUMNS, thin_out=True), record_fault(named_period()))
+
+
+def _verdicts(rows: DataFrame, fault_of_record: Column) -> DataFrame:
     number = F.col("record_number")
-    fault = F.when(number > 0, record_fault(named_period())).otherwise(F.col("fault"))
+    fault = F.when(number > 0, fault_of_record).otherwise(F.col("fault"))
     detail = F.when(number > 0, F.format_string("record %d", number))
     finding = F.struct(number, "fault", F.coalesce("missing_columns", detail).alias("detail"))
     verdict = (
@@ -165,19 +173,24 @@ def assess(files: DataFrame) -> DataFrame:
         .otherwise("rejected")
         .alias("verdict")
     )
+    records = F.expr("if(first.record_number <=> 0, 0, last_number) AS records")
     return (
-        _unpack(_screened(files), DECISIVE_COLUMNS, thin_out=True)
-        .groupBy("path", fault.alias("fault"), "missing_columns")
+        rows.groupBy("path", fault.alias("fault"), "missing_columns")
         .agg(F.min(number).alias("record_number"), F.max(number).alias("last_number"))
         .groupBy("path")
         .agg(
             F.min(F.when(F.isnotnull("fault"), finding)).alias("first"),
-            F.max("last_number").alias("records"),
+            F.max("last_number").alias("last_number"),
         )
-        .select("path", *named_period(), verdict, "first.fault", "first.detail", "records")
+        .select("path", *named_period(), verdict, "first.fault", "first.detail", records)
     )
 
 
+def _sound_records(rows: DataFrame, faults: DataFrame, count: int) -> DataFrame:
+    records, paths = rows.where("record_number > 0"), faults.select("path")
+    return records.join(broadcast_if_few(paths, count), "path", "left_anti") if count else records
+
+
 def _screened(files: DataFrame) -> DataFrame:
     """The faults that need no unpacking, and the `source` that each other file is read from."""
     if "content" in files.columns:
@@ -189,12 +202,12 @@ def _screened(files: DataFrame) -> DataFrame:
     return screened.toDF("path", "size_bytes", "fault", "source")
 
 
-def _unpack(screened: DataFrame, columns: Sequence[str], thin_out: bool = False) -> DataFrame:
+def _unpack(files: DataFrame, columns: Sequence[str], thin_out: bool = False) -> DataFrame:
     unpack = partial(
         zipped_csv.unpack_records, aliases=ACCEPTED_HEADERS, columns=columns, thin_out=thin_out
     )
     texts = "".join(f", {name} string" for name in columns)
-    return screened.mapInArrow(
+    return _screened(files).mapInArrow(
         unpack, f"path string, fault string, missing_columns string, record_number long{texts}"
     )
 

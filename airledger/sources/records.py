@@ -1,5 +1,6 @@
 """Flight records as delivered text, and how they become typed raw rows."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from airledger.sources.snapshot import REPORT_TIME, read_table
 # The only columns that `record_fault` looks at, each by itself.
 DECISIVE_COLUMNS = ("fl_date", *schemas.CODE_COLUMNS, "year", "month")
 
+Period = tuple[Column | int, Column | int]
+
 
 def type_records(
     records: DataFrame, loaded_at: datetime, missing_code: str = parsing.MISSING_CODE
@@ -34,17 +37,27 @@ def type_records(
     return records.withColumns(parsed).withColumns(numbers).drop("_numbers")
 
 
-def record_fault(period: tuple[Column | int, Column | int] | None = None) -> Column:
+def record_fault(period: Period | None = None) -> Column:
     """Why a text record may not be loaded, as part of a (year, month) if one is given; else null.
 
     A record of another period would escape its month's next reload and be doubled by it.
     """
-    required = {"fl_date": parsing.parse_date(F.col("fl_date"))}
-    required |= {name: parsing.parse_code(F.col(name)) for name in schemas.CODE_COLUMNS}
-    faults = [F.when(value.isNull(), f"invalid_{name}") for name, value in required.items()]
+    typed = {"fl_date": parsing.parse_date(F.col("fl_date"))}
+    typed |= {name: parsing.parse_code(F.col(name)) for name in schemas.CODE_COLUMNS}
+    typed |= {name: parsing.parse_integer(F.col(name)) for name in ("year", "month")}
+    return _fault(typed, period)
+
+
+def flight_fault(period: Period | None = None) -> Column:
+    """The `record_fault` of a record that has been typed already."""
+    return _fault({name: F.col(name) for name in DECISIVE_COLUMNS}, period)
+
+
+def _fault(typed: Mapping[str, Column], period: Period | None) -> Column:
+    required = ("fl_date", *schemas.CODE_COLUMNS)
+    faults = [F.when(typed[name].isNull(), f"invalid_{name}") for name in required]
     if period is not None:
-        year, month = (parsing.parse_integer(F.col(name)) for name in ("year", "month"))
-        belongs = year.eqNullSafe(period[0]) & month.eqNullSafe(period[1])
+        belongs = typed["year"].eqNullSafe(period[0]) & typed["month"].eqNullSafe(period[1])
         faults.append(F.when(~belongs, "other_period"))
     return F.coalesce(*faults)
 

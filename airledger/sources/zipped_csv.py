@@ -3,31 +3,31 @@
 The three public functions run inside `mapInArrow` tasks, on batches of `path`, `source` and
 `fault`. A source is either the file's bytes or its address in storage, and a file that already has
 a fault is passed on unopened. Members are streamed in blocks, so their size costs no memory. This
-module imports nothing from the package, because it is sent to the executors along with the tasks.
+module is sent to the executors along with the tasks, and may import only others that are.
 """
 
 import codecs
 import csv
 import io
 import lzma
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import batched, islice
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
-from pyarrow.fs import FileSystem
+
+from airledger.task_storage import locate
 
 BLOCK_BYTES = 4 << 20
-# The kinds of storage that a task can open by itself: Hadoop's name for each, and Arrow's.
-STORAGE_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 _ROWS_PER_BATCH = 10_000
-_LONGEST_FIELD = 2**31 - 1
+# No real field is this long. The limit keeps a quote that never closes from filling the memory.
+_LONGEST_FIELD = 64 << 20
 
 # Whatever a damaged archive raises.
 _DAMAGE = (
@@ -45,6 +45,7 @@ _DAMAGE = (
 Aliases = Mapping[str, Sequence[str]]
 Batches = Iterator[pa.RecordBatch]
 Chunk = tuple[Sequence[int], list[pa.Array]]
+Record = tuple[int, list[str]]
 
 
 class StorageFailure(Exception):
@@ -85,29 +86,36 @@ def unpack_records(
 ) -> Batches:
     """Rows of `path`, `fault`, `missing_columns`, `record_number` and the text of `columns`.
 
-    Every file gives a row numbered 0, which carries its fault if it has one. Only a file that can
-    be read to its end, and has all columns of `aliases`, goes on to give its records.
+    A member is inflated once, and checked on the way. So every file closes with a row numbered 0,
+    which carries its fault if it has one. The records before such a fault must be discarded.
 
     `thin_out` is for checks that look at each value by itself. It may leave out a record if
     earlier ones have shown each of its values, but never the last record.
     """
     names = ["path", "fault", "missing_columns", "record_number", *columns]
+
+    def rows(labels: Sequence[str | None], chunk: Chunk) -> pa.RecordBatch:
+        numbers, values = chunk
+        repeated = (pa.repeat(label, len(numbers)) for label in _text(labels))
+        return pa.record_batch([*repeated, pa.array(numbers, pa.int64()), *values], names=names)
+
     for archive in _archives(files):
         fault, missing = archive.fault, None
-        chunks: Iterable[Chunk] = [([0], [_text([None]) for _ in columns])]
-        if fault is None and not archive.is_readable():
-            fault = "unreadable"
         if fault is None:
             header = archive.header()
             places = {name: find_column(header, spellings) for name, spellings in aliases.items()}
-            if absent := [name for name, at in places.items() if at is None]:
-                fault, missing = "missing_columns", ", ".join(absent)
-            elif columns:
-                chunks = archive.chunks(len(header), [places[name] for name in columns])
-        labels = _text([archive.path, fault, missing])
-        for numbers, values in map(_first_sightings, chunks) if thin_out else chunks:
-            repeated = (pa.repeat(label, len(numbers)) for label in labels)
-            yield pa.record_batch([*repeated, pa.array(numbers, pa.int64()), *values], names=names)
+            absent = [name for name, at in places.items() if at is None]
+            try:
+                if absent:
+                    archive.read_to_end()
+                    fault, missing = "missing_columns", ", ".join(absent)
+                else:
+                    chunks = archive.chunks(len(header), [places[name] for name in columns])
+                    for chunk in map(_first_sightings, chunks) if thin_out else chunks:
+                        yield rows([archive.path, None, None], chunk)
+            except _DAMAGE:
+                fault = "unreadable"
+        yield rows([archive.path, fault, missing], ([0], [_text([None]) for _ in columns]))
 
 
 def find_column(header: Sequence[str], spellings: Sequence[str]) -> int | None:
@@ -141,20 +149,30 @@ class _StoredFile(io.RawIOBase):
             raise StorageFailure(failure) from failure
 
 
-class _WholeLineBreaks(io.RawIOBase):
-    """Blocks that never part a CR from its LF. Arrow would drop that LF, even within quotes."""
+class _CheckedText(io.BufferedIOBase):
+    """A member's bytes, which must be UTF-8, and then a last line that holds only `end_mark`.
+
+    A parser gives that line as a record of its own unless the text ends inside a quoted field.
+    Blocks never part a CR from its LF, since Arrow would drop that LF, even within quotes.
+    """
 
     def __init__(self, member: zipfile.ZipExtFile) -> None:
-        self._member = member
+        self.end_mark = uuid.uuid4().hex
+        self._member, self._last_line = member, io.BytesIO(f"\n{self.end_mark}\n".encode())
+        self._decoder = codecs.getincrementaldecoder("utf-8")()
 
     def readable(self) -> bool:
         return True
 
     def read(self, size: int) -> bytes:
         block = self._member.read(size - 1)
+        is_last = len(block) < size - 1
         if block.endswith(b"\r") and self._member.peek(1).startswith(b"\n"):
             block += self._member.read(1)
-        return block
+        self._decoder.decode(block, is_last)
+        return block + self._last_line.read(size - len(block)) if is_last else block
+
+    read1 = read
 
 
 class _Archive:
@@ -176,59 +194,71 @@ class _Archive:
         else:
             self.fault = "no_csv"
 
-    def is_readable(self) -> bool:
-        """Whether the whole member unpacks with a correct checksum into UTF-8."""
-        decoder = codecs.getincrementaldecoder("utf-8")()
-        try:
-            with self._zip.open(self._member) as stream:
-                while block := stream.read(BLOCK_BYTES):
-                    decoder.decode(block)
-            decoder.decode(b"", final=True)
-        except _DAMAGE:
-            return False
-        return True
+    def read_to_end(self) -> None:
+        """Raise unless the whole member unpacks with a correct checksum into UTF-8."""
+        text = _CheckedText(self._zip.open(self._member))
+        while text.read(BLOCK_BYTES):
+            continue
 
     def header(self) -> list[str]:
         """The first record; empty if it cannot be read. Bad bytes further on do not matter."""
         try:
-            return [name.encode().decode() for name in next(self._records(), [])]
+            first = next(_records(self._zip.open(self._member)), [])
+            return [name.encode().decode() for name in first]
         except _DAMAGE:
             return []
 
     def chunks(self, width: int, places: Sequence[int]) -> Iterator[Chunk]:
-        """The numbers of all records, from 0 for the header, with their fields at `places`.
+        """The numbers of the records after the header, from 1, with their fields at `places`.
 
         Arrow parses the records that have `width` fields. It hands over those with fewer or more,
-        and gives up at one that is longer than a block; Python's slower parser takes these.
+        and gives up at one that is longer than a block; Python's slower parser takes these. A
+        wrong checksum, bytes that are no UTF-8 and a quote that never closes raise, at the latest
+        after the last chunk.
         """
+        text = _CheckedText(self._zip.open(self._member))
         uneven: dict[int, str] = {}
-        upcoming = 0
+        upcoming, is_complete = 0, False
 
         def set_aside(record: arrow_csv.InvalidRow) -> str:
             uneven[record.number - 1] = record.text
             return "skip"
 
+        def before_end(records: Iterable[Record]) -> Iterator[Record]:
+            nonlocal is_complete
+            for number, fields in records:
+                if fields == [text.end_mark]:
+                    is_complete = True
+                elif number:
+                    yield number, fields
+
         def parse_uneven(numbers: list[int]) -> Iterator[Chunk]:
-            return _pick(((at, next(csv.reader([uneven.pop(at)]))) for at in numbers), places)
+            parsed = ((at, next(csv.reader([uneven.pop(at)]))) for at in numbers)
+            return _pick(before_end(parsed), places)
 
         try:
-            for batch in self._open_with_arrow(width, places, set_aside):
+            for batch in self._open_with_arrow(text, width, places, set_aside):
                 ahead = np.arange(upcoming, upcoming + len(batch) + len(uneven) + 1)
                 even = np.setdiff1d(ahead, list(uneven), assume_unique=True)
-                upcoming = int(even[len(batch)])
-                yield even[: len(batch)], batch.columns
+                upcoming, headers = int(even[len(batch)]), int(even[0] == 0)
+                yield even[headers : len(batch)], batch[headers:].columns
                 yield from parse_uneven([at for at in uneven if at < upcoming])
             yield from parse_uneven(list(uneven))
         except pa.ArrowInvalid:
-            yield from _pick(islice(enumerate(self._records()), upcoming, None), places)
-
-    def _open_with_arrow(self, width: int, places: Sequence[int], on_uneven) -> Batches:
+            text = _CheckedText(self._zip.open(self._member))
+            yield from _pick(before_end(islice(enumerate(_records(text)), upcoming, None)), places)
+        if not is_complete:
+            raise EOFError("the text ends inside a quoted field")
+
+    def _open_with_arrow(
+        self, text: _CheckedText, width: int, places: Sequence[int], on_uneven
+    ) -> Batches:
         wanted = [str(at) for at in places]
         return arrow_csv.open_csv(
-            _WholeLineBreaks(self._zip.open(self._member)),
+            text,
             arrow_csv.ReadOptions(
                 column_names=[str(at) for at in range(width)],
-                block_size=min(BLOCK_BYTES, self._member.file_size + 1),
+                block_size=min(BLOCK_BYTES, self._member.file_size + 2 * len(text.end_mark)),
                 use_threads=False,
             ),
             arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=on_uneven),
@@ -241,11 +271,11 @@ class _Archive:
             ),
         )
 
-    def _records(self) -> Iterator[list[str]]:
-        csv.field_size_limit(_LONGEST_FIELD)
-        stream = self._zip.open(self._member)
-        text = io.TextIOWrapper(stream, "utf-8-sig", errors="surrogateescape", newline="")
-        return filter(None, csv.reader(text))
+
+def _records(stream: io.BufferedIOBase) -> Iterator[list[str]]:
+    csv.field_size_limit(_LONGEST_FIELD)
+    text = io.TextIOWrapper(stream, "utf-8-sig", errors="surrogateescape", newline="")
+    return filter(None, csv.reader(text))
 
 
 def _archives(files: Iterable[pa.RecordBatch]) -> Iterator[_Archive]:
@@ -260,13 +290,12 @@ def _opened(source: bytes | str) -> Iterator[io.IOBase]:
     if isinstance(source, bytes):
         yield io.BytesIO(source)
         return
-    scheme, _, place = source.partition(":")
-    storage, path = FileSystem.from_uri(f"{STORAGE_SCHEMES[scheme]}:{quote(place, safe='/:')}")
+    storage, path = locate(source)
     with storage.open_input_file(path) as file:
         yield _StoredFile(file)
 
 
-def _pick(records: Iterable[tuple[int, list[str]]], places: Sequence[int]) -> Iterator[Chunk]:
+def _pick(records: Iterable[Record], places: Sequence[int]) -> Iterator[Chunk]:
     """Numbered records as columns, in which empty and absent fields are null."""
     for group in batched(records, _ROWS_PER_BATCH):
         numbers, rows = zip(*group)
@@ -275,16 +304,13 @@ def _pick(records: Iterable[tuple[int, list[str]]], places: Sequence[int]) -> It
 
 
 def _first_sightings(chunk: Chunk) -> Chunk:
-    """The outer records, and those in which some column shows a value for the first time.
-
-    The first may be the header, so its values do not count as seen.
-    """
+    """The last record, and those in which some column shows a value for the first time."""
     numbers, columns = chunk
-    if len(numbers) <= 2:
+    if len(numbers) <= 1:
         return chunk
-    codes = (column[1:].dictionary_encode(null_encoding="encode").indices for column in columns)
-    firsts = (np.unique(code, return_index=True)[1] + 1 for code in codes)
-    kept = np.unique(np.concatenate([[0, len(numbers) - 1], *firsts]))
+    codes = (column.dictionary_encode(null_encoding="encode").indices for column in columns)
+    firsts = (np.unique(code, return_index=True)[1] for code in codes)
+    kept = np.unique(np.concatenate([[len(numbers) - 1], *firsts]))
     return np.take(numbers, kept), [column.take(kept) for column in columns]
 
 

@@ -11,12 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from airledger import task_storage
 from airledger.schemas import FLIGHT_COLUMNS
 from airledger.sources import archives, zipped_csv
 from airledger.sources.snapshot import read_table
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import archive, archive_path, archive_text, record, table, zipped
-from tests.plain_python import Archive, table_rows
+from tests.plain_python import Archive, ends_in_quotes, table_rows
 
 
 def files_of(spark, contents: dict[str, bytes]):
@@ -32,8 +33,9 @@ def unpack(source: bytes | str) -> list[dict]:
     file = {"path": ["p"], "source": [source], "fault": pa.nulls(1, pa.string())}
     aliases = {"x": ["X"], "z": ["Z"]}
     batches = zipped_csv.unpack_records([pa.record_batch(file)], aliases, ["z", "x"])
-    rows = [row for batch in batches for row in batch.to_pylist()]
-    return sorted(rows, key=lambda row: row["record_number"])
+    *records, verdict = (row for batch in batches for row in batch.to_pylist())
+    records = [] if verdict["fault"] else sorted(records, key=lambda row: row["record_number"])
+    return [verdict, *records]
 
 
 @pytest.mark.parametrize("data", ["typical_snapshot", "awkward_snapshot"])
@@ -45,7 +47,7 @@ def test_readers_agree_with_plain_python(spark, request, data):
     listed = [(a.path, *a.period, a.size, a.ready, a.reason, a.member) for a in plain]
     assert_rows(archives.manifest(files), listed)
     records = [(a.path, n, *r.values()) for a in plain for n, r in enumerate(a.records or [], 1)]
-    assert_rows(archives.read_records(files), records)
+    assert_rows(archives.scan(files), records)
     places = [(a, name, a.place(name)) for a in plain if a.ready for name in FLIGHT_COLUMNS]
     headers = [
         (a.path, name, None, None) if at is None else (a.path, name, a.header[at], at + 1)
@@ -60,15 +62,18 @@ def test_the_first_csv_member_counts_in_the_archives_own_order(spark):
     members = {"read.me": "", "z/FIRST.CSV": archive_text([record()]), "a.csv": "other"}
     files = files_of(spark, {"a": zipped(members)})
     assert rows_of(archives.manifest(files), "reason", "csv_member") == [("ok", "z/FIRST.CSV")]
-    assert rows_of(archives.read_records(files), "record_number", "origin") == [(1, "AAA")]
+    assert rows_of(archives.scan(files), "record_number", "origin") == [(1, "AAA")]
 
 
 def test_every_file_that_is_left_out_is_reported(spark, tmp_path):
     stored = zipped({"a.csv": archive_text([record()] * 3)}, zipfile.ZIP_STORED)
+    long = zipped({"a.csv": archive_text([record()] * 99_999) + "END"}, zipfile.ZIP_STORED)
     files = files_of(
         spark,
         {
             "sound": stored,
+            "flipped late": long.replace(b"END", b"AND"),
+            "unclosed": zipped({"a.csv": archive_text([record()] * 9).replace("500", '"5', 1)}),
             "tiny": stored[:999],
             "cut": stored[:300] + bytes(1000),
             "flipped": stored.replace(b"BBB", b"BBC"),
@@ -82,6 +87,8 @@ def test_every_file_that_is_left_out_is_reported(spark, tmp_path):
         "tiny": ("too_small", None),
         "cut": ("not_zip", None),
         "flipped": ("unreadable", None),
+        "flipped late": ("unreadable", None),
+        "unclosed": ("unreadable", None),
         "latin": ("unreadable", None),
         "narrow": ("missing_columns", "security_delay, late_aircraft_delay"),
     }
@@ -126,7 +133,7 @@ def test_a_failure_of_storage_is_not_taken_for_damage():
     file = mock.Mock(**{"size.return_value": 5000, "tell.return_value": 0, "seek.return_value": 0})
     file.read.side_effect = OSError("connection reset")
     storage = mock.Mock(**{"open_input_file.return_value": nullcontext(file)})
-    with mock.patch.object(zipped_csv, "FileSystem") as file_systems:
+    with mock.patch.object(task_storage, "FileSystem") as file_systems:
         file_systems.from_uri.return_value = storage, "bucket/a b.zip"
         with pytest.raises(zipped_csv.StorageFailure):
             unpack("s3a://bucket/a b.zip")
@@ -154,6 +161,27 @@ def test_any_records_survive_a_round_trip(rows, line_end, quoting, lead, block_b
     assert [(row["record_number"], row["x"], row["z"]) for row in found] == expected
 
 
+@given(text=st.text('a,"\r\n', max_size=150), block_bytes=st.sampled_from([48, 4096]))
+@settings(max_examples=600, deadline=None, database=None)
+def test_a_text_is_unreadable_exactly_if_it_ends_inside_a_quoted_field(text, block_bytes):
+    with mock.patch.object(zipped_csv, "BLOCK_BYTES", block_bytes):
+        verdict, *_ = unpack(zipped({"a.csv": "X,Z\n" + text}))
+    assert verdict["fault"] == ("unreadable" if ends_in_quotes(text) else None)
+
+
+def test_a_member_is_inflated_once():
+    text, inflated = "X,Z\n" + "1,2\n" * 500_000, []
+    update_checksum = zipfile.ZipExtFile._update_crc
+
+    def count(member, block):
+        inflated.append(len(block))
+        update_checksum(member, block)
+
+    with mock.patch.object(zipfile.ZipExtFile, "_update_crc", count):
+        assert len(unpack(zipped({"a.csv": text}))) == 500_001
+    assert len(text) <= sum(inflated) < 1.01 * len(text)
+
+
 def test_a_quoted_line_break_survives_wherever_a_block_ends():
     for padding in range(20):
         text = f"X,Z\r\n{'a' * padding},b\r\n" + '"c\r\nd","\r\r\n"\r\n' * 10

@@ -13,6 +13,7 @@ from tests.made_up import (
     NOW,
     archive,
     archive_path,
+    archive_text,
     data_files,
     flight,
     land,
@@ -20,6 +21,7 @@ from tests.made_up import (
     record,
     run,
     table,
+    zipped,
 )
 
 
@@ -99,23 +101,26 @@ def test_a_stopped_load_resumes_without_redoing_finished_months(warehouse, landi
 
 
 @pytest.mark.parametrize(
-    ("content", "february"),
-    [(bytes(2000), "OLD"), (archive([record(first_of(2))] * 2), "BBB")],
-    ids=["damaged", "replaced"],
+    "content", [bytes(2000), archive([record(first_of(2))] * 2)], ids=["damaged", "replaced"]
 )
-def test_an_archive_that_changes_after_its_check_is_not_audited(
-    warehouse, landing, flights, content, february
-):
+def test_an_archive_is_not_opened_again_after_its_check(warehouse, landing, flights, content):
     for month in (1, 2):
         land_archive(landing, month, [record(first_of(month))])
 
     def change_february(_):
         land(landing, f"flights/{archive_path(2)}", content)
 
-    with pytest.raises(Exception, match="changed during the load"):
-        load_flight_year(warehouse, landing, 2024, NOW, [[1], [2]], on_written=change_february)
-    assert new_audit(warehouse) == [(41, "2024-01", 1)]
-    assert (2, february) in held(flights)
+    load_flight_year(warehouse, landing, 2024, NOW, [[1], [2]], on_written=change_february)
+    assert new_audit(warehouse) == [(41, "2024-01", 1), (42, "2024-02", 1)]
+    assert held(flights)[2, "BBB"] == 1
+
+
+def test_an_unclosed_quote_changes_neither_table_nor_audit(warehouse, landing, flights):
+    before, text = held(flights), archive_text([record()] * 9 + [record(distance="X")] * 991)
+    land(landing, f"flights/{archive_path(3)}", zipped({"a.csv": text.replace("X", '"12', 1)}))
+    assert load_flight_year(warehouse, landing, 2024, NOW).rejected == [3]
+    assert (held(flights), new_audit(warehouse)) == (before, [])
+    assert rows_of(warehouse.table(REJECTED_FILES).read(), "fault") == [("unreadable",)]
 
 
 def test_resuming_does_not_trust_the_work_of_another_run(warehouse, landing, flights):

@@ -4,7 +4,8 @@ from unittest import mock
 import pytest
 
 from airledger.errors import ConstraintError, MissingSourceError, StaleSourceError
-from airledger.jobs.audit import REJECTED_RECORDS
+from airledger.jobs import flights
+from airledger.jobs.audit import REJECTED_FILES, REJECTED_RECORDS
 from airledger.jobs.refresh import published_marts, refresh_warehouse, with_retries
 from airledger.jobs.reset import reset_warehouse
 from airledger.warehouse import AIRPORTS, FLIGHTS, INGESTION_RUNS, WEATHER_DAILY
@@ -62,6 +63,20 @@ def test_a_stage_is_tried_again_twice_unless_the_data_is_at_fault():
         assert failing.call_count == attempts
 
 
+def test_a_second_try_skips_finished_months_and_reports_no_file_twice(
+    warehouse, landing, monkeypatch
+):
+    for month, reported in {1: 1, 2: 2, 3: 4}.items():
+        land_archive(landing, month, [record(month=str(reported))])
+    audit = mock.Mock(wraps=flights.record_loads, side_effect=[mock.DEFAULT, OSError, mock.DEFAULT])
+    monkeypatch.setattr(flights, "record_loads", audit)
+    monkeypatch.setattr(flights, "ROWS_PER_COMMIT", 1)
+    with pytest.raises(MissingSourceError, match="hub_list"):
+        refresh_warehouse(warehouse, landing, 2024, NOW, retry_delay=AT_ONCE)
+    assert rows_of(warehouse.table(INGESTION_RUNS).read(), "notes") == [("2024-01",), ("2024-02",)]
+    assert rows_of(warehouse.table(REJECTED_FILES).read(), "fault") == [("other_period",)]
+
+
 def test_a_reset_empties_everything_but_the_airports(spark, warehouse):
     stored = {
         FLIGHTS: [made_up.flight(), made_up.flight(month=7), made_up.flight(year=None)],
