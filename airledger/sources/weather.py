@@ -28,7 +28,9 @@ REVISION_ORDER = ("landed_at", "path", "block_pos", "day_pos")
 
 _DAILY = ", ".join(f"{array} array<double>" for array in MEASURE_ARRAYS.values())
 _BLOCK = f"struct<airport_iata variant, daily struct<time array<string>, {_DAILY}>>"
-_ENVELOPE = f"bodies array<array<{_BLOCK}>>, closed boolean, malformed string"
+_ENVELOPE = f"bodies array<array<{_BLOCK}>>, seal long, malformed string"
+# A `daily` or `time` that is empty counts as absent, whichever type it was written as.
+_EMPTY_PART = r'("(?:daily|time)"\s*:\s*)(?:\[[ \t\r\n]*\]|\{[ \t\r\n]*\}|"")'
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowNonNumericNumbers": "false",
@@ -62,7 +64,7 @@ def flatten(files: DataFrame) -> DataFrame:
     `time` alone sets the number of rows: a short or absent measure array gives nulls, and surplus
     entries are ignored. Repeated airport-days are all kept.
     """
-    blocks = _parsed(files).select(
+    blocks = parse(files).select(
         "path",
         "landed_at",
         F.posexplode(F.when(F.isnull("fault"), F.col("blocks"))).alias("block_pos", "block"),
@@ -96,7 +98,7 @@ def assess(files: DataFrame) -> DataFrame:
         lambda so_far, block: so_far + F.coalesce(F.array_size(block.daily.time), F.lit(0)),
     )
     readable = F.isnull("fault")
-    return _parsed(files).select(
+    return parse(files).select(
         "path",
         "fault",
         F.when(readable, F.array_size("blocks")).otherwise(0).alias("block_count"),
@@ -120,24 +122,31 @@ def scan(files: DataFrame, report_path: str) -> DataFrame:
     return flatten(files).drop("landed_at")
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    """Each file's `blocks` and `fault`.
+def parse(files: DataFrame) -> DataFrame:
+    """Each file's `blocks` and `fault`. The other functions take this in the place of `files`.
 
     Spark would accept a lone object as an array, and ignore whatever follows the first value.
-    Parsing the body inside an envelope makes both malformed.
+    Parsing the body inside an envelope makes both malformed. The envelope must keep just its own
+    two keys, and is sealed with the body's hash, so that no body can close it early.
     """
-    enveloped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
+    if "blocks" in files.columns:
+        return files
+    body, seal = F.regexp_replace("body", _EMPTY_PART, "$1null"), F.xxhash64("body")
+    enveloped = F.concat(F.lit('{"bodies":['), body, F.lit('],"seal":'), seal, F.lit("}"))
+    is_intact = F.expr("is_valid_utf8(body) AND size(json_object_keys(enveloped)) = 2")
+    contents = F.from_json("enveloped", _ENVELOPE, _STRICT_JSON).alias("json")
     # Behind a generator the text is parsed once, whatever filters come after it.
-    parsed = F.inline(F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)))
-    well_formed = F.expr("is_utf8 AND closed AND malformed IS NULL AND array_size(bodies) = 1")
+    parsed = F.inline(F.array(F.struct(F.when(is_intact, seal).alias("seal"), contents)))
+    well_formed = F.expr("json.seal = seal AND json.malformed IS NULL AND size(json.bodies) = 1")
     fault = (
         F.when(~well_formed.eqNullSafe(True) | F.isnull("blocks"), "malformed")
         .when(F.exists("blocks", _lacks_code), "no_airport_code")
         .when(F.exists("blocks", _has_bad_date), "bad_date")
     )
     return (
-        files.select("path", "landed_at", F.is_valid_utf8("body").alias("is_utf8"), parsed)
-        .withColumn("blocks", F.get("bodies", 0))
+        files.withColumn("enveloped", enveloped)
+        .select("path", "landed_at", parsed)
+        .withColumn("blocks", F.get("json.bodies", 0))
         .select("path", "landed_at", "blocks", fault.alias("fault"))
     )
 

@@ -44,6 +44,7 @@ def test_readers_agree_with_plain_python(spark, request, data):
 def test_what_makes_a_file_unreadable(spark, tmp_path):
     one_day = ["2024-03-05"]
     readable = ["[]", ' [{"airport_iata": ""}]\n', block(), block(time=None), block(time=[])]
+    readable += [block(time={}), '[{"airport_iata": "A", "daily" : [ ]}]']
     faults = {
         "malformed": [
             "",
@@ -51,6 +52,9 @@ def test_what_makes_a_file_unreadable(spark, tmp_path):
             "[1]",
             "[] []",
             "[], []",
+            block(time=one_day) + '],"x":[1',
+            '[]],"bodies":[' + block(time=one_day),
+            block(time=one_day) + '],"closed":true}',
             block(time=one_day)[:-1],
             block(time=one_day)[1:-1],
             block(time=one_day).replace('"', "'"),
