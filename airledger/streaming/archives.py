@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from airledger import schemas
 from airledger.sources import archives
 from airledger.sources.landing import ARCHIVES, FILES_PER_BATCH, Landing
-from airledger.storage import checkpoint_counting
 from airledger.streaming import sinks
 from airledger.streaming.sinks import BATCH_ID, BY_BATCH
 from airledger.warehouse import LIVE, TableSpec, Warehouse
@@ -43,20 +42,15 @@ def start_archive_ingest(
 ) -> StreamingQuery:
     """Append each sound archive to `live.flights`, and every file to `live.archive_outcomes`."""
     flights, outcomes = warehouse.table(LIVE_FLIGHTS), warehouse.table(ARCHIVE_OUTCOMES)
-
-    def enter_empty_files() -> None:
-        sinks.enter_empty_files(outcomes, landing, ARCHIVES, _outcomes)
+    stream = landing.as_archives(landing.stream_files(ARCHIVES, files_per_batch))
+    sweep = sinks.watch_for_empty_files(outcomes, landing, ARCHIVES, _outcomes_of_empty)
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
-        verdicts, faulty = checkpoint_counting(_outcomes(files), "fault IS NOT NULL")
-        sound = archives.without_faulty(files, verdicts, faulty)
-        sinks.store_batch(flights, archives.read_flights(sound, datetime.now(UTC)), batch_id)
-        sinks.store_batch(outcomes, verdicts, batch_id)
-        if every:
-            enter_empty_files()
+        with archives.unpacked(files, datetime.now(UTC)) as batch:
+            sinks.store_batch(flights, batch.flights, batch_id)
+            sinks.store_batch(outcomes, _outcomes(batch.verdicts), batch_id)
+        sweep()
 
-    stream = landing.as_archives(landing.stream_files(ARCHIVES, files_per_batch))
-    enter_empty_files()
     return sinks.start_stream(stream, warehouse, LIVE_FLIGHTS.name, write_batch, every)
 
 
@@ -67,6 +61,9 @@ def ingested_files(warehouse: Warehouse) -> DataFrame:
     return outcomes.selectExpr("path", "outcome", "coalesce(count, 0) AS table_rows")
 
 
-def _outcomes(files: DataFrame) -> DataFrame:
-    outcome = F.when(F.isnull("fault"), "loaded").otherwise(F.col("verdict"))
-    return archives.assess(files).withColumn("outcome", outcome)
+def _outcomes(verdicts: DataFrame) -> DataFrame:
+    return verdicts.withColumn("outcome", F.expr("if(fault IS NULL, 'loaded', verdict)"))
+
+
+def _outcomes_of_empty(files: DataFrame) -> DataFrame:
+    return _outcomes(archives.assess(files))

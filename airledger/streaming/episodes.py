@@ -4,8 +4,6 @@ Spark's session windows need a watermark to give results bit by bit, and would t
 flights. Here a late flight may extend an episode or join two, however old they are.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +17,19 @@ from pyspark.sql.types import (
 )
 
 from airledger.functions import measures
-from airledger.functions.calendar import departure_minute, local_time
+from airledger.functions.calendar import (
+    MINUTES_PER_DAY,
+    day_of_minute,
+    departure_minute,
+    local_time,
+)
 from airledger.plans.staging import stage_flights
-from airledger.streaming.sinks import BATCH_ID, fold_batch, start_stream
+from airledger.streaming.sinks import BATCH_ID, FoldedTable, start_stream
 from airledger.warehouse import LIVE, Partitioning, TableSpec, Warehouse
 
-# An episode can grow across any date, but never leaves its airport. So airports form partitions.
+GAP_MINUTES = 60
+
+# Episodes are stored in pieces that stay within a month, and joined across months when read.
 DELAY_EPISODES = TableSpec(
     LIVE,
     "delay_episodes",
@@ -39,7 +44,7 @@ DELAY_EPISODES = TableSpec(
         ]
     ),
     key=("airport_iata", "episode_start"),
-    partitioning=Partitioning("airport_bucket", "int", "pmod(hash(airport_iata), 16)"),
+    partitioning=Partitioning("month_start", "date", "trunc(date(episode_start), 'month')"),
 )
 
 
@@ -48,14 +53,14 @@ def start_delay_episodes(
     flights: DataFrame,
     every: str | None = None,
     min_delay_minutes: float = 15,
-    gap_minutes: int = 60,
+    gap_minutes: int = GAP_MINUTES,
 ) -> StreamingQuery:
-    """Keep `live.delay_episodes` current.
+    """Keep the `delay_episodes` current.
 
     An event is a flown departure more than `min_delay_minutes` late, at its scheduled local time.
     Events belong together while they are at most `gap_minutes` apart.
     """
-    table = warehouse.table(DELAY_EPISODES)
+    table = _pieces(warehouse, gap_minutes)
     events = (
         stage_flights(flights)
         .where(measures.is_flown() & (F.col("dep_delay") > min_delay_minutes))
@@ -64,41 +69,60 @@ def start_delay_episodes(
     )
 
     def write_batch(news: DataFrame, batch_id: int) -> None:
-        merge = partial(merge_episodes, gap_minutes=gap_minutes)
-        fold_batch(table, _short_episodes(news, gap_minutes), batch_id, merge)
+        table.add(_short_episodes(news, gap_minutes), batch_id)
 
     return start_stream(events, warehouse, DELAY_EPISODES.name, write_batch, every)
 
 
-def delay_episodes(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(DELAY_EPISODES).read().drop("batch_id")
+def delay_episodes(warehouse: Warehouse, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """All episodes so far. `gap_minutes` must be that of the stream.
+
+    Only the pieces that come near the border of their month, two per airport at most, are sorted.
+    """
+    pieces = _pieces(warehouse, gap_minutes).read()
+    before = F.timestamp_add("MINUTE", F.lit(-gap_minutes), "episode_start").cast("date")
+    after = F.timestamp_add("MINUTE", F.lit(gap_minutes), "episode_end").cast("date")
+    is_whole = F.trunc(before, "month") == F.trunc(after, "month")
+    return pieces.where(is_whole).unionByName(merge_episodes(pieces.where(~is_whole), gap_minutes))
 
 
-def merge_episodes(episodes: DataFrame, gap_minutes: int) -> DataFrame:
+def merge_episodes(episodes: DataFrame, gap_minutes: int, *within: str) -> DataFrame:
     """Join each airport's episodes that overlap, or lie at most `gap_minutes` apart."""
-    in_order = Window.partitionBy("airport_iata").orderBy("episode_start", "episode_end")
+    in_order = Window.partitionBy("airport_iata", *within).orderBy("episode_start", "episode_end")
     reached = F.max("episode_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     open_until = F.timestamp_add("MINUTE", F.lit(gap_minutes), reached)
     return (
         episodes.withColumn("is_new", F.col("episode_start") > open_until)
         .withColumn("episode", F.count_if("is_new").over(in_order))
-        .groupBy("airport_iata", "episode")
+        .groupBy("airport_iata", *within, "episode")
         .agg(
             F.min("episode_start").alias("episode_start"),
             F.max("episode_end").alias("episode_end"),
             measures.total("delayed_flights"),
             measures.total("total_delay_min"),
         )
-        .drop("episode")
+        .drop("episode", *within)
     )
 
 
+def _pieces(warehouse: Warehouse, gap_minutes: int) -> FoldedTable:
+    def merge_within_months(pieces: DataFrame) -> DataFrame:
+        dated = pieces.withColumn("month", F.expr(DELAY_EPISODES.partitioning.value))
+        return merge_episodes(dated, gap_minutes, "month")
+
+    return FoldedTable(warehouse, DELAY_EPISODES, merge_within_months)
+
+
 def _short_episodes(events: DataFrame, gap_minutes: int) -> DataFrame:
-    """Cut time into slots that are too short to hold a gap, and make one episode of each.
+    """Cut each day into slots that are too short to hold a gap, and make one episode of each.
 
     However busy an airport is, it thus brings only about one row per hour into the merge.
     """
-    slot = F.floor(F.col("minute") / (gap_minutes + 1)).alias("slot")
+    minute = F.col("minute")
+    slot = F.greatest(
+        F.floor(minute / (gap_minutes + 1)) * (gap_minutes + 1),
+        day_of_minute(minute) * MINUTES_PER_DAY,
+    ).alias("slot")
     return (
         events.groupBy(F.col("origin").alias("airport_iata"), slot)
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from airledger.operators.merging import last_per_key
 from airledger.plans.star import FLIGHT_KEY, SERVICE, with_flight_key
 from airledger.schemas import FLIGHTS, text_fields
-from airledger.streaming.sinks import BATCH_ID, fold_batch, start_stream
+from airledger.streaming.sinks import BATCH_ID, FoldedTable, start_stream
 from airledger.warehouse import BY_FLIGHT_MONTH, LIVE, TableSpec, Warehouse
 
 # The latest load wins. The other columns only make the choice within one load repeatable.
@@ -34,25 +34,21 @@ LATEST_FLIGHTS = TableSpec(
 def start_latest_flights(
     warehouse: Warehouse, flights: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each flight's current values, and its number of reports, in `live.latest_flights`.
+    """Keep each flight's current values, and its number of reports, for `latest_flights`.
 
     A missing flight number is keyed as empty text.
     """
-    table = warehouse.table(LATEST_FLIGHTS)
+    table = FoldedTable(warehouse, LATEST_FLIGHTS, _current_versions)
     reports = (
         with_flight_key(flights)
         .fillna("", ["flight_number"])
         .select(*FLIGHT_KEY, *_VERSION_ORDER, F.lit(1).alias("versions"))
     )
-
-    def write_batch(news: DataFrame, batch_id: int) -> None:
-        fold_batch(table, news, batch_id, _current_versions)
-
-    return start_stream(reports, warehouse, LATEST_FLIGHTS.name, write_batch, every)
+    return start_stream(reports, warehouse, LATEST_FLIGHTS.name, table.add, every)
 
 
 def latest_flights(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(LATEST_FLIGHTS).read().drop("batch_id")
+    return FoldedTable(warehouse, LATEST_FLIGHTS, _current_versions).read()
 
 
 def _current_versions(reports: DataFrame) -> DataFrame:

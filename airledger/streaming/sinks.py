@@ -4,21 +4,29 @@ After a stop, Spark runs the unfinished batch again, with the same id and the sa
 uses a watermark, since a month may be reported at any time and nothing may be dropped as late.
 """
 
-from collections.abc import Callable
+import math
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField
 
+from airledger.operators.joins import broadcast_if_few
 from airledger.sources.landing import Landing
 from airledger.storage import checkpoint_counting
-from airledger.warehouse import Partitioning, Table, Warehouse
+from airledger.warehouse import Partition, Partitioning, Table, TableSpec, Warehouse
 
 BATCH_ID = StructField("batch_id", LongType())
 BY_BATCH = Partitioning("batch_id", "bigint", "batch_id")
 NO_BATCH = -1
 
+BATCHES_PER_SETTLEMENT = 50
+SECONDS_BETWEEN_SWEEPS = 3600
+
 
 def start_stream(
     stream: DataFrame,
@@ -42,31 +50,76 @@ def start_stream(
     )
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute some rows of a batch only once within the block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def upsert_totals(table: Table, totals: DataFrame) -> None:
     """Store the changed groups of a streaming aggregation. They are totals, so a replay is safe."""
-    totals.persist()
-    try:
+    with cached(totals):
         table.upsert(totals)
-    finally:
-        totals.unpersist()
 
 
-def fold_batch(
-    table: Table, news: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """`combine` a batch's `news` with the stored rows of the partitions that they touch.
+class FoldedTable:
+    """A result into which each batch is folded, at a cost that follows the batch alone.
 
-    This is for results that are too large to be held in the state store as well: the table is the
-    state. Rows carry the id of the last batch that went into their partition, and a replay passes
-    over the partitions that have it already.
+    This is for results that are too large to be held in the state store as well. A batch is only
+    added to the table `<name>_changes`, and a read combines those with the `settled` rows of the
+    partitions that they touch. Every so many batches, that is written back. Settled rows carry the
+    id of the last batch in their partition, so no change counts twice, wherever a run stops.
+
+    `combine` must give the same result however the rows are grouped into batches.
     """
-    touched = table.partitions_of(news)
-    done = table.partitions_of(table.read(touched).where(F.col("batch_id") == batch_id))
-    if pending := touched - done:
-        stored = table.read(pending).drop("batch_id")
-        unmerged = news.where(table.partition_value().isin(*pending))
-        combined = combine(stored.unionByName(unmerged))
-        table.replace_partitions(combined.withColumn("batch_id", F.lit(batch_id)))
+
+    def __init__(
+        self, warehouse: Warehouse, spec: TableSpec, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._combine = combine
+        self.settled = warehouse.table(replace(spec, name=f"{spec.name}_settled"))
+        self.changes = warehouse.table(
+            replace(spec, name=f"{spec.name}_changes", partitioning=BY_BATCH, rebalance=False)
+        )
+
+    @staticmethod
+    def exists(warehouse: Warehouse, spec: TableSpec) -> bool:
+        return warehouse.holds(spec.layer, f"{spec.name}_settled")
+
+    def add(self, news: DataFrame, batch_id: int) -> None:
+        # A batch's own session has no adaptive execution, and would write a file per partition.
+        in_own_session = self.changes.read([]).drop("batch_id").unionByName(news)
+        store_batch(self.changes, self._combine(in_own_session), batch_id)
+        if (batch_id + 1) % BATCHES_PER_SETTLEMENT == 0:
+            self.settle()
+
+    def read(self) -> DataFrame:
+        touched, merged = self._merged()
+        untouched = self.settled.read(self.settled.partitions() - touched)
+        return untouched.drop("batch_id").unionByName(merged)
+
+    def settle(self) -> None:
+        """Write the changes into the settled rows. Only the stream's one writer may do this."""
+        if batches := self.changes.partitions():
+            _, merged = self._merged()
+            self.settled.replace_partitions(merged.withColumn("batch_id", F.lit(max(batches))))
+            self.changes.drop_partitions(sorted(batches))
+
+    def _merged(self) -> tuple[set[Partition], DataFrame]:
+        """The partitions that have changes, and their rows with those changes."""
+        part, changes = self.settled.partition_value().alias("_part"), self.changes.read()
+        touched = self.settled.partitions_of(changes)
+        stored = self.settled.read(touched)
+        reached = stored.groupBy(part).agg(F.max("batch_id").alias("_reached"))
+        news = (
+            changes.select("*", part)
+            .join(broadcast_if_few(reached, len(touched)), "_part", "left")
+            .where(F.col("batch_id") > F.coalesce("_reached", F.lit(NO_BATCH)))
+        )
+        return touched, self._combine(stored.union(news.select(stored.columns)).drop("batch_id"))
 
 
 def store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -74,14 +127,26 @@ def store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
 
-def enter_empty_files(
+def watch_for_empty_files(
     ledger: Table, landing: Landing, part: str, entries: Callable[[DataFrame], DataFrame]
-) -> None:
+) -> Callable[[], None]:
     """Append the `entries` for those files without bytes whose `path` is not in `ledger` yet.
 
     They are failed deliveries that must be reported, but Spark leaves them out of every batch.
+    Finding them takes a listing of the whole folder, so it is done now, and then by the returned
+    function only if `SECONDS_BETWEEN_SWEEPS` have passed.
     """
-    unseen = landing.empty_files(part).join(ledger.read(), "path", "left_anti")
-    files, count = checkpoint_counting(unseen)
-    if count:
-        ledger.append(entries(files).withColumn("batch_id", F.lit(NO_BATCH)))
+    due = -math.inf
+
+    def sweep() -> None:
+        nonlocal due
+        if time.monotonic() < due:
+            return
+        unseen = landing.empty_files(part).join(ledger.read(), "path", "left_anti")
+        files, count = checkpoint_counting(unseen)
+        if count:
+            ledger.append(entries(files).withColumn("batch_id", F.lit(NO_BATCH)))
+        due = time.monotonic() + SECONDS_BETWEEN_SWEEPS
+
+    sweep()
+    return sweep

@@ -31,6 +31,7 @@ LIVE_WEATHER = replace(
         ]
     ),
     defaults=dict.fromkeys([*weather.REVISION_ORDER, "batch_id"], "NULL"),
+    rebalance=True,
 )
 UNREADABLE_FILES = TableSpec(
     LIVE,
@@ -48,33 +49,37 @@ def start_weather_upsert(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Merge each readable file into `live.weather_daily`, and list the others beside it.
+    """Merge each readable file into the `current_weather`, and list the others beside it.
 
     An empty table is first filled with the weather rows in `initial`.
     """
-    days, unreadable = warehouse.table(LIVE_WEATHER), warehouse.table(UNREADABLE_FILES)
-    if initial is not None and days.read().isEmpty():
-        days.replace(initial)
-    latest = partial(last_per_key, keys=schemas.WEATHER_KEY, order=weather.REVISION_ORDER)
+    days, unreadable = _days(warehouse), warehouse.table(UNREADABLE_FILES)
+    if initial is not None and days.settled.read().isEmpty():
+        days.settled.replace(initial)
 
-    def faults(landed: DataFrame) -> DataFrame:
-        return weather.assess(landing.as_weather_files(landed)).where("fault IS NOT NULL")
+    def faults(files: DataFrame) -> DataFrame:
+        return weather.assess(files).where("fault IS NOT NULL")
 
-    def enter_empty_files() -> None:
-        sinks.enter_empty_files(unreadable, landing, WEATHER, faults)
+    stream = landing.stream_files(WEATHER, files_per_batch)
+    sweep = sinks.watch_for_empty_files(
+        unreadable, landing, WEATHER, lambda empty: faults(landing.as_weather_files(empty))
+    )
 
     def write_batch(landed: DataFrame, batch_id: int) -> None:
-        sinks.store_batch(unreadable, faults(landed), batch_id)
-        sinks.fold_batch(days, weather.flatten(landing.as_weather_files(landed)), batch_id, latest)
-        if every:
-            enter_empty_files()
+        with sinks.cached(weather.parse(landing.as_weather_files(landed))) as files:
+            sinks.store_batch(unreadable, faults(files), batch_id)
+            days.add(weather.flatten(files), batch_id)
+        sweep()
 
-    stream = landing.stream_files(WEATHER, files_per_batch)
-    enter_empty_files()
     return sinks.start_stream(stream, warehouse, LIVE_WEATHER.name, write_batch, every)
 
 
 def current_weather(warehouse: Warehouse) -> DataFrame:
     """Each airport-day with the `source_path` of its winning file; null if no file touched it."""
-    days = warehouse.table(LIVE_WEATHER).read()
+    days = _days(warehouse).read()
     return days.selectExpr(*schemas.WEATHER_KEY, *schemas.WEATHER_MEASURES, "path AS source_path")
+
+
+def _days(warehouse: Warehouse) -> sinks.FoldedTable:
+    latest = partial(last_per_key, keys=schemas.WEATHER_KEY, order=weather.REVISION_ORDER)
+    return sinks.FoldedTable(warehouse, LIVE_WEATHER, latest)

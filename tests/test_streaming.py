@@ -3,15 +3,16 @@
 import uuid
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.plans.marts import carrier_reliability
-from airledger.sources.landing import watch_folder
+from airledger.sources.landing import Landing, watch_folder
 from airledger.sources.snapshot import TABLE_SCHEMAS
-from airledger.streaming import archives, episodes, latest_flights, marts, weather
+from airledger.streaming import archives, episodes, latest_flights, marts, sinks, weather
 from airledger.warehouse import Table
 from tests import made_up
 from tests.comparing import assert_rows, rows_of
@@ -39,10 +40,10 @@ def run_with_crash(monkeypatch):
     """Runs a stream that dies just after writing to the table of `spec`, and then runs it again."""
     write = Table.replace_partitions
 
-    def run(start, spec):
+    def run(start, spec, part="changes"):
         def write_and_die(table, *args, **options):
             write(table, *args, **options)
-            if table.spec is spec:
+            if table.spec.name in (spec.name, f"{spec.name}_{part}"):
                 raise InterruptedError("written but not committed")
 
         with monkeypatch.context() as patch:
@@ -175,3 +176,41 @@ def test_a_late_flight_joins_two_episodes(warehouse, flights, run_with_crash):
         ("AAA", datetime(2024, 3, 10, 2, 1), datetime(2024, 3, 10, 2, 1), 1, 20.0),
         ("AAA", datetime(2024, 3, 10, 3, 2), datetime(2024, 3, 10, 3, 2), 1, 20.0),
     ]
+
+
+def test_a_batch_rewrites_nothing_and_settling_counts_nothing_twice(
+    warehouse, flights, run_with_crash, monkeypatch, tmp_path
+):
+    def start():
+        return episodes.start_delay_episodes(warehouse, flights.stream)
+
+    def delayed(month: int, day: int, clock: int) -> dict:
+        return flight(date(2024, month, day), crs_dep_time=clock, dep_delay=20.0)
+
+    def files(part: str) -> set[Path]:
+        return set(tmp_path.glob(f"warehouse/live/*_{part}.parquet/*/part-*"))
+
+    monkeypatch.setattr(sinks, "BATCHES_PER_SETTLEMENT", 2)
+    flights.deliver(delayed(3, 31, 2320), delayed(6, 1, 1200))
+    start().awaitTermination()
+    flights.deliver(delayed(4, 1, 100), delayed(6, 1, 1200))
+    run_with_crash(start, episodes.DELAY_EPISODES, "settled")
+    settled = files("settled")
+    assert len(settled) == 3 and not files("changes")
+
+    flights.deliver(delayed(3, 31, 2359), delayed(3, 31, 2400))
+    start().awaitTermination()
+    assert files("settled") == settled and len(files("changes")) == 1
+    assert rows_of(episodes.delay_episodes(warehouse)) == [
+        ("AAA", datetime(2024, 3, 31, 23, 20), datetime(2024, 4, 1, 1), 4, 80.0),
+        ("AAA", datetime(2024, 6, 1, 12), datetime(2024, 6, 1, 12), 2, 40.0),
+    ]
+
+
+def test_a_stream_does_not_look_for_empty_files_after_every_batch(warehouse, landing):
+    for name, body in {"a": "[]", "b": "[]", "empty": ""}.items():
+        land(landing, f"weather/{name}.json", body)
+    with mock.patch.object(Landing, "empty_files", wraps=landing.empty_files) as listings:
+        weather.start_weather_upsert(warehouse, landing, files_per_batch=1).awaitTermination()
+    assert listings.call_count == 1
+    assert rows_of(warehouse.table(weather.UNREADABLE_FILES).read(), "path") == [("empty.json",)]
