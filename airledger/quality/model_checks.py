@@ -1,20 +1,20 @@
 """The data tests that the warehouse's models must pass."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.errors import FailedChecksError
-from airledger.plans.models import define_models
+from airledger.plans.models import STAGES, Model
 from airledger.quality.checks import null_rows, orphan_values, repeated_keys, unaccepted_values
 from airledger.schemas import AUDIT_STATUSES
 from airledger.session import literal_rows, run_together
 from airledger.sources.snapshot import read_table
-from airledger.storage import checkpoint
+from airledger.storage import checkpoint, store
 from airledger.warehouse import RAW_TABLES
 
 
@@ -53,6 +53,13 @@ CHECKS = {
 }
 
 _DIMENSIONS = ("dim_date", "dim_carrier", "dim_airport")
+# All that any check can see of the two models with a row per flight, also through other models.
+_SEEN_BY_CHECKS = {
+    "stg_flights": CHECKS["stg_flights"].not_null,
+    "fct_flights": (*CHECKS["fct_flights"].not_null, "origin_weather_bucket"),
+}
+# A row with this column stands for so many rows.
+_WEIGHT = "row_weight"
 _TALLY = "model string, column_name string, check_name string, failures long"
 
 
@@ -111,9 +118,9 @@ def _offences(
     rows: DataFrame, checks: Checks, relations: Mapping[str, DataFrame]
 ) -> Iterator[tuple[str, DataFrame]]:
     """For each kind of check, rows of `column_name` and `failures`."""
-    once = ("column_name", "1 AS failures")
+    once, weight = ("column_name", "1 AS failures"), _weight(rows)
     if checks.not_null:
-        yield "not_null", null_rows(rows, checks.not_null).selectExpr(*once)
+        yield "not_null", null_rows(rows, checks.not_null).withColumn("failures", weight)
     for name in checks.unique:
         repeats = repeated_keys(rows, [name], F.lit(name).alias("column_name"))
         yield "unique", repeats.selectExpr(*once)
@@ -125,19 +132,40 @@ def _offences(
         if model in relations
     }
     if parents:
-        orphans = orphan_values(rows, parents)
-        yield "relationships", orphans.withColumnRenamed("occurrences", "failures")
+        yield "relationships", orphan_values(rows, parents, F.sum(weight).alias("failures"))
 
 
 def check_models(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`run_checks` on the models as they would be built from `raw_tables`; none is published."""
-    relations = define_models(raw_tables)
-    # Each dimension is small, is read by several checks, and takes a pass over the flights.
-    passes = [partial(checkpoint, relations[name]) for name in _DIMENSIONS]
-    relations |= zip(_DIMENSIONS, run_together(relations["flights"].sparkSession, passes))
+    """`run_checks` on the models as they would be built from `raw_tables`; none is published.
+
+    The flights are read once, and counted by the columns that the checks can see. The models are
+    then built from those counts.
+    """
+    relations, spark = dict(raw_tables), raw_tables["flights"].sparkSession
+
+    def prepared(model: Model) -> DataFrame:
+        rows = model.define(relations)
+        if model.name in _SEEN_BY_CHECKS:
+            return _counted_by(rows, _SEEN_BY_CHECKS[model.name])
+        return checkpoint(rows) if model.name in _DIMENSIONS else rows
+
+    for stage in STAGES:
+        steps = {model.name: partial(prepared, model) for model in stage if model.name in CHECKS}
+        relations |= zip(steps, run_together(spark, [*steps.values()]))
     return run_checks(relations)
 
 
+def _weight(rows: DataFrame) -> Column:
+    return F.col(_WEIGHT) if _WEIGHT in rows.columns else F.lit(1)
+
+
+def _counted_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stored, weighted row for each combination of `columns`, with the other columns null."""
+    counts = store(rows.groupBy(*columns).agg(F.sum(_weight(rows)).alias(_WEIGHT)), "checked-rows")
+    blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in rows.drop(*counts.columns).dtypes)
+    return counts.selectExpr("*", *blanks)
+
+
 def quality_report(spark: SparkSession, snapshot: str) -> DataFrame:
     """All data tests of the warehouse with their failures. No failure makes it skip another."""
     return check_models({spec.name: read_table(spark, snapshot, spec.name) for spec in RAW_TABLES})

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from airledger.jobs.build import attach_models
 from airledger.operators import joins
+from airledger.plans.staging import stg_flights, stg_weather_daily
+from airledger.plans.star import flight_fact
 from airledger.portable_sql import portable_sql
 from airledger.reports import REPORTS
 from airledger.session import overridden
@@ -20,6 +22,7 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import NOW, flight, land_archive, record, table, weather_day
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # The JVM leaves methods of more bytes than this uncompiled.
 LONGEST_COMPILED_METHOD = 8000
 
@@ -35,6 +38,10 @@ def steps_of(rows: DataFrame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
+def flight_scans(rows: DataFrame) -> int:
+    return plan_of(rows).count("/flights.parquet")
+
+
 @pytest.mark.parametrize(
     "name",
     [name for name, report in REPORTS.items() if re.search("analytics|quality", report.__module__)],
@@ -118,7 +125,27 @@ def test_wide_expressions_stay_short_enough_to_be_compiled(spark, awkward_snapsh
 def test_many_tasks_share_the_records_of_one_large_archive(spark, landing, monkeypatch):
     monkeypatch.setattr(archives, "_RECORDS_PER_WRITER", 10)
     land_archive(landing, 3, [record()] * 1000)
-    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        flights = archives.read_flights(landing.archives(), NOW)
-        shares = dict(rows_of(flights.groupBy(F.spark_partition_id()).count())).values()
+    with overridden(spark, NO_COALESCING), archives.unpacked(landing.archives(), NOW) as batch:
+        shares = dict(rows_of(batch.flights.groupBy(F.input_file_name()).count())).values()
     assert sum(shares) == 1000 and max(shares) < 300
+
+
+def test_with_large_weather_the_fact_reads_flights_once_and_writes_few_files(
+    spark, warehouse, typical_snapshot, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    staged = (model(spark, typical_snapshot) for model in (stg_flights, stg_weather_daily))
+    with overridden(spark, NO_COALESCING | NO_BROADCASTS | {"spark.sql.shuffle.partitions": "32"}):
+        fact = flight_fact(*staged)
+        assert flight_scans(fact) == steps_of(fact).count("Exchange") == 1
+        stored = warehouse.publish_table("fct_flights", fact)
+    assert len(stored.inputFiles()) < 32 * 15 / 4
+    assert_matches_sql(stored, portable_sql("fct_flights"), typical_snapshot)
+
+
+@pytest.mark.parametrize(("name", "scans"), [("quality_report", 0), ("late_arrival_classifier", 1)])
+def test_large_weather_does_not_multiply_the_scans_of_flights(
+    spark, awkward_snapshot, monkeypatch, name, scans
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 30)
+    assert flight_scans(REPORTS[name](spark, awkward_snapshot)) == scans
