@@ -1,7 +1,7 @@
 """Building and testing the warehouse's models from its raw tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -76,12 +76,27 @@ def build_models(
 ) -> Build:
     """Publish the staging views, and replace the dimensions, the fact and the marts in full.
 
-    `carrier_names`, if given, first replace the stored lookup. The models of one stage are
-    published side by side and then checked. A failure skips everything that is built from the
-    model, which keeps its earlier content. The marts read the stored fact.
+    `carrier_names`, if given, first replace the stored lookup. The marts read the stored fact.
     """
+
+    def replace_table(model: Model, relations: Mapping[str, DataFrame]) -> DataFrame:
+        return warehouse.publish_table(model.name, model.define(relations))
+
     if carrier_names is not None:
         warehouse.table(CARRIER_NAMES).replace(carrier_names)
+    return publish_models(warehouse, replace_table, thresholds)
+
+
+def publish_models(
+    warehouse: Warehouse,
+    write_table: Callable[[Model, Mapping[str, DataFrame]], DataFrame],
+    thresholds: Thresholds,
+) -> Build:
+    """Publish the views, and have `write_table` write each table and read it back.
+
+    The models of one stage are published side by side and then checked. A failure skips everything
+    that is built from the model, which keeps its earlier content.
+    """
     warehouse.table(WEATHER_DAILY).gather_statistics()
     relations, views = warehouse.raw_tables(), _view_queries(warehouse, thresholds)
     failures: dict[str, list[str]] = {}
@@ -89,7 +104,7 @@ def build_models(
     def publish(model: Model) -> DataFrame:
         if model.kind == "view":
             return warehouse.publish_view(model.name, views[model.name])
-        return warehouse.publish_table(model.name, model.define(relations))
+        return write_table(model, relations)
 
     for stage in STAGES:
         sound = relations.keys() - failures.keys()

@@ -1,38 +1,25 @@
 """Bringing the models up to date after a restatement, without a full rebuild."""
 
-import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from airledger.functions.calendar import in_month, month_start
-from airledger.jobs.build import build_models
+from airledger.functions.calendar import in_month, month_label, month_start
+from airledger.jobs.build import Build, ModelResult, attach_models, build_models, publish_models
 from airledger.jobs.flights import restate_month
 from airledger.plans import staging, star
 from airledger.plans.marts import route_performance
-from airledger.plans.models import MARTS
+from airledger.plans.models import MARTS, Model
 from airledger.plans.staging import STANDARD, Thresholds
-from airledger.quality.model_checks import failed_checks
-from airledger.session import literal_rows, run_together
+from airledger.session import literal_rows
 from airledger.sources.records import month_batch
-from airledger.warehouse import (
-    AIRPORTS,
-    ANALYTICS,
-    CARRIER_NAMES,
-    FLIGHTS,
-    WEATHER_DAILY,
-    Table,
-    TableSpec,
-    Warehouse,
-    period,
-)
-
-log = logging.getLogger(__name__)
+from airledger.warehouse import ANALYTICS, FLIGHTS, WEATHER_DAILY, TableSpec, Warehouse, period
 
 # The months whose flights have changed, but whose marts have not been rewritten yet.
 STALE_MONTHS = TableSpec(
@@ -40,55 +27,113 @@ STALE_MONTHS = TableSpec(
 )
 
 FACT = "fct_flights"
+CARRIER_MART = "mart_carrier_reliability"
 ROUTE_MART = "mart_route_performance"
 
+# The tables that are stored by month, each with the column that dates a row and that of its delay.
+_MONTHLY = {FACT: ("fl_date", "arr_delay")} | {
+    mart.name: ("month_start", "avg_arr_delay_min") for mart in MARTS
+}
+
+
+@dataclass(frozen=True)
+class Republication:
+    """The calendar `months` that a restatement affected, and every model afterwards."""
+
+    months: Sequence[date]
+    build: Build
+
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """The rows, delay and failed checks of each model, in all and for each stored month."""
+        outcomes = [
+            (result.model.name, "ALL", len(result.failed_checks) if result.is_built else None)
+            for result in self.build.results
+        ]
+        checks = literal_rows(spark, outcomes, "model string, period string, failed_checks int")
+        totals = (
+            reduce(DataFrame.union, (_totals(r) for r in self.build.results if r.is_built))
+            .withColumn("period", F.expr("explode(array_distinct(array(period, 'ALL')))"))
+            .groupBy("model", "period")
+            .agg(F.sum("row_count").alias("row_count"), F.sum("delay_sum").alias("delay_sum"))
+        )
+        is_affected = F.col("period").isin([month.isoformat()[:7] for month in self.months])
+        return totals.join(checks, ["model", "period"], "full").select(
+            "model",
+            "period",
+            F.expr("coalesce(row_count, if(failed_checks IS NULL, NULL, 0)) AS row_count"),
+            "delay_sum",
+            F.when(F.col("period") != "ALL", is_affected).alias("refreshed"),
+            "failed_checks",
+        )
+
+
+def restate_and_refresh(
+    warehouse: Warehouse, records: DataFrame, year: int, month: int, now: datetime
+) -> Republication:
+    """Restate a reporting month, and refresh and test the models for the months that it affects."""
+    months = _restate(warehouse, records, year, month, now)
+    build = refresh_models(warehouse, months)
+    if all(result.is_built for result in build.results if result.model.name in _MONTHLY):
+        _forget_stale_months(warehouse)
+    return Republication(months, build)
+
 
 def refresh_models(
     warehouse: Warehouse, months: Collection[date], thresholds: Thresholds = STANDARD
-) -> None:
+) -> Build:
     """Rewrite `months` of the fact and the marts, and renew the dimensions.
 
-    The dimensions come from the marts and the fact's outer months, so no step reads all flights.
-    A warehouse whose models were never built gets a full build instead.
+    All models are checked, and skipped, as in a full build. The dimensions learn about the other
+    months from the marts, so only the checks read all flights, and only their keys. A warehouse
+    whose models were never built gets a full build instead.
     """
-    if not warehouse.holds(ANALYTICS, FACT):
-        build_models(warehouse, thresholds=thresholds)
-        return
+    if not all(warehouse.holds(ANALYTICS, name) for name in _MONTHLY):
+        return build_models(warehouse, thresholds=thresholds)
+    if any(warehouse.published(name) is None for name in _MONTHLY):
+        attach_models(warehouse, thresholds)
+
+    flights = staging.stage_flights(_within(warehouse.table(FLIGHTS).read(), months), thresholds)
+    years = warehouse.table(WEATHER_DAILY).read({month.year for month in months})
+    weather = staging.stage_weather(_within(years, months, "weather_date"), thresholds)
+    keys_elsewhere = _keys_in_other_months(warehouse, months)
+
+    def write_table(model: Model, relations: Mapping[str, DataFrame]) -> DataFrame:
+        if model.name in keys_elsewhere:
+            keys = keys_elsewhere[model.name]
+            in_use = {"stg_flights": keys.union(star.as_legs(flights).select(keys.columns))}
+            return warehouse.publish_table(model.name, model.define({**relations, **in_use}))
+        if model.name == FACT:
+            rows = model.function(flights, weather)
+        else:
+            rows = model.function(warehouse.model_table(FACT, relations[FACT].schema).read(months))
+        table = warehouse.model_table(model.name, rows.schema)
+        table.replace_partitions(rows, months)
+        return table.read()
+
+    return publish_models(warehouse, write_table, thresholds)
 
-    weather = warehouse.table(WEATHER_DAILY).read({month.year for month in months})
-    news = star.flight_fact(
-        staging.stage_flights(_flights_of(warehouse, months), thresholds),
-        staging.stage_weather(weather, thresholds),
-    )
-    fact = _rewrite(warehouse, FACT, news, months)
-    changed = fact.read(months)
-    rewrites = [partial(_rewrite, warehouse, m.name, m.function(changed), months) for m in MARTS]
-    marts = {table.spec.name: table.read() for table in run_together(warehouse.spark, rewrites)}
 
-    carriers, routes = marts["mart_carrier_reliability"], marts[ROUTE_MART]
-    outer_months = carriers.agg(F.min("month_start"), F.max("month_start")).first()
-    airports = staging.stage_airports(warehouse.table(AIRPORTS).read())
-    dimensions = {
-        "dim_date": star.date_dimension(fact.read(outer_months)),
-        "dim_carrier": star.carrier_dimension(carriers, warehouse.table(CARRIER_NAMES).read()),
-    }
-    if failures := failed_checks({"stg_airports": airports}, ["stg_airports"]):
-        log.warning("dim_airport is skipped, as in a full build: %s", failures)
-    else:
-        dimensions["dim_airport"] = star.airport_dimension(routes, airports)
-    renewals = [partial(warehouse.publish_table, *dimension) for dimension in dimensions.items()]
-    run_together(warehouse.spark, renewals)
+def restate_route_mart(
+    warehouse: Warehouse, records: DataFrame, year: int, month: int, now: datetime
+) -> DataFrame:
+    """Restate a month, and rewrite just the route mart's affected months from the raw flights.
 
+    Returns the whole stored mart, with `refreshed` true in the months that were rewritten.
+    """
+    months = _restate(warehouse, records, year, month, now)
+    flights = staging.stage_flights(_within(warehouse.table(FLIGHTS).read(), months))
+    routes = route_performance(star.as_legs(flights))
+    mart = warehouse.model_table(ROUTE_MART, routes.schema)
+    mart.replace_partitions(routes, months)
+    if not warehouse.holds(ANALYTICS, FACT):
+        _forget_stale_months(warehouse)
+    return mart.read().withColumn("refreshed", F.col("month_start").isin(months))
 
-def restate_and_refresh(
-    warehouse: Warehouse,
-    records: DataFrame,
-    year: int,
-    month: int,
-    now: datetime,
-    refresh: Callable[[Warehouse, Sequence[date]], None] = refresh_models,
+
+def _restate(
+    warehouse: Warehouse, records: DataFrame, year: int, month: int, now: datetime
 ) -> list[date]:
-    """Restate a reporting month, `refresh` the calendar months that this affects, and list them.
+    """Restate a reporting month, and list the calendar months whose models are out of date.
 
     Late reports are filed under another month than they flew in, so there may be several. They
     are noted before the old rows go, since a rerun after a stop could no longer tell them.
@@ -97,41 +142,35 @@ def restate_and_refresh(
     changing = old.unionByName(month_batch(records, year, month, now))
     stale = warehouse.table(STALE_MONTHS)
     stale.append(changing.select(month_start()).distinct())
-
     restate_month(warehouse, records, year, month, now)
-    months = sorted(row.month_start for row in stale.read().distinct().collect())
-    if months:
-        refresh(warehouse, months)
-    stale.replace(literal_rows(warehouse.spark, [], STALE_MONTHS.schema))
-    return months
-
-
-def restate_route_mart(
-    warehouse: Warehouse, records: DataFrame, year: int, month: int, now: datetime
-) -> DataFrame:
-    """Restate a month, and rewrite just the route mart's affected months from the raw flights.
+    return sorted(row.month_start for row in stale.read().distinct().collect())
 
-    Returns the whole stored mart, with `refreshed` true in the months that were rewritten.
-    """
 
-    def routes_of(months: Sequence[date]) -> DataFrame:
-        flights = staging.stage_flights(_flights_of(warehouse, months))
-        return route_performance(star.as_legs(flights))
+def _forget_stale_months(warehouse: Warehouse) -> None:
+    warehouse.table(STALE_MONTHS).replace(literal_rows(warehouse.spark, [], STALE_MONTHS.schema))
 
-    def refresh(_: Warehouse, months: Sequence[date]) -> None:
-        mart.replace_partitions(routes_of(months), months)
 
-    mart = warehouse.model_table(ROUTE_MART, routes_of([]).schema)
-    refreshed = restate_and_refresh(warehouse, records, year, month, now, refresh)
-    return mart.read().withColumn("refreshed", F.col("month_start").isin(refreshed))
+def _within(rows: DataFrame, months: Collection[date], day: str = "fl_date") -> DataFrame:
+    """The rows of `months`, whichever load they came with. Files of other dates are skipped."""
+    return rows.where(reduce(or_, (in_month(month, day) for month in months), F.lit(False)))
 
 
-def _flights_of(warehouse: Warehouse, months: Collection[date]) -> DataFrame:
-    """All flights of `months`, whichever load they came with. Files of other dates are skipped."""
-    return warehouse.table(FLIGHTS).read().where(reduce(or_, map(in_month, months), F.lit(False)))
+def _keys_in_other_months(warehouse: Warehouse, months: Collection[date]) -> dict[str, DataFrame]:
+    """For each dimension, rows with the keys that flights outside `months` need it to have."""
+    is_other = ~F.col("month_start").isin(*months)
+    carriers = warehouse.published(CARRIER_MART).where(is_other)
+    outer_months = carriers.agg(F.min("month_start"), F.max("month_start")).first()
+    outer_flights = warehouse.published(FACT).where(F.col("month_start").isin(*outer_months))
+    return {
+        "dim_date": outer_flights.select("fl_date"),
+        "dim_carrier": carriers.select("carrier_code"),
+        "dim_airport": warehouse.published(ROUTE_MART).where(is_other).select(*star.ROUTE),
+    }
 
 
-def _rewrite(warehouse: Warehouse, name: str, rows: DataFrame, months: Collection[date]) -> Table:
-    table = warehouse.model_table(name, rows.schema)
-    table.replace_partitions(rows, months)
-    return table
+def _totals(result: ModelResult) -> DataFrame:
+    day, delay = _MONTHLY.get(result.model.name, (None, "double(NULL)"))
+    label = month_label(day) if day else F.lit("ALL")
+    return result.rows.groupBy(F.lit(result.model.name).alias("model"), label.alias("period")).agg(
+        F.count("*").alias("row_count"), F.sum(F.expr(delay)).alias("delay_sum")
+    )

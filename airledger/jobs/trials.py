@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.jobs.audit import record_loads, weather_load
+from airledger.jobs.build import build_models
 from airledger.jobs.flights import decide_months, restate_month
-from airledger.jobs.incremental import ROUTE_MART, restate_route_mart
+from airledger.jobs.incremental import ROUTE_MART, restate_and_refresh, restate_route_mart
 from airledger.jobs.inserts import insert_extracts, insert_hubs
 from airledger.jobs.reset import restore_snapshot
 from airledger.jobs.weather import merge_weather, upsert_hubs
@@ -21,6 +22,7 @@ from airledger.warehouse import (
     AIRPORTS,
     FLIGHTS,
     INGESTION_RUNS,
+    RAW_TABLES,
     WEATHER_DAILY,
     TableSpec,
     Warehouse,
@@ -67,6 +69,20 @@ def incremental_mart_refresh(
     return restate_route_mart(warehouse, records, year, month, now)
 
 
+def restate_and_republish(
+    spark: SparkSession,
+    snapshot: str,
+    year: int = REPORT_YEAR,
+    month: int = RESTATED_MONTH,
+    now: datetime = REPORT_TIME,
+) -> DataFrame:
+    """Every model of a built warehouse after a restatement has been carried through and tested."""
+    warehouse = scratch_copy(spark, snapshot, *RAW_TABLES)
+    build_models(warehouse)
+    records = read_table(spark, snapshot, "flight_records")
+    return restate_and_refresh(warehouse, records, year, month, now).summary(spark)
+
+
 def upsert_weather(spark: SparkSession, snapshot: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The weather after all readable files have been merged in, and what became of each day."""
     warehouse = scratch_copy(spark, snapshot, WEATHER_DAILY)

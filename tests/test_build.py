@@ -1,8 +1,10 @@
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from airledger.errors import FailedChecksError
+from airledger.jobs import incremental
 from airledger.jobs.build import build_models
 from airledger.jobs.incremental import refresh_models, restate_and_refresh, restate_route_mart
 from airledger.jobs.reset import restore_snapshot
@@ -11,7 +13,7 @@ from airledger.plans.models import MODELS, define_models
 from airledger.plans.staging import Thresholds
 from airledger.plans.star import fct_flights
 from airledger.portable_sql import portable_sql
-from airledger.warehouse import AIRPORTS, ANALYTICS, FLIGHTS, RAW_TABLES
+from airledger.warehouse import AIRPORTS, ANALYTICS, FLIGHTS, RAW_TABLES, Warehouse
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import NOW, airport, data_files, flight, legs, record, table
 
@@ -50,7 +52,11 @@ def test_a_failed_check_skips_what_is_built_from_the_model(spark, warehouse):
     with pytest.raises(FailedChecksError, match="stg_airports: iata_code fails unique"):
         build.require_sound()
 
-    refresh_models(warehouse, [MARCH])
+    assert refresh_models(warehouse, [MARCH]).problems() == [
+        "stg_airports: iata_code fails unique (1)",
+        "dim_carrier: carrier_code fails unique (1)",
+        "dim_airport: skipped",
+    ]
     assert warehouse.published("dim_airport") is None
 
 
@@ -68,13 +74,25 @@ def test_an_interrupted_incremental_refresh_still_ends_equal_to_a_rebuild(spark,
     restated = [record(FEBRUARY, month="3", arr_delay="40"), record(MARCH, dest="NEW")]
     records = table(spark, "flight_records", restated)
 
-    def stop(*_):
-        raise InterruptedError
-
-    with pytest.raises(InterruptedError):
-        restate_and_refresh(warehouse, records, 2024, 3, NOW, refresh=stop)
-    assert restate_and_refresh(warehouse, records, 2024, 3, NOW) == [JANUARY, FEBRUARY, MARCH]
-
+    fact = warehouse.model_table("fct_flights", warehouse.published("fct_flights").schema)
+    april = {name for name in data_files(fact) if str(APRIL) in name}
+
+    stop = mock.patch.object(incremental, "refresh_models", side_effect=InterruptedError)
+    with stop, pytest.raises(InterruptedError):
+        restate_and_refresh(warehouse, records, 2024, 3, NOW)
+    warehouse = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_")
+    result = restate_and_refresh(warehouse, records, 2024, 3, NOW)
+
+    assert (result.months, result.build.problems()) == ([JANUARY, FEBRUARY, MARCH], [])
+    assert april and april < data_files(fact)
+    summary = result.summary(spark).where("model IN ('fct_flights', 'stg_airports')")
+    assert rows_of(summary) == [
+        ("fct_flights", "2024-02", 2, 40.0, True, None),
+        ("fct_flights", "2024-03", 1, 0.0, True, None),
+        ("fct_flights", "2024-04", 1, 0.0, False, None),
+        ("fct_flights", "ALL", 4, 40.0, None, 0),
+        ("stg_airports", "ALL", 0, None, None, 0),
+    ]
     rebuilt = define_models({spec.name: warehouse.table(spec).read() for spec in RAW_TABLES})
     for model in MODELS:
         if model.layer == ANALYTICS:
