@@ -14,6 +14,7 @@ from airledger import schemas
 from airledger.errors import ConstraintError, DataError
 from airledger.jobs.audit import REJECTED_FILES, REJECTED_RECORDS
 from airledger.jobs.build import attach_models, build_models
+from airledger.jobs.compaction import ROWS_PER_FILE, compact_periods
 from airledger.jobs.database import DatabaseTable, export_rows
 from airledger.jobs.flights import load_flight_year
 from airledger.jobs.incremental import restate_and_refresh
@@ -31,6 +32,7 @@ from airledger.session import start_session
 from airledger.sources.landing import Landing, watch_folder
 from airledger.storage import checkpoint
 from airledger.streaming import archives, episodes, latest_flights, marts, weather
+from airledger.streaming.sinks import FoldedTable
 from airledger.warehouse import RAW, RAW_TABLES, WEATHER_DAILY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,13 +47,16 @@ _OPTIONAL_TABLES = (
     REJECTED_RECORDS,
     archives.LIVE_FLIGHTS,
     archives.ARCHIVE_OUTCOMES,
-    weather.LIVE_WEATHER,
     weather.UNREADABLE_FILES,
     marts.CARRIER_RELIABILITY,
     marts.AIRPORT_DAYS,
-    latest_flights.LATEST_FLIGHTS,
-    episodes.DELAY_EPISODES,
 )
+# These are merged when they are read, so a query finds them as views named after their readers.
+_FOLDED_TABLES = {
+    weather.LIVE_WEATHER: weather.current_weather,
+    latest_flights.LATEST_FLIGHTS: latest_flights.latest_flights,
+    episodes.DELAY_EPISODES: episodes.delay_episodes,
+}
 
 
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,10 +122,16 @@ def insert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace one month by the landed extracts, and update the models that this affects."""
+    """Replace one month by the landed extracts, then update and test the models."""
     records = _landing(spark, args).extracts()
-    months = restate_and_refresh(_open(spark, args), records, args.year, args.month, args.now)
-    print("refreshed", *(f"{month:%Y-%m}" for month in months))
+    result = restate_and_refresh(_open(spark, args), records, args.year, args.month, args.now)
+    print("refreshed", *(f"{month:%Y-%m}" for month in result.months))
+    result.build.require_sound()
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the raw flights into few files in date order, changing no row."""
+    _present(compact_periods(_open(spark, args), args.rows_per_file).orderBy("first_date"))
 
 
 def freshness(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -245,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
         "--month": {"required": True, "type": int, "choices": MONTHS},
         "--months": {"type": int, "choices": MONTHS, "nargs": "+", "default": MONTHS},
         "--count": {"type": int, "help": "the length of a top list"},
+        "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "at most %(default)s"},
         "--now": {"type": _instant, "default": datetime.now(UTC), "help": "the run's clock"},
         "--month-by-month": {"action": "store_true", "help": "finish each month before the next"},
         "--resume": {"action": "store_true", "help": "skip months finished under the same --now"},
@@ -280,6 +292,7 @@ def _parser() -> argparse.ArgumentParser:
     add(revise_weather, *load)
     add(insert, *load)
     add(restate, *load, "--year", "--month")
+    add(compact, *stored, "--rows-per-file")
     add(freshness, *stored, "--now")
     add(check, *stored)
     add(build, *stored, *landed)
@@ -315,6 +328,9 @@ def _attached(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     for spec in _OPTIONAL_TABLES:
         if warehouse.holds(spec.layer, spec.name):
             warehouse.table(spec)
+    for spec, read in _FOLDED_TABLES.items():
+        if FoldedTable.exists(warehouse, spec):
+            read(warehouse).createOrReplaceTempView(warehouse.prefix + read.__name__)
     return warehouse
 
 
