@@ -50,6 +50,7 @@ _ARTICLE_TAGS = frozenset(["article", "main"])
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 # Tags that structure a text, as opposed to those that lay out a page in boxes.
 _SET_PIECES = HEADINGS | frozenset("blockquote dl figure pre table".split())
+_LISTS = frozenset(["dl", "ol", "table", "ul"])
 _PROSE = _SET_PIECES | frozenset(
     "caption dd details dt figcaption li ol p summary tbody td tfoot th thead tr ul".split()
 )
@@ -171,22 +172,29 @@ def _articles(elements: list[Element]) -> set[Element]:
 
 
 def _tag_paths(elements: list[Element]) -> dict[Element, TagPath]:
-    """The path of each element's block. Layout tags are told apart by their classes."""
+    """The path of each element's block.
+
+    Steps of one tag differ by the classes of a box, by whether it is an article or a main column,
+    and by whether a list consists of links.
+    """
     root, *others = elements
-    articles = _articles(elements)
-    frames = {e.parent for e in others if e.tag in _SET_PIECES and e.size == e.parent.size}
+    articles, column_size = _articles(elements), max(root.size / 3, _ARTICLE_CHARS)
+    sole_child = {e.parent: e.tag for e in others if e.size == e.parent.size}
     top = TagPath(root.tag, None, in_article=False)
     top.box = top
     paths, known = {root: top}, {}
     for element in others:
         path = parent = paths[element.parent]
         if element.block is element:
-            is_article = element in articles
-            is_column = element.tag == "td" and element.size > max(root.size / 3, _ARTICLE_CHARS)
-            is_box = is_article or is_column or element.tag not in _PROSE and element not in frames
-            step = (parent, element.tag, is_article, is_box and _names(element, "class"))
+            tag, is_article = element.tag, element in articles
+            is_large = element.size > column_size and sole_child.get(element) != "p"
+            is_column = is_large and (tag == "td" or tag == "div" and not parent.in_article)
+            is_prose = tag in _PROSE or sole_child.get(element) in _SET_PIECES
+            is_box = is_article or is_column or not is_prose
+            is_menu = tag in _LISTS and element.link_size > element.size
+            step = parent, tag, is_article, is_column, is_menu, is_box and _names(element, "class")
             if (path := known.get(step)) is None:
-                path = known[step] = TagPath(element.tag, parent, parent.in_article or is_article)
+                path = known[step] = TagPath(tag, parent, parent.in_article or is_article)
                 path.box = path if is_box else parent.box
         paths[element] = path
     return paths
@@ -200,7 +208,8 @@ def _measure_blocks(
     containers: dict[Element, Element] = {}
     for element in paths:
         parent = element.parent or element
-        containers[element] = parent if parent.size > element.size else containers.get(parent)
+        is_alone = parent.size + parent.link_size == element.size + element.link_size
+        containers[element] = containers.get(parent) if is_alone else parent
 
     blocks = []
     for _, run in groupby((node for node in texts if node[1] in paths), itemgetter(0)):

@@ -11,10 +11,10 @@ from html import unescape
 
 # Groups of elements from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-INLINE = frozenset(
-    """a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd
-    label link mark meta nobr path picture q rp rt ruby s samp small source span strike strong sub
-    sup svg time tt u use var wbr""".split()
+_BLOCKS = HEADINGS | frozenset(
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset
+    figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section summary
+    table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset(["html", "head", "body"])
@@ -31,7 +31,6 @@ _ENDS = {
     "td": ("td", "th"),
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
-    "option": ("option",),
 }
 
 _MARKUP = re.compile(
@@ -46,7 +45,7 @@ _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """`block` is the nearest element that is not inline, and `size` counts the unlinked text."""
+    """`block` is the nearest element that is not inline. `size` counts the text outside links."""
 
     tag: str
     attributes: dict[str, str]
@@ -54,6 +53,7 @@ class Element:
     block: "Element | None" = None
     in_link: bool = False
     size: int = 0
+    link_size: int = 0
 
 
 TextNode = tuple[int, Element, str]
@@ -77,7 +77,10 @@ def parse(html: str) -> tuple[list[Element], list[TextNode]]:
     for text, is_end, tag, attributes in _tokens(html):
         if text:
             texts.append((blocks, current, text))
-            current.size += 0 if current.in_link else len(text.strip())
+            if current.in_link:
+                current.link_size += len(text.strip())
+            else:
+                current.size += len(text.strip())
             after_break = after_break and text.isspace()
         if not tag or tag in _IMPLIED:
             continue
@@ -89,20 +92,21 @@ def parse(html: str) -> tuple[list[Element], list[TextNode]]:
             if any(open_tags[name] for name in tags):
                 close(tags)
         else:
-            while tag not in INLINE and _is_ended_by(current.block.tag, tag):
+            while tag in _BLOCKS and _is_ended_by(current.block.tag, tag):
                 close((current.block.tag,))
             if tag == current.tag == "a":
                 close(("a",))
             if tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
                 in_link = current.in_link or tag == "a" and "href" in attributes.lower()
                 current = Element(tag, _attributes(attributes), current, current.block, in_link)
-                current.block = current.block if tag in INLINE else current
+                current.block = current if tag in _BLOCKS else current.block
                 elements.append(current)
                 open_tags[tag] += 1
-        blocks += tag not in INLINE or current.block is not block or tag == "br" and after_break
+        blocks += tag in _BLOCKS or current.block is not block or tag == "br" and after_break
         after_break = tag == "br"
     for element in reversed(elements[1:]):
         element.parent.size += element.size
+        element.parent.link_size += element.link_size
     return elements, texts
 
 
