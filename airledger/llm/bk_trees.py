@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.groups import merge_groups
 from airledger.operators.joins import salted_join
+from airledger.session import shuffle_partitions
 from airledger.storage import store
 
 # A node takes 12 bytes and a tree about 100, so this many nodes are under 40 MB.
@@ -48,14 +49,13 @@ def hamming_links(
     trees = store(shards.mapInArrow(_grow_trees, schema), "bk-trees")
 
     meeting = ["bucket", "shard", "probe_shard"]
-    partitions = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = trees.selectExpr(
         "bucket",
         "shard AS probe_shard",
         "nodes AS probes",
         "explode(sequence(shard, shards - 1)) AS later_shard",
     ).withColumnRenamed("later_shard", "shard")
-    probes = probes.repartition(partitions, *meeting)
+    probes = probes.repartition(shuffle_partitions(trees.sparkSession), *meeting)
     if (trees.select(F.sum(F.size("nodes"))).first()[0] or 0) <= BROADCAST_NODE_LIMIT:
         searches = probes.join(F.broadcast(trees), ["bucket", "shard"])
     else:

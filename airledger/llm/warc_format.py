@@ -1,6 +1,6 @@
 """The bytes of a `.warc.zst` archive: a dictionary in a skippable frame, then a frame per record.
 
-Each record is compressed by itself, so a damaged one costs no other, and a task holds one at a time.
+Each record is compressed by itself, so a damaged one costs no other, and a task holds just one.
 """
 
 import base64
@@ -32,6 +32,7 @@ _FIELD = re.compile(r"([!-9;-~]+):(.*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _BLANK_LINE = b"\r\n\r\n"
 _RUN_LENGTH_BLOCK = 1
+_SKIPPABLE_HEADER_BYTES = 8
 _SEARCH_BYTES = 1 << 16
 
 
@@ -104,8 +105,10 @@ def read_archive(stream: BinaryIO, max_record_bytes: int) -> Iterator[dict]:
             found = {"fields": fields, "payload": payload}
         except (Fault, zstandard.ZstdError) as fault:
             found = {"fault": str(fault) if isinstance(fault, Fault) else "bad_frame"}
-            if found["fault"] in ("bad_frame", "bad_dictionary", "too_large"):
+            if found["fault"] in ("bad_frame", "too_large"):
                 _seek_frame(stream, offset + 1)
+            elif found["fault"] == "bad_dictionary":
+                _seek_frame(stream, offset + _SKIPPABLE_HEADER_BYTES + 1)
         yield {"offset": offset, "frame_bytes": stream.tell() - offset, **found}
 
 
