@@ -24,12 +24,13 @@ from airledger.llm.corpus import read_corpus, utf8_bytes
 from airledger.llm.markup import HEADINGS, Element, TextNode, parse
 
 # A path is kept if its smoothed score reaches this share of the best one.
-THRESHOLD = 0.4
+THRESHOLD = 0.45
 
 # The share of a score that reaches the next box inwards or outwards, and outwards in an article.
 _SPILL, _SPILL_IN_ARTICLE = 0.3, 0.9
-_WEIGHT_OUTSIDE_ARTICLE = 0.1
-_ARTICLE_CHARS = 200
+# The weight of the paths outside an article that is marked as such, and one that is only inferred.
+_OUTSIDE_MARKED, _OUTSIDE_INFERRED = 0.02, 0.25
+_ARTICLE_CHARS, _COLUMN_CHARS = 80, 200
 _MAX_LINK_SHARE = 0.5
 
 # The tags, roles and words in a class or id by which a page declares its furniture.
@@ -46,7 +47,6 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies share sidebar signup social sponsor
     sponsored subscribe""".split()
 )
-_ARTICLE_TAGS = frozenset(["article", "main"])
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 # Tags that structure a text, as opposed to those that lay out a page in boxes.
 _SET_PIECES = HEADINGS | frozenset("blockquote dl figure pre table".split())
@@ -77,8 +77,7 @@ class TagPath:
     def fused_score(self) -> float:
         """A geometric mean of the text and the punctuation per container, leaning on the text."""
         containers = max(len(self.containers), 1)
-        score = (self.chars / containers) ** 0.75 * (1 + self.marks / containers) ** 0.25
-        return score if self.in_article else score * _WEIGHT_OUTSIDE_ARTICLE
+        return (self.chars / containers) ** 0.75 * (1 + self.marks / containers) ** 0.25
 
 
 def main_text(html: Column, threshold: float = THRESHOLD) -> Column:
@@ -105,9 +104,11 @@ def extract_main_texts(pages: DataFrame, threshold: float = THRESHOLD) -> DataFr
 
 def content_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
     elements, texts = parse(html)
-    paths = _tag_paths(_without_furniture(elements))
+    elements = _without_furniture(elements)
+    articles, weight_outside = _articles(elements)
+    paths = _tag_paths(elements, articles)
     blocks = _measure_blocks(texts, paths)
-    scores = _smoothed_scores(list(dict.fromkeys(paths.values())), blocks)
+    scores = _smoothed_scores(list(dict.fromkeys(paths.values())), blocks, weight_outside)
     return [text for path, text in blocks if scores[path] >= threshold]
 
 
@@ -117,17 +118,22 @@ def _names(element: Element, *attributes: str) -> frozenset[str]:
     return frozenset(map(str.lower, names and _NAME_WORD.findall(_STATE_CLASS.sub("", names))))
 
 
+def _around(elements: list[Element], tags: tuple[str, ...]) -> set[Element]:
+    """The elements with one of `tags`, and all that hold one."""
+    found = set()
+    for element in reversed(elements):
+        if element.tag in tags or element in found:
+            found.update((element, element.parent))
+    return found
+
+
 def _without_furniture(elements: list[Element]) -> list[Element]:
     """The elements outside declared furniture, with the furniture taken out of their sizes.
 
     A name counts for nothing on a wrapper that holds the headline and most of the page.
     """
     root, *others = elements
-    with_headline = set()
-    for element in reversed(others):
-        if element.tag in ("h1", "main") or element in with_headline:
-            with_headline.update((element, element.parent))
-
+    with_headline = _around(others, ("h1", "main"))
     kept, in_article, in_code = {root: 0}, set(), set()
     for element in (element for element in others if element.parent in kept):
         names, attributes = _names(element, "class", "id") | {element.tag}, element.attributes
@@ -155,30 +161,37 @@ def _without_furniture(elements: list[Element]) -> list[Element]:
     return list(kept)
 
 
-def _articles(elements: list[Element]) -> set[Element]:
-    """The smallest boxes with a headline and some text, or else those marked as the article."""
-    around_headline, articles = {}, set()
-    for element in reversed(elements[1:]):
-        if element.tag == "h1" or element in around_headline:
-            headline = around_headline.get(element, element)
-            has_text = element.size - headline.size >= _ARTICLE_CHARS and element.tag != "header"
-            if has_text or element.tag in _ARTICLE_TAGS:
-                articles.add(element)
+def _articles(elements: list[Element]) -> tuple[set[Element], float]:
+    """Where the markup says that the article is, and the weight that this leaves to other paths.
+
+    That is an `<article>` with a headline or with much of the text, or else the smallest box with
+    a headline and some text, or else `<main>`.
+    """
+    root, *others = elements
+    with_headline = _around(others, ("h1",))
+    marked = [element for element in others if element.tag == "article"]
+    if found := with_headline.intersection(marked) or {e for e in marked if 3 * e.size > root.size}:
+        return found, _OUTSIDE_MARKED
+
+    headlines = {}
+    for element in reversed(others):
+        if element.tag == "h1" or element in headlines:
+            headline = headlines.get(element, element)
+            if element.size - headline.size >= _ARTICLE_CHARS or element.tag == "main":
+                found.add(element)
             else:
-                around_headline[element.parent] = headline
-    for tag in ("article", "main"):
-        articles = articles or {element for element in elements if element.tag == tag}
-    return articles
+                headlines[element.parent] = headline
+    return found or {element for element in others if element.tag == "main"}, _OUTSIDE_INFERRED
 
 
-def _tag_paths(elements: list[Element]) -> dict[Element, TagPath]:
+def _tag_paths(elements: list[Element], articles: set[Element]) -> dict[Element, TagPath]:
     """The path of each element's block.
 
     Steps of one tag differ by the classes of a box, by whether it is an article or a main column,
     and by whether a list consists of links.
     """
     root, *others = elements
-    articles, column_size = _articles(elements), max(root.size / 3, _ARTICLE_CHARS)
+    column_size = max(root.size / 3, _COLUMN_CHARS)
     sole_child = {e.parent: e.tag for e in others if e.size == e.parent.size}
     top = TagPath(root.tag, None, in_article=False)
     top.box = top
@@ -227,7 +240,7 @@ def _measure_blocks(
 
 
 def _smoothed_scores(
-    paths: list[TagPath], blocks: list[tuple[TagPath, str]]
+    paths: list[TagPath], blocks: list[tuple[TagPath, str]], weight_outside: float
 ) -> dict[TagPath, float]:
     """Each path's score as a share of the best, raised by those of its neighbours.
 
@@ -235,7 +248,7 @@ def _smoothed_scores(
     around or within it, and a heading is worth as much as the block that follows it.
     """
     prose = {
-        path: path.fused_score()
+        path: path.fused_score() * (1 if path.in_article else weight_outside)
         for path in paths
         if path.link_chars <= _MAX_LINK_SHARE * (path.chars + path.link_chars)
     }
