@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from airledger.functions import measures
 from airledger.functions.calendar import month_label, month_number, month_start
+from airledger.operators.joins import as_lookup
 from airledger.operators.ranking import run_label
 from airledger.plans.staging import UNKNOWN, stg_airports
 from airledger.plans.star import SERVICE, per_origin_day, read_legs
 from airledger.schemas import DELAY_CAUSES
+from airledger.storage import checkpoint
 
 ALL = "ALL"
 
@@ -211,6 +213,43 @@ def _airport_days(first: int, last: int) -> WindowSpec:
     return Window.partitionBy("airport_iata").orderBy("day_number").rangeBetween(first, last)
 
 
+def explain_on_time_changes(legs: DataFrame) -> DataFrame:
+    """Split each carrier's change in on-time rate since the month before among its origins.
+
+    The `rate_effect` is what an origin added by performing differently, at its average share of the
+    arrived flights. The `mix_effect` is what it added by gaining or losing share, at its average
+    rate; an origin that only one month serves has only that. Together they make up the change.
+    """
+    totals = checkpoint(
+        legs.where(measures.has_arrived())
+        .groupBy("carrier_code", month_start(), F.col("origin_airport").alias("airport_iata"))
+        .agg(F.count("*").alias("flights"), F.avg("is_on_time").alias("rate"))
+    )
+    carrier_month = ["carrier_code", "month_start"]
+    sizes = totals.groupBy(carrier_month).agg(F.sum("flights").alias("size"))
+
+    def month_later(rows: DataFrame) -> DataFrame:
+        earlier = {name: f"earlier_{name}" for name in ("flights", "rate", "size")}
+        moved = rows.withColumn("month_start", F.add_months("month_start", 1))
+        return moved.withColumnsRenamed(earlier)
+
+    w0, w1 = F.expr("earlier_flights / earlier_size"), F.expr("flights / size")
+    r0, r1 = F.coalesce("earlier_rate", "rate"), F.coalesce("rate", "earlier_rate")
+    return (
+        totals.join(month_later(totals), [*carrier_month, "airport_iata"], "full")
+        .join(as_lookup(sizes.join(month_later(sizes), carrier_month)), carrier_month)
+        .fillna(0, ["earlier_flights", "flights"])
+        .select(
+            *carrier_month,
+            "airport_iata",
+            F.col("earlier_flights").alias("previous_flights"),
+            F.col("flights").alias("flight_count"),
+            ((r1 - r0) * (w0 + w1) / 2).alias("rate_effect"),
+            ((w1 - w0) * (r0 + r1) / 2).alias("mix_effect"),
+        )
+    )
+
+
 def reliability_cube(spark: SparkSession, snapshot: str) -> DataFrame:
     """Reliability by carrier, origin state and month with every subtotal, for drill-down."""
     return cube_by_state(read_legs(spark, snapshot), stg_airports(spark, snapshot))
@@ -239,3 +278,8 @@ def delay_cause_breakdown(spark: SparkSession, snapshot: str) -> DataFrame:
 def chronically_late_flights(spark: SparkSession, snapshot: str) -> DataFrame:
     """Services that are late or cancelled most of the time, and for how many months in a row."""
     return chronic_runs(read_legs(spark, snapshot))
+
+
+def on_time_change_drivers(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Which origins moved each carrier's on-time rate from one month to the next, and how."""
+    return explain_on_time_changes(read_legs(spark, snapshot))

@@ -1,8 +1,16 @@
 """The reports that can be run by name. Each takes a session and a snapshot folder."""
 
-from airledger.analytics import reliability, routes, samples, sketches, timetable, weather
+from airledger.analytics import (
+    rebooking,
+    reliability,
+    routes,
+    samples,
+    sketches,
+    timetable,
+    weather,
+)
 from airledger.jobs import database, trials
-from airledger.network import journeys, structure
+from airledger.network import clocks, journeys, structure
 from airledger.plans import marts, panels, staging, star
 from airledger.prediction import flight_risk, peer_groups, route_forecast, weather_regression
 from airledger.quality import (
@@ -58,6 +66,7 @@ REPORTS = {
         previews.weather_reload_diff,
         trials.replace_month,
         trials.incremental_mart_refresh,
+        trials.restate_and_republish,
         trials.upsert_weather,
         trials.upsert_airports,
         trials.enforce_constraints,
@@ -69,6 +78,7 @@ REPORTS = {
         reliability.airport_day_anomalies,
         reliability.delay_cause_breakdown,
         reliability.chronically_late_flights,
+        reliability.on_time_change_drivers,
         routes.route_delay_percentiles,
         routes.route_adjusted_reliability,
         routes.schedule_padding,
@@ -82,6 +92,7 @@ REPORTS = {
         timetable.departure_congestion,
         timetable.delay_propagation,
         timetable.missed_connections,
+        rebooking.cancellation_rebooking,
         sketches.approx_delay_quantiles,
         sketches.approx_distinct_services,
         sketches.approx_busiest_routes,
@@ -90,6 +101,7 @@ REPORTS = {
         structure.carrier_network_components,
         journeys.shortest_routes_from_hub,
         journeys.earliest_arrival,
+        clocks.airport_clock_offsets,
         weather_regression.weather_delay_regression,
         flight_risk.late_arrival_classifier,
         flight_risk.cancellation_risk_model,

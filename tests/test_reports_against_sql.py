@@ -9,7 +9,7 @@ from airledger.reports import REPORTS
 from tests.comparing import assert_same_table, run_sql
 
 WITH_SQL = [name for name in REPORTS if name in defined_names()]
-ROWS_WITHOUT_DATA = {"quality_report": 33, "source_freshness": 2}
+ROWS_WITHOUT_DATA = {"quality_report": 33, "source_freshness": 2, "restate_and_republish": 13}
 
 
 @pytest.fixture(scope="module")
