@@ -1,6 +1,8 @@
 """Operators that turn crawled pages and raw documents into training data for language models.
 
-Nothing else in the library depends on this package.
+Every operator reads whole texts of any length, gives no rows for an empty table, and uses only the
+columns that it names, whatever the others are called. Its docstring tells what it makes of nulls,
+ties and repeated rows. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -41,7 +41,8 @@ def find_contained_items(
     That is the `shared_shingles` divided by the distinct `item_shingles`; the document's `key`
     follows. An item of fewer words than a shingle must occur whole, so remove items such as "yes"
     beforehand. Texts that are null or have no words match nothing, repeated rows are reported
-    once, null ids are reported as null, and other columns are ignored.
+    once, null ids are reported as null, and other columns are ignored. Texts are searched whole,
+    and there are no rows if either table is empty.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("the containment must be above 0 and at most 1")

@@ -67,7 +67,8 @@ def similar_vector_groups(
     `min_cosine`. The component is the smallest id that links lead to, and that row is kept. A
     vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, nor
     do vectors of different lengths link. Repeated rows link with each other, a null id comes after
-    every other, and other columns are ignored. `block_vectors` affects the cost alone.
+    every other, other columns are ignored, and an empty table gives no rows. `block_vectors`
+    affects the cost alone.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")

@@ -132,7 +132,11 @@ def train_language_model(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """`doc_id`, `lang_pred` and `score` for every row, repeated or not, from its `text` alone."""
+    """`doc_id`, `lang_pred` and `score` for every row, repeated or not, from its `text` alone.
+
+    See `LanguageModel.identify` for ties and for texts without letters. Null ids pass through,
+    other columns are ignored, and an empty table gives no rows.
+    """
     found = documents.select("doc_id", model.identify(F.col("text")).alias("found"))
     return found.select("doc_id", "found.*")
 

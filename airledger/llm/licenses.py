@@ -50,7 +50,8 @@ def scan_licenses(
     Of several matches, a named license beats a bare reservation of rights, then the closest wins,
     then the first by name. The license files of one folder are joined by AND. One that matches
     nothing is NOASSERTION, and still hides those further up. A null text has no notice, a null path
-    inherits nothing, repeated rows stay repeated, and other columns are ignored.
+    inherits nothing, repeated rows stay repeated, other columns are ignored, and an empty table
+    gives no rows.
     """
     listed = store(_with_passages(files), "license-passages")
     passages = listed.select("file", F.explode("passages").alias("passage"))

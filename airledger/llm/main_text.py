@@ -97,7 +97,11 @@ def main_text(html: Column, threshold: float = THRESHOLD) -> Column:
 
 
 def extract_main_texts(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """`page_id`, `url`, the main `text` and its `n_chars` for every row, repeated or not."""
+    """`page_id`, `url`, the main `text` and its `n_chars` for every row, repeated or not.
+
+    Null ids and urls pass through, other columns are ignored, and an empty table gives no rows.
+    Paths that tie for the best score are all kept.
+    """
     texts = pages.select("page_id", "url", main_text(F.col("html"), threshold).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 

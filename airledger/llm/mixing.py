@@ -49,6 +49,8 @@ def plan_mix(
     `max_passes` times its source; the excess goes to the others, or stays unspent if all are full.
     The words taken miss a target by at most half a document. Null is a source like any other, and
     one without a weight gets nothing. Rows with one `doc_id`, even null, are taken together.
+    A document that misses the target equally whether taken or not is taken. No documents give an
+    empty plan, and sources without words a target of 0.
     """
     targets = store(_targets(sizes, weights, budgets, max_passes), "mix-targets")
     plan = targets.join(_thresholds(sizes, targets), ["source_key", "budget"], "left")

@@ -62,7 +62,11 @@ def quality_score(text: Column, model: Network) -> Column:
 
 
 def score_quality(documents: DataFrame, model: Network, min_score: float = MIN_SCORE) -> DataFrame:
-    """`doc_id`, `score` and `predicted`, which is 1 from `min_score` on, for every row."""
+    """`doc_id`, `score` and `predicted`, which is 1 from `min_score` on, for every row.
+
+    Repeated rows and null ids pass through, other columns are ignored, and an empty table gives no
+    rows.
+    """
     scored = documents.select("doc_id", quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 

@@ -60,7 +60,10 @@ def secret_spans(text: Column, false_discovery_rate: float = FALSE_DISCOVERY_RAT
 def find_secrets(
     documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
 ) -> DataFrame:
-    """`doc_id` and the `secrets` that `secret_spans` finds, for every row, repeated or not."""
+    """`doc_id` and the `secrets` that `secret_spans` finds, for every row, repeated or not.
+
+    Null ids pass through, other columns are ignored, and an empty table gives no rows.
+    """
     secrets = secret_spans(F.col("text"), false_discovery_rate)
     return documents.select("doc_id", secrets.alias("secrets"))
 

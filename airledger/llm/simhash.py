@@ -47,8 +47,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits. The component
     is the smallest id that links lead to, and its document is the one kept. All texts without
-    words share a group. Repeated rows stay repeated, a null id comes after every other, and other
-    columns are ignored.
+    words share a group. Repeated rows stay repeated, a null id comes after every other, other
+    columns are ignored, and an empty table gives no rows.
     """
     nodes = fingerprint(F.col("text"), shingle_words).alias("node")
     hashed = store(documents.select(document_key(documents).alias("key"), nodes), "fingerprints")

@@ -115,7 +115,8 @@ def write_archives(
     Of the pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is
     a response and the others revisit it. A null html is empty, a null or empty url becomes
     `about:blank`, a null id is the smallest, repeated rows give repeated records, and other columns
-    are ignored. The compression dictionary is fitted on `dictionary_pages` pages of ordinary size.
+    are ignored. A page of any length is one record, and no pages give no archive. The compression
+    dictionary is fitted on at most `dictionary_pages` pages of ordinary size.
 
     Returns the `path` and `size_bytes` of the archives, which is kept as `manifest.parquet`. Go by
     that list: a task that was lost may have left files behind, but never an entry.
