@@ -53,33 +53,42 @@ class LanguageModel:
         """A struct of the likeliest language of a whole text, `lang_pred`, and its `score`.
 
         The score is that language's posterior probability, and a tie goes to the first language by
-        code point. A text that is null or has no letter gets `und` with a score of 0, as does every
-        text if no language was learned.
+        code point. An unknown language competes too, so a text in a script that was not learned
+        scores close to 0. A text that is null or has no letter gets `und` with a score of 0, as
+        does every text if no language was learned.
         """
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")
         def likeliest(texts: pa.Array) -> pa.Array:
-            posteriors = np.column_stack([np.zeros(len(texts)), self.posteriors(texts)])
-            names = pa.array([UNDETERMINED, *self.languages]).take(posteriors.argmax(1))
-            return pa.StructArray.from_arrays([names, posteriors.max(1)], ["lang_pred", "score"])
+            best, scores = np.zeros(len(texts), int), np.zeros(len(texts))
+            if self.languages:
+                log_joint, has_words = self._log_joint(texts)
+                learned = log_joint[:, :-1]
+                best = has_words * (learned.argmax(1) + 1)
+                scores = has_words * np.exp(learned.max(1) - np.logaddexp.reduce(log_joint, 1))
+            names = pa.array([UNDETERMINED, *self.languages]).take(best)
+            return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
         return likeliest(_valid_bytes(text))
 
-    def posteriors(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each language for each text; all 0 for a text without words."""
-        scores = np.tile(self.log_priors, (len(texts), 1))
-        if not self.languages:
-            return scores
+    def _log_joint(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Of each text with each language and lastly an unknown one, and whether it has words.
+
+        The unknown language has the prior of one document, and likes every piece twice as much as
+        the others like one that they have never seen.
+        """
+        unknown = np.full(self.vocabulary.size, 2 * _SMOOTHING / self.vocabulary.size, np.float32)
+        log_probabilities = np.column_stack([self.log_probabilities, np.log(unknown)])
+        log_joint = np.tile([*self.log_priors, 0.0], (len(texts), 1))
         has_words = np.zeros(len(texts), bool)
         for rows, words in _words(texts):
             has_words[rows] = True
             lattices = (lattice for _, lattice in _lattices(self.vocabulary, words.dictionary))
-            per_word = np.vstack([x.log_likelihoods(self.log_probabilities) for x in lattices])
+            per_word = np.vstack([each.log_likelihoods(log_probabilities) for each in lattices])
             occurrences = words.indices.to_numpy().astype(np.intp)
-            for total, likelihoods in zip(scores.T, per_word.T):
+            for total, likelihoods in zip(log_joint.T, per_word.T):
                 total += np.bincount(rows, likelihoods[occurrences], len(texts))
-        odds = np.exp(scores - scores.max(1, keepdims=True))
-        return odds / odds.sum(1, keepdims=True) * has_words[:, None]
+        return log_joint, has_words
 
 
 def train_language_model(
@@ -150,8 +159,8 @@ def keep_identified(
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    score = model.identify(F.col("text"))["score"]
-    return documents.where(score >= min_score if min_score > 0 else score > 0)
+    found = model.identify(F.col("text"))
+    return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
 def _default_vocabulary() -> str:

@@ -79,8 +79,8 @@ def test_unseen_and_odd_texts(spark, model):
 
 def test_only_texts_in_no_language_are_dropped(spark, model):
     kept = [(1, prose(1)), (1, prose(1)), (None, prose(2, 9, "cc"))]
-    documents = table(spark, "documents", [*kept, (2, None), (3, "1 2 3"), (4, "x")])
-    found = language.keep_identified(documents, model, min_score=0.999)
+    documents = table(spark, "documents", [*kept, (2, None), (3, "1 2 3"), (4, "山水 日月火" * 9)])
+    found = language.keep_identified(documents, model)
     assert found.columns == documents.columns
     assert_rows(found.select("doc_id", "text"), kept)
 
