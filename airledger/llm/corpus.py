@@ -6,6 +6,7 @@ A corpus is a folder with one `<table>.parquet` for each of these that a job nee
 - `labels`: `doc_id`, `quality` (1 good, 0 poor), for some of the documents
 - `benchmark`: `item_id`, `text`, the test items that must stay out of training data
 - `pages`: `page_id`, `url`, `html`
+- `files`: `doc_id`, `path`, `text`, for documents that form a tree, such as source code
 - `embeddings`: `vec_id`, `embedding`
 """
 

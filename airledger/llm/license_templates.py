@@ -1,7 +1,7 @@
 """The wordings by which common licenses are recognised, under their SPDX identifiers.
 
-Each license has the short phrases that name it, and many the standard notice that their stewards
-publish for the head of a file. To know more licenses, or their full texts, pass other templates.
+Each license has the short phrases that name it, many the standard notice that their stewards
+publish for the head of a file, and the long ones their title. Pass other templates to know more.
 """
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -29,6 +29,18 @@ _NAMES = {
     "Unlicense": ["the Unlicense"],
 }
 
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
     terms of the GNU {name} as published by the Free Software Foundation, either version {version}
     of the License, or (at your option) any later version. This program is distributed in the hope
@@ -85,6 +97,7 @@ NOTICES = {
 
 TEMPLATES = (
     *NOTICES.items(),
+    *_TITLES.items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(
         (spdx, f"{verb} under {name}")

@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.llm.corpus import read_corpus
 from airledger.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from airledger.operators.joins import as_lookup, salted_join
 from airledger.session import literal_rows
@@ -24,7 +25,7 @@ UNRECOGNISED = "NOASSERTION"
 
 # The stems that mark legal wording, and the names of license files.
 _CUES = "licen|copyright|rights reserved|public domain|permission|warrant|distribut"
-_LICENSE_FILE = r"(?i)(\A|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?\z"
+_LICENSE_FILE = r"(\A|/)(?i:(un)?licen[cs]e|copying)(([-_]|\.[A-Z])[^/]*|\.(txt|md|rst))?\z"
 
 # From the start of a sentence or line with a cue, over all cues that follow closely, to the end of
 # the last one's sentence or line. Repeats are bounded to spare the stack; a longer notice is split.
@@ -78,7 +79,10 @@ def scan_licenses(
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Each `file` with its `folder` and `passages`: its notices, and all of a license file."""
+    """Each `file` with its `folder` and its `passages`.
+
+    Those are its notices and, in a license file, each paragraph and the whole text.
+    """
     path, text = F.col("path").cast("string"), F.lower(F.col("text").cast("string"))
     steps = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
     folder = F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/")
@@ -87,8 +91,8 @@ def _with_passages(files: DataFrame) -> DataFrame:
     def passages(lowered: Column) -> Column:
         has_cue = reduce(or_, map(lowered.contains, _CUES.split("|")))
         notices = F.when(has_cue, F.regexp_extract_all(lowered, F.lit(_NOTICE), 0))
-        whole = F.array_compact(F.array(F.when(is_license_file, lowered)))
-        return F.array_union(F.coalesce(notices, F.array()), whole)
+        parts = F.when(is_license_file, F.array_append(F.split(lowered, r"\n\s*\n"), lowered))
+        return F.array_union(F.coalesce(notices, F.array()), F.coalesce(parts, F.array()))
 
     return files.select(
         F.monotonically_increasing_id().alias("file"),
@@ -195,3 +199,8 @@ def _inheritance(own: DataFrame) -> DataFrame:
         .groupBy("folder")
         .agg(F.max(F.struct("depth", "ancestor", "license", "similarity")).alias("above"))
     )
+
+
+def file_licenses(spark: SparkSession, corpus: str) -> DataFrame:
+    """The license of every file, and what it rests on."""
+    return scan_licenses(read_corpus(spark, corpus, "files"))

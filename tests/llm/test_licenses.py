@@ -11,6 +11,7 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import prose, table
 
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+FULL_TEXT = f"Mozilla Public License Version 2.0\n\n{' license '.join(map(prose, range(30)))}"
 
 
 def as_header(notice: str) -> str:
@@ -50,6 +51,7 @@ def test_a_file_inherits_from_the_nearest_folder_with_license_files(spark):
         ("a/b/LICENSE-MIT", MIT, "MIT", "license_file", None),
         ("a/b/licence.md", APACHE, "Apache-2.0", "license_file", None),
         ("a/b/c/both.txt", "text", "Apache-2.0 AND MIT", "inherited", "a/b"),
+        ("m/LICENSE", FULL_TEXT, "MPL-2.0", "license_file", None),
         ("a/v/LICENSE", "Ask me first.", "NOASSERTION", "license_file", None),
         ("a/v/hidden.txt", "text", "NOASSERTION", "inherited", "a/v"),
         (None, "text", None, "none", None),
