@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from airledger.llm.corpus import read_corpus, utf8_bytes
 from airledger.llm.warc_format import dictionary_frame, format_record, labelled_sha1, read_archive
-from airledger.operators.joins import salted_join
-from airledger.storage import fresh_path, full_path, store, write_through
+from airledger.operators.joins import counted_join, salted_join
+from airledger.storage import fresh_path, full_path, store, store_counting, write_through
 from airledger.task_storage import locate, tasks_can_open
 
 ARCHIVE_BYTES = 256 << 20
@@ -129,14 +129,15 @@ def write_archives(
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         utf8_bytes(F.col("html")).alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
-    originals = (
+    originals, count = store_counting(
         payloads.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
         .agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        .where("copies > 1"),
+        "revisited-pages",
     )
     is_revisit = F.expr("original_id IS NOT NULL AND NOT original_id <=> page_id")
-    records = salted_join(payloads, originals, ["content"], "page_id").select(
+    records = counted_join(payloads, originals, count, ["content"], "page_id").select(
         "page_id",
         "url",
         F.length("payload").alias("payload_bytes"),
