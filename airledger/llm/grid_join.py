@@ -73,9 +73,11 @@ def similar_vector_groups(
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
     vectors = embeddings.selectExpr("vec_id", f"if({_USABLE}, embedding, NULL) AS embedding")
+    # Spark sorts for a join on the vectors, which is far quicker behind a well-spread number.
+    vectors, same_vector = vectors.withColumn("hash", F.hash("embedding")), ["hash", "embedding"]
     distinct = store(
         vectors.dropna(subset="embedding")
-        .groupBy("embedding")
+        .groupBy(same_vector)
         .agg(F.min("vec_id").alias("label"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
@@ -86,9 +88,9 @@ def similar_vector_groups(
     outcomes = (
         with_smallest_reachable(distinct, links)
         .join(degrees, "node", "left")
-        .selectExpr("embedding", "smallest", "copies - 1 + coalesce(links, 0) AS links")
+        .selectExpr(*same_vector, "smallest", "copies - 1 + coalesce(links, 0) AS links")
     )
-    return salted_join(vectors, outcomes, ["embedding"], "vec_id").selectExpr(
+    return salted_join(vectors, outcomes, same_vector, "vec_id").selectExpr(
         "vec_id",
         "coalesce(links, 0) AS n_links",
         "coalesce(smallest, vec_id) AS component_id",
