@@ -34,7 +34,8 @@ MAX_LANGUAGES = 500
 
 _SMOOTHING = 0.01
 _WORD_LETTERS = 64
-_BUNDLE_BYTES = 16 << 20
+_BUNDLE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 8 << 20
 _WORDS_PER_LATTICE = 10_000
 
 Batches = Iterator[pa.RecordBatch]
@@ -59,37 +60,57 @@ class LanguageModel:
         """
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")
-        def likeliest(texts: pa.Array) -> pa.Array:
-            best, scores = np.zeros(len(texts), int), np.zeros(len(texts))
-            if self.languages:
-                log_joint, has_words = self._log_joint(texts)
-                learned = log_joint[:, :-1]
-                best = has_words * (learned.argmax(1) + 1)
-                scores = has_words * np.exp(learned.max(1) - np.logaddexp.reduce(log_joint, 1))
-            names = pa.array([UNDETERMINED, *self.languages]).take(best)
-            return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+        def likeliest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(_Scorer(self).likeliest, batches)
 
         return likeliest(_valid_bytes(text))
 
-    def _log_joint(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Of each text with each language and lastly an unknown one, and whether it has words.
 
-        The unknown language has the prior of one document, and likes every piece twice as much as
-        the others like one that they have never seen.
-        """
-        unknown = np.full(self.vocabulary.size, 2 * _SMOOTHING / self.vocabulary.size, np.float32)
-        log_probabilities = np.column_stack([self.log_probabilities, np.log(unknown)])
-        log_joint = np.tile([*self.log_priors, 0.0], (len(texts), 1))
+class _Scorer:
+    """Applies a model within one task, and remembers the likelihoods of the first words it meets.
+
+    A last, unknown language has the prior of one document, and likes every piece twice as much as
+    the others like one that they have never seen.
+    """
+
+    def __init__(self, model: LanguageModel) -> None:
+        unknown = np.full(model.vocabulary.size, 2 * _SMOOTHING / model.vocabulary.size, np.float32)
+        self._model = model
+        self._log_probabilities = np.column_stack([model.log_probabilities, np.log(unknown)])
+        self._known_words, self._known = pa.array([], pa.string()), self._log_probabilities[:0]
+
+    def likeliest(self, texts: pa.Array) -> pa.Array:
+        best, scores = np.zeros(len(texts), int), np.zeros(len(texts))
+        if self._model.languages:
+            log_joint, has_words = self.log_joint(texts)
+            learned = log_joint[:, :-1]
+            best = has_words * (learned.argmax(1) + 1)
+            scores = has_words * np.exp(learned.max(1) - np.logaddexp.reduce(log_joint, 1))
+        names = pa.array([UNDETERMINED, *self._model.languages]).take(best)
+        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+
+    def log_joint(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of each text with each language, and whether the text has words."""
+        log_joint = np.tile([*self._model.log_priors, 0.0], (len(texts), 1))
         has_words = np.zeros(len(texts), bool)
         for rows, words in _words(texts):
             has_words[rows] = True
-            lattices = (lattice for _, lattice in _lattices(self.vocabulary, words.dictionary))
-            per_word = np.vstack([each.log_likelihoods(log_probabilities) for each in lattices])
             occurrences = words.indices.to_numpy().astype(np.intp)
-            for total, likelihoods in zip(log_joint.T, per_word.T):
+            for total, likelihoods in zip(log_joint.T, self._log_likelihoods(words.dictionary).T):
                 total += np.bincount(rows, likelihoods[occurrences], len(texts))
         return log_joint, has_words
 
+    def _log_likelihoods(self, words: pa.Array) -> np.ndarray:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        lattices = (lattice for _, lattice in _lattices(self._model.vocabulary, new))
+        learned = (lattice.log_likelihoods(self._log_probabilities) for lattice in lattices)
+        likelihoods = np.vstack([self._known, *learned])
+        if self._known.nbytes + self._known_words.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known = pa.concat_arrays([self._known_words, new]), likelihoods
+        return likelihoods[places]
+
 
 def train_language_model(
     documents: DataFrame,
@@ -218,6 +239,8 @@ def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.DictionaryArray]]:
         rows = np.repeat(rows, per_token.value_lengths())[np.asarray(numbers.is_valid())]
         if len(rows):
             yield rows, pa.DictionaryArray.from_arrays(numbers.drop_null(), words.dictionary)
+    # A worker outlives its task, and would hold this memory through all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def _cut_runs(token: str) -> str:
