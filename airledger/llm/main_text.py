@@ -131,30 +131,35 @@ def _around(elements: list[Element], tags: tuple[str, ...]) -> set[Element]:
     return found
 
 
+def _is_never_content(element: Element) -> bool:
+    attributes = element.attributes
+    return (
+        element.tag in _FURNITURE_TAGS
+        or attributes.get("role") in _FURNITURE_ROLES
+        or "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+    )
+
+
 def _without_furniture(elements: list[Element]) -> list[Element]:
     """The elements outside declared furniture, with the furniture taken out of their sizes.
 
-    A name counts for nothing on a wrapper that holds the headline and most of the page.
+    A name counts for nothing in code, or on a wrapper that holds the headline and most of the page.
     """
     root, *others = elements
     with_headline = _around(others, ("h1", "main"))
     kept, in_article, in_code = {root: 0}, set(), set()
     for element in (element for element in others if element.parent in kept):
-        names, attributes = _names(element, "class", "id") | {element.tag}, element.attributes
+        names = _names(element, "class", "id") | {element.tag}
         if element.parent in in_article or element.tag == "main" or names & _ARTICLE_WORDS:
             in_article.add(element)
         if element.parent in in_code or element.tag in ("pre", "code"):
             in_code.add(element)
-        is_named = names & _FURNITURE_WORDS or "header" in names and element not in in_article
         is_wrapper = element in with_headline and 2 * element.size > root.size
-        if (
-            element.tag in _FURNITURE_TAGS
-            or is_named and element not in in_code and (not is_wrapper or "header" in names)
-            or attributes.get("role") in _FURNITURE_ROLES
-            or "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or _HIDDEN_STYLE.search(attributes.get("style", ""))
-        ):
+        is_named = names & _FURNITURE_WORDS and not is_wrapper and element not in in_code
+        is_page_header = "header" in names and element not in in_article
+        if is_named or is_page_header or _is_never_content(element):
             kept[element.parent] += element.size
         else:
             kept[element] = 0
