@@ -19,25 +19,33 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_CLOSED_LINE = rf"\A{_FIELD}(?:[,\r]{_FIELD})*+\z"
+_CLOSED = rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
 
 
 def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A lookup with exactly the columns of `schema`. A malformed line fails the read.
 
-    An empty field is null, and a quoted empty field is empty text.
+    An empty field is null, and a quoted empty field is empty text. Each file is read in one piece.
     """
     # Spark tells the two apart only if its marker for null is something other than empty text.
     options = _DIALECT | {"mode": "FAILFAST", "nullValue": "\0"}
-    is_misnamed = F.col("is_header") & (_names("text") != F.lit(schema.names))
-    fault = F.when(F.col("is_cut_off"), " ends inside a quoted field").when(
-        is_misnamed, f" is not headed {','.join(schema.names)}"
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"), F.ltrim("value", F.lit("\ufeff")).alias("value")
     )
-    is_data = F.when(fault.isNull(), ~F.col("is_header"))
-    records = _records(_lines(spark, path))
-    return records.where(is_data.otherwise(F.raise_error(F.concat("file", fault)))).select(
-        F.inline(F.array(F.from_csv("text", schema.toNullable().toDDL(), options)))
+
+    def refuse(fault: str) -> Column:
+        return F.raise_error(F.concat("file", F.lit(f" {fault}")))
+
+    is_cut_off = _ends_in_quotes(F.col("value"))
+    texts = F.when(is_cut_off, refuse("ends inside a quoted field")).otherwise(_split("value"))
+    is_data = (
+        F.when(F.col("number") > 0, True)
+        .when(_names("text") == F.lit(schema.names), False)
+        .otherwise(refuse(f"is not headed {','.join(schema.names)}"))
     )
+    records = files.select("file", F.posexplode(texts).alias("number", "text")).where(is_data)
+    fields = F.from_csv("text", schema.toNullable().toDDL(), options)
+    return records.select(F.inline(F.array(fields)))
 
 
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
@@ -92,8 +100,13 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _ends_in_quotes(line: Column) -> Column:
-    return line.contains('"') & ~line.rlike(_CLOSED_LINE)
+def _ends_in_quotes(text: Column) -> Column:
+    return text.contains('"') & ~text.rlike(_CLOSED)
+
+
+def _split(lines: str) -> Column:
+    """The records in some whole lines, which must not end inside quotes."""
+    return F.regexp_extract_all(lines, F.lit(_RECORD), 0)
 
 
 def _names(header: str) -> Column:
@@ -138,9 +151,7 @@ def _records(lines: DataFrame) -> DataFrame:
     last_set = F.expr("last(if(from_outside = from_inside, from_inside != flipped, NULL), true)")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     own_lines = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    texts = F.when(F.col("is_cut_off"), F.array("lines")).otherwise(
-        F.regexp_extract_all("lines", F.lit(_RECORD), 0)
-    )
+    texts = F.when(F.col("is_cut_off"), F.array("lines")).otherwise(_split("lines"))
     return (
         lines.withColumn("from_outside", _ends_in_quotes(F.col("value")))
         .withColumn("from_inside", _ends_in_quotes(F.concat(F.lit('"'), "value")))

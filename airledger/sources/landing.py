@@ -76,7 +76,8 @@ class Landing:
 
     def has_weather(self, year: int) -> bool:
         """Whether a file with the name of the year's weather has landed, whatever it holds."""
-        return not self.files(WEATHER, weather.file_name(year)).isEmpty()
+        find = self._list if self._is_direct() else self.files
+        return not find(WEATHER, weather.file_name(year)).isEmpty()
 
     def as_weather_files(self, files: DataFrame) -> DataFrame:
         """Decode files from the weather folder, and settle when each one landed.
