@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from airledger.quality.checks import null_rows, orphan_values, repeated_keys, un
 from airledger.schemas import AUDIT_STATUSES
 from airledger.session import literal_rows, run_together
 from airledger.sources.snapshot import read_table
-from airledger.storage import checkpoint, store
+from airledger.storage import checkpoint
 from airledger.warehouse import RAW_TABLES
 
 
@@ -78,11 +79,15 @@ def run_checks(
         for kind, columns in vars(of_model).items()
         for column in columns
     ]
-    found = (
-        offences.select(F.lit(model), "column_name", F.lit(kind), "failures")
-        for model, of_model in checks.items()
-        for kind, offences in _offences(relations[model], of_model, relations)
-    )
+
+    def tallies(model: str) -> list[DataFrame]:
+        return [
+            offences.select(F.lit(model), "column_name", F.lit(kind), "failures")
+            for kind, offences in _offences(relations[model], checks[model], relations)
+        ]
+
+    # Planning this many small queries takes as long as running them, so it is done side by side.
+    found = chain(*run_together(spark, [partial(tallies, model) for model in checks]))
     return (
         reduce(DataFrame.union, found, literal_rows(spark, nothing_found, _TALLY))
         .groupBy("model", "column_name", "check_name")
@@ -160,8 +165,8 @@ def _weight(rows: DataFrame) -> Column:
 
 
 def _counted_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A stored, weighted row for each combination of `columns`, with the other columns null."""
-    counts = store(rows.groupBy(*columns).agg(F.sum(_weight(rows)).alias(_WEIGHT)), "checked-rows")
+    """One weighted row for each combination of `columns`, with the other columns null."""
+    counts = checkpoint(rows.groupBy(*columns).agg(F.sum(_weight(rows)).alias(_WEIGHT)))
     blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in rows.drop(*counts.columns).dtypes)
     return counts.selectExpr("*", *blanks)
 
