@@ -23,7 +23,9 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
 # Case, punctuation and layout differ between copies of an item, so only letters and digits count.
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_IN_WORD = r"\p{L}\p{M}\p{N}"
+# A text that could have more words than this is shingled in overlapping passages, to bound memory.
+_PASSAGE_WORDS = 100_000
 # The signature values that a candidate shows at least, unless its item has fewer.
 _LEAST_HITS = 2
 # A shingle of more items than this is boilerplate, and enters a signature only if it must.
@@ -55,14 +57,15 @@ def find_contained_items(
     widths, ceiling = signatures.select(F.collect_set("width"), F.max("shingle")).first()
 
     def shingles_of(rows: DataFrame) -> DataFrame:
-        worded = rows.select(document_key(rows).alias("key"), _words().alias("words"))
-        return _shingles(worded, "key", widths or [shingle_words])
+        owner = ["key", "most_words"]
+        worded = _passages(rows, shingle_words).select(*owner, _words().alias("words"))
+        return _shingles(worded, owner, widths or [shingle_words])
 
     sketches = shingles_of(documents).where(F.col("shingle") <= ceiling)
     sought = signatures.select("shingle", "item", "least_words", "least_hits")
     candidates, candidate_count = store_counting(
         counted_join(sketches, sought, index_size, ["shingle"], "key", "inner")
-        .where("word_count >= least_words")
+        .where("most_words >= least_words")
         .groupBy("key", "item", "least_hits")
         .agg(F.count_distinct("shingle").alias("hits"))
         .where("hits >= least_hits")
@@ -102,22 +105,36 @@ def drop_contaminated(
     return filter_by_key(documents, contaminated, count, keep=False)
 
 
+def _passages(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """Parts of each `text` that hold all its shingles, and the `most_words` that it can have."""
+    text, word = F.col("text").cast("string"), f"(?:[^{_IN_WORD}]*+[{_IN_WORD}]++)"
+    with_overlap = f"{word}{{1,{_PASSAGE_WORDS + shingle_words - 1}}}+"
+    passage = rf"\G(?=({with_overlap})){word}{{1,{_PASSAGE_WORDS}}}+"
+    most_words = (F.octet_length(text) + 1) / 2
+    parts = F.when(most_words > _PASSAGE_WORDS, F.regexp_extract_all(text, F.lit(passage)))
+    # Two steps, or Spark would hash and measure the whole text again for each of its parts.
+    keyed = documents.select(document_key(documents), most_words, parts.otherwise(F.array(text)))
+    return keyed.toDF("key", "most_words", "parts").select(
+        "key", "most_words", F.explode_outer("parts").alias("text")
+    )
+
+
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(f"[{_IN_WORD}]+"), 0)
 
 
-def _shingles(worded: DataFrame, owner: str, widths: Sequence[int]) -> DataFrame:
+def _shingles(worded: DataFrame, owner: Sequence[str], widths: Sequence[int]) -> DataFrame:
     """The hash of the `words` from every `start` for each width, cut short at the text's end."""
     shifted = [
         F.slice("words", skipped + 1, F.col("word_count")).alias(f"word{skipped}")
         for skipped in range(max(widths))
     ]
     runs = worded.withColumn("word_count", F.array_size("words")).select(
-        owner, "word_count", F.posexplode(F.arrays_zip(*shifted)).alias("start", "run")
+        *owner, "word_count", F.posexplode(F.arrays_zip(*shifted)).alias("start", "run")
     )
     hashes = [F.xxhash64(*(f"run.word{at}" for at in range(width))) for width in widths]
     shingle = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
-    return runs.select(owner, "word_count", "start", shingle.alias("shingle"))
+    return runs.select(*owner, "word_count", "start", shingle.alias("shingle"))
 
 
 def _index(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
@@ -131,7 +148,7 @@ def _index(items: DataFrame, shingle_words: int, min_containment: float) -> Data
         return F.greatest(F.ceil(size * min_containment - 1e-9), F.lit(1))
 
     shingles = (
-        _shingles(items, "item", [shingle_words])
+        _shingles(items, ["item"], [shingle_words])
         .where(f"start = 0 OR start + {shingle_words} <= word_count")
         .selectExpr("item", "shingle", f"least(word_count, {shingle_words}) AS width")
         .distinct()

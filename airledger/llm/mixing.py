@@ -26,7 +26,9 @@ _BUCKET_BITS = 12
 
 def document_sizes(documents: DataFrame) -> DataFrame:
     """A stored table of each `doc_id`, `source` and `size` in words; 0 for a null text."""
-    size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0))
+    # Each word becomes one character, whereas regexp_count would hold all of them in an array.
+    marks = F.regexp_replace(F.concat_ws(" ", "text", F.lit("end")), rf"\s*+{WORD}", ".")
+    size = F.octet_length(marks) - 1
     return store(documents.select("doc_id", "source", size.cast("long").alias("size")), "sizes")
 
 

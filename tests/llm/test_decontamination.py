@@ -20,6 +20,7 @@ def test_the_search_finds_what_comparing_all_pairs_finds(
     spark, monkeypatch, threshold, broadcast_limit
 ):
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    monkeypatch.setattr(decontamination, "_PASSAGE_WORDS", 90)
     dice, boilerplate = random.Random(0), "Which of the following is true of "
     items = [boilerplate * (n % 2) + prose(n, 5 + n * n // 8) for n in range(48)]
     texts = [f"{prose(90, 30_000)} {items[2].upper()} {prose(91, 30_000)}", "\n".join(items)]

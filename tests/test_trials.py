@@ -66,3 +66,18 @@ def test_a_reload_that_would_be_rejected_changes_no_weather(spark):
     bodies = [weather_body(("AAA", {"2024-03-05": 20})), "[{"]
     files = table(spark, "weather_files", [{"path": body, "body": body} for body in bodies])
     assert rows_of(weather_after_reload(stored, files, 2024)) == rows_of(stored)
+
+
+def test_republishing_equals_a_rebuild_from_the_restated_flights(spark, awkward_snapshot, tmp_path):
+    restated = shutil.copytree(awkward_snapshot, tmp_path / "restated")
+    flights = run_sql(portable_sql("replace_month"), awkward_snapshot)
+    pq.write_table(flights, restated / "flights.parquet")
+    found = trials.restate_and_republish(spark, awkward_snapshot).cache()
+
+    monthly = {mart.name: ("month_start", "avg_arr_delay_min") for mart in MARTS}
+    for model, (day, delay) in (monthly | {"fct_flights": ("fl_date", "arr_delay")}).items():
+        statement = f"""SELECT coalesce(strftime({day}, '%Y-%m'), 'ALL') AS period,
+            count(*) AS row_count, sum({delay}) AS delay_sum
+            FROM ({portable_sql(model)}) GROUP BY ROLLUP (strftime({day}, '%Y-%m'))"""
+        own = found.where(found.model == model).select("period", "row_count", "delay_sum")
+        assert_matches_sql(own, statement, str(restated))
