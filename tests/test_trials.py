@@ -1,13 +1,16 @@
 """The trial runs and previews that SQL cannot state, against plain Python."""
 
+import shutil
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from airledger.jobs import trials
+from airledger.portable_sql import portable_sql
 from airledger.quality.previews import weather_after_reload, weather_reload_diff
 from tests import expected_loads
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.made_up import NOW, table, weather_body, weather_day
 from tests.plain_python import latest_weather, table_rows, weather_days
 
@@ -74,10 +77,18 @@ def test_republishing_equals_a_rebuild_from_the_restated_flights(spark, awkward_
     pq.write_table(flights, restated / "flights.parquet")
     found = trials.restate_and_republish(spark, awkward_snapshot).cache()
 
-    monthly = {mart.name: ("month_start", "avg_arr_delay_min") for mart in MARTS}
-    for model, (day, delay) in (monthly | {"fct_flights": ("fl_date", "arr_delay")}).items():
-        statement = f"""SELECT coalesce(strftime({day}, '%Y-%m'), 'ALL') AS period,
-            count(*) AS row_count, sum({delay}) AS delay_sum
-            FROM ({portable_sql(model)}) GROUP BY ROLLUP (strftime({day}, '%Y-%m'))"""
+    # Published marts count the fact's rows, which repeat a flight whose weather is there twice.
+    fact = f"(SELECT *, strftime(fl_date, '%Y-%m') AS label FROM ({portable_sql('fct_flights')}))"
+    per_group = f"SELECT label, avg(arr_delay) FILTER (cancelled = 0) AS delay FROM {fact} GROUP BY"
+    delays = {
+        "fct_flights": f"SELECT label, arr_delay AS delay FROM {fact}",
+        "mart_carrier_reliability": f"{per_group} label, carrier_code",
+        "mart_airport_ops": f"{per_group} label, origin_airport",
+        "mart_route_performance": f"{per_group} label, origin_airport, dest_airport",
+        "mart_weather_impact": f"{per_group} label, origin_weather_bucket",
+    }
+    for model, rows in delays.items():
+        statement = f"""SELECT coalesce(label, 'ALL') AS period, count(*) AS row_count,
+            sum(delay) AS delay_sum FROM ({rows}) GROUP BY ROLLUP (label)"""
         own = found.where(found.model == model).select("period", "row_count", "delay_sum")
         assert_matches_sql(own, statement, str(restated))
