@@ -4,8 +4,8 @@
 
 Each stage takes the session, the documents that the stage before has kept, and the corpus folder.
 Its result is written to the shared folder and read again, so a lost executor costs one stage at
-most. Every stage takes an empty table, nulls in any column and repeated rows, and passes on columns
-that it does not know.
+most. Every stage reads texts of any length whole, gives no rows for an empty table, and passes on
+the columns that it does not know, whatever they are called.
 """
 
 import argparse
@@ -26,27 +26,44 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Learn the languages from the documents' own labels, and drop texts that are in none.
 
     Those are the texts that are null or have no letter, or in which no language reaches even odds.
+    A row with a null id or label teaches nothing, but is judged like any other. Repeats stay.
     """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates by SimHash."""
+    """Keep one row, that with the smallest id, of each group of near duplicates by SimHash.
+
+    Repeated rows become one, as do all texts that are null or have no word. A null id comes last,
+    and of different texts under one id, that with the smaller hash stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the corpus's benchmark."""
+    """Drop the documents that hold an item of the corpus's benchmark.
+
+    Each row is judged by its own text, even if its id is null or reused, so repeats go or stay
+    together. Null and empty texts stay, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder in the place of each secret."""
+    """Keep every document, with a placeholder in the place of each secret.
+
+    Secrets that overlap share one placeholder, and `n_chars` follows a text that changes. Null and
+    empty texts stay as they are, and repeated rows stay repeated.
+    """
     return redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as there are, by the sources' weights: a row per document and `epoch`."""
+    """Draw as many words as there are, by the sources' weights: a row per document and `epoch`.
+
+    Null is a source like any other, and a null or empty text has no words. Rows with one id and
+    source are taken together, and a column that is already called `epoch` is replaced.
+    """
     sizes = document_sizes(docs)
     return take_mix(docs, plan_mix(sizes, cyclic_weights(sizes)))
 
