@@ -17,6 +17,7 @@ from airledger.functions.calendar import (
     minute_of_day,
     month_start,
 )
+from airledger.operators.ranking import with_previous
 from airledger.plans.star import FLIGHT_KEY, ROUTE, read_legs
 
 UNKNOWN_HOUR = -1
@@ -73,28 +74,29 @@ def carried_over_delay(legs: DataFrame) -> DataFrame:
 
     Repeated reports of a leg are merged first, and keep their largest delays.
     """
-    same_number = Window.partitionBy("fl_date", "carrier_code", "flight_number")
-    journey = same_number.orderBy("minute", *ROUTE)
-    inbound = F.col("inbound")
+    same_number = ("fl_date", "carrier_code", "flight_number")
+    inbound = F.col("previous.arr_delay")
     band = (
         F.when(inbound <= 0, "early")
         .when(inbound <= 15, "on_time")
         .when(inbound <= 60, "late")
         .otherwise("very_late")
     )
-    return (
+    flown = (
         legs.withColumn("minute", minute_of_day("crs_dep_time"))
         .where(measures.is_flown())
         .where("flight_number IS NOT NULL AND minute IS NOT NULL")
         .groupBy(*FLIGHT_KEY, "minute")
         .agg(F.max("dep_delay").alias("outbound"), F.max("arr_delay").alias("arr_delay"))
-        .withColumn("inbound", F.lag("arr_delay").over(journey))
-        .withColumn("came_to", F.lag("dest_airport").over(journey))
-        .where("came_to = origin_airport AND inbound IS NOT NULL AND outbound IS NOT NULL")
+    )
+    return (
+        with_previous(flown, same_number, "minute", ROUTE, ["dest_airport", "arr_delay"])
+        .where("previous.dest_airport = origin_airport AND outbound IS NOT NULL")
+        .where(inbound.isNotNull())
         .groupBy("carrier_code", band.alias("inbound_band"))
         .agg(
             F.count("*").alias("turn_count"),
-            F.avg("inbound").alias("avg_inbound_delay_min"),
+            F.avg(inbound).alias("avg_inbound_delay_min"),
             F.avg("outbound").alias("avg_outbound_delay_min"),
         )
     )

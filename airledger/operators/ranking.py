@@ -42,3 +42,22 @@ def run_label(keys: Sequence[str], step: Column) -> Column:
     Each step may occur once per key. With days or months as steps, the calendar bounds a window.
     """
     return step - F.row_number().over(Window.partitionBy(*keys).orderBy(step))
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], section: str, order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Add `previous`: the `values` of the row before, within `keys`, by `section` and then `order`.
+
+    A key may hold any share of the rows. Each of its sections, none of them null, is sorted by
+    itself, and only the first and last rows of the sections meet in one task.
+    """
+    own = F.struct(*values)
+    within = Window.partitionBy(*keys, section).orderBy(*order)
+    across = Window.partitionBy(*keys, "_inside").orderBy(section, *order)
+    before, after = F.lag(own).over(within), F.lead(section).over(within)
+    return (
+        rows.withColumns({"previous": before, "_inside": F.when(before.isNotNull(), after)})
+        .withColumn("previous", F.coalesce("previous", F.lag(own).over(across)))
+        .drop("_inside")
+    )

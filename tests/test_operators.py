@@ -13,7 +13,7 @@ from airledger.operators import joins, sampling
 from airledger.operators.graph import connected_components
 from airledger.operators.nearest import nearest_site
 from airledger.operators.percentiles import exact_percentiles
-from airledger.operators.ranking import number_rows
+from airledger.operators.ranking import number_rows, with_previous
 from airledger.operators.sampling import stratified_sample
 from airledger.session import literal_rows, overridden
 from tests.comparing import assert_rows, rows_of
@@ -165,3 +165,10 @@ def test_each_copy_is_as_likely_as_a_single_row_even_in_tiny_strata(spark):
     rows = spark.range(20_000).withColumn("value", F.explode(F.lit(values)))
     drawn = dict(rows_of(stratified_sample(rows, ["id"], 10).groupBy("value").count()))
     assert drawn == pytest.approx({"once": 2_000, "twice": 4_000, "often": 14_000}, abs=200)
+
+
+def test_the_previous_row_is_found_across_sections_of_any_size(spark):
+    rows = spark.range(500).selectExpr("id", "id % 2 AS key", "int(ln(id + 1) * 3) AS section")
+    found = with_previous(rows, ["key"], "section", ["id"], ["id"])
+    pairs = found.selectExpr("id", "previous.id AS before").collect()
+    assert dict(pairs) == {n: n - 2 if n >= 2 else None for n in range(500)}
