@@ -13,7 +13,7 @@ so the job needs no shuffle.
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.corpus import read_corpus, utf8_bytes
 from airledger.llm.markup import HEADINGS, Element, TextNode, parse
+from airledger.llm.reader_comments import comment_threads
 
 # A path is kept if its smoothed score reaches this share of the best one.
 THRESHOLD = 0.45
@@ -43,9 +44,9 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright footer form masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sidebar signup social sponsor
-    sponsored subscribe""".split()
+    comments consent cookie cookies copyright disqus foot footer form gdpr login masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
+    reply share sidebar signup social sponsor sponsored subscribe toolbar topbar trending""".split()
 )
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 # Tags that structure a text, as opposed to those that lay out a page in boxes.
@@ -108,7 +109,7 @@ def extract_main_texts(pages: DataFrame, threshold: float = THRESHOLD) -> DataFr
 
 def content_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
     elements, texts = parse(html)
-    elements = _without_furniture(elements)
+    elements = _without_furniture(elements, comment_threads(texts, _ARTICLE_CHARS))
     articles, weight_outside = _articles(elements)
     paths = _tag_paths(elements, articles)
     blocks = _measure_blocks(texts, paths)
@@ -142,8 +143,8 @@ def _is_never_content(element: Element) -> bool:
     )
 
 
-def _without_furniture(elements: list[Element]) -> list[Element]:
-    """The elements outside declared furniture, with the furniture taken out of their sizes.
+def _without_furniture(elements: list[Element], threads: set[Element]) -> list[Element]:
+    """The elements outside declared furniture and `threads`, with those taken out of their sizes.
 
     A name counts for nothing in code, or on a wrapper that holds the headline and most of the page.
     """
@@ -159,7 +160,8 @@ def _without_furniture(elements: list[Element]) -> list[Element]:
         is_wrapper = element in with_headline and 2 * element.size > root.size
         is_named = names & _FURNITURE_WORDS and not is_wrapper and element not in in_code
         is_page_header = "header" in names and element not in in_article
-        if is_named or is_page_header or _is_never_content(element):
+        is_thread = element in threads and element not in with_headline
+        if is_named or is_page_header or is_thread or _is_never_content(element):
             kept[element.parent] += element.size
         else:
             kept[element] = 0
@@ -254,7 +256,8 @@ def _smoothed_scores(
     """Each path's score as a share of the best, raised by those of its neighbours.
 
     Paths in one box share the best of their scores, a box adds a part of the score of the box
-    around or within it, and a heading is worth as much as the block that follows it.
+    around or within it, and a heading is worth as much as the block that follows it. An article's
+    headline is always kept, and so is a lead paragraph right under it.
     """
     prose = {
         path: path.fused_score() * (1 if path.in_article else weight_outside)
@@ -280,6 +283,9 @@ def _smoothed_scores(
         elif path.tag in HEADINGS and (path in prose or path.in_article):
             scores[path] = max(scores[path], following)
         following = scores[path]
+    for (path, _), (lead, _) in pairwise(blocks):
+        if path.tag == "h1" and lead.tag == "p" and lead.in_article and lead in prose:
+            scores[lead] = max(scores[lead], scores[path])
     return scores
 
 

@@ -49,6 +49,33 @@ def test_ratios_find_an_article_without_a_headline_or_any_name():
     assert content_blocks(page) == paragraphs
 
 
+@pytest.mark.parametrize(
+    ("heading", "entry", "is_comment"),
+    [
+        ("3 Comments", "<ol><li><b>Reader</b><p>{}</ol>", True),
+        ("Kommentare (3)", "<p>{}", True),
+        ("Talk", "<article><b>Reader</b><p>{}</article>", True),
+        ("Talk", "<div><div><a href=/u>Reader</a></div><p>{}</div>", True),
+        ("Talk", "<div>Reader, <time>today</time><p>{}</div>", True),
+        ("Comments on the method", "<p>{}", False),
+        ("Steps", "<div><div>Next step</div><p>{}</div>", False),
+        ("Tools", "<div><h3><a href=/t>Tool</a></h3><p>{}</div>", False),
+    ],
+)
+def test_unnamed_comments_are_told_from_sections_by_their_shape(heading, entry, is_comment):
+    texts = [prose(n, 90) for n in range(2, 5)]
+    section = f"<section><h2>{heading}</h2>{''.join(map(entry.format, texts))}</section>"
+    found = content_blocks(f"<article><h1>Title</h1><p>{prose(1)}{section}</article>")
+    assert found[:2] == ["Title", prose(1)]
+    assert found[2:] == [] if is_comment else set(texts) <= set(found)
+
+
+def test_a_short_lead_in_a_box_of_its_own_is_kept():
+    lead, body = prose(1, 12), prose(2, 900)
+    page = f"<article><h1>Title</h1><div class=a><p>{lead}</div><div class=b><p>{body}</div>"
+    assert content_blocks(page) == ["Title", lead, body]
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
