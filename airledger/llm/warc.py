@@ -1,7 +1,7 @@
 """Web archives compressed with Zstandard (`.warc.zst`): writing pages to them, and reading them.
 
-Tasks stream archives straight to and from storage. An archive is one task's work, and the writer
-bounds its size.
+Tasks stream archives straight to and from storage. A large archive is read in ranges by many tasks,
+each of which loads the dictionary for itself.
 """
 
 import io
@@ -26,6 +26,7 @@ from airledger.task_storage import locate, tasks_can_open
 
 ARCHIVE_BYTES = 256 << 20
 MAX_RECORD_BYTES = 1 << 30
+RANGE_BYTES = 64 << 20
 # The field, of this library's own, that carries the id of a page.
 PAGE_ID_FIELD = "WARC-Page-ID"
 
@@ -37,7 +38,6 @@ _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 _DICTIONARY_BYTES = 64 << 10
 _BATCH_BYTES = 8 << 20
-_BYTES_PER_TASK = 64 << 20
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -63,7 +63,9 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("path", "length AS size_bytes", *content)
 
 
-def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_archives(
+    archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """One row for each record of the `archives` that `list_archives` or `write_archives` names.
 
     The columns are `path`, `offset`, `frame_bytes`, `fault`, all header `fields` by lower-case
@@ -71,14 +73,16 @@ def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES)
     does not fail the job. It gives a row with only its place and one of these faults:
     `bad_dictionary`, `bad_frame` (cut off, corrupt or no Zstandard), `too_large`, `bad_header`,
     `bad_length` (which includes several records in a frame) or `bad_digest`.
+
+    Archives are read in ranges of `range_bytes`, which affects the cost alone. One whose `content`
+    Spark has fetched is read whole, where it is.
     """
-    if "content" not in archives.columns:
-        count, size = archives.select(F.count("*"), F.sum("size_bytes")).first()
-        cores = archives.sparkSession.sparkContext.defaultParallelism
-        tasks = min(count, max(4 * cores, (size or 0) // _BYTES_PER_TASK))
-        archives = archives.repartition(max(tasks, 1)).withColumn("content", F.lit(None))
-    records = archives.selectExpr("path", "binary(content) AS content").mapInArrow(
-        partial(_read_files, max_record_bytes=max_record_bytes), from_arrow_schema(_RECORDS)
+    if "content" in archives.columns:
+        ranges = archives.selectExpr("path", "0 AS start", "length(content) AS end", "content")
+    else:
+        ranges = _spread_ranges(archives, range_bytes)
+    records = ranges.mapInArrow(
+        partial(_read_ranges, max_record_bytes=max_record_bytes), from_arrow_schema(_RECORDS)
     )
     return records.selectExpr(
         "*",
@@ -209,17 +213,29 @@ def _write_files(
         yield pa.record_batch({"path": [f"{folder}/{name}"], "size_bytes": [size]})
 
 
-def _read_files(archives: Batches, max_record_bytes: int) -> Batches:
-    for archive in (archive for batch in archives for archive in batch.to_pylist()):
-        if archive["content"] is None:
-            storage, place = locate(archive["path"])
-            stream = io.BufferedReader(storage.open_input_file(place), _BATCH_BYTES)
+def _spread_ranges(archives: DataFrame, range_bytes: int) -> DataFrame:
+    """The `path`, `start` and `end` of ranges that cover all archives, dealt out to tasks."""
+    ranges = archives.selectExpr(
+        "path", f"explode(sequence(0L, greatest(size_bytes - 1, 0L), {range_bytes}L)) AS start"
+    ).withColumn("end", F.col("start") + range_bytes)
+    count, size = archives.selectExpr(
+        f"nvl(sum(ceil(size_bytes / {range_bytes})), 0)", "nvl(sum(size_bytes), 0)"
+    ).first()
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    return ranges.repartition(max(min(count, 4 * cores), size // range_bytes, 1))
+
+
+def _read_ranges(ranges: Batches, max_record_bytes: int) -> Batches:
+    for part in (part for batch in ranges for part in batch.to_pylist()):
+        if "content" in part:
+            stream = io.BytesIO(part["content"])
         else:
-            stream = io.BytesIO(archive["content"])
+            storage, place = locate(part["path"])
+            stream = io.BufferedReader(storage.open_input_file(place), _BATCH_BYTES)
         rows, size = [], 0
         with stream:
-            for record in read_archive(stream, max_record_bytes):
-                rows.append({"path": archive["path"], **record})
+            for record in read_archive(stream, max_record_bytes, part["start"], part["end"]):
+                rows.append({"path": part["path"], **record})
                 size += record["frame_bytes"] + len(record.get("payload", b""))
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)

@@ -1,13 +1,16 @@
 """The bytes of a `.warc.zst` archive: a dictionary in a skippable frame, then a frame per record.
 
-Each record is compressed by itself, so a damaged one costs no other, and a task holds just one.
+Each record is compressed by itself, so a damaged one costs no other, a task holds just one, and
+several tasks can share an archive.
 """
 
 import base64
 import hashlib
+import math
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 
 import zstandard
@@ -85,13 +88,27 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, payload
 
 
-def read_archive(stream: BinaryIO, max_record_bytes: int) -> Iterator[dict]:
+def read_archive(
+    stream: BinaryIO, max_record_bytes: int, start: int = 0, end: float = math.inf
+) -> Iterator[dict]:
     """The `offset` and `frame_bytes` of each record, with `fields` and `payload` or a `fault`.
 
     After a frame that cannot be decoded, reading goes on at the next one that can be found.
+
+    The byte positions `start` and `end` both move on to the next safe cut between two records, so
+    ranges that follow each other give every record, and every fault, exactly once.
     """
-    decoder = zstandard.ZstdDecompressor()
-    while magic := stream.read(4):
+    decoder = leading = _leading_dictionary(stream, max_record_bytes)
+
+    def at_cut() -> bool:
+        return _is_safe_cut(stream, leading, max_record_bytes)
+
+    stream.seek(start)
+    while start and not at_cut():
+        _seek_frame(stream, stream.tell() + 1, end)
+        if stream.tell() >= end:
+            return
+    while (stream.tell() < end or not at_cut()) and (magic := stream.read(4)):
         offset = stream.tell() - len(magic)
         try:
             if magic == DICTIONARY_MAGIC:
@@ -146,6 +163,35 @@ def _load_dictionary(stream: BinaryIO, limit: int) -> zstandard.ZstdDecompressor
         raise Fault("bad_dictionary") from fault
 
 
+def _leading_dictionary(stream: BinaryIO, limit: int) -> zstandard.ZstdDecompressor:
+    """A decoder with the dictionary that opens the archive, or with none if it has no sound one."""
+    stream.seek(0)
+    with suppress(Fault):
+        if stream.read(4) == DICTIONARY_MAGIC:
+            return _load_dictionary(stream, limit)
+    return zstandard.ZstdDecompressor()
+
+
+def _is_safe_cut(stream: BinaryIO, decoder: zstandard.ZstdDecompressor, limit: int) -> bool:
+    """Whether frames of records follow here without a gap, to the end or for more than a block.
+
+    One sound frame proves nothing, since a payload may itself be an archive, stored byte for byte.
+    But the frame around that interrupts it with a header after every block.
+    """
+    place = stream.tell()
+    try:
+        while magic := stream.read(4):
+            if stream.tell() - place > zstandard.BLOCKSIZE_MAX:
+                return magic == FRAME_MAGIC
+            if not _decode(_whole_frame(magic, stream, limit), decoder, limit).startswith(b"WARC/"):
+                return False
+        return True
+    except (Fault, zstandard.ZstdError):
+        return False
+    finally:
+        stream.seek(place)
+
+
 def _whole_frame(magic: bytes, stream: BinaryIO, limit: int) -> bytes:
     """The frame that began with `magic`. Its end is found by walking the headers of its blocks."""
     if magic != FRAME_MAGIC:
@@ -170,10 +216,9 @@ def _decode(frame: bytes, decoder: zstandard.ZstdDecompressor, limit: int) -> by
     return decoder.decompress(frame, max_output_size=limit)
 
 
-def _seek_frame(stream: BinaryIO, start: int) -> None:
-    """Move to the first magic number of a frame from `start` on, or else to the end."""
-    while True:
-        stream.seek(start)
+def _seek_frame(stream: BinaryIO, start: int, end: float = math.inf) -> None:
+    """Move to the first frame's magic from `start` on, or else past `end` or the last byte."""
+    while stream.seek(start) < end:
         window = stream.read(_SEARCH_BYTES)
         if (found := window.find(FRAME_MAGIC)) >= 0:
             stream.seek(start + found)

@@ -4,6 +4,7 @@ import io
 import struct
 from datetime import UTC, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 import zstandard
@@ -41,6 +42,18 @@ def outcomes(*frames: bytes, head: bytes | None = None, limit: int = 1 << 24) ->
     return [record.get("fault") or record["payload"] for record in records]
 
 
+def noise(count: int, size: int = 3000) -> bytes:
+    """Frames of records that no compression can shrink."""
+    return b"".join(sound(Random(n).randbytes(size)) for n in range(count))
+
+
+def in_ranges(archive: bytes, size: int) -> list[list[dict]]:
+    return [
+        list(warc_format.read_archive(io.BytesIO(archive), 1 << 24, start, start + size))
+        for start in range(0, len(archive), size)
+    ]
+
+
 def test_pages_survive_a_round_trip(spark, tmp_path):
     pages = [(n, f"http://example.com/{n}", f"<p>{prose(n % 40)}</p>") for n in range(60)]
     pages += [(-1, "http://example.com/é", "\r\n\r\nWARC/1.1\r\n\0😀"), (70, "a:b", "long " * 10**6)]
@@ -124,6 +137,45 @@ def test_reading_goes_on_after_broken_frames():
     assert outcomes(head=cut) == ["bad_dictionary"]
 
 
+@pytest.mark.parametrize("size", [7001, 50_000, 300_000])
+@pytest.mark.parametrize("middle", ["sound", "long", "damaged", "quoting", "other dictionary"])
+def test_ranges_give_each_record_and_fault_once(middle, size):
+    other = zstandard.train_dictionary(1000, [prose(n).encode() for n in range(50)], k=64, d=8)
+    foreign = zstandard.ZstdCompressor(dict_data=other).compress
+    head = warc_format.dictionary_frame(DICTIONARY.as_bytes())
+    middles = {
+        "sound": noise(50),
+        "long": noise(2, 400_000),
+        "damaged": noise(9)[:-7] + noise(9) + b"junk" * 50_000 + framed(b"no record"),
+        "quoting": sound(noise(20, 20_000)),
+        "other dictionary": warc_format.dictionary_frame(other.as_bytes())
+        + foreign(warc_format.format_record(FIELDS, Random(0).randbytes(3000))) * 99
+        + head,
+    }
+    assert noise(1, 20_000) in middles["quoting"]
+    archive = head + noise(150) + middles[middle] + noise(150)
+
+    [whole], parts = in_ranges(archive, len(archive)), in_ranges(archive, size)
+    assert [record for part in parts for record in part] == whole
+    assert any("fault" in record for record in whole) == (middle == "damaged")
+    assert max(map(len, parts)) < len(whole) / 2
+
+
+def test_a_range_may_start_at_any_byte():
+    archive = warc_format.dictionary_frame(DICTIONARY.as_bytes()) + noise(3, 10)
+    [whole] = in_ranges(archive, len(archive))
+    assert [part for part in in_ranges(archive, 1) if part] == [[record] for record in whole]
+
+
+def test_many_tasks_share_one_large_archive(spark, tmp_path):
+    head = warc_format.dictionary_frame(DICTIONARY.as_bytes())
+    (tmp_path / "large.warc.zst").write_bytes(head + noise(600))
+    records = warc.read_archives(warc.list_archives(spark, str(tmp_path)), range_bytes=200_000)
+    assert_rows(records.select("payload"), [(Random(n).randbytes(3000),) for n in range(600)])
+    per_task = records.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 200
+
+
 @given(st.dictionaries(st.integers(0, 10**4), st.integers(1, 255), min_size=1, max_size=3))
 @settings(max_examples=500, deadline=None, database=None)
 def test_damage_never_gives_a_wrong_payload(damage):
