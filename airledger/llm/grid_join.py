@@ -73,11 +73,12 @@ def similar_vector_groups(
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
     vectors = embeddings.selectExpr("vec_id", f"if({_USABLE}, embedding, NULL) AS embedding")
-    # Spark sorts for a join on the vectors, which is far quicker behind a well-spread number.
-    vectors, same_vector = vectors.withColumn("hash", F.hash("embedding")), ["hash", "embedding"]
+    # Results find their rows by 128 bits of hash, so the vectors need not be shuffled again.
+    digest = {f"hash{seed}": F.xxhash64(F.lit(seed), "embedding") for seed in range(2)}
+    vectors = vectors.withColumns(digest)
     distinct = store(
         vectors.dropna(subset="embedding")
-        .groupBy(same_vector)
+        .groupBy(*digest, "embedding")
         .agg(F.min("vec_id").alias("label"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
@@ -88,9 +89,10 @@ def similar_vector_groups(
     outcomes = (
         with_smallest_reachable(distinct, links)
         .join(degrees, "node", "left")
-        .selectExpr(*same_vector, "smallest", "copies - 1 + coalesce(links, 0) AS links")
+        .selectExpr(*digest, "smallest", "copies - 1 + coalesce(links, 0) AS links")
     )
-    return salted_join(vectors, outcomes, same_vector, "vec_id").selectExpr(
+    rows = store(vectors.drop("embedding"), "vector-digests")
+    return salted_join(rows, outcomes, list(digest), "vec_id").selectExpr(
         "vec_id",
         "coalesce(links, 0) AS n_links",
         "coalesce(smallest, vec_id) AS component_id",
