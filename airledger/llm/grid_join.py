@@ -5,13 +5,14 @@ projected onto the leading principal axes and sorted by their cells in a grid of
 an interval of the sequence fills a small box. No projection lengthens a distance, hence intervals
 whose boxes are more than epsilon apart hold no link. The join halves and skips intervals
 recursively: in Spark down to pairs of blocks, and within a task down to small matrix products.
+Those first bound each cosine from above at a quarter of the cost, and work out only what remains.
 
 How much is skipped depends on the data. Vectors that spread evenly over many dimensions leave
 nothing provably distant, and then the work is quadratic, though still exact and evenly spread.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.corpus import read_corpus
-from airledger.llm.groups import merge_groups, with_smallest_reachable
+from airledger.llm.groups import merge_marked, with_smallest_reachable
 from airledger.operators.joins import broadcast_if_few, salted_join
 from airledger.storage import fresh_path, store, store_counting
 
@@ -129,6 +130,26 @@ def near_intervals(
         yield from descend(first, second)
 
 
+def possible_partners(
+    units: np.ndarray, runs: Iterable[tuple[slice, slice]], min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each pair of `runs`, the places of the vectors that may link to the other run.
+
+    The second half of each vector is replaced by its length, which can only raise a product. These
+    bounds are taken in single precision, with room for the most that rounding can take away.
+    """
+    half = units.shape[1] // 2
+    rest = np.linalg.norm(units[:, half:], axis=1)
+    outlines = np.column_stack([units[:, :half], rest]).astype(np.float32)
+    least = min_cosine - (half + 4) * np.finfo(np.float32).eps
+    for one, other in runs:
+        possible = outlines[one] @ outlines[other].T >= least
+        if one == other:
+            np.fill_diagonal(possible, False)
+        if len(left := np.flatnonzero(possible.any(1))):
+            yield one.start + left, other.start + np.flatnonzero(possible.any(0))
+
+
 def near_blocks(
     boxes: DataFrame, blocks: int, dimensions: int, epsilon_squared: float
 ) -> DataFrame:
@@ -262,14 +283,13 @@ def _join_blocks(vectors: pa.Table, grid: Grid) -> pa.Table:
         rows, units, points = rows[order], units[order], points[order]
         head = (0, int(np.count_nonzero(~in_second[rows])))
         tail = head if first == second else (head[1], len(rows))
-        for one, other in near_intervals(points, head, tail, grid.epsilon_squared):
-            close = units[one] @ units[other].T >= grid.min_cosine
-            close = np.triu(close, 1) if one == other else close
-            left, right = np.divmod(np.flatnonzero(close), close.shape[1])
-            left, right = rows[one][left], rows[other][right]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            merge_groups(groups, left, right)
+        runs = near_intervals(points, head, tail, grid.epsilon_squared)
+        for one, other in possible_partners(units, runs, grid.min_cosine):
+            close = (units[one] @ units[other].T >= grid.min_cosine) & (one[:, None] < other)
+            left, right = rows[one], rows[other]
+            links[left] += close @ copies[right]
+            links[right] += np.einsum("i,ij", copies[left], close)
+            merge_marked(groups, left, right, close)
     linked = links > 0
     return pa.table({"node": nodes[linked], "links": links[linked], "root": nodes[groups[linked]]})
 

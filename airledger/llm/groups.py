@@ -24,6 +24,19 @@ def merge_groups(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None
             roots[:] = higher
 
 
+def merge_marked(
+    roots: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray
+) -> None:
+    """`merge_groups` for a matrix that marks which of `left` are `linked` to which of `right`.
+
+    Each node joins one partner of another group at a time, so a crowd's pairs are never listed.
+    """
+    while (linked := linked & (roots[left][:, None] != roots[right])).any():
+        rows, columns = linked.any(1), linked.any(0)
+        merge_groups(roots, left[rows], right[linked.argmax(1)[rows]])
+        merge_groups(roots, left[linked.argmax(0)[columns]], right[columns])
+
+
 def with_smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each `node` the `smallest` `label` that links `source`, `target` lead to, or its own."""
     members = connected_components(links)

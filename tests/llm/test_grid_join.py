@@ -63,6 +63,23 @@ def test_distant_intervals_are_never_compared():
     assert found == [(run, other) for run in range(64) for other in (run, run + 1) if other < 64]
 
 
+@pytest.mark.parametrize("dimensions", [4, 65, 1536])
+def test_the_bound_keeps_a_pair_that_lies_exactly_on_the_threshold(dimensions):
+    for pair in np.random.default_rng(0).uniform(size=(300, 2, dimensions)):
+        pair[1, dimensions // 2 :] = pair[0, dimensions // 2 :]
+        units = pair / np.linalg.norm(pair, axis=1, keepdims=True)
+        runs = [(slice(0, 1), slice(1, 2))]
+        assert list(grid_join.possible_partners(units, runs, float(units[0] @ units[1])))
+
+
+def test_the_bound_sets_unrelated_vectors_aside():
+    vectors = np.random.default_rng(0).normal(size=(500, 256))
+    vectors[400] = vectors[7]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    [(one, other)] = grid_join.possible_partners(units, [(slice(0, 500),) * 2], 0.9)
+    assert one.tolist() == other.tolist() == [7, 400]
+
+
 def test_distant_blocks_are_never_paired(spark):
     block = F.col("id")
     boxes = spark.range(300).select(block, block * 1.0, block + 0.9).toDF("block", "low0", "high0")
