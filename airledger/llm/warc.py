@@ -5,6 +5,7 @@ each of which loads the dictionary for itself.
 """
 
 import io
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -78,7 +79,7 @@ def read_archives(
     Spark has fetched is read whole, where it is.
     """
     if "content" in archives.columns:
-        ranges = archives.selectExpr("path", "0 AS start", "length(content) AS end", "content")
+        ranges = archives.selectExpr("path", "0 AS start", "bigint(NULL) AS end", "content")
     else:
         ranges = _spread_ranges(archives, range_bytes)
     records = ranges.mapInArrow(
@@ -214,10 +215,15 @@ def _write_files(
 
 
 def _spread_ranges(archives: DataFrame, range_bytes: int) -> DataFrame:
-    """The `path`, `start` and `end` of ranges that cover all archives, dealt out to tasks."""
-    ranges = archives.selectExpr(
-        "path", f"explode(sequence(0L, greatest(size_bytes - 1, 0L), {range_bytes}L)) AS start"
-    ).withColumn("end", F.col("start") + range_bytes)
+    """The `path`, `start` and `end` of ranges that cover all archives, dealt out to tasks.
+
+    An archive's last range has no end, so a size that is null or out of date loses nothing.
+    """
+    starts = f"explode(sequence(0L, greatest(size_bytes - 1, 0L), {range_bytes}L)) AS start"
+    end = F.col("start") + range_bytes
+    ranges = archives.selectExpr("path", "size_bytes", starts).select(
+        "path", "start", F.when(end < F.col("size_bytes"), end).alias("end")
+    )
     count, size = archives.selectExpr(
         f"nvl(sum(ceil(size_bytes / {range_bytes})), 0)", "nvl(sum(size_bytes), 0)"
     ).first()
@@ -227,14 +233,14 @@ def _spread_ranges(archives: DataFrame, range_bytes: int) -> DataFrame:
 
 def _read_ranges(ranges: Batches, max_record_bytes: int) -> Batches:
     for part in (part for batch in ranges for part in batch.to_pylist()):
-        if "content" in part:
+        if part.get("content") is not None:
             stream = io.BytesIO(part["content"])
         else:
             storage, place = locate(part["path"])
             stream = io.BufferedReader(storage.open_input_file(place), _BATCH_BYTES)
-        rows, size = [], 0
+        rows, size, end = [], 0, part["end"] or math.inf
         with stream:
-            for record in read_archive(stream, max_record_bytes, part["start"], part["end"]):
+            for record in read_archive(stream, max_record_bytes, part["start"], end):
                 rows.append({"path": part["path"], **record})
                 size += record["frame_bytes"] + len(record.get("payload", b""))
                 if size >= _BATCH_BYTES:

@@ -10,6 +10,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airledger.llm import warc, warc_format
 from airledger.portable_sql import portable_sql
@@ -176,6 +177,15 @@ def test_many_tasks_share_one_large_archive(spark, tmp_path):
     assert max(count for _, count in per_task.collect()) < 200
 
 
+@pytest.mark.parametrize("size", [None, 100, 10**6])
+def test_a_listed_size_that_is_unknown_or_wrong_loses_no_record(spark, tmp_path, size):
+    head = warc_format.dictionary_frame(DICTIONARY.as_bytes())
+    (tmp_path / "a.warc.zst").write_bytes(head + noise(100))
+    listed = warc.list_archives(spark, str(tmp_path))
+    listed = listed.withColumn("size_bytes", F.lit(size).cast("long"))
+    assert warc.read_archives(listed, range_bytes=100_000).count() == 100
+
+
 @given(st.dictionaries(st.integers(0, 10**4), st.integers(1, 255), min_size=1, max_size=3))
 @settings(max_examples=500, deadline=None, database=None)
 def test_damage_never_gives_a_wrong_payload(damage):
