@@ -1,14 +1,16 @@
 """The license of every file in a tree: by its own notice, or by the nearest license file above it.
 
-Notices and license files are compared with templates by the cosine of sparse TF-IDF vectors of
-words and word pairs. Each distinct wording is scored once, however many files carry it. Term
-weights come from the templates alone, so a file's license does not depend on what else is scanned.
-All of it runs in Spark's own functions.
+Notices, license files, lines and sentences are compared with templates by the cosine of sparse
+TF-IDF vectors of words and word pairs. Each distinct wording is scored once, however many files
+carry it. Term weights come from the templates alone, so a file's license does not depend on what
+else is scanned. All of it runs in Spark's own functions.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from itertools import groupby
+from operator import itemgetter, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ _NOTICE = (
     rf"(?:(?<![^\n.])[^\n.]{{0,200}}?)?(?:{_CUES})(?:(?s:.{{0,240}}?)(?:{_CUES})){{0,500}}+"
     r"(?:[^\n.]|\.(?=\S)){0,200}+"
 )
+_LINE_END, _SENTENCE_END = r"[\r\n]+", r"[.!?](?<!v\.)\s+|\n\s*\n"
 _HOLDER = r"copyright *(?:\(c\)|©|\d{4})[^\n]{0,200}?(?=\. |all rights|licen|released|\n|\z)"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
@@ -48,17 +51,23 @@ def scan_licenses(
     it; else `inherited` if a folder above it has license files; else `none`, with a null license.
     `similarity` is the cosine of the match, and `inherited_from` the nearest such folder.
 
+    A line or sentence without legal wording matches a template only if it also has more than half
+    of its words. By cosine alone, the German "Mit." would be MIT, and "[0, 1]" would be CC0 1.0.
+
     Of several matches, a named license beats a bare reservation of rights, then the closest wins,
     then the first by name. The license files of one folder are joined by AND. One that matches
     nothing is NOASSERTION, and still hides those further up. A null text has no notice, a null path
     inherits nothing, repeated rows stay repeated, other columns are ignored, and an empty table
     gives no rows.
     """
-    listed = store(_with_passages(files), "license-passages")
-    passages = listed.select("file", F.explode("passages").alias("passage"))
-    passages = passages.withColumn("wording", F.unhex(F.md5("passage")))
+    key_words = _key_words(files, templates)
+    listed = store(_with_passages(files, key_words), "license-passages")
+    passages = listed.select("file", F.inline("passages"))
+    wording = F.unhex(F.md5(F.concat(F.col("is_legal").cast("string"), "passage")))
+    passages = passages.withColumn("wording", wording)
     matches = _closest_templates(passages, templates).where(F.col("similarity") >= min_similarity)
-    matched = salted_join(passages.drop("passage"), _best(matches, "wording"), ["wording"], "file")
+    carried = passages.select("file", "wording")
+    matched = salted_join(carried, _best(matches, "wording"), ["wording"], "file")
     best = _best(matched.dropna(subset="license"), "file")
     unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
     own = store(
@@ -78,21 +87,67 @@ def scan_licenses(
     )
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
-    """Each `file` with its `folder` and its `passages`.
+def _key_words(files: DataFrame, templates: Sequence[tuple[str, str]]) -> set[str]:
+    """Half of the words of each template, so that a text with none of them cannot have most.
 
-    Those are its notices and, in a license file, each paragraph and the whole text.
+    Any half gives the same matches. The half that is rarest in a sample leaves least to score.
+    """
+    worded = _template_words(files.sparkSession, templates)
+    vocabularies = [set(template.words) for template in worded.collect()]
+    text = F.lower(F.col("text").cast("string"))
+    seen = files.sample(0.01, seed=0).select(F.explode(_words(text)).alias("word"))
+    known = seen.where(F.col("word").isin(set().union(*vocabularies)))
+    counts = dict(known.groupBy("word").count().collect())
+    key_words = set()
+    for words in vocabularies:
+        rarest_first = sorted(words, key=lambda word: (counts.get(word, 0), -len(word), word))
+        key_words.update(rarest_first[: (len(words) + 1) // 2])
+    return key_words
+
+
+def _has_any(lowered: Column, words: set[str]) -> Column:
+    """True for every text that has one of `words`. The pattern is laid out to fail early."""
+    numbers = {word for word in words if word[0].isdecimal()}
+    branches = [
+        f"{first}(?:{'|'.join(word[1:] for word in alike)})(?![a-z])"
+        for first, alike in groupby(sorted(words - numbers), itemgetter(0))
+    ]
+    branches += [rf"{re.escape(number)}(?!\d)" for number in sorted(numbers)]
+    word = "|".join(branches) or "(?!)"
+    return _plain(lowered).rlike(rf"\A(?:(?!{word})(?:[a-z]++|\d++|(?s:.)) *+)*+(?!\z)")
+
+
+def _has_cue(lowered: Column) -> Column:
+    return reduce(or_, map(lowered.contains, _CUES.split("|")))
+
+
+def _with_passages(files: DataFrame, key_words: set[str]) -> DataFrame:
+    """Each `file` with its `folder` and its `passages`, and whether each of these `is_legal`.
+
+    Those are its notices, every line and sentence that could match a template and, in a license
+    file, each paragraph and the whole text.
     """
     path, text = F.col("path").cast("string"), F.lower(F.col("text").cast("string"))
     steps = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
     folder = F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
 
+    def could_match(lowered: Column) -> Column:
+        return _has_cue(lowered) | _has_any(lowered, key_words)
+
+    def marked(passage: Column, is_legal: Column) -> Column:
+        return F.struct(passage.alias("passage"), is_legal.alias("is_legal"))
+
     def passages(lowered: Column) -> Column:
-        has_cue = reduce(or_, map(lowered.contains, _CUES.split("|")))
-        notices = F.when(has_cue, F.regexp_extract_all(lowered, F.lit(_NOTICE), 0))
+        notices = F.when(_has_cue(lowered), F.regexp_extract_all(lowered, F.lit(_NOTICE), 0))
         parts = F.when(is_license_file, F.array_append(F.split(lowered, r"\n\s*\n"), lowered))
-        return F.array_union(F.coalesce(notices, F.array()), F.coalesce(parts, F.array()))
+        legal = F.array_union(F.coalesce(notices, F.array()), F.coalesce(parts, F.array()))
+        pieces = F.array_union(F.split(lowered, _LINE_END), F.split(lowered, _SENTENCE_END))
+        pieces = F.when(could_match(lowered), F.filter(pieces, could_match)).otherwise(F.array())
+        return F.concat(
+            F.transform(legal, lambda passage: marked(passage, F.lit(True))),
+            F.transform(pieces, lambda piece: marked(piece, _has_cue(piece))),
+        )
 
     return files.select(
         F.monotonically_increasing_id().alias("file"),
@@ -105,20 +160,28 @@ def _with_passages(files: DataFrame) -> DataFrame:
     )
 
 
-def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
-    """The damped `frequency` of each word and pair of words, without the holders' names."""
-    plain = F.col("passage")
+def _plain(lowered: Column) -> Column:
+    """A text in the usual spellings, without the holders' names."""
+    plain = lowered
     for variant, usual in (
         (_HOLDER, " "),
         ("licence", "license"),
         (r"v\.? ?(?=\d)", " version "),
-        (r"(?<=\d)\.0\b", ""),
+        (r"\.0\b(?<=\d\.0)", ""),
     ):
         plain = F.regexp_replace(plain, variant, usual)
+    return plain
+
+
+def _words(lowered: Column) -> Column:
+    return F.regexp_extract_all(_plain(lowered), F.lit(_TERM), 0)
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    """The damped `frequency` of each of the `words`, and of each pair of them."""
     pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))"
     return (
-        passages.select(*keys, F.regexp_extract_all(plain, F.lit(_TERM), 0).alias("words"))
-        .selectExpr(*keys, f"explode(concat(words, array_compact({pairs}))) AS term")
+        texts.selectExpr(*keys, f"explode(concat(words, array_compact({pairs}))) AS term")
         .groupBy(*keys, "term")
         .agg((1 + F.ln(F.count("*"))).alias("frequency"))
     )
@@ -129,14 +192,21 @@ def _rarity(users: Column, templates: Sequence[tuple[str, str]]) -> Column:
     return 1 + F.ln((1 + len({name for name, _ in templates})) / (1 + users))
 
 
-def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each `term` with its `rarity` among the licenses, and its `postings` in unit vectors."""
+def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each `template` with its `license`, its `words` and the size of its `vocabulary`."""
     rows = [(number, name, text.lower()) for number, (name, text) in enumerate(templates)]
-    terms = _term_frequencies(
-        literal_rows(spark, rows, "template int, license string, passage string").coalesce(1),
-        "template",
-        "license",
+    return (
+        literal_rows(spark, rows, "template int, license string, passage string")
+        .coalesce(1)
+        .withColumn("words", _words(F.col("passage")))
+        .withColumn("vocabulary", F.size(F.array_distinct("words")))
     )
+
+
+def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each `term` with its `rarity` among the licenses, and its `postings` in unit vectors."""
+    keys = "template", "license", "vocabulary"
+    terms = _term_frequencies(_template_words(spark, templates), *keys)
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("frequency") * F.col("rarity")
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
@@ -144,7 +214,7 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
         terms.withColumn("rarity", _rarity(users, templates))
         .withColumn("share", weight / length)
         .groupBy("term", "rarity")
-        .agg(F.collect_list(F.struct("template", "license", "share")).alias("postings"))
+        .agg(F.collect_list(F.struct(*keys, "share")).alias("postings"))
     )
 
 
@@ -153,19 +223,27 @@ def _closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
 
     One shuffle brings the copies of a wording together, and all sums then stay in its partition.
     A term of no template counts as rare, so that an unknown license matches no known one.
+    Unless it `is_legal`, a wording must have most of the template's words.
     """
-    wordings = passages.groupBy("wording").agg(F.first("passage").alias("passage"))
+    wordings = passages.groupBy("wording").agg(
+        _words(F.first("passage")).alias("words"), F.first("is_legal").alias("is_legal")
+    )
     index = as_lookup(_template_index(passages.sparkSession, templates))
-    itself = "named_struct('template', -1, 'license', string(NULL), 'share', weight)"
+    itself = "(-1 AS template, string(NULL) AS license, 0 AS vocabulary, weight AS share)"
+    keys = "wording", "is_legal"
     products = (
-        _term_frequencies(wordings, "wording")
+        _term_frequencies(wordings, *keys)
         .join(index, "term", "left")
         .withColumn("weight", F.col("frequency") * F.nvl("rarity", _rarity(F.lit(1), templates)))
-        .selectExpr("wording", "weight", f"inline(array_append(nvl(postings, array()), {itself}))")
-        .groupBy("wording", "template", "license")
-        .agg(F.expr("sum(weight * share) AS product"))
+        .selectExpr("*", f"inline(array_append(nvl(postings, array()), {itself}))")
+        .groupBy(*keys, "template", "license", "vocabulary")
+        .agg(
+            F.expr("sum(weight * share) AS product"),
+            F.count_if(~F.col("term").contains(" ")).alias("shared_words"),
+        )
+        .where("template < 0 OR is_legal OR 2 * shared_words > vocabulary")
     )
-    squared_length = F.expr("max(if(template < 0, product, NULL)) OVER (PARTITION BY wording)")
+    squared_length = F.expr("max(if(template < 0, product, NULL))").over(Window.partitionBy(*keys))
     similarity = F.round(F.col("product") / F.sqrt(squared_length), 9).alias("similarity")
     return products.select("wording", "license", similarity).dropna(subset="license")
 

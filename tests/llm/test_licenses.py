@@ -5,7 +5,7 @@ import textwrap
 from collections import Counter
 from itertools import pairwise
 
-from airledger.llm.license_templates import ALL_RIGHTS_RESERVED, NOTICES
+from airledger.llm.license_templates import ALL_RIGHTS_RESERVED, NOTICES, TEMPLATES
 from airledger.llm.licenses import scan_licenses
 from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import prose, table
@@ -19,6 +19,13 @@ def as_header(notice: str) -> str:
     return "\n".join(f"# {line}" for line in lines) + "\n\n" + prose(1, 300)
 
 
+def scanned(spark, texts: list[str], *options) -> list[tuple]:
+    """The license and similarity of each text, as an ordinary file."""
+    files = table(spark, "files", [(n, f"{n}.txt", text) for n, text in enumerate(texts)])
+    found = sorted(scan_licenses(files, *options).collect())
+    return [(row.license, row.similarity) for row in found]
+
+
 def test_notices_are_recognised_wherever_they_stand(spark):
     cases = [(as_header(" ".join(notice.split())), name) for name, notice in NOTICES.items()]
     cases += [
@@ -39,6 +46,25 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     ]
 
 
+def test_every_template_is_found_inside_an_ordinary_document(spark):
+    texts = [f"{prose(1)}.\n{template}\n\n{prose(2)}" for _, template in TEMPLATES]
+    assert [name for name, _ in scanned(spark, texts)] == [name for name, _ in TEMPLATES]
+
+
+def test_other_templates_need_no_legal_wording(spark):
+    templates = [("Frei", "Frei für alle Zwecke"), ("Secret", "Confidential"), ("Code", "47 11")]
+    texts = [f"{prose(1)}\n{template}\n{prose(2)}" for _, template in templates]
+    texts.append(f"{prose(3)}. Frei für\nalle Zwecke. {prose(4)}")
+    names = ["Frei", "Secret", "Code", "Frei"]
+    assert scanned(spark, texts, templates) == [(name, 1.0) for name in names]
+
+
+def test_a_few_words_of_a_template_are_no_notice(spark):
+    lines = ["Mit.", "By nd.", "[0, 1]", "29 June 2007", "The license gives all rights of way."]
+    texts = [f"{prose(1)}.\n{line}\n\n{prose(2)}" for line in lines]
+    assert scanned(spark, texts) == [(None, None)] * len(lines)
+
+
 def test_a_file_inherits_from_the_nearest_folder_with_license_files(spark):
     tree = [
         ("LICENSE", NOTICES["ISC"], "ISC", "license_file", None),
