@@ -38,6 +38,8 @@ _NOTICE = (
 _LINE_END, _SENTENCE_END = r"[\r\n]+", r"[.!?](?<!v\.)\s+|\n\s*\n"
 _HOLDER = r"copyright *(?:\(c\)|©|\d{4})[^\n]{0,200}?(?=\. |all rights|licen|released|\n|\z)"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
+# Two words in a row, such as "all rights", are too common to tell where a notice stands.
+_PHRASE_WORDS = 3
 
 
 def scan_licenses(
@@ -51,8 +53,11 @@ def scan_licenses(
     it; else `inherited` if a folder above it has license files; else `none`, with a null license.
     `similarity` is the cosine of the match, and `inherited_from` the nearest such folder.
 
-    A line or sentence without legal wording matches a template only if it also has more than half
-    of its words. By cosine alone, the German "Mit." would be MIT, and "[0, 1]" would be CC0 1.0.
+    A passage is scored whole, and in a window of a template's size wherever it shares a phrase with
+    that template, so that the text around a notice does not drown it. A window, or a line or
+    sentence without legal wording, matches a template only if it also has more than half of its
+    words; a window of such a line or sentence needs more than two thirds. By cosine alone, the
+    German "Mit." and "under the MIT professor" would be MIT, and "[0, 1]" would be CC0 1.0.
 
     Of several matches, a named license beats a bare reservation of rights, then the closest wins,
     then the first by name. The license files of one folder are joined by AND. One that matches
@@ -218,21 +223,65 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     )
 
 
+def _run(start: str, size: str) -> str:
+    """SQL for some of the `words`. Within a lambda, `slice` would copy all of them each time."""
+    return f"transform(sequence({start}, {start} + {size} - 1), place -> get(words, place))"
+
+
+def _windows(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """The `words` of each `part` of a wording: all of them, and those in each of its windows.
+
+    A window is what a template covers when it is laid over a phrase that the two share.
+    """
+
+    def phrases(size: str) -> str:
+        phrase = f"array_join({_run('at', size)}, ' ')"
+        return f"posexplode(transform(words, (word, at) -> {phrase}))"
+
+    anchors = as_lookup(
+        _template_words(wordings.sparkSession, templates)
+        .selectExpr("words", "size(words) AS size", f"least(size(words), {_PHRASE_WORDS}) AS run")
+        .selectExpr("size", "run", f"{phrases('run')} AS (lead, phrase)")
+        .where("lead + run <= size")
+        .distinct()
+    )
+    runs = [run for (run,) in anchors.select("run").distinct().collect()]
+    span = "(greatest(least(position - lead, length - size), 0) AS start, size)"
+    spans = (
+        wordings.withColumn("run", F.explode(F.lit(runs).cast("array<int>")))
+        .withColumn("length", F.size("words"))
+        .selectExpr("wording", "length", "run", f"{phrases('run')} AS (position, phrase)")
+        .join(anchors, ["run", "phrase"])
+        .where("size < length")
+        .groupBy("wording")
+        .agg(F.expr(f"collect_set({span}) AS spans"))
+    )
+    windows = f"transform(nvl(spans, array()), span -> {_run('span.start', 'span.size')})"
+    parts = f"posexplode(array_prepend({windows}, words)) AS (part, words)"
+    return (
+        wordings.join(spans.hint("merge"), "wording", "left")
+        .selectExpr("wording", "is_legal", parts)
+    )
+
+
 def _closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """The `similarity` of each distinct `wording` to each `license` with which it shares a term.
+    """The `similarity` of each part of each distinct `wording` to each `license` it resembles.
 
     One shuffle brings the copies of a wording together, and all sums then stay in its partition.
     A term of no template counts as rare, so that an unknown license matches no known one.
-    Unless it `is_legal`, a wording must have most of the template's words.
+    Unless it is a whole legal passage, a part must have most of the template's words.
     """
     wordings = passages.groupBy("wording").agg(
         _words(F.first("passage")).alias("words"), F.first("is_legal").alias("is_legal")
     )
     index = as_lookup(_template_index(passages.sparkSession, templates))
     itself = "(-1 AS template, string(NULL) AS license, 0 AS vocabulary, weight AS share)"
-    keys = "wording", "is_legal"
+    keys = "wording", "part", "is_legal"
+    has_enough_words = """CASE WHEN is_legal AND part = 0 THEN true
+        WHEN is_legal OR part = 0 THEN 2 * shared_words > vocabulary
+        ELSE 3 * shared_words > 2 * vocabulary END"""
     products = (
-        _term_frequencies(wordings, *keys)
+        _term_frequencies(_windows(wordings, templates), *keys)
         .join(index, "term", "left")
         .withColumn("weight", F.col("frequency") * F.nvl("rarity", _rarity(F.lit(1), templates)))
         .selectExpr("*", f"inline(array_append(nvl(postings, array()), {itself}))")
@@ -241,7 +290,7 @@ def _closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
             F.expr("sum(weight * share) AS product"),
             F.count_if(~F.col("term").contains(" ")).alias("shared_words"),
         )
-        .where("template < 0 OR is_legal OR 2 * shared_words > vocabulary")
+        .where(f"template < 0 OR {has_enough_words}")
     )
     squared_length = F.expr("max(if(template < 0, product, NULL))").over(Window.partitionBy(*keys))
     similarity = F.round(F.col("product") / F.sqrt(squared_length), 9).alias("similarity")

@@ -65,6 +65,22 @@ def test_a_few_words_of_a_template_are_no_notice(spark):
     assert scanned(spark, texts) == [(None, None)] * len(lines)
 
 
+def test_a_notice_is_not_drowned_by_the_text_around_it(spark):
+    imports = "import os\nimport torch\nimport torch.distributed as dist\n"
+    pointer = "see the LICENSE.md file for details"
+    cases = [
+        ("MIT", f"# Licensed under the MIT License.\n{imports}"),
+        ("MIT", f"# SPDX-License-Identifier: MIT\nimport re\nimport sys\n{imports}"),
+        ("MIT", f"This project is licensed under the MIT License - {pointer}"),
+    ]
+    run_on = " distributed ".join(prose(n, 15) for n in range(20)).replace(".", "")
+    cases += [(name, f"{run_on} {template} {run_on}") for name, template in TEMPLATES]
+    cases.append((None, "Kari studied under the MIT professor for years."))
+    found = scanned(spark, [text for _, text in cases])
+    assert found[:3] == [("MIT", 1.0)] * 3
+    assert [name for name, _ in found] == [name for name, _ in cases]
+
+
 def test_a_file_inherits_from_the_nearest_folder_with_license_files(spark):
     tree = [
         ("LICENSE", NOTICES["ISC"], "ISC", "license_file", None),
