@@ -33,6 +33,8 @@ _SPILL, _SPILL_IN_ARTICLE = 0.3, 0.9
 _OUTSIDE_MARKED, _OUTSIDE_INFERRED = 0.02, 0.25
 _ARTICLE_CHARS, _COLUMN_CHARS = 80, 200
 _MAX_LINK_SHARE = 0.5
+# The fused score from which prose in a marked article stands by itself: about forty words.
+_SECTION_SCORE = 100
 
 # The tags, roles and words in a class or id by which a page declares its furniture.
 _FURNITURE_TAGS = frozenset(
@@ -257,7 +259,8 @@ def _smoothed_scores(
 
     Paths in one box share the best of their scores, a box adds a part of the score of the box
     around or within it, and a heading is worth as much as the block that follows it. An article's
-    headline is always kept, and so is a lead paragraph right under it.
+    headline is always kept, and so is a lead paragraph right under it. In a marked article, so is
+    a box with enough punctuated prose of its own, however long the other sections are.
     """
     prose = {
         path: path.fused_score() * (1 if path.in_article else weight_outside)
@@ -276,6 +279,10 @@ def _smoothed_scores(
         nearby[inner] = max(nearby[inner], _SPILL * max(own[outer], nearby[outer]))
 
     scores = defaultdict(float, {path: own[path.box] + nearby[path.box] for path in prose})
+    if weight_outside == _OUTSIDE_MARKED:
+        punctuated = (path for path in prose if path.in_article and path.marks)
+        sections = {path.box for path in punctuated if path.fused_score() >= _SECTION_SCORE}
+        scores.update({path: max(scores[path], 1.0) for path in prose if path.box in sections})
     following = 0.0
     for path, _ in reversed(blocks):
         if path.tag == "h1" and path.in_article:

@@ -76,6 +76,15 @@ def test_a_short_lead_in_a_box_of_its_own_is_kept():
     assert content_blocks(page) == ["Title", lead, body]
 
 
+@pytest.mark.parametrize(("body_words", "ending_words"), [(5_000, 500), (50_000, 60)])
+def test_a_section_of_a_marked_article_is_kept_beside_a_far_longer_one(body_words, ending_words):
+    body, ending = prose(1, body_words), prose(2, ending_words)
+    page = f"""<article><h1>Title</h1><section class=body><p>{body}</p></section>
+        <section class=conclusion><h2>End</h2><p>{ending}</p><ul><li>last</ul>{MENU}</section>
+        <div class=e>{prose(6, 8)}</div></article><div class=f><p>{prose(3, 500)}</p></div>"""
+    assert content_blocks(page) == ["Title", body, "End", ending, "last"]
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
