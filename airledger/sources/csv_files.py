@@ -5,14 +5,14 @@ quote opens a quoted field only at the start of a field, so `12"` is plain text.
 never depends on the files beside it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.errors import MissingColumnError, MissingSourceError, UnreadableSourceError
-from airledger.operators.joins import broadcast_if_few
+from airledger.operators.joins import as_lookup, broadcast_if_few
 from airledger.schemas import FLIGHT_COLUMNS, text_fields
-from airledger.storage import checkpoint_counting, store
+from airledger.storage import checkpoint, checkpoint_counting, store
 
 # RFC 4180: doubled quotes, and white space that counts.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -56,19 +56,24 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
 
     Spark applies one header to all files, and silently swaps the columns of a file whose order
     differs. So fields are read by position, and each file's own header says which is which. A file
-    is split among tasks unless it has a quoted line break, in which case one task joins its lines.
+    is split among tasks at its LFs, even if some of them are quoted.
     """
     lines, joined = _lines(spark, path), None
     files, wrapped = checkpoint_counting(_survey(lines), "is_wrapped")
     if wrapped:
         names = broadcast_if_few(files.where("is_wrapped"), wrapped)
         joined = store(_records(lines.join(names, "file", "left_semi")), "csv-records")
-        found = joined.groupBy("file").agg(
-            F.expr("max(if(is_header, text, '')) AS header"),
-            F.bool_or("is_cut_off").alias("is_cut_off"),
+        found = checkpoint(
+            joined.groupBy("file").agg(
+                F.min_by("text", "place").alias("header"),
+                F.min("place").alias("place"),
+                F.bool_or("is_cut_off").alias("is_cut_off"),
+            )
         )
+        headers = broadcast_if_few(found.select("file", "place"), wrapped)
+        joined = joined.join(headers, ["file", "place"], "left_anti")
         files = files.where("NOT is_wrapped").unionByName(
-            files.drop("header", "is_cut_off").join(found, "file")
+            files.drop("header", "is_cut_off").join(found.drop("place"), "file")
         )
     layouts, width = _sound_layouts(files, path)
 
@@ -77,7 +82,7 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     records = reader.csv(path).selectExpr("_metadata.file_path AS file", "false AS is_wrapped", "*")
     if wrapped:
         parsed = F.inline(F.array(F.from_csv("text", fields.toDDL(), _DIALECT)))
-        records = records.union(joined.where("NOT is_header").select("file", F.lit(True), parsed))
+        records = records.union(joined.select("file", F.lit(True), parsed))
     picked = (f"get(fields, get(places, {at})) AS {name}" for at, name in enumerate(FLIGHT_COLUMNS))
     return (
         records.select("file", "is_wrapped", F.array(*fields.names).alias("fields"))
@@ -140,29 +145,70 @@ def _survey(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The `text` of each record of each `file`, whether it `is_header`, and if it `is_cut_off`.
+def _chained(texts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Whether each text ends in quotes, if the first began `from_outside` or `from_inside` them.
 
-    Whether a line ends inside quotes may depend on whether it began there. So a line keeps that
-    state, flips it, or sets it, and the state is the last one set, flipped as often as since.
+    The two columns come in saying this of each text alone. So a text keeps the state, flips it, or
+    sets it, and the state is the last one set, flipped as often as since.
     """
-    in_order = Window.partitionBy("file").orderBy("place")
     flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_order) % 2 == 1
     last_set = F.expr("last(if(from_outside = from_inside, from_inside != flipped, NULL), true)")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    own_lines = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    texts = F.when(F.col("is_cut_off"), F.array("lines")).otherwise(_split("lines"))
     return (
-        lines.withColumn("from_outside", _ends_in_quotes(F.col("value")))
+        texts.withColumn("flipped", flipped)
+        .withColumn("last_set", last_set.over(in_order))
+        .withColumn("from_outside", F.expr("nvl(last_set, false) != flipped"))
+        .withColumn("from_inside", F.expr("nvl(last_set, true) != flipped"))
+        .drop("flipped", "last_set")
+    )
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Whether each `block` of a `file` `starts_open`, and the number of its `first` record."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = lines.groupBy("file", "block").agg(
+        F.max_by("from_outside", "line").alias("from_outside"),
+        F.max_by("from_inside", "line").alias("from_inside"),
+        F.expr("count_if(NOT from_outside) AS ends_from_outside"),
+        F.expr("count_if(NOT from_inside) AS ends_from_inside"),
+    )
+    ends = F.expr("if(starts_open, ends_from_inside, ends_from_outside)")
+    return (
+        _chained(blocks, in_file)
+        .withColumn("starts_open", F.lag("from_outside", default=False).over(in_file))
+        .select("file", "block", "starts_open", (F.sum(ends).over(in_file) - ends).alias("first"))
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The `text` of each record of each `file`, its `place` in it, and whether it `is_cut_off`.
+
+    Each block of a file is followed by itself, both as if it began inside quotes and outside. One
+    row per block is then enough to tell which of the two holds.
+    """
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    alone = (
+        lines.select("file", "place.*", "value")
+        .withColumn("from_outside", _ends_in_quotes(F.col("value")))
         .withColumn("from_inside", _ends_in_quotes(F.concat(F.lit('"'), "value")))
-        .withColumn("flipped", flipped)
-        .withColumn("is_open", last_set.over(in_order).eqNullSafe(True) != F.col("flipped"))
-        .withColumn("number", F.count_if(~F.col("is_open")).over(earlier))
+    )
+    # Stored, since a second read of the files might cut them into other blocks.
+    followed = store(
+        _chained(alone, in_block)
+        .withColumn("before_outside", F.count_if(~F.col("from_outside")).over(earlier))
+        .withColumn("before_inside", F.count_if(~F.col("from_inside")).over(earlier)),
+        "csv-lines",
+    )
+    own_lines = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
+    texts = F.when(F.col("is_cut_off"), F.array("lines")).otherwise(_split("lines"))
+    return (
+        followed.join(as_lookup(_block_starts(followed)), ["file", "block"])
+        .withColumn("is_open", F.expr("if(starts_open, from_inside, from_outside)"))
+        .withColumn("number", F.expr("first + if(starts_open, before_inside, before_outside)"))
         .groupBy("file", "number")
         .agg(F.array_join(own_lines, "\n").alias("lines"), F.every("is_open").alias("is_cut_off"))
         .select("file", "number", "is_cut_off", F.posexplode(texts).alias("part", "text"))
-        .withColumn("is_header", F.row_number().over(in_order.orderBy("number", "part")) == 1)
-        .select("file", "text", "is_header", "is_cut_off")
+        .select("file", F.struct("number", "part").alias("place"), "text", "is_cut_off")
     )
 
 

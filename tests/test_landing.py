@@ -96,6 +96,21 @@ def test_a_large_extract_is_split_unless_a_field_holds_a_line_break(landing, ori
         assert rows_of(records.groupBy("origin").count()) == [(origin, 300)]
 
 
+def test_tasks_share_an_extract_whose_quoted_fields_run_across_blocks(landing):
+    origins = [f'{n}\n"",\r\n' * (n % 4) + "end" for n in range(300)]
+    origins[150] = "longer than a block\n" * 500
+    text = csv_text([record(origin=origin) for origin in origins])
+    land(landing, "extracts/a.csv", "\n" * 3000 + text)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(landing.spark, small_tasks):
+        records = landing.extracts().select("origin", F.spark_partition_id().alias("task"))
+        assert sorted(row.origin for row in records.collect()) == sorted(origins)
+        assert max(count for _, count in records.groupBy("task").count().collect()) < 150
+
+
 def test_an_extract_does_not_depend_on_its_line_ends_or_its_neighbours(landing):
     lines = csv_text([record(distance="X")] * 1000).replace("X", '12"').splitlines()
     land(landing, "extracts/a.csv", "".join(x + ["\r\n", "\n"][n % 2] for n, x in enumerate(lines)))
