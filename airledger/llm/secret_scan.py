@@ -41,30 +41,37 @@ class Span(NamedTuple):
     end: int
 
 
-def secret_spans(text: Column, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> Column:
+def secret_spans(
+    text: Column, false_discovery_rate: float = FALSE_DISCOVERY_RATE, whole_match: bool = False
+) -> Column:
     """An array of the `kind`, `start` and `end` of every secret, by start and then kind as listed.
 
     Places count code points from 0, and the end is exclusive. The matches of one known form never
     overlap, but those of different forms may. The kind `random` marks tokens of 20 or more
     characters that pass the tests of randomness and lie within no known form; the false discovery
     rate holds within each text. A null text has no secrets.
+
+    The span of an assignment is its value. With `whole_match` it begins at the name, like `token`.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in _scan(texts, false_discovery_rate)], pa.list_(_SPAN))
+        found = _scan(texts, false_discovery_rate, whole_match)
+        return pa.array([spans for _, spans in found], pa.list_(_SPAN))
 
     return scan(_valid_text(text))
 
 
 def find_secrets(
-    documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+    documents: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_match: bool = False,
 ) -> DataFrame:
     """`doc_id` and the `secrets` that `secret_spans` finds, for every row, repeated or not.
 
     Null ids pass through, other columns are ignored, and an empty table gives no rows.
     """
-    secrets = secret_spans(F.col("text"), false_discovery_rate)
+    secrets = secret_spans(F.col("text"), false_discovery_rate, whole_match)
     return documents.select("doc_id", secrets.alias("secrets"))
 
 
@@ -95,14 +102,16 @@ def _valid_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def _scan(texts: pa.Array, false_discovery_rate: float) -> Iterator[tuple[str, list[Span]]]:
+def _scan(
+    texts: pa.Array, false_discovery_rate: float, whole_match: bool = False
+) -> Iterator[tuple[str, list[Span]]]:
     """Each text with its spans. Arrow's faster matcher first tells which patterns to try on it."""
     patterns = [*(pattern for pattern, _ in KNOWN_FORMS.values()), _TOKEN]
     occurs = np.column_stack([pc.match_substring_regex(texts, pattern) for pattern in patterns])
     for value, (*has_form, has_token) in zip(texts, occurs.tolist()):
         text = value.as_py() if has_token or any(has_form) else ""
         spans = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(0 if whole_match else 1))
             for (kind, (pattern, least)), is_there in zip(KNOWN_FORMS.items(), has_form)
             if is_there
             for match in re.finditer(pattern, text, re.ASCII)
@@ -144,7 +153,8 @@ def _covered(text: str, spans: list[Span], placeholder: str) -> str:
 def document_secrets(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document, how many secrets of each kind it holds and where, but not the secrets.
 
-    `base_sha256` is a digest of the places of the known forms, to tell when they change.
+    `base_sha256` is a digest of the places of the known forms, to tell when they change. A place
+    is that of the whole match, so an assignment's includes its name.
     """
 
     def listed(spans: str) -> str:
@@ -154,7 +164,7 @@ def document_secrets(spark: SparkSession, corpus: str) -> DataFrame:
         return f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}"
 
     known = f"filter(secrets, s -> s.kind != '{RANDOM_KIND}')"
-    return find_secrets(read_corpus(spark, corpus, "documents")).selectExpr(
+    return find_secrets(read_corpus(spark, corpus, "documents"), whole_match=True).selectExpr(
         "doc_id",
         *map(counted, KNOWN_FORMS),
         f"sha2({listed(known)}, 256) AS base_sha256",

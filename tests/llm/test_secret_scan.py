@@ -18,7 +18,7 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?(
 def known_spans(text: str) -> list[tuple[str, int, int]]:
     forms = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in [*forms, ("hex", "[0-9a-f]+", 0, 24)]
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -46,6 +46,17 @@ def test_known_forms_equal_a_plain_search(spark, tmp_path):
     assert found == expected
 
 
+def test_a_reported_assignment_begins_at_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    places = {
+        "😀 Password: 'hunter2'": "assign:2:20",
+        "password = short": "",
+        f"token={'0' * 24}": "assign:0:30,hex:6:30",
+    }
+    corpus = write_corpus(tmp_path, documents=list(enumerate(places)))
+    found = secret_scan.document_secrets(spark, corpus).select("spans", "base_sha256")
+    assert_rows(found, [(x, hashlib.sha256(x.encode()).hexdigest()) for x in places.values()])
+
+
 def test_random_tokens_are_added_and_redacted(spark):
     cases = {
         f"é😀 {KEY}.": "é😀 [REDACTED].",
