@@ -1,5 +1,7 @@
 """How long the passengers of a cancelled flight wait for the next one on their route."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from airledger.operators.joins import counted_join
 from airledger.plans.star import FLIGHT_KEY, ROUTE, read_legs
 from airledger.storage import checkpoint_counting
 
+# A task groups or sorts about this many flights, however large the table is.
+FLIGHTS_PER_TASK = 250_000
+
 
 def next_flights(legs: DataFrame) -> DataFrame:
     """Each cancelled flight with its wait for the next that flew the route, and that carrier.
@@ -16,24 +21,37 @@ def next_flights(legs: DataFrame) -> DataFrame:
     Waits go by the timetable, however many days they last, and a diverted flight is no way to
     travel. `own_wait_min` is the wait for the same carrier. Flights are first reduced to a route's
     carriers and minutes, so the calendar bounds what is sorted, and no pairs are formed.
+
+    Few flights share a slot, so grouping them where they are read would hold a whole split in
+    memory. They are shuffled first, to a number of tasks that grows with their count.
     """
     slot = [*ROUTE, "carrier_code", "minute"]
     timed = legs.where(is_clock_time("crs_dep_time")).withColumn("minute", departure_minute())
-    slots = timed.groupBy(slot).agg(
-        F.bool_or(measures.is_flown() & (F.col("diverted") == 0)).alias("flew"),
-        F.bool_or(measures.is_cancelled()).alias("has_cancellation"),
+    cores = legs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(legs.count() / FLIGHTS_PER_TASK))
+    flew = measures.is_flown() & (F.col("diverted") == 0)
+    slots = (
+        timed.select(*slot, flew.alias("flew"), measures.is_cancelled().alias("is_cancelled"))
+        .repartition(tasks, *slot)
+        .groupBy(slot)
+        .agg(F.bool_or("flew").alias("flew"), F.bool_or("is_cancelled").alias("has_cancellation"))
+        .repartition(tasks, *ROUTE)
+        # Sorting is far quicker behind a well-spread number.
+        .withColumn("route_hash", F.xxhash64(*ROUTE))
     )
+    route = ["route_hash", *ROUTE]
     departure = F.when(F.col("flew"), F.struct("minute", "carrier_code"))
+    own_departure = F.when(F.col("flew"), F.col("minute"))
     later = Window.orderBy(F.desc("minute")).rangeBetween(Window.unboundedPreceding, -1)
     answers, count = checkpoint_counting(
-        slots.withColumn("next", F.min(departure).over(later.partitionBy(*ROUTE)))
-        .withColumn("own", F.min(departure).over(later.partitionBy(*ROUTE, "carrier_code")))
+        slots.withColumn("next", F.min(departure).over(later.partitionBy(*route)))
+        .withColumn("own", F.min(own_departure).over(later.partitionBy(*route, "carrier_code")))
         .where("has_cancellation")
         .selectExpr(
             *slot,
             "next.minute - minute AS wait_min",
             "next.carrier_code AS next_carrier",
-            "own.minute - minute AS own_wait_min",
+            "own - minute AS own_wait_min",
         )
     )
     cancelled = timed.where(measures.is_cancelled())
