@@ -5,6 +5,7 @@ each cast stands behind a pattern. The results are the same with and without ANS
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,8 +51,21 @@ def parse_code(text: Column, missing: str = MISSING_CODE) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number such as `-3`, `.5`, `15.` or `1.2e3`; outer spaces are allowed."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER_CHARACTERS) & (F.abs(number) < math.inf), number)
+    return finite(_decimal(text))
+
+
+def parse_decimals(texts: Sequence[Column]) -> Column:
+    """An array of what `parse_double` gives, except that a number too large for it is infinite.
+
+    One match clears the characters of all the texts. Only if it fails is each matched by itself.
+    """
+    casts = F.array(*(parse_text(text).try_cast("double") for text in texts))
+    are_clean = F.concat_ws("", *texts).rlike(_NUMBER_CHARACTERS)
+    return F.when(are_clean, casts).otherwise(F.transform(F.array(*texts), _decimal))
+
+
+def finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_integer(text: Column) -> Column:
@@ -76,3 +90,7 @@ def parse_date(text: Column) -> Column:
 def parse_iso_day(text: Column) -> Column:
     """A real date written exactly like `2024-11-05`."""
     return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text).try_cast("date")
+
+
+def _decimal(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("double"))

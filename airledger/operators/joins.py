@@ -69,6 +69,7 @@ def left_lookup(
     spread_by: Sequence[str],
     find_hot: Callable[[], list] | None = None,
     cluster_by: Column | None = None,
+    order_by: Column | None = None,
 ) -> DataFrame:
     """A left join of many `rows`, which are read once, to a narrow `lookup`.
 
@@ -76,8 +77,9 @@ def left_lookup(
     in the first key are spread by their `spread_by` columns, and only the lookup's rows for those
     values are copied. `find_hot` can spare the pass over that key which finds them.
 
-    `cluster_by` is a function of the keys, such as the month by which the result will be stored.
-    The shuffle then leaves each task with few of its values, so that the task writes few files.
+    `cluster_by` and `order_by` are integer functions of the keys, such as the numbers of the month
+    and the day by which the result will be stored. The shuffle then leaves each task with few
+    clusters, one if they are consecutive, and in that order, so that it writes few files cheaply.
     """
     clusters = F.lit(1) if cluster_by is None else F.approx_count_distinct(cluster_by)
     count, clusters = lookup.agg(F.count("*"), clusters).first()
@@ -89,7 +91,9 @@ def left_lookup(
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     if cluster_by is None:
         return rows.join(lookup, [*keys, "_salt"], "left").drop("_salt")
-    return _clustered_lookup(rows, lookup, [*keys, "_salt"], cluster_by, clusters).drop("_salt")
+    order = F.lit(0) if order_by is None else order_by
+    joined = _clustered_lookup(rows, lookup, [*keys, "_salt"], cluster_by, max(clusters, 1), order)
+    return joined.drop("_salt")
 
 
 def hot_values(rows: DataFrame, *columns: str) -> list:
@@ -100,22 +104,32 @@ def hot_values(rows: DataFrame, *columns: str) -> list:
 
 
 def _clustered_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], cluster_by: Column, clusters: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    cluster_by: Column,
+    clusters: int,
+    order: Column,
 ) -> DataFrame:
-    """A left join within slices of the clusters.
+    """A left join within slices of the clusters, each of which has a task of its own.
 
     Spark's own join insists on a shuffle by all keys, which gives every task some of every cluster.
     A window accepts any coarser partitioning, so both sides meet in one instead.
     """
     values = [name for name in lookup.columns if name not in keys]
-    slices = math.ceil(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession) / max(clusters, 1))
+    slices = math.ceil(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession) / clusters)
     matches = lookup.dropna(subset=keys).select(*keys, F.struct(*values).alias("_match"))
-    same_key = Window.partitionBy("_key", "_cluster", "_slice", *keys)
+    key_hash = F.xxhash64(*keys)
+    cluster = F.pmod(F.coalesce(cluster_by, F.lit(0)), F.lit(clusters))
+    task = cluster * slices + F.pmod(key_hash, F.lit(slices))
+    # This one number settles nearly all comparisons of the sort.
+    sort_key = F.shiftleft(order.cast("long"), 32) + F.shiftrightunsigned(key_hash, 32)
+    same_key = Window.partitionBy("_key", "_task", *keys)
     return (
         rows.unionByName(matches, allowMissingColumns=True)
-        .withColumn("_key", F.xxhash64(*keys))
-        .withColumns({"_cluster": cluster_by, "_slice": F.pmod("_key", F.lit(slices))})
-        .repartition("_cluster", "_slice")
+        .withColumn("_task", task.cast("int"))
+        .repartitionById(clusters * slices, F.col("_task"))
+        .withColumn("_key", sort_key)
         .withColumn("_matches", F.collect_list("_match").over(same_key))
         .where(F.isnull("_match"))
         .select(*keys, *rows.drop(*keys).columns, F.inline_outer("_matches"))

@@ -8,9 +8,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger import schemas
-from airledger.functions.calendar import month_start
+from airledger.functions.calendar import month_number
 from airledger.operators.joins import left_lookup
 from airledger.sources.snapshot import read_table
 
@@ -77,7 +78,8 @@ def attach_origin_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """
     at_origin, keys = weather.withColumnsRenamed(_WEATHER_MATCH), [*_WEATHER_MATCH.values()]
     spread_by = ["dest", "op_carrier_fl_num", "arr_delay"]
-    joined = left_lookup(flights, at_origin, keys, spread_by, cluster_by=month_start())
+    month, day = month_number("fl_date"), F.unix_date("fl_date")
+    joined = left_lookup(flights, at_origin, keys, spread_by, cluster_by=month, order_by=day)
     return joined.selectExpr(*_enriched_columns(), *further_columns(flights))
 
 

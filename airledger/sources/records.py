@@ -21,7 +21,7 @@ def type_records(
 ) -> DataFrame:
     """Type the flight columns and stamp `loaded_at`. Other columns pass through; nothing fails.
 
-    The numbers are parsed in one loop. With an expression for each, Spark would generate a method
+    The numbers are parsed into one array. With a column for each, Spark would generate a method
     that is too long for the JVM to compile, and typing would take twice as long.
     """
     numeric = (*schemas.INTEGER_COLUMNS, *schemas.MEASURE_COLUMNS)
@@ -30,10 +30,11 @@ def type_records(
         "op_carrier_fl_num": parsing.parse_text(F.col("op_carrier_fl_num")),
         **{name: parsing.parse_code(F.col(name), missing_code) for name in schemas.CODE_COLUMNS},
         "loaded_at": F.lit(loaded_at),
-        "_numbers": F.transform(F.array(*numeric), parsing.parse_double),
+        "_numbers": parsing.parse_decimals([F.col(name) for name in numeric]),
     }
     numbers = {name: F.expr(f"get(_numbers, {place})") for place, name in enumerate(numeric)}
     numbers |= {name: parsing.whole_number(numbers[name]) for name in schemas.INTEGER_COLUMNS}
+    numbers |= {name: parsing.finite(numbers[name]) for name in schemas.MEASURE_COLUMNS}
     return records.withColumns(parsed).withColumns(numbers).drop("_numbers")
 
 

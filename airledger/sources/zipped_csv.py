@@ -92,7 +92,14 @@ def unpack_records(
     `thin_out` is for checks that look at each value by itself. It may leave out a record if
     earlier ones have shown each of its values, but never the last record.
     """
+    return _gathered(_unpack_each(files, aliases, columns, thin_out))
+
+
+def _unpack_each(
+    files: Batches, aliases: Aliases, columns: Sequence[str], thin_out: bool
+) -> Batches:
     names = ["path", "fault", "missing_columns", "record_number", *columns]
+    closing = [0], [_text([None])] * len(columns)
 
     def rows(labels: Sequence[str | None], chunk: Chunk) -> pa.RecordBatch:
         numbers, values = chunk
@@ -115,7 +122,20 @@ def unpack_records(
                         yield rows([archive.path, None, None], chunk)
             except _DAMAGE:
                 fault = "unreadable"
-        yield rows([archive.path, fault, missing], ([0], [_text([None]) for _ in columns]))
+        yield rows([archive.path, fault, missing], closing)
+
+
+def _gathered(batches: Batches) -> Batches:
+    """The same rows in batches of about a block, since Spark pays for each batch that it takes."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= BLOCK_BYTES:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, size = [], 0
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
 def find_column(header: Sequence[str], spellings: Sequence[str]) -> int | None:

@@ -205,3 +205,21 @@ def test_a_damaged_archive_gives_all_of_its_records_or_none(tmp_path_factory, co
     assert unpack(f"file:{stored}") == [first, *records]
     expected = [] if first["fault"] else [("1", "2")] * 20
     assert [(row["x"], row["z"]) for row in records] == expected
+
+
+def test_small_archives_share_batches_of_a_bounded_size():
+    files = {
+        "path": [str(number) for number in range(40)],
+        "source": [archive([record()] * 3)] * 40,
+        "fault": pa.nulls(40, pa.string()),
+    }
+
+    def batch_sizes() -> list[int]:
+        landed = [pa.record_batch(files)]
+        batches = zipped_csv.unpack_records(landed, archives.ACCEPTED_HEADERS, FLIGHT_COLUMNS)
+        return [len(batch) for batch in batches]
+
+    assert batch_sizes() == [160]
+    with mock.patch.object(zipped_csv, "BLOCK_BYTES", 4096):
+        sizes = batch_sizes()
+    assert sum(sizes) == 160 and max(sizes) < 40

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from airledger.functions import parsing
 from airledger.functions.calendar import minute_of_day
 from airledger.session import literal_rows, overridden
-from airledger.sources.records import record_fault
-from tests.made_up import record, table
+from airledger.sources.records import record_fault, type_records
+from tests.made_up import NOW, record, table
 
 FIFTH = date(2024, 11, 5)
 JUNK = [None, "", " ", "1d", "1f", "NaN", "inf", "1,204", "0x1F", "0x1p3", "١٢", "5\n", "\t5"]
@@ -65,6 +65,16 @@ def test_parsers(spark, parse, ansi):
         assert dict(texts.select("text", parse(F.col("text"))).collect()) == CASES[parse]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_number_is_typed_alike_beside_clean_and_junk_values(spark, ansi):
+    numbers = CASES[parsing.parse_double]
+    texts = [record(arr_delay=text, taxi_in=other) for other in ("7", "1d") for text in numbers]
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
+        typed = type_records(table(spark, "flight_records", texts).coalesce(1), NOW).collect()
+    expected = [(number, other) for other in (7.0, None) for number in numbers.values()]
+    assert [(row.arr_delay, row.taxi_in) for row in typed] == expected
+
+
 def test_clock_values(spark):
     minutes = {0: 0, 5: 5, 959: 599, 2400: 1440, **dict.fromkeys([None, -5, 60, 1275, 2401])}
     clocks = literal_rows(spark, [[clock] for clock in minutes], "clock int")

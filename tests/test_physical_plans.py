@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import defaultdict
 from contextlib import redirect_stdout
 from datetime import date
 
@@ -130,6 +131,30 @@ def test_many_tasks_share_the_records_of_one_large_archive(spark, landing, monke
     assert sum(shares) == 1000 and max(shares) < 300
 
 
+def test_unpacked_records_lie_by_month_and_day(spark, landing):
+    for month in (3, 4):
+        days = [f"2024-0{month}-{day}" for day in (28, 11, 20, 10)]
+        land_archive(landing, month, [record(fl_date=day, month=str(month)) for day in days])
+    one_task = overridden(spark, {"spark.sql.shuffle.partitions": "1"})
+    with one_task, archives.unpacked(landing.archives(), NOW) as batch:
+        stored = [row.fl_date for row in batch.flights.collect()]
+    assert [day.day for day in stored] == [10, 11, 20, 28] * 2
+    assert len({day.month for day in stored[:4]}) == 1
+
+
+def test_with_large_weather_each_task_gets_one_month_in_the_order_of_days(
+    spark, typical_snapshot, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    flights = stg_flights(spark, typical_snapshot).where("year(fl_date) = 2024")
+    fact = flight_fact(flights, stg_weather_daily(spark, typical_snapshot))
+    tasks = defaultdict(list)
+    for task, day in fact.select(F.spark_partition_id(), "fl_date").collect():
+        tasks[task].append(day)
+    assert len(tasks) >= 12
+    assert all(days == sorted(days) and days[0].month == days[-1].month for days in tasks.values())
+
+
 def test_with_large_weather_the_fact_reads_flights_once_and_writes_few_files(
     spark, warehouse, typical_snapshot, monkeypatch
 ):
